@@ -1,0 +1,46 @@
+"""A live top ten over sliding windows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from earshot.operators.plays import known
+from earshot.operators.ranking import most_first, top_per_group
+from earshot.plans.core.reports import CHART_LENGTH
+from earshot.sources.merged_table import MergedTable
+from earshot.sources.storage import output_path
+from earshot.streaming.feed import ON_TIME, REWRITE_EVERY, merge_batch, open_feed_table, start, watermarked
+
+CHART_SPAN = "24 hours"
+CHART_EVERY = "6 hours"
+
+_CHARTS = "chart_end TIMESTAMP, rank INT, song_id STRING, play_count LONG"
+
+
+def chart_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The top ten of every chart, those still running included."""
+    return MergedTable(spark, f"{folder}/charts", _CHARTS, _keep_leaders, REWRITE_EVERY)
+
+
+def _keep_leaders(rows: DataFrame) -> DataFrame:
+    """Counts only grow, so the new top ten is among the old ten and the songs just played."""
+    latest = rows.groupBy("chart_end", "song_id").agg(F.max("play_count").alias("play_count"))
+    leaders = top_per_group(latest, ["chart_end"], most_first("play_count", "song_id"), CHART_LENGTH)
+    return leaders.select("chart_end", "rank", "song_id", "play_count")
+
+
+def start_charts(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`chart_table` current. A chart's counts leave the state once no on-time play can join it."""
+    table = chart_table(feed.sparkSession, folder)
+    plays = watermarked(known(feed, "song_id"), ON_TIME)
+    counts = plays.groupBy(F.window("played_at", CHART_SPAN, CHART_EVERY), "song_id").count()
+    changed = counts.select(F.col("window.end").alias("chart_end"), "song_id", F.col("count").alias("play_count"))
+    writer = changed.writeStream.outputMode("update")
+    return start(writer.foreachBatch(lambda rows, batch_id: merge_batch(table, batch_id, rows)), folder, every)
+
+
+def stream_top_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A live top ten of the last 24 hours, issued every six hours."""
+    folder = output_path(spark, output_dir, "stream_top_songs")
+    start_charts(open_feed_table(spark, data_dir), folder).awaitTermination()
+    return chart_table(spark, folder).read()

@@ -2,8 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.definitions import with_shared_views
+from earshot.session import settings
 from earshot.sources import schemas
 
 TABLES = {
@@ -58,20 +59,7 @@ def songs_of(spark: SparkSession, songs: Iterable[tuple]) -> DataFrame:
     return frame(spark, songs, schemas.SONGS)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def like_a_cluster(spark: SparkSession):
+def like_a_cluster(spark: SparkSession) -> AbstractContextManager:
     """Take the paths that large data takes: nothing is broadcast and partitions are not merged."""
     return settings(
         spark,

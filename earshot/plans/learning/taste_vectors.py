@@ -1,0 +1,93 @@
+"""Song embeddings and personal recommendations from vectors learned on the log."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot.functions.draws import draw_bits, normal
+from earshot.operators.factors import dot, learn_factors
+from earshot.operators.joins import join_spread
+from earshot.operators.plays import known, timed
+from earshot.operators.ranking import most_first, top_per_group
+from earshot.operators.unheard import best_unheard, number_charts
+from earshot.period import AS_OF, WEEK
+from earshot.sources.storage import materialize
+from earshot.sources.tables import read_logs, read_songs
+
+EMBEDDING_SIZE = 32
+MIN_EMBEDDED_PLAYS = 20
+
+TASTE_SIZE = 16
+RECOMMENDATIONS = 10
+GENRES_SEARCHED = 3
+CANDIDATES_PER_CHART = 20
+_WHOLE_CATALOG = "all"
+
+
+def embeddings(logs: DataFrame, min_plays: int = MIN_EMBEDDED_PLAYS, seed: int = 0) -> DataFrame:
+    """A unit vector for each song with enough plays, close to those of the songs that share its listeners."""
+    pairs = materialize(timed(known(logs, "user_id", "song_id")).groupBy("user_id", "song_id").count())
+    ratings = pairs.select("user_id", "song_id", F.log1p("count").alias("rating"))
+    _, vectors = learn_factors(ratings, EMBEDDING_SIZE, iterations=5, regularization=0.1, confidence=10.0, seed=seed)
+
+    played = pairs.groupBy("song_id").agg(F.sum("count").alias("play_count")).where(F.col("play_count") >= min_plays)
+    measured = played.join(vectors, "song_id").withColumn("length", F.sqrt(dot("vector", "vector", EMBEDDING_SIZE)))
+    # A song that has nothing in common with the rest can end up at the origin; any direction suits it.
+    direction = F.transform(
+        "vector",
+        lambda value, place: F.coalesce(
+            F.try_divide(value, "length"), normal(draw_bits(seed, "direction", "song_id", place), 0.0, EMBEDDING_SIZE**-0.5)
+        ),
+    )
+    return measured.select("song_id", "play_count", direction.cast("array<float>").alias("embedding"))
+
+
+def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS, seed: int = 0) -> DataFrame:
+    """For each listener, ``count`` cataloged songs outside their history before ``cutoff``, best first.
+
+    Scoring every song for every listener would cost their product. Instead the candidates are the most
+    heard new songs of the whole catalog and of the listener's main genres, and the vectors rank these.
+    """
+    catalog = _smallest_genres(songs)
+    pairs = timed(known(logs, "user_id", "song_id"), end=cutoff).groupBy("user_id", "song_id").count()
+    history = materialize(join_spread(pairs, catalog, "song_id"))
+    ratings = history.select("user_id", "song_id", F.log1p("count").alias("rating"))
+    tastes, vectors = learn_factors(ratings, TASTE_SIZE, iterations=5, regularization=0.1, confidence=2.0, seed=seed)
+
+    candidates = materialize(_candidates(history, catalog, max(count, CANDIDATES_PER_CHART)))
+    with_songs = join_spread(candidates, vectors, "song_id", "left")
+    with_tastes = with_songs.join(tastes.withColumnRenamed("vector", "taste"), "user_id")
+    score = F.coalesce(dot("taste", "vector", TASTE_SIZE), F.lit(0.0))
+    scored = with_tastes.select("user_id", "song_id", score.alias("score"))
+    return top_per_group(scored, ["user_id"], most_first("score", "song_id"), count).select("user_id", "rank", "song_id", "score")
+
+
+def _candidates(history: DataFrame, catalog: DataFrame, per_chart: int) -> DataFrame:
+    genre_chart = F.concat(F.lit("genre "), "genre")
+    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    charted = catalog.join(listeners, "song_id", "left").select(
+        "song_id",
+        F.coalesce("listeners", F.lit(0)).alias("listeners"),
+        F.explode(F.array_compact(F.array(F.lit(_WHOLE_CATALOG), genre_chart))).alias("chart"),
+    )
+    # The whole catalog holds all of a listener's songs and sorts first, so it always leads their charts.
+    own_charts = history.select("user_id", F.explode(F.array_compact(F.array(F.lit(_WHOLE_CATALOG), genre_chart))).alias("chart"))
+    audience = top_per_group(own_charts.groupBy("user_id", "chart").count(), ["user_id"], most_first("count", "chart"), GENRES_SEARCHED + 1)
+    offers = best_unheard(audience.select("user_id", "chart"), history, number_charts(charted, "chart", "listeners"), "chart", per_chart)
+    return offers.select("user_id", "song_id").distinct()
+
+
+def _smallest_genres(songs: DataFrame) -> DataFrame:
+    return known(songs, "song_id").groupBy("song_id").agg(F.min("genre").alias("genre"))
+
+
+def song_embeddings(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Learn a vector per song from the log alone. The genre stands beside it only to judge it by."""
+    learned = embeddings(read_logs(spark, data_dir), seed=seed)
+    return learned.join(_smallest_genres(read_songs(spark, data_dir)), "song_id", "left").select("song_id", "play_count", "genre", "embedding")
+
+
+def learned_song_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, seed: int = 0) -> DataFrame:
+    """Learn tastes from the plays before the last week, and offer every listener ten unheard songs."""
+    return personal_offers(read_logs(spark, data_dir), read_songs(spark, data_dir), as_of - WEEK, seed=seed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_SEC, instant
 from earshot.operators.plays import known, timed
 from earshot.period import AS_OF, DAY, WEEK
-from earshot.plans.learning.regression import with_probability
+from earshot.plans.learning.regression import learn_probability
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs
 
@@ -52,8 +52,8 @@ def churn_risks(logs: DataFrame, cutoff: datetime) -> DataFrame:
     active = materialize(listeners.where(F.col("days_silent") <= ACTIVE_DAYS))
 
     examples = active.where(F.col("asked_on") < 0).withColumn("label", F.col("churned").cast("int"))
-    scored = with_probability(active.where(F.col("asked_on") == 0), examples, list(habits), "churn_probability")
-    return scored.select("user_id", "churned", "churn_probability")
+    probability = learn_probability(examples, list(habits)).alias("churn_probability")
+    return active.where(F.col("asked_on") == 0).select("user_id", "churned", probability)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from earshot.functions.times import instant
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import known, one_row_per_song, timed
 from earshot.period import AS_OF, WEEK
-from earshot.plans.learning.regression import with_estimate, with_probability
+from earshot.plans.learning.regression import learn_estimate, learn_probability
 from earshot.plans.listeners.activity import LONGEST_PLAY_SEC
 from earshot.plans.songs.audience import SKIP_SEC
 from earshot.sources.storage import materialize
@@ -53,17 +53,17 @@ def skip_chances(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> DataFra
     skipped = F.col("duration_sec") < SKIP_SEC
     plays = timed(known(logs, "user_id", "song_id").where(F.col("duration_sec") >= 0))
     rows = track_records(plays, songs, skipped, cutoff)
-    scored = with_probability(_unlabeled(rows), known(rows, "label"), list(TRACK_RECORDS), "skip_probability")
-    return scored.select("user_id", "song_id", "played_at", skipped.alias("skipped"), "skip_probability")
+    probability = learn_probability(known(rows, "label"), list(TRACK_RECORDS)).alias("skip_probability")
+    return _unlabeled(rows).select("user_id", "song_id", "played_at", skipped.alias("skipped"), probability)
 
 
 def expected_listen_times(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> DataFrame:
     """For each play of plausible length since ``cutoff``: its duration, and the one expected beforehand."""
     plays = timed(known(logs, "user_id", "song_id").where(F.col("duration_sec").between(0, LONGEST_PLAY_SEC)))
     rows = track_records(plays, songs, F.col("duration_sec"), cutoff)
-    scored = with_estimate(_unlabeled(rows), known(rows, "label"), list(TRACK_RECORDS), "estimate")
-    predicted = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(float(LONGEST_PLAY_SEC)))
-    return scored.select("user_id", "song_id", "played_at", "duration_sec", predicted.alias("predicted_sec"))
+    estimate = learn_estimate(known(rows, "label"), list(TRACK_RECORDS))
+    predicted = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(float(LONGEST_PLAY_SEC))).alias("predicted_sec")
+    return _unlabeled(rows).select("user_id", "song_id", "played_at", "duration_sec", predicted)
 
 
 def _unlabeled(rows: DataFrame) -> DataFrame:

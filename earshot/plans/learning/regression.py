@@ -1,35 +1,35 @@
-"""Linear and logistic models on a few numeric features, fitted with MLlib."""
+"""Linear and logistic models on a few numeric features.
+
+MLlib fits them, and they come back as column expressions, which score rows inside compiled code.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A light penalty keeps a model finite when its few examples can be told apart perfectly.
 _PENALTY = 1e-3
 
 
-def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add the probability of a ``label`` of 1, as learned from ``examples``; one half if there are none."""
-    if examples.isEmpty():
-        return rows.withColumn(name, F.lit(0.5))
-    scored = _fit_and_apply(LogisticRegression(regParam=_PENALTY, family="binomial", tol=1e-9), rows, examples, features)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
+    """The probability that a row's ``label`` is 1 and not 0. Without examples it is one half."""
+    log_odds = _learn(LogisticRegression(regParam=_PENALTY, family="binomial"), examples, features)
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def with_estimate(rows: DataFrame, examples: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add the expected ``label``, as learned from ``examples``; 0 if there are none."""
-    if examples.isEmpty():
-        return rows.withColumn(name, F.lit(0.0))
-    scored = _fit_and_apply(LinearRegression(regParam=_PENALTY, solver="normal"), rows, examples, features)
-    return scored.select(*rows.columns, F.col("prediction").alias(name))
+def learn_estimate(examples: DataFrame, features: Sequence[str]) -> Column:
+    """The expected ``label`` of a row. Without examples it is 0."""
+    return _learn(LinearRegression(regParam=_PENALTY, solver="normal"), examples, features)
 
 
-def _fit_and_apply(estimator: Estimator, rows: DataFrame, examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def _learn(estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]) -> Column:
+    if examples.isEmpty():
+        return F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(examples.select(*features, "label")).transform(rows)
+    model = estimator.fit(assembler.transform(examples.select(*features, "label")))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))

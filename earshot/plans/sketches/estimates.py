@@ -70,21 +70,19 @@ def duration_percentiles(logs: DataFrame, songs: DataFrame, percentiles: tuple[i
 def heavy_songs(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every song with at least ``share`` of the plays, and none with less than half of that.
 
-    A Misra-Gries sketch that tracks 20 / ``share`` songs is off by less than a quarter of ``share``,
-    so the cut is made at three quarters. Sketches are merged in two steps to keep the last task small.
+    The tasks' Misra-Gries sketches are merged in a few lanes, and each lane reports its leading songs.
+    What the sketches miscount and what the lanes leave out come to less than a quarter of ``share``
+    together, so the cut is made at three quarters.
     """
-    tracked = F.lit(math.ceil(20 / share))
-    lanes = known(logs, "song_id").groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
-    partial = lanes.agg(
-        F.call_function("approx_top_k_accumulate", F.col("song_id"), tracked).alias("sketch"), F.count("*").alias("plays")
+    plays = known(logs, "song_id")
+    reported, tracked = F.lit(math.ceil(8 / share)), F.lit(math.ceil(32 / share))
+    lanes = plays.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane")).agg(
+        F.call_function("approx_top_k", F.col("song_id"), reported, tracked).alias("leaders")
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("plays").alias("total_plays"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    songs = merged.select(F.inline(leaders).alias("song_id", "approx_plays"), "total_plays")
-    return songs.where(F.col("approx_plays") >= 0.75 * share * F.col("total_plays"))
+    estimates = lanes.select(F.inline("leaders").alias("song_id", "plays")).groupBy("song_id")
+    songs = estimates.agg(F.sum("plays").alias("approx_plays"))
+    with_total = songs.withColumn("total_plays", plays.agg(F.count("*")).scalar())
+    return with_total.where(F.col("approx_plays") >= 0.75 * share * F.col("total_plays"))
 
 
 def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +52,20 @@ def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
 
+def write_table(path: Path, rows: Iterable[tuple], schema: StructType) -> None:
+    """Write one Parquet file, with times stored without a zone as the service stores them."""
+    table = arrow_table(rows, schema)
+    fields = (field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema)
+    pq.write_table(table.cast(pa.schema(fields)), path)
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", rows, TABLES[name])
+    return str(folder)
+
+
 def logs_of(spark: SparkSession, plays: Iterable[tuple]) -> DataFrame:
     return frame(spark, plays, schemas.LOGS)
 

@@ -1,18 +1,24 @@
 """Plain SQL statements of what the jobs return.
 
 Beside a job's module lies ``<job>.sql``: the shortest way to say the result, with no regard for
-scale. The statements are written for DuckDB, and the tests hold the Spark jobs to them.
+scale. The statements are written for DuckDB, and the tests hold the Spark jobs to them. Jobs whose
+results are drawn, estimated or learned have none.
 """
 
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_STATEMENTS = {path.stem: path for path in sorted(_PACKAGE.glob("*/**/*.sql"))}
+
+
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return list(_STATEMENTS)
 
 
 def definition(job: str) -> str:
     """The SQL of a job, as one statement over views named like the input tables."""
-    (path,) = _PACKAGE.rglob(f"{job}.sql")
-    return with_shared_views(path.read_text(encoding="utf-8"))
+    return with_shared_views(_STATEMENTS[job].read_text(encoding="utf-8"))
 
 
 def with_shared_views(statement: str) -> str:

@@ -19,6 +19,11 @@ def parse_int(text: Column | str) -> Column:
     return F.when(is_integer, F.concat(text).try_cast("int"))
 
 
+def folded(text: Column | str) -> Column:
+    """Text without its outer spaces and in lower case, under which stray spellings meet."""
+    return F.lower(F.trim(text))
+
+
 def is_blank(line: Column | str) -> Column:
     """Whether a line holds nothing but spaces and control characters, as Spark's CSV reader sees it."""
     return F.regexp_like(line, F.lit(r"^[\x00-\x20]*\z"))

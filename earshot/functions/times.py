@@ -4,6 +4,7 @@ Spark's ``hour``, ``to_date`` and ``date_format`` follow the session's time zone
 work on epoch seconds instead, so no result depends on how a session or a machine is set up.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -14,15 +15,15 @@ from earshot.period import in_utc
 HOUR_SEC = 3600
 DAY_SEC = 24 * HOUR_SEC
 
-# The night lasts from the first hour up to, but not including, the second.
-NIGHT_HOURS = (0, 5)
+# The night lasts from 00:00:00 through 04:59:59.
+NIGHT_HOURS = range(5)
 
-_LOGGED_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_LOGGED_FORM = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_time(text: Column | str) -> Column:
     """The instant of a real ``yyyy-MM-dd HH:mm:ss`` UTC time, and null for any other text."""
-    is_logged_form = F.regexp_like(text, F.lit(_LOGGED_TIME))
+    is_logged_form = F.regexp_like(text, F.lit(_LOGGED_FORM))
     return F.when(is_logged_form, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
@@ -54,11 +55,9 @@ def utc_hour(time: Column | str) -> Column:
 
 def week_start(date: Column | str) -> Column:
     """The Monday on or before a date."""
-    return F.date_sub(date, F.weekday(date))
+    return F.next_day(F.date_sub(date, 7), "Monday")
 
 
-def in_hours(time: Column | str, hours: tuple[int, int] = NIGHT_HOURS) -> Column:
-    """Whether a time lies in a half-open band of hours; ``(22, 4)`` runs across midnight."""
-    first, end = hours
-    hour = utc_hour(time)
-    return (hour >= first) & (hour < end) if first <= end else (hour >= first) | (hour < end)
+def in_hours(time: Column | str, hours: Collection[int] = NIGHT_HOURS) -> Column:
+    """Whether a time lies in one of the given UTC hours of the day."""
+    return utc_hour(time).isin(list(hours))

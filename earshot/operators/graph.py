@@ -3,7 +3,6 @@
 Every step is stored in shared storage, so a lost executor costs at most the step under way.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +13,7 @@ from earshot.sources.storage import materialize
 
 # A node's outgoing edges are spread over lanes of about this many.
 LANE_EDGES = 100_000
-_LEVELS_PER_TABLE = 8
+_LEVELS_PER_TABLE = 4
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -23,44 +22,51 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     A node without edges passes its score to all nodes evenly. That and the undamped rest are the same
     for every node, so only the ``inflow`` along edges is stored, and the remainder is one number.
     """
-    links = _laned_links(materialize(edges))
-    state = materialize(links.where(F.col("target") == F.col("source")).select(F.col("target").alias("node"), "lanes"))
-    nodes = state.count()
-    state, everyone = state.withColumn("inflow", F.lit(0.0)), 1 / max(nodes, 1)
-
+    edges = materialize(edges)
+    nodes = materialize(_nodes(edges))
+    node_count = nodes.count()
+    state = nodes.select("source", "lanes", F.lit(0.0).alias("inflow"))
+    if not node_count:
+        return state.select("source", "inflow").toDF("node", "score")
+
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    arrivals = F.max("lanes").alias("lanes"), (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
+    everyone = 1 / node_count
     # The large side is partitioned once and kept, so each iteration shuffles only scores.
-    links = links.repartition("source", "lane").sortWithinPartitions("source", "lane").persist()
+    links = _laned_links(edges, nodes).repartition("source", "lane").sortWithinPartitions("source", "lane").persist()
     try:
-        for _ in range(iterations if nodes else 0):
-            lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-            scores = state.select(F.col("node").alias("source"), lane, (F.col("inflow") + everyone).alias("score"))
-            received = links.join(scores, ["source", "lane"]).groupBy(F.col("target").alias("node")).agg(
-                F.max("lanes").alias("lanes"), (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-            )
+        for _ in range(iterations):
+            scores = state.select("source", lane, (F.col("inflow") + everyone).alias("score"))
+            received = links.join(scores, ["source", "lane"]).groupBy("target").agg(*arrivals)
             passed_on = Observation()
-            state = materialize(received.observe(passed_on, F.sum("inflow").alias("total")))
-            everyone = (1 - passed_on.get["total"]) / nodes
+            state = materialize(received.toDF(*state.columns).observe(passed_on, F.sum("inflow").alias("total")))
+            everyone = (1 - passed_on.get["total"]) / node_count
     finally:
         links.unpersist()
-    return state.select("node", (F.col("inflow") + everyone).alias("score"))
+    return state.select("source", F.col("inflow") + everyone).toDF("node", "score")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Every node as a ``source``, with the ``total`` weight of its edges and their number of ``lanes``."""
+    targets = edges.select(F.col("target").alias("source"))
+    ends = edges.select("source", "weight").unionByName(targets, allowMissingColumns=True)
+    lanes = F.greatest(F.ceil(F.count("weight") / LANE_EDGES), F.lit(1)).cast("int")
+    return ends.groupBy("source").agg(F.sum("weight").alias("total"), lanes.alias("lanes"))
 
 
-def _laned_links(edges: DataFrame) -> DataFrame:
+def _laned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with their ``share`` of the source's weight and a ``lane``, and a loop at every node.
 
     The loops carry no score. They keep each node, and its number of ``lanes``, in every iteration.
     """
-    ends = edges.select("source", "weight").unionByName(edges.select(F.col("target").alias("source")), True)
-    lanes = F.greatest(F.ceil(F.count("weight") / LANE_EDGES), F.lit(1)).cast("int")
-    nodes = ends.groupBy("source").agg(F.sum("weight").alias("total"), lanes.alias("lanes"))
     real = join_spread(edges, nodes, "source").select(
         "source",
         "target",
-        F.pmod(F.xxhash64("target"), "lanes").cast("int").alias("lane"),
+        F.pmod(F.hash("target"), "lanes").alias("lane"),
         (F.col("weight") / F.col("total")).alias("share"),
     )
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0).alias("lane"), F.lit(0.0).alias("share"), "lanes")
-    return materialize(real.unionByName(loops, allowMissingColumns=True))
+    loops = nodes.drop("total").withColumns({"target": F.col("source"), "lane": F.lit(0), "share": F.lit(0.0)})
+    return real.unionByName(loops, allowMissingColumns=True)
 
 
 def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
@@ -68,21 +74,20 @@ def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     A breadth-first search against the direction of the edges. Of several next nodes, the smallest is taken.
     """
-    edges = materialize(edges.select("source", "target"))
-    no_next = F.lit(None).cast(edges.schema["target"].dataType)
-    levels = [materialize(goals.select("node", F.lit(0).alias("steps"), no_next.alias("next")).distinct())]
-    frontier = levels[0]
+    edges = materialize(edges.select(F.col("source").alias("node"), F.col("target").alias("next")))
+    no_next = F.lit(None).cast(edges.schema["next"].dataType)
+    frontier = reached = materialize(goals.select("node", F.lit(0).alias("steps"), no_next.alias("next")).distinct())
     for steps in count(1):
-        reached = reduce(DataFrame.unionByName, levels)
-        if len(levels) == _LEVELS_PER_TABLE:
-            reached = materialize(reached)
-            levels = [reached]
-        arriving = join_spread(edges, frontier.select(F.col("node").alias("target")), "target", "left_semi")
-        nearest = arriving.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
-        frontier = materialize(nearest.join(reached, "node", "left_anti").withColumn("steps", F.lit(steps)))
+        arriving = join_spread(edges, frontier.select(F.col("node").alias("next")), "next", "left_semi")
+        nearest = arriving.groupBy("node").agg(F.lit(steps).alias("steps"), F.min("next").alias("next"))
+        frontier = materialize(nearest.join(reached, "node", "left_anti"))
         if frontier.isEmpty():
             return reached
-        levels.append(frontier)
+        reached = reached.unionByName(frontier)
+        if steps % _LEVELS_PER_TABLE == 0:
+            # Most nodes are reached early, so the long tail of levels works on what little is left.
+            reached = materialize(reached)
+            edges = materialize(join_spread(edges, reached.select("node"), "node", "left_anti"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

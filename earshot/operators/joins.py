@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.jvm import is_small
+from earshot.session import shuffle_partitions
+
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
 # A key must appear this often in the sample before its share is believed.
 _MIN_SAMPLED = 5
+_LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_spread(
@@ -17,27 +21,33 @@ def join_spread(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    *,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(table, on, how)`` for inner and left joins, without a task per hot key.
+    """``rows.join(table, on, how)``, without sending all ``rows`` of a hot key to one task.
 
     If a side is under the session's broadcast threshold, the join is left to Spark. Beyond that,
     the rows of each hot key are salted over as many lanes as there are shuffle partitions, and only
     those keys' rows of ``table`` are repeated per lane. Adaptive execution cannot be relied on for
     this: it leaves skew alone when a side comes straight out of an aggregation on the same key.
 
-    ``hot`` takes the result of :func:`hot_keys`, for callers that join the same rows repeatedly.
+    Finding the hot keys reads ``rows`` an extra time. Where that would repeat a shuffle, pass as
+    ``like`` the stored table that they were made from, which is then read instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if hot is None:
-        hot = [] if is_small(table) or is_small(rows) else hot_keys(rows, keys)
+    if how not in _LEFT_SIDED:
+        raise ValueError(f"A spread join is one of {_LEFT_SIDED}, not {how!r}.")
+    if _types(rows, keys) != _types(table, keys):
+        raise TypeError(f"The keys {keys} need the same types on both sides, or they would hash differently.")
+
+    hot = [] if is_small(table) or is_small(rows) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    lanes = shuffle_partitions(rows)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
+    lanes = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(*keys).isin(hot)
     # The partition id separates identical rows. Like the row's values, it is the same on a retry.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
+    lane = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), lanes).cast("int")
     salted = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
@@ -49,24 +59,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     A sample is enough: the answer decides only how rows are spread, never which rows match.
     """
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    # The rollup's grand total comes first, so one small result holds the total and the busiest keys.
     busiest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
     total = max((row["count"] for row in busiest), default=0)
-    threshold = max(_MIN_SAMPLED, total / (4 * shuffle_partitions(rows)))
+    threshold = max(_MIN_SAMPLED, total / (4 * shuffle_partitions(rows.sparkSession)))
     return [row.key for row in busiest if row.key is not None and row["count"] >= threshold]
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null equals null, with the key columns once."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which null equals null, with the key columns once."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [rows.schema[key].dataType.simpleString() for key in keys]

@@ -1,24 +1,26 @@
 """The steps that most jobs start with: reading play times and pairing plays with the catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from earshot.functions.times import instant, parse_time
+from earshot.functions.times import HOUR_SEC, in_hours, instant, parse_time
 from earshot.operators.joins import join_spread
 from earshot.operators.ranking import first_per_group, most_first
 from earshot.period import in_utc
 from earshot.sources.schemas import SONG_ATTRIBUTES
 
+# A shorter play is a skip, and a longer duration is taken for a fault of the device.
+SKIP_SEC = 30
+LONGEST_PLAY_SEC = HOUR_SEC
+
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null, as filters that reach the scan."""
-    for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def play_time(logs: DataFrame) -> Column:
@@ -26,6 +28,16 @@ def play_time(logs: DataFrame) -> Column:
     return parse_time("timestamp") if _holds_text_times(logs) else F.col("timestamp")
 
 
+def with_play_time(logs: DataFrame) -> DataFrame:
+    """Add ``played_at``, which is null where the logged time cannot be read.
+
+    The optimizer would copy the parsing into every later filter on the time. It does not look behind
+    an ``explode``, so this way each text is parsed once.
+    """
+    time = play_time(logs)
+    return logs.withColumn("played_at", F.explode(F.array(time)) if _holds_text_times(logs) else time)
+
+
 def timed(logs: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The plays with a valid time from ``start`` up to but excluding ``end``, as ``played_at``.
 
@@ -37,7 +49,14 @@ def timed(logs: DataFrame, start: datetime | None = None, end: datetime | None =
         logs = logs.where(F.col("timestamp") >= bound(start))
     if end is not None:
         logs = logs.where(F.col("timestamp") < bound(end))
-    return known(logs.withColumn("played_at", play_time(logs)), "played_at").drop("timestamp")
+    return known(with_play_time(logs), "played_at").drop("timestamp")
+
+
+def timed_in_hours(logs: DataFrame, hours: Collection[int]) -> DataFrame:
+    """The :func:`timed` plays that start in one of the given UTC hours. Other hours are not even parsed."""
+    if not _holds_text_times(logs):
+        return timed(logs.where(in_hours("timestamp", hours)))
+    return timed(logs.where(F.substring("timestamp", 12, 2).isin([f"{hour:02d}" for hour in hours])))
 
 
 def enrich(logs: DataFrame, songs: DataFrame) -> DataFrame:
@@ -57,10 +76,27 @@ def labeled(logs: DataFrame, songs: DataFrame, *labels: str) -> DataFrame:
 
 def count_plays(logs: DataFrame, songs: DataFrame, keys: Sequence[str], *labels: str) -> DataFrame:
     """The ``play_count`` of enriched plays per combination of log ``keys`` and catalog ``labels``."""
-    plays = labeled(logs.select(*dict.fromkeys([*keys, "song_id"])), songs, *labels)
+    plays = labeled(logs.select(*keys, "song_id"), songs, *labels)
     return plays.groupBy(*keys, *labels).agg(F.sum("copies").alias("play_count"))
 
 
+def count_song_plays(logs: DataFrame, songs: DataFrame, keys: Sequence[str], *labels: str) -> DataFrame:
+    """Like :func:`count_plays`, but per song as well, with its ``copies``. Only counts meet the catalog."""
+    counts = known(logs, "song_id").groupBy(*keys, "song_id").count()
+    paired = join_spread(song_labels(songs, *labels), counts, "song_id", like=songs)
+    return paired.withColumn("play_count", F.col("count") * F.col("copies")).drop("count")
+
+
+def duration_sums() -> list[Column]:
+    """Aggregates of :func:`labeled` plays that add up, and give a mean as ``seconds / timed_plays``."""
+    copies, duration = F.col("copies"), F.col("duration_sec")
+    return [
+        F.sum(copies).alias("plays"),
+        F.sum(F.when(duration.isNotNull(), copies)).alias("timed_plays"),
+        F.sum(duration * copies).alias("seconds"),
+    ]
+
+
 def leading_label(counts: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Each group's row with the highest ``play_count``; ties go to the smallest label, null last."""
     return first_per_group(counts, keys, most_first("play_count", label))
@@ -79,7 +115,13 @@ def listening_pairs(logs: DataFrame) -> DataFrame:
 
 def one_row_per_song(songs: DataFrame) -> DataFrame:
     """Settle repeated ids on the smallest row by title, artist, genre and mood, nulls last."""
-    return first_per_group(known(songs, "song_id"), ["song_id"], [F.asc_nulls_last(name) for name in SONG_ATTRIBUTES])
+    order = [F.asc_nulls_last(name) for name in SONG_ATTRIBUTES]
+    return first_per_group(known(songs, "song_id"), ["song_id"], order)
+
+
+def smallest_labels(songs: DataFrame, *labels: str) -> DataFrame:
+    """One row per song, with the smallest value that its rows have for each of ``labels``."""
+    return known(songs, "song_id").groupBy("song_id").agg(*(F.min(label).alias(label) for label in labels))
 
 
 def _holds_text_times(logs: DataFrame) -> bool:
@@ -88,5 +130,5 @@ def _holds_text_times(logs: DataFrame) -> bool:
 
 def _as_logged_text(moment: datetime) -> str:
     """The first whole second at or after ``moment``, written as the log writes it."""
-    rounded_up = in_utc(moment) + timedelta(microseconds=999_999)
-    return rounded_up.replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")
+    next_whole = in_utc(moment) + timedelta(microseconds=999_999)
+    return next_whole.replace(tzinfo=None).isoformat(sep=" ", timespec="seconds")

@@ -34,7 +34,8 @@ def on_shelves(rows: DataFrame, genres: Column, moods: Column) -> DataFrame:
         return F.explode(F.array_union(F.coalesce(labels, none), F.array(F.lit(None).cast("string"))))
 
     spread = rows.withColumn("_genre", or_any(genres)).withColumn("_mood", or_any(moods))
-    return spread.select(*rows.columns, F.struct(F.col("_genre").alias("genre"), F.col("_mood").alias("mood")).alias("shelf"))
+    shelf = F.struct(F.col("_genre").alias("genre"), F.col("_mood").alias("mood"))
+    return spread.select(*rows.columns, shelf.alias("shelf"))
 
 
 def shelved_songs(songs: DataFrame) -> DataFrame:
@@ -57,18 +58,23 @@ def draw_songs(tastes: DataFrame, songs: DataFrame, draws: Column, seed: int) ->
     depend on the seed and the rows, not on their order.
     """
     stock = with_position(shelved_songs(songs), "position", ["shelf", "song_id", "genre", "mood"])
-    shelves = stock.groupBy("shelf").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    shelves = materialize(stock.groupBy("shelf").agg(F.min("position").alias("start"), F.count("*").alias("size")))
 
-    mass = F.sum(F.col("size") * F.col("extra")).over(Window.partitionBy("user_id").orderBy("start"))
-    stacked = listener_shelves(tastes, shelves).withColumn("up_to", mass)
-    wheels = stacked.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("up_to", "start", "size"))).alias("wheel"))
-
-    listeners = tastes.join(wheels, "user_id").where(draws > 0)
+    listeners = tastes.join(_wheels(tastes, shelves), "user_id").where(draws > 0)
     slots = listeners.withColumn("slot", F.explode(F.sequence(F.lit(1), draws.cast("int"))))
-    ticket = below(draw_bits(seed, "shelf", "user_id", "slot"), F.element_at("wheel", -1)["up_to"])
-    won = slots.withColumn("ticket", ticket).withColumn(
-        "won", F.get(F.filter("wheel", lambda shelf: shelf["up_to"] > F.col("ticket")), 0)
-    )
-    position = F.col("won.start") + below(draw_bits(seed, "song", "user_id", "slot"), F.col("won.size"))
+    tickets = slots.withColumn("ticket", below(draw_bits(seed, "shelf", "user_id", "slot"), F.col("total_weight")))
+    won = tickets.select("*", F.inline("wheel")).where(F.col("ticket").between(F.col("first"), F.col("last")))
+
+    position = F.col("start") + below(draw_bits(seed, "song", "user_id", "slot"), F.col("size"))
     picks = materialize(won.select(*tastes.columns, "slot", position.alias("position")))
     return join_spread(picks, stock.drop("shelf"), "position").drop("position")
+
+
+def _wheels(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per listener, a ``wheel`` on which each of their shelves holds as many tickets as it has weight."""
+    weight = F.col("size") * F.col("extra")
+    weight_so_far = F.sum(weight).over(Window.partitionBy("user_id").orderBy("start"))
+    tickets = {"first": weight_so_far - weight, "last": weight_so_far - 1}
+    sectors = listener_shelves(tastes, shelves).withColumns(tickets)
+    wheel = F.collect_list(F.struct("first", "last", "start", "size"))
+    return sectors.groupBy("user_id").agg(wheel.alias("wheel"), F.sum(weight).alias("total_weight"))

@@ -6,66 +6,76 @@ by counting. The work grows with the listening history, not with listeners times
 account that has heard everything has only one small row per 64 songs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import skip_taken
 from earshot.operators.joins import join_spread
-from earshot.operators.ordering import with_running_totals
+from earshot.operators.ordering import with_position
 from earshot.operators.ranking import most_first
 from earshot.sources.storage import materialize
 
 BLOCK = 64
 
 
-def heard_blocks(heard: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce rows with a heard ``position``, repeats allowed, to one ``mask`` per key and ``block``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("position") % BLOCK).cast("int"))
-    block = F.floor(F.col("position") / BLOCK).alias("block")
-    return heard.groupBy(*keys, block).agg(F.bit_or(bit).alias("mask"))
+def position_masks(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Reduce rows with a ``position``, repeats allowed, to one ``mask`` per key and ``block``."""
+    position = F.col("position")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % BLOCK).cast("int"))
+    blocks = rows.groupBy(*keys, F.floor(position / BLOCK).alias("block"))
+    return blocks.agg(F.bit_or(bit).alias("mask"), *aggregates)
 
 
-def heard_counts(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of different positions ``heard`` per key."""
-    return blocks.groupBy(*keys).agg(F.sum(F.bit_count("mask")).alias("heard"))
-
-
-def nth_unheard(wanted: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to each ``wanted`` row the ``position`` of its key's ``nth`` unheard candidate, from 0.
+def unheard_positions(blocks: DataFrame, keys: Sequence[str], wanted: Callable[[Column], Column]) -> DataFrame:
+    """One row per key and wanted ``nth``, with the ``position`` of its nth unheard candidate, from 0.
 
+    ``blocks`` holds the :func:`position_masks` of what was heard, and a null block for a key without any.
+    ``wanted`` turns the number of positions that a key has heard into the array of its wanted nths.
     A position past the end of the list means that there are not that many unheard candidates.
     """
-    in_order = Window.partitionBy(*keys).orderBy("block")
-    heard_before = F.sum(F.bit_count("mask")).over(in_order) - F.bit_count("mask")
-    ladder = blocks.withColumn("free_before", F.col("block") * BLOCK - heard_before)
-    ladder = ladder.withColumn("free_until", F.lead("free_before").over(in_order))
-    ladder = ladder.withColumnsRenamed({key: f"_heard_{key}" for key in keys})
+    whole = Window.partitionBy(*keys)
+    in_order = whole.orderBy("block")
+    start, heard = F.coalesce("block", F.lit(0)) * BLOCK, F.coalesce(F.bit_count("mask"), F.lit(0))
+    counted = blocks.withColumns({"before": F.sum(heard).over(in_order) - heard, "total": F.sum(heard).over(whole)})
+
+    # A block answers for the unheard candidates from its start to that of the next, the first one from 0.
+    free_before = start - F.col("before")
+    lowest = F.when(F.row_number().over(in_order) == 1, 0).otherwise(free_before)
+    ranged = counted.withColumns({"lowest": lowest, "limit": F.lead(free_before).over(in_order)})
 
     nth = F.col("nth")
-    falls_in_block = (F.col("free_before") <= nth) & F.coalesce(nth < F.col("free_until"), F.lit(True))
-    located = wanted.join(ladder, [*(F.col(key) == F.col(f"_heard_{key}") for key in keys), falls_in_block], "left")
+    in_range = (nth >= F.col("lowest")) & F.coalesce(nth < F.col("limit"), F.lit(True))
+    located = ranged.withColumn("nth", F.explode(wanted(F.col("total")))).where(in_range)
+    return located.select(*keys, "nth", (start + _nth_clear_bit(nth - free_before, "mask")).alias("position"))
 
-    taken = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda bit: F.bit_get("mask", bit) == 1)
-    position = F.col("block") * BLOCK + skip_taken(nth - F.col("free_before"), taken)
-    return located.select(*wanted.columns, F.when(F.col("block").isNull(), nth).otherwise(position).alias("position"))
+
+def _nth_clear_bit(nth: Column, mask: str) -> Column:
+    """The place of a mask's nth clear bit. Places before the mask and past its end count as clear."""
+    farthest = F.least(F.greatest(nth + F.bit_count(mask), F.lit(0)), F.lit(BLOCK - 1)).cast("int")
+    return skip_taken(nth, F.filter(F.sequence(F.lit(0), farthest), lambda bit: F.bit_get(mask, bit) == 1))
 
 
 def number_charts(scores: DataFrame, chart: str, score: str) -> DataFrame:
-    """Store songs with their ``position``, from 0, by descending ``score`` within each ``chart``."""
-    counted = with_running_totals(scores, {"position": F.lit(1)}, most_first(score, "song_id"), [chart])
-    return materialize(counted.withColumn("position", F.col("position") - 1))
+    """Store songs with their ``position``, from 0, by descending ``score`` within each non-null ``chart``."""
+    numbered = with_position(scores, "position", [chart, *most_first(score, "song_id")])
+    starts = numbered.groupBy(chart).agg(F.min("position").alias("start"))
+    placed = join_spread(numbered, starts, chart).withColumn("position", F.col("position") - F.col("start"))
+    return materialize(placed.drop("start"))
+
+
+def heard_in_charts(history: DataFrame, charts: DataFrame, chart: str, *aggregates: Column) -> DataFrame:
+    """Per listener and chart, the :func:`position_masks` of the songs in their ``history``."""
+    heard = join_spread(history.select("user_id", "song_id"), charts, "song_id")
+    return position_masks(heard, ["user_id", chart], *aggregates)
 
 
-def best_unheard(audience: DataFrame, history: DataFrame, charts: DataFrame, chart: str, count: int) -> DataFrame:
-    """For each listener and chart in ``audience``, the chart's first ``count`` songs outside their history.
+def best_unheard(blocks: DataFrame, charts: DataFrame, chart: str, count: int) -> DataFrame:
+    """For each listener and chart in ``blocks``, the chart's first ``count`` songs that they have not heard.
 
     ``charts`` comes from :func:`number_charts`. Its columns are returned, with a ``rank`` from 1.
     """
-    keys = ["user_id", chart]
-    heard = join_spread(history.select("user_id", "song_id"), charts.select("song_id", chart, "position"), "song_id")
-    wanted = audience.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    picks = materialize(nth_unheard(wanted, heard_blocks(heard, keys), keys))
-    offers = join_spread(picks, charts, [chart, "position"])
+    picks = unheard_positions(blocks, ["user_id", chart], lambda _: F.sequence(F.lit(0), F.lit(count - 1)))
+    offers = join_spread(materialize(picks), charts, [chart, "position"])
     return offers.withColumn("rank", F.col("nth") + 1).drop("nth", "position")

@@ -79,4 +79,5 @@ def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def point_in_time_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily plays by the genre that each song had when it was played."""
-    return genre_plays_at_the_time(read_logs(spark, data_dir), read_songs(spark, data_dir), read_changes(spark, data_dir))
+    logs, songs = read_logs(spark, data_dir), read_songs(spark, data_dir)
+    return genre_plays_at_the_time(logs, songs, read_changes(spark, data_dir))

@@ -20,9 +20,12 @@ def usable_changes(changes: DataFrame) -> DataFrame:
 
 def as_changes(songs: DataFrame) -> DataFrame:
     """The starting catalog as one upsert per song that has no id and precedes every real change."""
-    starting = one_row_per_song(songs)
-    no_id, no_time = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
-    return starting.select(no_id.alias("change_id"), no_time.alias("changed_at"), F.lit(UPSERT).alias("change_type"), "*")
+    return one_row_per_song(songs).select(
+        F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(UPSERT).alias("change_type"),
+        *schemas.SONGS.names,
+    )
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The whole batch job: from the two CSV inputs to six JSON reports and the enriched log."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
+from pyspark.sql import functions as F
 
 from earshot.plans.core import reports
 from earshot.plans.core.mood_lift import mood_offers
@@ -25,33 +27,42 @@ def run_reports(
 ) -> DataFrame:
     """Write all seven results under ``output_dir`` and return the row count of every dataset.
 
-    Each CSV input is parsed once. Every result replaces its own folder and depends only on the
-    inputs, ``as_of`` and ``seed``, so a run that stopped half-way is repaired by running it again.
+    Each CSV input is parsed once and the log is joined once: the reports that need a play's genre or
+    mood read them from the written enriched log. Every result replaces its own folder and depends only
+    on the inputs, ``as_of`` and ``seed``, so a run that stopped half-way is repaired by running it again.
     """
     logs = materialize(read_logs_csv(spark, logs_path, check_header=check_header))
     songs = materialize(read_songs_csv(spark, songs_path, check_header=check_header))
-    genre_counts = materialize(reports.genre_counts(logs, songs))
+    enriched = reports.write_enriched(reports.enriched_plays(logs, songs), f"{output_dir}/enriched_logs")
+    genre_counts = materialize(enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count")))
 
-    plans: dict[str, Callable[[], DataFrame]] = {
-        "happy_recommendations": lambda: mood_offers(logs, songs, seed=seed),
+    plans = {
         "user_favorite_genres": lambda: reports.favorite_genres(genre_counts),
-        "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
         "avg_listen_time_per_song": lambda: reports.listen_time(logs),
         "top_songs_this_week": lambda: reports.top_songs(logs, songs, as_of),
+        "happy_recommendations": lambda: mood_offers(enriched.withColumn("copies", F.lit(1)), songs, seed=seed),
+        "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
         "night_owl_users": lambda: reports.night_owls(logs),
     }
+    written = _write_side_by_side(spark, plans, output_dir)
+    return _row_counts({"listening_logs": logs, "songs_metadata": songs, "enriched_logs": enriched, **written})
+
+
+def _write_side_by_side(
+    spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]], output_dir: str
+) -> dict[str, DataFrame]:
+    """The reports are independent, so their Spark jobs share the cluster instead of queueing."""
+
+    def write(name: str) -> DataFrame:
+        return reports.write_report(plans[name](), output_dir, name)
 
-    def write_report(name: str) -> int:
-        return reports.write_report(plans[name](), output_dir, name).count()
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        # Wrapped anew each time, so that each thread gets its own copy of the job group and other properties.
+        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in plans}
+    return {name: finished.result() for name, finished in writes.items()}
 
-    def write_enriched() -> int:
-        return reports.write_enriched(reports.enriched_plays(logs, songs), f"{output_dir}/enriched_logs").count()
 
-    # The results are independent, so their Spark jobs share the cluster instead of queueing.
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(plans) + 1) as pool:
-        writes = {name: pool.submit(in_session(write_report), name) for name in plans}
-        writes["enriched_logs"] = pool.submit(in_session(write_enriched))
-        row_counts = [("listening_logs", logs.count()), ("songs_metadata", songs.count())]
-        row_counts += [(name, write.result()) for name, write in writes.items()]
-    return spark.createDataFrame(row_counts, "dataset string, row_count long")
+def _row_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    row_count = F.count("*").alias("row_count")
+    counts = (rows.agg(F.lit(name).alias("dataset"), row_count) for name, rows in datasets.items())
+    return reduce(DataFrame.unionByName, counts)

@@ -4,13 +4,24 @@ Listen time and night listening are read from the log alone, so they include son
 lacks. The other reports count plays paired with the catalog.
 """
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import NIGHT_HOURS, in_hours, utc_date
-from earshot.operators.plays import count_plays, enrich, known, leading_label, play_time, song_labels, timed, with_share
+from earshot.functions.times import NIGHT_HOURS, utc_date
+from earshot.operators.plays import (
+    count_plays,
+    count_song_plays,
+    enrich,
+    known,
+    leading_label,
+    play_time,
+    timed,
+    timed_in_hours,
+    with_share,
+)
 from earshot.operators.ranking import most_first
 from earshot.period import AS_OF, WEEK
 from earshot.sources.sinks import write_json, write_parquet
@@ -53,24 +64,17 @@ def listen_time(logs: DataFrame) -> DataFrame:
     return logs.groupBy("song_id").agg(mean.alias("avg_duration_sec"), F.count("*").alias("play_count"))
 
 
-def recent_plays(logs: DataFrame, songs: DataFrame, since: datetime, *labels: str) -> DataFrame:
-    """Plays from ``since`` on per song and catalog ``labels``, counted before the catalog is joined."""
-    per_song = timed(known(logs, "song_id"), since).groupBy("song_id").agg(F.count("*").alias("plays"))
-    paired = enrich(song_labels(songs, *labels), per_song)
-    return paired.select("song_id", *labels, (F.col("plays") * F.col("copies")).alias("play_count"))
-
-
 def top_songs(
     logs: DataFrame, songs: DataFrame, as_of: datetime, span: timedelta = WEEK, length: int = CHART_LENGTH
 ) -> DataFrame:
     """The most played songs since ``span`` before ``as_of``. Plays dated after ``as_of`` count too."""
-    counts = recent_plays(logs, songs, as_of - span, "title", "artist")
+    counts = count_song_plays(timed(logs, as_of - span), songs, [], "title", "artist").drop("copies")
     return counts.orderBy(*most_first("play_count", "song_id", "title", "artist")).limit(length)
 
 
-def night_owls(logs: DataFrame, hours: tuple[int, int] = NIGHT_HOURS) -> DataFrame:
-    """Each listener's number of plays that start in a band of UTC hours, if there is any."""
-    return logs.where(in_hours(play_time(logs), hours)).groupBy("user_id").agg(F.count("*").alias("night_plays"))
+def night_owls(logs: DataFrame, hours: Collection[int] = NIGHT_HOURS) -> DataFrame:
+    """Each listener's number of plays that start in one of the given UTC hours, if there is any."""
+    return timed_in_hours(logs, hours).groupBy("user_id").agg(F.count("*").alias("night_plays"))
 
 
 def enriched_plays(logs: DataFrame, songs: DataFrame) -> DataFrame:

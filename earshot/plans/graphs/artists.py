@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.graph import connected_components
 from earshot.operators.joins import join_spread
 from earshot.operators.overlap import nearest_items, shared_pairs
-from earshot.operators.plays import known, labeled, listening_pairs
+from earshot.operators.plays import known, labeled
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -20,16 +20,21 @@ FAN_SONGS = 3
 MIN_FANS = 10
 
 
-def scenes(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each played artist's scene: all artists joined by chains of links, named after the smallest.
+def artist_plays(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each play of a known listener, once for every artist to whom the catalog credits its song."""
+    return labeled(known(logs, "user_id").select("user_id", "song_id"), known(songs, "artist"), "artist")
 
-    Two artists are linked if each is among the other's closest by shared audience.
+
+def scenes(plays: DataFrame) -> DataFrame:
+    """The scene of each artist in :func:`artist_plays`: all who are joined by chains of links.
+
+    Two artists are linked if each is among the other's closest by shared audience. A scene is named
+    after its smallest member.
     """
-    plays = labeled(known(logs, "user_id").select("user_id", "song_id"), known(songs, "artist"), "artist")
     audiences = materialize(plays.select("user_id", F.col("artist").alias("item")).distinct())
     closest = nearest_items(audiences, CLOSEST_ARTISTS, MIN_SHARED_LISTENERS)
-    choices = closest.groupBy(F.least("item", "other").alias("source"), F.greatest("item", "other").alias("target")).count()
-    components = connected_components(choices.where(F.col("count") == 2))
+    choices = closest.groupBy(F.least("item", "other").alias("source"), F.greatest("item", "other").alias("target"))
+    components = connected_components(choices.count().where(F.col("count") == 2))
 
     sizes = components.groupBy("component").agg(F.count("*").alias("members"))
     linked = join_spread(components, sizes, "component").withColumnRenamed("node", "artist")
@@ -38,28 +43,29 @@ def scenes(logs: DataFrame, songs: DataFrame) -> DataFrame:
     return artists.select("artist", F.coalesce("component", "artist").alias("scene"), scene_size)
 
 
-def fans(logs: DataFrame, songs: DataFrame, min_songs: int = FAN_SONGS) -> DataFrame:
+def fans(plays: DataFrame, min_songs: int = FAN_SONGS) -> DataFrame:
     """The pairs of a listener and an artist of whom they have played ``min_songs`` different songs."""
-    credited = labeled(listening_pairs(logs), known(songs, "artist"), "artist")
-    return credited.groupBy("user_id", "artist").count().where(F.col("count") >= min_songs).drop("count")
+    pairs = plays.groupBy("user_id", "artist").agg(F.count_distinct("song_id").alias("songs"))
+    return pairs.where(F.col("songs") >= min_songs).drop("songs")
 
 
 def frequent_sets(fandom: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:
-    """Every set of two or more artists with ``min_fans`` fans in common.
+    """Every set of two or more artists with ``min_fans`` of their :func:`fans` in common.
 
     Sets grow one artist at a time, from the least followed to the most, and only along pairs that are
     frequent themselves. So a star is always added last and is never the start of many candidates, and a
     fan of everybody costs one row per candidate rather than one per subset.
     """
     fandom = materialize(fandom)
-    links = materialize(_toward_more_fans(shared_pairs(fandom.toDF("user_id", "item"), min_fans), fandom))
+    pairs = shared_pairs(fandom.withColumnRenamed("artist", "item"), min_fans)
+    links = materialize(pairs.select(F.col("item").alias("last"), F.col("other").alias("artist")))
 
     levels = []
-    members = fandom.select("user_id", F.array("artist").alias("artists"))
+    members = fandom.select("user_id", F.array("artist").alias("artists"), F.col("artist").alias("last"))
+    grown, extended = members, F.array_append("artists", F.col("artist")).alias("artists")
     while not levels or not levels[-1].isEmpty():
-        candidates = join_spread(members.withColumn("last", F.element_at("artists", -1)), links, "last")
-        confirmed = candidates.join(fandom, ["user_id", "artist"], "left_semi")
-        grown = materialize(confirmed.select("user_id", F.array_append("artists", F.col("artist")).alias("artists")))
+        confirmed = join_spread(members, links, "last", like=grown).join(fandom, ["user_id", "artist"], "left_semi")
+        grown = materialize(confirmed.select("user_id", extended, F.col("artist").alias("last")))
         levels.append(materialize(grown.groupBy("artists").count().where(F.col("count") >= min_fans)))
         members = join_spread(grown, levels[-1].select("artists"), "artists", "left_semi")
     return reduce(DataFrame.unionByName, levels).select(
@@ -67,19 +73,11 @@ def frequent_sets(fandom: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:
     )
 
 
-def _toward_more_fans(pairs: DataFrame, fandom: DataFrame) -> DataFrame:
-    """Each pair as a link from the ``last`` artist of a set to the next ``artist``, who has more fans."""
-    standing = fandom.groupBy("artist").agg(F.struct(F.count("*"), "artist").alias("standing"))
-    ends = join_spread(materialize(pairs), standing.toDF("item", "one"), "item")
-    ends = join_spread(ends, standing.toDF("other", "two"), "other")
-    return ends.select(F.least("one", "two")["artist"].alias("last"), F.greatest("one", "two")["artist"].alias("artist"))
-
-
 def artist_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group artists into scenes that are tied together by shared audiences."""
-    return scenes(read_logs(spark, data_dir), read_songs(spark, data_dir))
+    return scenes(artist_plays(read_logs(spark, data_dir), read_songs(spark, data_dir)))
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sets of artists with many fans in common, for bundles and themed playlists."""
-    return frequent_sets(fans(read_logs(spark, data_dir), read_songs(spark, data_dir)))
+    return frequent_sets(fans(artist_plays(read_logs(spark, data_dir), read_songs(spark, data_dir))))

@@ -13,4 +13,7 @@ members AS (
     WHERE artist > artists[-1]
     QUALIFY count(*) OVER (PARTITION BY artists, artist) >= 10
 )
-SELECT artists, len(artists)::INT AS set_size, count(*) AS fan_count FROM members WHERE len(artists) > 1 GROUP BY artists
+SELECT artists, len(artists)::INT AS set_size, count(*) AS fan_count
+FROM members
+WHERE len(artists) > 1
+GROUP BY artists

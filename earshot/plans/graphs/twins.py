@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_spread
-from earshot.operators.ordering import with_running_totals
+from earshot.operators.ordering import with_position
 from earshot.operators.plays import listening_pairs
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs
@@ -16,32 +16,35 @@ MIN_SIMILARITY = 0.5
 _SLACK = 1e-9
 
 
-def similar_accounts(logs: DataFrame, threshold: float = MIN_SIMILARITY, min_songs: int = MIN_SONGS) -> DataFrame:
-    """The pairs of listeners whose shared songs are at least ``threshold`` of the songs of either.
+def similar_accounts(pairs: DataFrame, threshold: float = MIN_SIMILARITY, min_songs: int = MIN_SONGS) -> DataFrame:
+    """From stored listening ``pairs``, each two listeners who share ``threshold`` of the songs of either.
 
     A prefix filter (Xiao et al., 2008) finds the candidates, and none is missed. With each listener's
     songs ordered from rare to popular, a similar pair must already meet twice among the rare ones. So
     hits, which everybody shares, propose no pairs. Each candidate is then counted out in full.
     """
-    pairs = materialize(listening_pairs(logs))
-    sizes = pairs.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_songs)
-    popularity = pairs.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    described = join_spread(join_spread(pairs, popularity, "song_id"), sizes, "user_id")
-    placed = with_running_totals(described, {"place": F.lit(1)}, ["listeners", "song_id"], ["user_id"])
-
-    in_reach = F.col("place") <= _prefix_length(F.col("size"), threshold * F.col("size"))
-    prefixes = materialize(placed.where(in_reach & (F.col("listeners") > 1)).select("song_id", "user_id", "size", "place"))
-    candidates = materialize(_candidates(prefixes, threshold))
+    candidates = materialize(_candidates(materialize(_prefixes(pairs, threshold, min_songs)), threshold))
 
-    songs_of_smaller = join_spread(pairs.toDF("smaller", "song_id"), candidates, "smaller")
+    songs_of_smaller = join_spread(pairs.withColumnRenamed("user_id", "smaller"), candidates, "smaller")
     common = songs_of_smaller.join(pairs, ["user_id", "song_id"], "left_semi")
     counted = common.groupBy("user_id", "smaller", "sizes").agg(F.count("*").alias("shared_songs"))
-    return counted.select(
+    scored = counted.select(
         F.least("user_id", "smaller").alias("user_a"),
         F.greatest("user_id", "smaller").alias("user_b"),
         "shared_songs",
         (F.col("shared_songs") / (F.col("sizes") - F.col("shared_songs"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    )
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def _prefixes(pairs: DataFrame, threshold: float, min_songs: int) -> DataFrame:
+    """Each listener's rarer songs, with their ``place`` from 1 in a list of ``size`` songs."""
+    popularity = pairs.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    lists = with_position(join_spread(pairs, popularity, "song_id"), "position", ["user_id", "listeners", "song_id"])
+    spans = lists.groupBy("user_id").agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    shared_songs = join_spread(lists.where(F.col("listeners") > 1), spans.where(F.col("size") >= min_songs), "user_id")
+    placed = shared_songs.select("song_id", "user_id", "size", (F.col("position") - F.col("start") + 1).alias("place"))
+    return placed.where(F.col("place") <= _prefix_length(F.col("size"), threshold * F.col("size")))
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
@@ -68,4 +71,4 @@ def _prefix_length(size: Column, shared: Column) -> Column:
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts that have at least half of their songs in common."""
-    return similar_accounts(read_logs(spark, data_dir))
+    return similar_accounts(materialize(listening_pairs(read_logs(spark, data_dir))))

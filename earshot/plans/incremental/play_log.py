@@ -1,44 +1,61 @@
 """A stored play log, divided by the date of the play, that holds no play twice."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import parse_time, utc_date
-from earshot.operators.joins import join_null_safe
+from earshot.jvm import matching_paths
 from earshot.plans.incremental.days import receipt_days
-from earshot.sources import schemas
+from earshot.sources.schemas import PLAY_COLUMNS
 from earshot.sources.sinks import by_folder
-from earshot.sources.storage import matching_paths, output_path
+from earshot.sources.storage import output_path
 from earshot.sources.tables import read_feed, read_logs
 
 FROM_LOG, FROM_FEED = "log", "feed"
 
 _STORED = "user_id STRING, song_id STRING, timestamp STRING, duration_sec INT, source STRING, play_date DATE"
 
+# What Spark calls the subfolder of the rows without a date.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
-def read_play_log(spark: SparkSession, path: str) -> DataFrame:
-    """The stored plays, with the ``source`` that first brought each and its ``play_date``."""
-    return spark.read.schema(_STORED).parquet(path)
+def read_play_log(spark: SparkSession, path: str, *date_folders: str) -> DataFrame:
+    """The stored plays, or those in some subfolders, with the ``source`` that first brought each."""
+    return spark.read.schema(_STORED).option("basePath", path).parquet(*date_folders or [path])
 
 
 def add_plays(plays: DataFrame, path: str, source: str) -> None:
     """Append the plays that the store lacks, each under its own date however late it came.
 
     What is missing is decided against the stored rows themselves, and only the dates that the plays
-    touch are read. Nothing stored is ever rewritten, so running again after a stop adds just the rest.
+    touch are opened. Nothing stored is ever rewritten, so running again after a stop adds just the rest.
     """
-    spark = plays.sparkSession
-    play_date = utc_date(parse_time("timestamp")).alias("play_date")
-    new = plays.select(*schemas.PLAY_COLUMNS).distinct()
-    if matching_paths(spark, path):
-        dates = [row.play_date for row in plays.select(play_date).distinct().collect()]
-        touched = F.col("play_date").isin([date for date in dates if date])
-        stored = read_play_log(spark, path).where(touched | F.col("play_date").isNull() if None in dates else touched)
-        # Narrowing the store to the batch first lets a small batch be matched without shuffling the store.
-        repeats = join_null_safe(stored.select(*schemas.PLAY_COLUMNS), new, schemas.PLAY_COLUMNS, "left_semi")
-        new = join_null_safe(new, repeats, schemas.PLAY_COLUMNS, "left_anti")
-    rows = new.select("*", F.lit(source).alias("source"), play_date)
-    by_folder(rows, "play_date").write.mode("append").partitionBy("play_date").parquet(path)
+    rows = plays.select(*PLAY_COLUMNS, F.lit(True).alias("is_new"))
+    if folders := _touched_folders(plays, path):
+        stored = read_play_log(plays.sparkSession, path, *folders)
+        rows = rows.unionByName(stored.select(*PLAY_COLUMNS, F.lit(False).alias("is_new")))
+    missing = rows.groupBy(*PLAY_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+    dated = _with_play_date(missing.select(*PLAY_COLUMNS, F.lit(source).alias("source")))
+
+    # Appends with equal attempt ids share a staging folder, and would commit what a stopped one left there.
+    writer = by_folder(dated, "play_date").write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy("play_date").parquet(path)
+
+
+def _with_play_date(plays: DataFrame) -> DataFrame:
+    return plays.withColumn("play_date", utc_date(parse_time("timestamp")))
+
+
+def _touched_folders(plays: DataFrame, path: str) -> list[str]:
+    """The store's subfolders for the dates of the plays."""
+    folders = matching_paths(plays.sparkSession, f"{path}/play_date=*")
+    if not folders:
+        return []
+    dates = _with_play_date(plays).select(F.col("play_date").cast("string")).distinct()
+    touched = {row.play_date or _NO_DATE for row in dates.collect()}
+    return [folder for folder in folders if folder.rpartition("=")[2] in touched]
 
 
 def plays_per_date(stored: DataFrame) -> DataFrame:

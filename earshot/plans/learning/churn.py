@@ -44,7 +44,8 @@ def churn_risks(logs: DataFrame, cutoff: datetime) -> DataFrame:
     days = plays.groupBy("user_id", day.alias("day")).agg(F.count("*").alias("plays"))
 
     asked = days.withColumn("asked_on", F.explode(F.lit([-WEEK.days, 0])))
-    aged = asked.withColumn("age", F.col("asked_on") - F.col("day")).where(F.col("age").between(1 - WEEK.days, LOOKBACK_DAYS))
+    age = F.col("asked_on") - F.col("day")
+    aged = asked.where(age.between(1 - WEEK.days, LOOKBACK_DAYS)).withColumn("age", age)
     habits = _habits()
     listeners = aged.groupBy("user_id", "asked_on").agg(
         F.bool_and(F.col("age") > 0).alias("churned"), *(habit.alias(name) for name, habit in habits.items())

@@ -23,33 +23,43 @@ def daily_forecast(logs: DataFrame, songs: DataFrame, cutoff: datetime, weeks: i
 
     The decay of the level is the one that would have forecast the past weeks best.
     """
-    first_day = utc_date(instant(cutoff))
-    plays = timed(logs, cutoff - weeks * WEEK, cutoff + WEEK).withColumn("day", F.datediff(utc_date("played_at"), first_day))
-    daily = count_plays(plays, known(songs, "genre"), ["day"], "genre")
+    first_day, day = utc_date(instant(cutoff)), F.col("day")
+    plays = timed(logs, cutoff - weeks * WEEK, cutoff + WEEK)
+    dated = plays.withColumn("day", F.datediff(utc_date("played_at"), first_day))
+    series = materialize(_series(count_plays(dated, known(songs, "genre"), ["day"], "genre"), weeks))
+    decay, usual_profile = _fit(series, weeks)
+
+    days = series.select("*", F.posexplode("actual").alias("day", "actual_plays"))
+    prior_plays = PROFILE_PRIOR_PLAYS * F.get(F.lit(usual_profile), day)
+    share = (F.get("by_weekday", day) + prior_plays) / (F.col("history") + PROFILE_PRIOR_PLAYS)
+    forecast = (_level(weeks, decay) * share).alias("forecast_plays")
+    return days.select("genre", F.date_add(first_day, day).alias("play_date"), "actual_plays", forecast)
+
+
+def _series(daily: DataFrame, weeks: int) -> DataFrame:
+    """One row per genre with a past: its plays by past week and by weekday, and on each day from day 0 on."""
 
     def plays_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("play_count")).otherwise(0))
 
-    day, weekdays = F.col("day"), range(WEEK.days)
+    week, weekday = F.floor(F.col("day") / WEEK.days), F.pmod("day", WEEK.days)
     series = daily.groupBy("genre").agg(
-        F.array(*(plays_if(F.floor(day / WEEK.days) == week) for week in range(-weeks, 0))).alias("by_week"),
-        F.array(*(plays_if((day < 0) & (F.pmod(day, WEEK.days) == weekday)) for weekday in weekdays)).alias("by_weekday"),
-        F.array(*(plays_if(day == weekday) for weekday in weekdays)).alias("actual"),
-        plays_if(day < 0).alias("history"),
+        F.array([plays_if(week == past) for past in range(-weeks, 0)]).alias("by_week"),
+        F.array([plays_if((week < 0) & (weekday == day)) for day in range(WEEK.days)]).alias("by_weekday"),
+        F.array([plays_if((week == 0) & (weekday == day)) for day in range(WEEK.days)]).alias("actual"),
+        plays_if(week < 0).alias("history"),
     )
-    series = materialize(series.where(F.col("history") > 0))
+    return series.where(F.col("history") > 0)
 
-    errors, usual_profile = series.agg(
-        F.array(*(F.sum(_past_error(weeks, decay)) for decay in DECAYS)),
-        F.array(*(F.sum(F.col("by_weekday")[weekday]) / F.sum("history") for weekday in weekdays)),
-    ).first()
-    decay = min(DECAYS, key=lambda candidate: round(errors[DECAYS.index(candidate)] or 0, 6))
 
-    days = series.select("*", F.posexplode("actual").alias("day", "actual_plays"))
-    usual_share = F.get(F.lit([share or 0.0 for share in usual_profile]), day)
-    share = (F.get("by_weekday", day) + PROFILE_PRIOR_PLAYS * usual_share) / (F.col("history") + PROFILE_PRIOR_PLAYS)
-    forecast = (_level(weeks, decay) * share).alias("forecast_plays")
-    return days.select("genre", F.date_add(first_day, day).alias("play_date"), "actual_plays", forecast)
+def _fit(series: DataFrame, weeks: int) -> tuple[float, list[float]]:
+    """The best of ``DECAYS``, and each weekday's share of the past plays of all genres."""
+    errors, shares = series.agg(
+        F.array([F.sum(_past_error(weeks, decay)) for decay in DECAYS]),
+        F.array([F.sum(F.col("by_weekday")[day]) / F.sum("history") for day in range(WEEK.days)]),
+    ).first()
+    _, decay = min((round(error or 0, 6), decay) for error, decay in zip(errors, DECAYS))
+    return decay, [share or 0.0 for share in shares]
 
 
 def _level(weeks_known: int, decay: float) -> Column:

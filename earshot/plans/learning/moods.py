@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import known
+from earshot.operators.plays import known, smallest_labels
 from earshot.operators.ranking import first_per_group, most_first
 from earshot.operators.sequences import song_moves
 from earshot.sources.storage import materialize
@@ -24,7 +24,7 @@ def predicted_moods(logs: DataFrame, songs: DataFrame) -> DataFrame:
     it and its artist's other songs. A song never votes for itself, so a prediction that differs from
     the known mood is independent evidence against it.
     """
-    labels = known(songs, "song_id").groupBy("song_id").agg(F.min("artist").alias("artist"), F.min("mood").alias("known_mood"))
+    labels = smallest_labels(songs, "artist", "mood").withColumnRenamed("mood", "known_mood")
     plays = logs.groupBy("song_id").agg(F.count("*").alias("play_count"))
     catalog = materialize(labels.join(plays, "song_id", "left"))
 
@@ -32,29 +32,31 @@ def predicted_moods(logs: DataFrame, songs: DataFrame) -> DataFrame:
     tallies = votes.groupBy("song_id", "mood").agg(F.sum((F.col("vote") * _VOTE_PARTS).cast("long")).alias("votes"))
     winners = first_per_group(tallies, ["song_id"], most_first("votes", "mood"))
     predicted = F.coalesce("mood", _commonest_other_mood(catalog)).alias("predicted_mood")
-    return known(catalog, "play_count").join(winners, "song_id", "left").select("song_id", "play_count", "known_mood", predicted)
+    played = known(catalog, "play_count").join(winners, "song_id", "left")
+    return played.select("song_id", "play_count", "known_mood", predicted)
 
 
 def _neighbor_votes(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     """A hit is played next to everything, so a voter counts less the more it is played."""
     both_ways = F.array(
-        F.struct("song_id", F.col("next_song_id").alias("voter")),
-        F.struct(F.col("next_song_id").alias("song_id"), F.col("song_id").alias("voter")),
+        F.struct("song_id", F.col("next_song_id").alias("neighbor")),
+        F.struct(F.col("next_song_id").alias("song_id"), F.col("song_id").alias("neighbor")),
     )
-    contacts = song_moves(logs).select(F.inline(both_ways)).groupBy("song_id", "voter").count()
-    voters = known(catalog, "known_mood").select(F.col("song_id").alias("voter"), "known_mood", "play_count")
+    contacts = song_moves(logs).select(F.inline(both_ways)).groupBy("song_id", "neighbor").count()
+    voters = join_spread(contacts, known(catalog, "known_mood"), "song_id", like=logs)
     vote = F.sqrt("count") / F.log10(F.col("play_count") + 10)
-    return join_spread(contacts, voters, "voter").select("song_id", F.col("known_mood").alias("mood"), vote.alias("vote"))
+    return voters.select("neighbor", "known_mood", vote).toDF("song_id", "mood", "vote")
 
 
 def _artist_votes(catalog: DataFrame) -> DataFrame:
+    """An artist's songs are counted per mood once, and each song takes itself out of those counts."""
     credited = known(catalog, "artist")
-    moods = known(credited, "known_mood").groupBy("artist", F.col("known_mood").alias("mood")).count()
-    moods = moods.withColumn("total", F.sum("count").over(Window.partitionBy("artist")))
+    counts = known(credited, "known_mood").groupBy("artist", F.col("known_mood").alias("mood")).count()
+    moods = counts.withColumn("total", F.sum("count").over(Window.partitionBy("artist")))
     others = F.col("count") - F.col("mood").eqNullSafe(F.col("known_mood")).cast("int")
     all_others = F.col("total") - F.col("known_mood").isNotNull().cast("int")
-    vote = ARTIST_VOTES * others / (all_others + 2)
-    return join_spread(known(credited, "play_count"), moods, "artist").where(others > 0).select("song_id", "mood", vote.alias("vote"))
+    ballots = join_spread(known(credited, "play_count"), moods, "artist").where(others > 0)
+    return ballots.select("song_id", "mood", (ARTIST_VOTES * others / (all_others + 2)).alias("vote"))
 
 
 def _commonest_other_mood(catalog: DataFrame) -> Column:

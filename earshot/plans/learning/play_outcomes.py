@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import known, one_row_per_song, timed
+from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
 from earshot.period import AS_OF, WEEK
 from earshot.plans.learning.regression import learn_estimate, learn_probability
-from earshot.plans.listeners.activity import LONGEST_PLAY_SEC
-from earshot.plans.songs.audience import SKIP_SEC
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -32,7 +30,7 @@ def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: d
     A feature says how far its group's outcomes lie from the overall mean, shrunk toward 0 for small
     groups. A past play is left out of its own records, so that it looks as a future play would.
     """
-    genres = one_row_per_song(songs).select("song_id", "genre")
+    genres = smallest_labels(songs, "genre")
     label = F.when(F.col("played_at") < instant(cutoff), outcome.cast("long"))
     rows = materialize(join_spread(plays, genres, "song_id", "left").fillna({"genre": ""}).withColumn("label", label))
     history = known(rows, "label")
@@ -44,7 +42,8 @@ def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: d
     described = rows
     for name, keys in TRACK_RECORDS.items():
         groups = history.groupBy(*keys).agg(F.count("*").alias("plays"), F.sum("label").alias("total"))
-        described = join_spread(described, groups, keys, "left").withColumn(name, record).drop("plays", "total")
+        with_group = join_spread(described, groups, keys, "left", like=rows)
+        described = with_group.withColumn(name, record).drop("plays", "total")
     return materialize(described)
 
 

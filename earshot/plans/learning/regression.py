@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # A light penalty keeps a model finite when its few examples can be told apart perfectly.
 _PENALTY = 1e-3
 
+# A coefficient's later digits depend on the order in which tasks finish, so they are dropped.
+_DECIMALS = 6
+
 
 def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """The probability that a row's ``label`` is 1 and not 0. Without examples it is one half."""
@@ -31,5 +34,6 @@ def _learn(estimator: LinearRegression | LogisticRegression, examples: DataFrame
         return F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = estimator.fit(assembler.transform(examples.select(*features, "label")))
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    weights = model.coefficients.toArray().round(_DECIMALS).tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
+    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))

@@ -1,13 +1,14 @@
 """Segments of listeners with a similar mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position
-from earshot.operators.plays import known, with_share
+from earshot.operators.plays import known
 from earshot.plans.core.reports import genre_counts
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
@@ -20,32 +21,29 @@ def genre_mixes(logs: DataFrame, songs: DataFrame, min_plays: int = MIN_PLAYS) -
     """For each listener with enough plays, their ``mix``: an array with their share of plays in each genre."""
     in_genres = known(songs, "genre")
     genres = with_position(in_genres.select("genre").distinct(), "place", ["genre"])
-    shares = with_share(genre_counts(known(logs, "user_id"), in_genres), ["user_id"]).where(F.col("total_plays") >= min_plays)
-    listeners = join_spread(shares, genres, "genre").groupBy("user_id").agg(
-        F.sum("play_count").alias("play_count"), F.map_from_entries(F.collect_list(F.struct("place", "share"))).alias("shares")
+    counts = join_spread(genre_counts(known(logs, "user_id"), in_genres), genres, "genre", like=in_genres)
+    listeners = counts.groupBy("user_id").agg(
+        F.sum("play_count").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("place", "play_count"))).alias("plays"),
     )
     places = F.sequence(F.lit(0).cast("long"), F.lit(genres.count() - 1))
-    mix = F.transform(places, lambda place: F.coalesce(F.try_element_at("shares", place), F.lit(0.0)))
-    return listeners.select("user_id", "play_count", mix.alias("mix"))
+    mix = F.transform(places, lambda place: F.coalesce(F.try_element_at("plays", place), F.lit(0)) / F.col("total"))
+    established = listeners.where(F.col("total") >= min_plays)
+    return established.select("user_id", F.col("total").alias("play_count"), mix.alias("mix"))
 
 
 def segments(mixes: DataFrame, count: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each listener's ``segment`` by k-means, and the ``distance`` of their mix from the segment's mean."""
-    mixes = materialize(mixes)
-    if mixes.isEmpty():
-        return mixes.select("user_id", "play_count", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    points = mixes.withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=count, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
-    assigned = model.transform(points).drop("features")
-
-    # The model's centers are those before the last reassignment, so the means are taken anew.
-    shares = assigned.select("segment", F.posexplode("mix").alias("place", "share"))
-    means = shares.groupBy("segment", "place").agg(F.avg("share").alias("mean"))
-    centers = means.groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"].alias("center"))
+    points = materialize(mixes).withColumn("features", array_to_vector("mix"))
+    if points.isEmpty():
+        return points.select("user_id", "play_count", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    assigned = KMeans(k=count, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points).transform(points)
+
+    # The model's centers are those before the last reassignment, so the means are taken anew: one per segment.
+    centers = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("center"))
     squares = F.zip_with("mix", "center", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one center per segment.
-    return assigned.join(F.broadcast(centers), "segment").select("user_id", "play_count", "segment", distance.alias("distance"))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return assigned.join(F.broadcast(centers), "segment").select("user_id", "play_count", "segment", distance)
 
 
 def listener_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

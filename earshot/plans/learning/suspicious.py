@@ -1,50 +1,53 @@
 """Scoring accounts by how unlike human listening their plays are, to keep bots out of the charts."""
 
+import math
+from datetime import datetime
 from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_SEC, time_slot
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import known, timed
-from earshot.plans.listeners.activity import LONGEST_PLAY_SEC
-from earshot.plans.songs.audience import SKIP_SEC
+from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
+from earshot.period import AS_OF, WEEK
+from earshot.plans.core.reports import top_songs
+from earshot.plans.graphs.twins import similar_accounts
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
-# Each signal is a share from 0 to 1 that is higher for machines than for people.
-SIGNALS = (
-    "repeats_songs",
-    "one_artist",
-    "same_duration",
-    "stops_once_counted",
-    "never_rests",
-    "plays_in_parallel",
-)
+# Each signal runs from 0 to 1 and is higher for machines than for people. Its weight is the most that
+# it can make of a score alone: devoted fans repeat songs too, but nobody goes without sleep.
+SIGNAL_WEIGHTS = {
+    "repeats_songs": 0.3,
+    "one_artist": 0.3,
+    "same_duration": 0.4,
+    "stops_once_counted": 0.7,
+    "never_sleeps": 0.9,
+    "plays_in_parallel": 0.9,
+    "has_twins": 0.9,
+}
+SUSPICIOUS_SCORE = 0.5
 
 # Accounts with this many plays define what is usual, and their signals count half.
 ENOUGH_PLAYS = 20
 
-# No signal proves anything alone: a devoted fan has one, a play farm has several.
-SIGNAL_WEIGHT = 0.6
-SUSPICIOUS_SCORE = 0.65
+_SLEEP_HOURS = 6
 _FENCE_RANGE = (0.1, 0.9)
 _REASON_STRENGTH = 0.25
 
 
 def account_signals(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each account's ``play_count`` and ``SIGNALS``. Rows that a device sent again count once."""
+    """Each account's ``play_count`` and signals. Rows that a device sent again count once."""
     plays = materialize(known(logs, "user_id").distinct())
-    parts = [_song_signals(plays, songs), _duration_signals(plays), _clock_signals(plays)]
-    return reduce(lambda left, right: left.join(right, "user_id", "left"), parts).fillna(0.0, list(SIGNALS))
+    per_song = materialize(plays.groupBy("user_id", "song_id").count())
+    parts = [_song_signals(per_song, songs), _twin_signals(per_song), _duration_signals(plays), _clock_signals(plays)]
+    return reduce(lambda left, right: left.join(right, "user_id", "left"), parts).fillna(0.0, list(SIGNAL_WEIGHTS))
 
 
-def _song_signals(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    artists = known(songs, "song_id").groupBy("song_id").agg(F.min("artist").alias("artist"))
-    per_song = join_spread(plays.groupBy("user_id", "song_id").count(), artists, "song_id", "left")
-    per_artist = per_song.groupBy("user_id", "artist").agg(F.sum("count").alias("plays"), F.count("*").alias("songs"))
+def _song_signals(per_song: DataFrame, songs: DataFrame) -> DataFrame:
+    credited = join_spread(per_song, smallest_labels(songs, "artist"), "song_id", "left")
+    per_artist = credited.groupBy("user_id", "artist").agg(F.sum("count").alias("plays"), F.count("*").alias("songs"))
     return per_artist.groupBy("user_id").agg(
         F.sum("plays").alias("play_count"),
         (1 - F.sum("songs") / F.sum("plays")).alias("repeats_songs"),
@@ -52,7 +55,15 @@ def _song_signals(plays: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def _twin_signals(per_song: DataFrame) -> DataFrame:
+    """One account with the same songs may be a partner's; a dozen are a farm that works through one playlist."""
+    pairs = similar_accounts(known(per_song, "song_id").drop("count"))
+    accounts = pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    return accounts.groupBy("user_id").agg((F.count("*") / (F.count("*") + 1.5)).alias("has_twins"))
+
+
 def _duration_signals(plays: DataFrame) -> DataFrame:
+    """A play counts once it is no longer a skip, so a machine gains nothing by listening on."""
     just_counted = F.when(F.col("duration_sec").between(SKIP_SEC, SKIP_SEC + 10), F.col("count"))
     per_duration = known(plays, "duration_sec").groupBy("user_id", "duration_sec").count()
     return per_duration.groupBy("user_id").agg(
@@ -62,14 +73,16 @@ def _duration_signals(plays: DataFrame) -> DataFrame:
 
 
 def _clock_signals(plays: DataFrame) -> DataFrame:
+    """How busy an account is in its quietest part of the day, and how much more it plays than time allows."""
     seconds = F.when(F.col("duration_sec").between(1, LONGEST_PLAY_SEC), F.col("duration_sec"))
-    hours = timed(plays).groupBy("user_id", time_slot("played_at", HOUR_SEC).alias("hour")).agg(
-        F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest")
-    )
+    by_hour = timed(plays).groupBy("user_id", time_slot("played_at", HOUR_SEC).alias("hour"))
+    hours = by_hour.agg(F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+
+    awake = (F.count_if(F.pmod(F.col("hour") - bedtime, 24) < _SLEEP_HOURS) for bedtime in range(0, 24, 2))
     # One play may run on past the end of its hour; time beyond that was played in parallel.
     surplus = F.greatest(F.col("seconds") - F.col("longest") - HOUR_SEC, F.lit(0))
     return hours.groupBy("user_id").agg(
-        (F.count("*") / (24 * F.count_distinct(F.floor(F.col("hour") / 24)))).alias("never_rests"),
+        (F.least(*awake) / F.count("*") * (24 / _SLEEP_HOURS)).alias("never_sleeps"),
         (F.sum(surplus) / F.sum("seconds")).alias("plays_in_parallel"),
     )
 
@@ -82,19 +95,19 @@ def score_accounts(signals: DataFrame) -> DataFrame:
     """
     signals = materialize(signals)
     established = signals.where(F.col("play_count") >= ENOUGH_PLAYS)
-    quartiles = established.agg(*(F.percentile_approx(name, [0.25, 0.75]).alias(name) for name in SIGNALS)).first()
+    usual = established.agg(*(F.percentile_approx(name, [0.25, 0.75]).alias(name) for name in SIGNAL_WEIGHTS)).first()
     evidence = F.col("play_count") / (F.col("play_count") + ENOUGH_PLAYS)
-    strengths = {name: evidence * _beyond_fence(name, *(quartiles[name] or (0.0, 0.0))) for name in SIGNALS}
+    strengths = {name: evidence * _beyond_fence(name, *(usual[name] or (0.0, 0.0))) for name in SIGNAL_WEIGHTS}
 
-    score = 1 - reduce(mul, (1 - SIGNAL_WEIGHT * strength for strength in strengths.values()))
-    reasons = F.array_compact(F.array(*(F.when(strength >= _REASON_STRENGTH, name) for name, strength in strengths.items())))
+    score = 1 - math.prod(1 - SIGNAL_WEIGHTS[name] * strength for name, strength in strengths.items())
+    reasons = [F.when(strength >= _REASON_STRENGTH, name) for name, strength in strengths.items()]
     return signals.select(
         "user_id",
         "play_count",
         score.alias("suspicion_score"),
         (score >= SUSPICIOUS_SCORE).alias("is_suspicious"),
-        reasons.alias("reasons"),
-        *SIGNALS,
+        F.array_compact(F.array(reasons)).alias("reasons"),
+        *SIGNAL_WEIGHTS,
     )
 
 
@@ -104,6 +117,19 @@ def _beyond_fence(signal: str, lower_quartile: float, upper_quartile: float) ->
     return F.greatest((F.col(signal) - fence) / (1 - fence), F.lit(0.0))
 
 
+def trusted_chart(logs: DataFrame, songs: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
+    """The top ten of the week before ``as_of``, counting each play once and only for unsuspected accounts."""
+    suspects = materialize(scores.where("is_suspicious").select("user_id"))
+    plays = join_spread(timed(known(logs, "user_id"), as_of - WEEK, as_of), suspects, "user_id", "left_anti")
+    return top_songs(plays.distinct().withColumnRenamed("played_at", "timestamp"), songs, as_of)
+
+
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account, and name the reasons, so that bots and play farms can be left out of the charts."""
     return score_accounts(account_signals(read_logs(spark, data_dir), read_songs(spark, data_dir)))
+
+
+def trusted_top_songs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The week's top ten without suspicious accounts, re-sent plays and plays dated in the future."""
+    logs, songs = read_logs(spark, data_dir), read_songs(spark, data_dir)
+    return trusted_chart(logs, songs, score_accounts(account_signals(logs, songs)), as_of)

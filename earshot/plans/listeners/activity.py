@@ -5,14 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import DAY_SEC, HOUR_SEC, in_hours, instant, utc_date, week_start
-from earshot.operators.plays import known, timed
+from earshot.functions.times import DAY_SEC, in_hours, instant, utc_date, week_start
+from earshot.operators.plays import LONGEST_PLAY_SEC, known, timed
 from earshot.operators.sequences import SESSION_GAP_SEC, session_slot, sessions_of_slots
 from earshot.period import AS_OF, LOGGED_WEEKS, WEEK
 from earshot.sources.tables import read_logs
 
 ACTIVE_SPANS_DAYS = (1, 7, 30)
-LONGEST_PLAY_SEC = HOUR_SEC
 HABITUAL_NIGHTS = 3
 
 

@@ -4,14 +4,22 @@ Plays are first counted per listener and label, so the windows that follow see o
 mood, however busy an account is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.text import listed
 from earshot.functions.times import in_hours, utc_date, week_start
-from earshot.operators.plays import count_plays, known, labeled, leading_label, play_time, timed, with_share
+from earshot.operators.plays import (
+    count_plays,
+    duration_sums,
+    known,
+    labeled,
+    leading_label,
+    timed,
+    with_play_time,
+    with_share,
+)
 from earshot.operators.ranking import most_first, top_per_group
-from earshot.plans.core.mood_lift import dominant_moods
 from earshot.plans.core.reports import genre_counts, with_favorites
 from earshot.sources.tables import read_logs, read_songs, read_tastes
 
@@ -23,11 +31,16 @@ def genre_shares(logs: DataFrame, songs: DataFrame) -> DataFrame:
     return with_favorites(genre_counts(known(logs, "user_id"), songs))
 
 
+def label_counts(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each listener's plays per genre and per mood, as a ``kind`` and a ``label``, from a single join."""
+    plays = labeled(known(logs, "user_id").select("user_id", "song_id"), songs, "genre", "mood")
+    labels = plays.unpivot(["user_id", "copies"], ["genre", "mood"], "kind", "label")
+    return labels.groupBy("user_id", "kind", "label").agg(F.sum("copies").alias("play_count"))
+
+
 def top_tastes(logs: DataFrame, songs: DataFrame, count: int = FAVORITES_PER_KIND) -> DataFrame:
     """Each listener's most played genres and moods; ties go to the smaller label."""
-    plays = labeled(known(logs, "user_id").select("user_id", "song_id"), songs, "genre", "mood")
-    labels = known(plays.unpivot(["user_id", "copies"], ["genre", "mood"], "kind", "label"), "label")
-    counts = labels.groupBy("user_id", "kind", "label").agg(F.sum("copies").alias("play_count"))
+    counts = known(label_counts(logs, songs), "label")
     ranked = top_per_group(counts, ["user_id", "kind"], most_first("play_count", "label"), count)
     return ranked.select("user_id", "kind", "rank", "label", "play_count")
 
@@ -47,7 +60,7 @@ def genre_shifts(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 def song_history(logs: DataFrame) -> DataFrame:
     """How often, how long and when each listener has played each song."""
-    plays = known(logs, "user_id", "song_id").withColumn("played_at", play_time(logs))
+    plays = with_play_time(known(logs, "user_id", "song_id"))
     return plays.groupBy("user_id", "song_id").agg(
         F.count("*").alias("play_count"),
         F.coalesce(F.sum("duration_sec"), F.lit(0)).alias("total_sec"),
@@ -59,40 +72,45 @@ def song_history(logs: DataFrame) -> DataFrame:
 def listening_profiles(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per listener. The taste columns are null for those who played no cataloged song."""
     logs = known(logs, "user_id")
-    plays = logs.withColumn("played_at", play_time(logs))
-    days = plays.groupBy("user_id", utc_date("played_at").alias("play_date")).agg(
-        F.count("*").alias("plays"), F.count_if(in_hours("played_at")).alias("night_plays")
+    volume = logs.groupBy("user_id").agg(
+        F.count("*").alias("play_count"), F.count_distinct("song_id").alias("song_count")
     )
-    activity = days.groupBy("user_id").agg(
-        F.sum("plays").alias("play_count"),
-        F.count("play_date").alias("active_days"),
-        F.sum("night_plays").alias("night_plays"),
+    dated = with_play_time(logs).withColumn("play_date", utc_date("played_at"))
+    rhythm = dated.groupBy("user_id").agg(
+        F.count_distinct("play_date").alias("active_days"), F.count_if(in_hours("played_at")).alias("night_plays")
     )
-    variety = logs.groupBy("user_id").agg(F.count_distinct("song_id").alias("song_count"))
-    genres = leading_label(with_share(genre_counts(logs, songs), ["user_id"]), ["user_id"], "genre").select(
-        "user_id", F.col("genre").alias("favorite_genre"), F.col("share").alias("loyalty_score")
+    return volume.join(rhythm, "user_id").join(_leanings(logs, songs), "user_id", "left")
+
+
+def _leanings(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    def of_kind(kind: str, column: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
+
+    # One shuffle by listener serves both windows, the aggregation and the join that follows.
+    counts, keys = label_counts(logs, songs).repartition("user_id"), ["user_id", "kind"]
+    leaders = leading_label(with_share(counts, keys), keys, "label")
+    return leaders.groupBy("user_id").agg(
+        of_kind("genre", "label").alias("favorite_genre"),
+        of_kind("genre", "share").alias("loyalty_score"),
+        of_kind("mood", "label").alias("dominant_mood"),
     )
-    moods = dominant_moods(logs, songs).select("user_id", F.col("mood").alias("dominant_mood"))
-    counts = activity.join(variety, "user_id").select("user_id", "play_count", "song_count", "active_days", "night_plays")
-    return counts.join(genres, "user_id", "left").join(moods, "user_id", "left")
 
 
 def favorite_listen_time(logs: DataFrame, songs: DataFrame, tastes: DataFrame) -> DataFrame:
     """Plays and mean duration per listener, for songs in a stated favorite genre or mood and for others."""
+
+    def total(column: str, kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col(column))), F.lit(0))
+
     plays = labeled(known(logs, "user_id").select("user_id", "song_id", "duration_sec"), songs, "genre", "mood")
-    cells = plays.groupBy("user_id", "genre", "mood").agg(
-        F.sum("copies").alias("plays"),
-        F.sum(F.when(F.col("duration_sec").isNotNull(), F.col("copies"))).alias("timed_plays"),
-        F.sum(F.col("duration_sec") * F.col("copies")).alias("seconds"),
-    )
-    is_favorite = listed("fav_genres", "genre") | listed("fav_moods", "mood")
-    kinds = {"favorite": is_favorite, "other": ~is_favorite}
-    counts = (F.sum(F.when(kind, F.col("plays")).otherwise(0)).alias(f"{name}_plays") for name, kind in kinds.items())
-    means = (
-        (F.sum(F.when(kind, F.col("seconds"))) / F.sum(F.when(kind, F.col("timed_plays")))).alias(f"{name}_avg_sec")
-        for name, kind in kinds.items()
+    cells = plays.groupBy("user_id", "genre", "mood").agg(*duration_sums()).join(tastes, "user_id")
+    favorite = listed("fav_genres", "genre") | listed("fav_moods", "mood")
+    return cells.groupBy("user_id").agg(
+        total("plays", favorite).alias("favorite_plays"),
+        total("plays", ~favorite).alias("other_plays"),
+        F.try_divide(total("seconds", favorite), total("timed_plays", favorite)).alias("favorite_avg_sec"),
+        F.try_divide(total("seconds", ~favorite), total("timed_plays", ~favorite)).alias("other_avg_sec"),
     )
-    return cells.join(tastes, "user_id").groupBy("user_id").agg(*counts, *means)
 
 
 def user_genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ sized AS (
            (SELECT count(*) FROM new_rows n WHERE n.song_id = d.song_id) AS new_versions
     FROM differing d
 )
-SELECT song_id, CASE WHEN old_versions = 0 THEN 'added' WHEN new_versions = 0 THEN 'removed' ELSE 'changed' END AS status,
+SELECT song_id,
+       CASE WHEN old_versions = 0 THEN 'added' WHEN new_versions = 0 THEN 'removed' ELSE 'changed' END AS status,
        old_versions, new_versions
 FROM sized

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.text import folded
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import known, play_time, song_labels
 from earshot.operators.ranking import most_first
 from earshot.sources.schemas import PLAY_COLUMNS, SONG_ATTRIBUTES
 from earshot.sources.sinks import write_parquet
-from earshot.sources.storage import materialize, output_path
+from earshot.sources.storage import output_path
 from earshot.sources.tables import read_logs, read_songs
 
 LABEL_COLUMNS = ("artist", "genre", "mood")
@@ -49,6 +50,16 @@ def plays_of_unknown_songs(logs: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def repairable_ids(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Logged ids that the catalog lacks, but that differ from just one of its ids only in case or outer spaces."""
+    ids = known(songs, "song_id").groupBy(folded("song_id").alias("folded_id"))
+    spellings = ids.agg(F.min("song_id").alias("song_id"), F.max("song_id").alias("last_id"))
+    unambiguous = spellings.where(F.col("song_id") == F.col("last_id"))
+    logged = logs.groupBy(F.col("song_id").alias("logged_id")).agg(F.count("*").alias("play_count"))
+    matched = logged.withColumn("folded_id", folded("logged_id")).join(unambiguous, "folded_id")
+    return matched.where(F.col("logged_id") != F.col("song_id")).select("logged_id", "song_id", "play_count")
+
+
 def play_copies(logs: DataFrame) -> DataFrame:
     """Each different log row once, with the number of ``copies`` that were logged."""
     return logs.groupBy(*PLAY_COLUMNS).agg(F.count("*").alias("copies"))
@@ -58,8 +69,9 @@ def stray_spellings(songs: DataFrame, fields: tuple[str, ...] = LABEL_COLUMNS) -
     """Spellings that differ from a label's most common one only in case or outer spaces."""
     values = known(songs.select(*fields).unpivot([], list(fields), "field", "spelling"), "spelling")
     spellings = values.groupBy("field", "spelling").agg(F.count("*").alias("row_count"))
-    label = Window.partitionBy("field", F.lower(F.trim("spelling"))).orderBy(*most_first("row_count", "spelling"))
-    compared = spellings.select("field", "spelling", F.first("spelling").over(label).alias("usual_spelling"), "row_count")
+    label = Window.partitionBy("field", folded("spelling")).orderBy(*most_first("row_count", "spelling"))
+    usual_spelling = F.first("spelling").over(label).alias("usual_spelling")
+    compared = spellings.select("field", "spelling", usual_spelling, "row_count")
     return compared.where(F.col("spelling") != F.col("usual_spelling"))
 
 
@@ -79,10 +91,14 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_of_unknown_songs(read_logs(spark, data_dir), read_songs(spark, data_dir))
 
 
+def song_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map misspelled song ids in the log to the cataloged songs they mean, with the plays to be won back."""
+    return repairable_ids(read_logs(spark, data_dir), read_songs(spark, data_dir))
+
+
 def dedupe_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the log with each play once, and return the plays that were sent more than once."""
-    plays = materialize(play_copies(read_logs(spark, data_dir)))
-    write_parquet(plays.drop("copies"), output_path(spark, output_dir, "deduplicated_logs"))
+    plays = write_parquet(play_copies(read_logs(spark, data_dir)), output_path(spark, output_dir, "deduplicated_logs"))
     return plays.where(F.col("copies") > 1)
 
 

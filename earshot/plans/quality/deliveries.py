@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.text import parse_int
-from earshot.functions.times import parse_time
 from earshot.operators.plays import known
 from earshot.sources import schemas
-from earshot.sources.csv_files import parse_csv
+from earshot.sources.csv_files import parse_csv, type_plays
 from earshot.sources.lines import data_lines, file_headers
 from earshot.sources.sinks import write_parquet
 from earshot.sources.storage import materialize, output_path
@@ -25,19 +23,13 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _PLAY_RECORD = "^" + ",".join([_FIELD] * len(schemas.PLAY_COLUMNS)) + r"\z"
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each data line of a play delivery its ``verdict``, beside the typed columns of its play."""
+def with_verdicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line of a play delivery with its ``verdict`` and typed columns. Only bad lines keep their text."""
     well_formed = F.col("raw_line").rlike(_PLAY_RECORD)
     parsed = data_lines(lines, headers).withColumn("fields", F.when(well_formed, parse_csv("raw_line", schemas.LOGS)))
-    typed = parsed.withColumns(
-        {
-            "user_id": F.col("fields.user_id"),
-            "song_id": F.col("fields.song_id"),
-            "timestamp": parse_time("fields.timestamp"),
-            "duration_sec": parse_int("fields.duration_sec"),
-        }
-    )
-    return typed.select("file_name", "line_no", "raw_line", *schemas.PLAY_COLUMNS, _verdict().alias("verdict"))
+    checked = type_plays(parsed.select("*", "fields.*")).withColumn("verdict", _verdict())
+    bad_line = F.when(F.col("verdict") != ACCEPTED, F.col("raw_line")).alias("raw_line")
+    return checked.select("file_name", "line_no", bad_line, *schemas.PLAY_COLUMNS, "verdict")
 
 
 def _verdict() -> Column:
@@ -60,15 +52,15 @@ def validate_plays(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     header_ok = (F.col("header") == PLAYS_HEADER).alias("header_ok")
     headers = materialize(file_headers(lines).select("file_name", "header_no", header_ok))
-    judged = materialize(judge_lines(lines, headers))
+    checked = materialize(with_verdicts(lines, headers))
 
     is_accepted = F.col("verdict") == ACCEPTED
-    write_parquet(judged.where(is_accepted).select(*schemas.PLAY_COLUMNS), f"{output_dir}/accepted_plays")
-    rejected = judged.where(~is_accepted).select("file_name", "line_no", "raw_line", F.col("verdict").alias("reason"))
+    write_parquet(checked.where(is_accepted).select(*schemas.PLAY_COLUMNS), f"{output_dir}/accepted_plays")
+    rejected = checked.where(~is_accepted).select("file_name", "line_no", "raw_line", F.col("verdict").alias("reason"))
     write_parquet(rejected, f"{output_dir}/quarantined_lines")
 
     per_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS)
-    counts = judged.groupBy("file_name").agg(F.count("*").alias("data_lines"), *per_verdict)
+    counts = checked.groupBy("file_name").agg(F.count("*").alias("data_lines"), *per_verdict)
     return headers.drop("header_no").join(counts, "file_name", "left").fillna(0)
 
 

@@ -1,71 +1,30 @@
-"""Offering the most played songs of a genre or mood that a listener has not heard."""
+"""Offering the most played songs of a listener's favorite genre that they have not heard."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import instant
-from earshot.operators.joins import join_spread
-from earshot.operators.plays import count_plays, known, labeled, leading_label, timed
-from earshot.operators.unheard import best_unheard, number_charts
-from earshot.period import AS_OF, WEEK
+from earshot.operators.plays import count_song_plays, known
+from earshot.operators.ranking import most_first
+from earshot.operators.unheard import best_unheard, heard_in_charts, number_charts
 from earshot.plans.core.mood_lift import OFFERS_PER_LISTENER
-from earshot.plans.core.reports import favorite_genres, genre_counts
-from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
 
 def genre_hits(logs: DataFrame, songs: DataFrame, count: int = OFFERS_PER_LISTENER) -> DataFrame:
-    """For each listener, the most played songs of their favorite genre that they never played."""
-    in_genres = known(songs, "genre")
-    charts = number_charts(count_plays(logs, in_genres, ["song_id"], "genre"), "genre", "play_count")
-    history = known(logs, "user_id", "song_id")
-    audience = favorite_genres(genre_counts(history, in_genres)).select("user_id", "genre")
-    offers = best_unheard(audience, history, charts, "genre", count)
-    return offers.select("user_id", "rank", "song_id", "genre", "play_count")
-
+    """For each listener, the most played songs of their favorite genre that they never played.
 
-def mood_offer_hits(logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = OFFERS_PER_LISTENER) -> DataFrame:
-    """How often listeners of one mood went on to play another mood's best unheard songs.
-
-    Moods, charts and offers come from the plays before ``cutoff``; hits from the plays since. Offers
-    are worked out only for the moods in which a listener later played something new, as no other offer
-    can hit. Everybody else was offered something, unless they had heard the whole mood.
+    One join of the log with the genres' charts tells both what a listener has heard and which genre leads.
     """
-    is_past = F.col("played_at") < instant(cutoff)
-    per_song = timed(known(logs, "user_id", "song_id")).groupBy("user_id", "song_id").agg(F.count_if(is_past).alias("past"))
-    in_moods = labeled(per_song, known(songs, "mood"), "mood")
-    plays = materialize(in_moods.select("user_id", "song_id", "mood", (F.col("past") * F.col("copies")).alias("past")))
-    history, discoveries = plays.where(F.col("past") > 0), plays.where(F.col("past") == 0)
-
-    past_plays = F.sum("past").alias("play_count")
-    charts = number_charts(history.groupBy("mood", "song_id").agg(past_plays), "mood", "play_count")
-    tastes = materialize(history.groupBy("user_id", "mood").agg(past_plays, F.count("*").alias("songs")))
-    listeners = leading_label(tastes, ["user_id"], "mood").select("user_id", F.col("mood").alias("from_mood"))
+    charts = number_charts(count_song_plays(logs, known(songs, "genre"), [], "genre"), "genre", "play_count")
+    blocks = heard_in_charts(known(logs, "user_id", "song_id"), charts, "genre", F.sum("copies").alias("plays"))
 
-    offers = best_unheard(discoveries.select("user_id", "mood").distinct(), history, charts, "mood", count)
-    hits = offers.join(discoveries, ["user_id", "song_id", "mood"], "left_semi").select("user_id", "mood").distinct()
-    mood_sizes = charts.groupBy("mood").agg(F.count("*").alias("songs"))
-    heard_all = join_spread(tastes, mood_sizes, ["mood", "songs"], "left_semi")
-
-    def per_pair(rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(listeners, "user_id").groupBy("from_mood", "mood").agg(F.count("*").alias(name))
-
-    audiences = listeners.groupBy("from_mood").agg(F.count("*").alias("audience"))
-    every_pair = audiences.withColumn("mood", F.explode(mood_sizes.agg(F.collect_list("mood")).scalar()))
-    counted = every_pair.join(per_pair(heard_all, "sated"), ["from_mood", "mood"], "left")
-    counted = counted.join(per_pair(hits, "hit_users"), ["from_mood", "mood"], "left").fillna(0)
-    offered = counted.withColumn("user_count", F.col("audience") - F.col("sated")).where(F.col("user_count") > 0)
-    hit_rate = (F.col("hit_users") / F.col("user_count")).alias("hit_rate")
-    return offered.select("from_mood", F.col("mood").alias("to_mood"), "user_count", "hit_users", hit_rate)
+    genre_plays = F.sum("plays").over(Window.partitionBy("user_id", "genre"))
+    favorite = F.first("genre").over(Window.partitionBy("user_id").orderBy(*most_first("plays", "genre")))
+    compared = blocks.repartition("user_id").withColumn("plays", genre_plays).withColumn("favorite", favorite)
+    offers = best_unheard(compared.where(F.col("genre") == F.col("favorite")), charts, "genre", count)
+    return offers.select("user_id", "rank", "song_id", "genre", "play_count")
 
 
 def favorite_genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every listener the three most popular songs of their favorite genre that they have not heard."""
     return genre_hits(read_logs(spark, data_dir), read_songs(spark, data_dir))
-
-
-def recommendation_backtest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Test on the last week whether offering one mood's songs to another mood's listeners would have hit."""
-    return mood_offer_hits(read_logs(spark, data_dir), read_songs(spark, data_dir), as_of - WEEK)

@@ -2,7 +2,9 @@ WITH history AS (
     SELECT * FROM plays WHERE user_id IS NOT NULL AND mood IS NOT NULL AND played_at < TIMESTAMP '2025-03-31'
 ),
 later AS (
-    SELECT DISTINCT user_id, song_id, true AS hit FROM plays WHERE mood IS NOT NULL AND played_at >= TIMESTAMP '2025-03-31'
+    SELECT DISTINCT user_id, song_id, true AS hit
+    FROM plays
+    WHERE mood IS NOT NULL AND played_at >= TIMESTAMP '2025-03-31'
 ),
 listeners AS (
     SELECT user_id, mood AS from_mood

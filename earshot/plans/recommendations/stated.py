@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.taste_draws import GENRE_WEIGHT, MOOD_WEIGHT, draw_songs, listener_shelves, shelved_songs, song_weight
+from earshot.operators.taste_draws import (
+    GENRE_WEIGHT,
+    MOOD_WEIGHT,
+    draw_songs,
+    listener_shelves,
+    shelved_songs,
+    song_weight,
+)
 from earshot.sources.tables import read_songs, read_tastes
 
 MIX_LENGTH = 8
@@ -14,30 +21,34 @@ def weight_classes(tastes: DataFrame, songs: DataFrame) -> DataFrame:
 
     The counts follow from the sizes of the listener's shelves by inclusion and exclusion.
     """
-
-    def songs_on(by_genre: bool, by_mood: bool) -> Column:
-        kind = (F.col("shelf.genre").isNotNull() == by_genre) & (F.col("shelf.mood").isNotNull() == by_mood)
-        return F.sum(F.when(kind, F.col("size")).otherwise(0))
-
-    everything, genre, mood, both = songs_on(False, False), songs_on(True, False), songs_on(False, True), songs_on(True, True)
-    classes = [
-        (1, everything - genre - mood + both),
-        (MOOD_WEIGHT, mood - both),
-        (GENRE_WEIGHT, genre - both),
-        (GENRE_WEIGHT * MOOD_WEIGHT, both),
-    ]
-    shelves = shelved_songs(songs).groupBy("shelf").agg(F.count("*").alias("size"))
-    listeners = listener_shelves(tastes, shelves).groupBy("user_id").agg(
-        F.array(*(F.struct(F.lit(weight).alias("weight"), size.alias("song_count")) for weight, size in classes)).alias("classes"),
-        F.sum(F.col("size") * F.col("extra")).alias("total_weight"),
+    everything, both = _songs_on_shelves(), _songs_on_shelves("genre", "mood")
+    genre, mood = _songs_on_shelves("genre"), _songs_on_shelves("mood")
+    sizes = {
+        1: everything - genre - mood + both,
+        MOOD_WEIGHT: mood - both,
+        GENRE_WEIGHT: genre - both,
+        GENRE_WEIGHT * MOOD_WEIGHT: both,
+    }
+    classes = [F.struct(F.lit(weight).alias("weight"), size.alias("song_count")) for weight, size in sizes.items()]
+
+    shelves = listener_shelves(tastes, shelved_songs(songs).groupBy("shelf").agg(F.count("*").alias("size")))
+    listeners = shelves.groupBy("user_id").agg(
+        F.array(classes).alias("classes"), F.sum(F.col("size") * F.col("extra")).alias("total_weight")
     )
     rows = listeners.select("user_id", F.inline("classes"), "total_weight").where(F.col("song_count") > 0)
     return rows.withColumn("song_probability", F.col("weight") / F.col("total_weight")).drop("total_weight")
 
 
+def _songs_on_shelves(*labels: str) -> Column:
+    """The total size of those shelves that are picked out by exactly these labels."""
+    by_genre, by_mood = (F.col(f"shelf.{label}").isNotNull() == (label in labels) for label in ("genre", "mood"))
+    return F.sum(F.when(by_genre & by_mood, F.col("size")).otherwise(0))
+
+
 def daily_mixes(tastes: DataFrame, songs: DataFrame, length: int = MIX_LENGTH, seed: int = 0) -> DataFrame:
     """``length`` independent draws per listener, with chances in proportion to the songs' weights."""
-    return draw_songs(tastes, songs, F.lit(length), seed).select("user_id", "slot", "song_id", song_weight().alias("weight"))
+    draws = draw_songs(tastes, songs, F.lit(length), seed)
+    return draws.select("user_id", "slot", "song_id", song_weight().alias("weight"))
 
 
 def taste_song_weights(spark: SparkSession, data_dir: str) -> DataFrame:

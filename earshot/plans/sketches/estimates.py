@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from earshot.functions.times import utc_date
 from earshot.operators.plays import enrich, known, labeled, timed
 from earshot.sources.sinks import write_parquet
-from earshot.sources.storage import output_path
+from earshot.sources.storage import materialize, output_path
 from earshot.sources.tables import read_logs, read_songs
 
-# HyperLogLog with 2^13 registers: at most 8 KB, a standard error of 1.2%, and exact for small sets.
+# HyperLogLog with 2^13 registers: at most 8 KB, a standard error of 1.2%, and far less for small sets.
 LISTENER_SKETCH_BITS = 13
 REACH_SPANS_DAYS = (7, 30)
 
@@ -34,8 +34,8 @@ def _listener_sketch() -> Column:
 
 def song_listener_estimates(logs: DataFrame) -> DataFrame:
     """Each song's exact number of plays and estimated number of listeners."""
-    per_song = known(logs, "user_id", "song_id").groupBy("song_id")
-    return per_song.agg(F.count("*").alias("play_count"), F.hll_sketch_estimate(_listener_sketch()).alias("approx_listeners"))
+    listeners = F.hll_sketch_estimate(_listener_sketch()).alias("approx_listeners")
+    return known(logs, "user_id", "song_id").groupBy("song_id").agg(F.count("*").alias("play_count"), listeners)
 
 
 def daily_genre_sketches(logs: DataFrame, songs: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def rolling_reach(sketches: DataFrame, spans: tuple[int, ...] = REACH_SPANS_DAYS
         F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("listeners")))).alias(f"listeners_{span}d")
         for span in spans
     )
-    reach = spread.groupBy("genre", F.date_add("play_date", age).alias("play_date")).agg(F.min(age).alias("age"), *estimates)
-    return reach.where(age == 0).drop("age")
+    last_days = spread.groupBy("genre", F.date_add("play_date", age).alias("play_date"))
+    return last_days.agg(F.min(age).alias("age"), *estimates).where(age == 0).drop("age")
 
 
 def duration_percentiles(logs: DataFrame, songs: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
@@ -74,14 +74,14 @@ def heavy_songs(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     What the sketches miscount and what the lanes leave out come to less than a quarter of ``share``
     together, so the cut is made at three quarters.
     """
-    plays = known(logs, "song_id")
     reported, tracked = F.lit(math.ceil(8 / share)), F.lit(math.ceil(32 / share))
-    lanes = plays.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane")).agg(
-        F.call_function("approx_top_k", F.col("song_id"), reported, tracked).alias("leaders")
-    )
-    estimates = lanes.select(F.inline("leaders").alias("song_id", "plays")).groupBy("song_id")
-    songs = estimates.agg(F.sum("plays").alias("approx_plays"))
-    with_total = songs.withColumn("total_plays", plays.agg(F.count("*")).scalar())
+    leaders = F.call_function("approx_top_k", F.col("song_id"), reported, tracked)
+    by_lane = known(logs, "song_id").groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+    lanes = materialize(by_lane.agg(leaders.alias("leaders"), F.count("*").alias("lane_plays")))
+
+    estimates = lanes.select(F.inline("leaders").alias("song_id", "plays"))
+    songs = estimates.groupBy("song_id").agg(F.sum("plays").alias("approx_plays"))
+    with_total = songs.withColumn("total_plays", lanes.agg(F.sum("lane_plays")).scalar())
     return with_total.where(F.col("approx_plays") >= 0.75 * share * F.col("total_plays"))
 
 

@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import utc_date, utc_hour
 from earshot.operators.joins import join_null_safe, join_spread
-from earshot.operators.plays import count_plays, known, labeled, timed, with_share
+from earshot.operators.plays import (
+    SKIP_SEC,
+    count_plays,
+    duration_sums,
+    known,
+    labeled,
+    song_labels,
+    timed,
+    with_share,
+)
 from earshot.sources.tables import read_logs, read_songs
 
-# A play shorter than this is a skip.
-SKIP_SEC = 30
-
 
 def artist_audiences(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays, listeners, played songs, listening time and the most played song of each artist."""
     per_song = logs.groupBy("song_id").agg(F.count("*").alias("plays"), F.sum("duration_sec").alias("seconds"))
-    credited = labeled(per_song, songs, "artist").withColumn("plays", F.col("plays") * F.col("copies"))
+    credited = join_spread(song_labels(songs, "artist"), per_song, "song_id", like=songs)
+    song_plays = F.col("plays") * F.col("copies")
     totals = credited.groupBy("artist").agg(
-        F.sum("plays").alias("play_count"),
+        F.sum(song_plays).alias("play_count"),
         F.count("*").alias("song_count"),
         F.coalesce(F.sum(F.col("seconds") * F.col("copies")), F.lit(0)).alias("total_sec"),
-        F.min_by("song_id", F.struct(-F.col("plays"), "song_id")).alias("top_song_id"),
+        F.min_by("song_id", F.struct(-song_plays, "song_id")).alias("top_song_id"),
     )
     plays = labeled(logs.select("user_id", "song_id"), songs, "artist")
     listeners = plays.groupBy("artist").agg(F.count_distinct("user_id").alias("listener_count"))
@@ -32,12 +39,8 @@ def label_totals(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Totals by genre and mood, by each alone, and overall. ``grain`` tells a subtotal from a null label."""
     plays = labeled(logs.select("user_id", "song_id", "duration_sec"), songs, "genre", "mood")
     # Reducing to listeners first keeps the cube from quadrupling every play.
-    listeners = plays.groupBy("genre", "mood", "user_id").agg(
-        F.sum("copies").alias("plays"),
-        F.sum(F.when(F.col("duration_sec").isNotNull(), F.col("copies"))).alias("timed_plays"),
-        F.sum(F.col("duration_sec") * F.col("copies")).alias("seconds"),
-    )
-    grains = F.array(*map(F.lit, ("genre_mood", "genre", "mood", "all")))
+    listeners = plays.groupBy("genre", "mood", "user_id").agg(*duration_sums())
+    grains = F.lit(["genre_mood", "genre", "mood", "all"])
     totals = listeners.cube("genre", "mood").agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
         F.sum("plays").alias("play_count"),
@@ -84,7 +87,7 @@ def engagement(logs: DataFrame) -> DataFrame:
 def never_played(songs: DataFrame, logs: DataFrame) -> DataFrame:
     """The different catalog rows of the songs that are nowhere in the log."""
     played = known(logs, "song_id").select("song_id").distinct()
-    return join_spread(known(songs, "song_id").distinct(), played, "song_id", "left_anti")
+    return join_spread(known(songs, "song_id"), played, "song_id", "left_anti").distinct()
 
 
 def artist_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from earshot.functions.times import instant, utc_date
 from earshot.operators.joins import join_null_safe, join_spread
 from earshot.operators.ordering import with_running_totals
-from earshot.operators.plays import count_plays, known, labeled, timed
+from earshot.operators.plays import count_song_plays, known, timed
 from earshot.operators.ranking import most_first, top_overall, top_per_group
 from earshot.period import AS_OF, LOGGED_WEEKS, WEEK
-from earshot.plans.core.mood_lift import dominant_moods
-from earshot.plans.core.reports import CHART_LENGTH, recent_plays
+from earshot.plans.core.mood_lift import dominant_moods, mood_plays
+from earshot.plans.core.reports import CHART_LENGTH
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -21,7 +21,7 @@ TRENDING_LENGTH = 100
 
 def genre_charts(logs: DataFrame, songs: DataFrame, as_of: datetime, length: int = CHART_LENGTH) -> DataFrame:
     """The most played songs of each genre since a week before ``as_of``."""
-    counts = recent_plays(logs, known(songs, "genre"), as_of - WEEK, "genre", "title", "artist")
+    counts = count_song_plays(timed(logs, as_of - WEEK), known(songs, "genre"), [], "genre", "title", "artist")
     ranked = top_per_group(counts, ["genre"], most_first("play_count", "song_id", "title", "artist"), length)
     return ranked.select("genre", "rank", "song_id", "title", "artist", "play_count")
 
@@ -31,10 +31,11 @@ def daily_charts(
 ) -> DataFrame:
     """For each date from ``first`` to ``last``, the chart of the seven whole days before it.
 
-    Plays are counted per song and day first; only those counts are repeated for seven charts.
+    Plays are counted per song and day first. Only those counts are repeated for seven charts, and as
+    a song's days lie together by then, the repeats are never shuffled.
     """
     plays = timed(logs, first - WEEK, last).withColumn("play_date", utc_date("played_at"))
-    daily = count_plays(plays, songs, ["play_date", "song_id"])
+    daily = count_song_plays(plays, songs, ["play_date"]).repartition("song_id")
     days_later = F.explode(F.sequence(F.lit(1), F.lit(WEEK.days)))
     dated = daily.withColumn("later", days_later).withColumn("chart_date", F.date_add("play_date", "later"))
     in_range = dated.where(F.col("chart_date").between(utc_date(instant(first)), utc_date(instant(last))))
@@ -62,11 +63,10 @@ def biggest_gains(logs: DataFrame, as_of: datetime, length: int = TRENDING_LENGT
 
 def audience_charts(logs: DataFrame, songs: DataFrame, length: int = CHART_LENGTH) -> DataFrame:
     """Split listeners by their dominant mood, and chart what each of these audiences plays."""
-    audiences = materialize(dominant_moods(logs, songs).select("user_id", F.col("mood").alias("dominant_mood")))
+    audiences = materialize(dominant_moods(mood_plays(logs, songs)).withColumnRenamed("mood", "dominant_mood"))
     sizes = audiences.groupBy("dominant_mood").agg(F.count("*").alias("audience_size"))
     plays = join_spread(known(logs, "user_id", "song_id").select("user_id", "song_id"), audiences, "user_id")
-    per_song = plays.groupBy("dominant_mood", "song_id").agg(F.count("*").alias("plays"))
-    counts = labeled(per_song, songs).withColumn("play_count", F.col("plays") * F.col("copies"))
+    counts = count_song_plays(plays, songs, ["dominant_mood"])
     ranked = top_per_group(counts, ["dominant_mood"], most_first("play_count", "song_id"), length)
     return join_null_safe(ranked.select("dominant_mood", "rank", "song_id", "play_count"), sizes, ["dominant_mood"])
 
@@ -77,7 +77,7 @@ def popularity_curve(logs: DataFrame, songs: DataFrame) -> DataFrame:
     counts = known(songs, "song_id").select("song_id").distinct().join(plays, "song_id", "left").fillna(0)
     totals = {"rank": F.lit(1), "plays_so_far": F.col("play_count")}
     ranked = with_running_totals(counts, totals, most_first("play_count", "song_id"))
-    share = F.try_divide("plays_so_far", counts.agg(F.sum("play_count")).scalar())
+    share = F.try_divide("plays_so_far", ranked.agg(F.sum("play_count")).scalar())
     return ranked.select("song_id", "play_count", "rank", share.alias("cumulative_share"))
 
 

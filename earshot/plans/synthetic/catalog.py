@@ -50,7 +50,7 @@ def invent_songs(numbered: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _title(position: Column, seed: int) -> Column:
-    # A stride without a common factor visits every title once before it comes round again.
+    # A stride without a common factor visits every title once before it repeats one.
     stride = next(step for step in range(TITLE_COUNT * 5 // 8, 2 * TITLE_COUNT) if math.gcd(step, TITLE_COUNT) == 1)
     number = (position * stride + below(draw_bits(seed, "title"), TITLE_COUNT)) % TITLE_COUNT
     suffix = F.when(position >= TITLE_COUNT, position.cast("string"))

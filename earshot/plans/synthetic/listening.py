@@ -17,6 +17,10 @@ from earshot.sources.csv_files import write_csv
 from earshot.sources.tables import read_logs, read_songs, read_tastes
 
 FAVORITES_PER_KIND = 3
+
+# The size of a generated data set, unless another is asked for.
+SONGS = 500
+LISTENERS = 100
 DAYS = 30
 PLAYS_PER_DAY = 8
 
@@ -59,15 +63,16 @@ def invent_plays(
     played_at = F.timestamp_seconds(F.unix_seconds(instant(end)) - seconds_ago)
     length = draw_bits(seed, "duration", "user_id", "slot")
     duration = F.when(song_weight() > 1, between(length, *FAVORITE_SECONDS)).otherwise(between(length, *OTHER_SECONDS))
-    return plays.select("user_id", "song_id", format_time(played_at).alias("timestamp"), duration.cast("int").alias("duration_sec"))
+    logged_time = format_time(played_at).alias("timestamp")
+    return plays.select("user_id", "song_id", logged_time, duration.cast("int").alias("duration_sec"))
 
 
 def generate_inputs(
     spark: SparkSession,
     folder: str,
     end: datetime,
-    songs: int = 500,
-    listeners: int = 100,
+    songs: int = SONGS,
+    listeners: int = LISTENERS,
     days: int = DAYS,
     plays_per_day: float = PLAYS_PER_DAY,
     seed: int = 0,

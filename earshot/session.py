@@ -5,16 +5,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They keep printed times in UTC and let Parquet skip rows by time.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# No result depends on these.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one lets Parquet skip rows by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A week of plays to recognize again does not fit the executors' heaps.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(name: str = "earshot") -> SparkSession:
-    """A session for the jobs. The master, memory and shuffle partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS).getOrCreate()
+    """A session for unattended jobs. Settings given to ``spark-submit`` win over ``DEFAULT_SETTINGS``."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -28,3 +40,7 @@ def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Ite
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.sources.storage import matching_paths
+from earshot.jvm import matching_paths
 
 _COMMITTED = re.compile(r".*/\d+_(full|delta)_([^/]+)(?=/_SUCCESS$)")
 

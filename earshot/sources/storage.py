@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_run_folders: dict[str, str] = {}
+from earshot.jvm import make_temporary_folder
+
+# The folder for intermediate tables, per application and shared folder.
+_work_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,6 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder, also if that was named after the session began."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in shared storage that nothing has used yet."""
     return f"{shared_folder(spark)}/earshot/{purpose}-{uuid.uuid4().hex}"
@@ -30,12 +40,6 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or new_folder(spark, 'output')}/{name}"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in ascending order, on any Hadoop file system."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back.
 
@@ -43,23 +47,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     size of the rows. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_work_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _run_folder(spark: SparkSession) -> str:
-    """The folder that this application made for its own intermediate tables."""
-    application = spark.sparkContext.applicationId
-    if application not in _run_folders:
+def _work_folder(spark: SparkSession) -> str:
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _work_folders:
         folder = new_folder(spark, "work")
-        file_system, path = _locate(spark, folder)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _run_folders[application] = folder
-    return _run_folders[application]
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        make_temporary_folder(spark, folder)
+        _work_folders[owner] = folder
+    return _work_folders[owner]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from earshot.functions.times import parse_time
+from earshot.operators.plays import with_play_time
 from earshot.sources import schemas
 from earshot.sources.merged_table import MergedTable
 
@@ -30,10 +30,6 @@ def open_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_feed(spark, f"{data_dir}/{{play_feed.parquet}}")
 
 
-def with_play_time(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("played_at", parse_time("timestamp"))
-
-
 def received_within(delay: timedelta) -> Column:
     """Whether a message has a valid time and came neither before it nor more than ``delay`` after it."""
     micros_late = F.unix_micros("received_at") - F.unix_micros("played_at")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.times import HOUR_SEC, time_slot
-from earshot.operators.plays import known, labeled
+from earshot.operators.plays import known, labeled, with_play_time
 from earshot.plans.core.reports import LOYALTY_THRESHOLD
 from earshot.sources import schemas
 from earshot.sources.merged_table import MergedTable
@@ -23,7 +23,6 @@ from earshot.streaming.feed import (
     read_batches,
     received_within,
     start,
-    with_play_time,
     write_batch,
 )
 

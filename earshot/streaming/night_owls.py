@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from earshot.functions.times import DAY_SEC, in_hours, time_slot
-from earshot.operators.plays import known
+from earshot.functions.times import DAY_SEC, NIGHT_HOURS, time_slot
+from earshot.operators.plays import known, timed_in_hours
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import open_feed_table, start_appending, with_play_time
+from earshot.streaming.feed import open_feed_table, start_appending
 
 _FLAGS = "user_id STRING, flagged_at TIMESTAMP"
 
@@ -41,12 +41,16 @@ def night_owl_flags(feed: DataFrame) -> DataFrame:
         if heard_of and not is_flagged:
             yield pd.DataFrame({"user_id": [key[0]], "received": [min(heard_of.values())]})
 
-    night_plays = with_play_time(known(feed, "user_id")).where(in_hours("played_at"))
-    nights = night_plays.select(
+    nights = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS).select(
         "user_id", time_slot("played_at", DAY_SEC).alias("night"), F.unix_micros("received_at").alias("received")
     )
-    flags = nights.mapInPandas(thin_out, nights.schema).groupBy("user_id").applyInPandasWithState(
-        watch, "user_id STRING, received LONG", "first_night LONG, is_flagged BOOLEAN", "append", GroupStateTimeout.NoTimeout
+    listeners = nights.mapInPandas(thin_out, nights.schema).groupBy("user_id")
+    flags = listeners.applyInPandasWithState(
+        watch,
+        outputStructType="user_id STRING, received LONG",
+        stateStructType="first_night LONG, is_flagged BOOLEAN",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     return flags.select("user_id", F.timestamp_micros("received").alias("flagged_at"))
 

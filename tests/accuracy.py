@@ -36,12 +36,12 @@ def last_week_repeated_error(data_dir: str, forecast: pd.DataFrame) -> float:
 
 def nearest_neighbor_agreement(embeddings: pd.DataFrame) -> float:
     """How often a song has the genre of the song whose embedding is nearest by cosine."""
-    judged = embeddings.dropna(subset="genre")
-    vectors = np.stack(judged.embedding.to_numpy())
+    labeled = embeddings.dropna(subset="genre")
+    vectors = np.stack(labeled.embedding.to_numpy())
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)
-    genres = judged.genre.to_numpy()
+    genres = labeled.genre.to_numpy()
     return float((genres == genres[cosines.argmax(axis=1)]).mean())
 
 
@@ -73,9 +73,8 @@ def hit_rate(offers: dict[str, set], new: dict[str, set]) -> float:
 
 def genre_mixes(data_dir: str) -> pd.DataFrame:
     """One row per listener with 20 plays or more, and their share of plays per genre."""
-    rows = sql_rows(
-        data_dir, "SELECT user_id, genre, count(*) FROM plays WHERE user_id IS NOT NULL AND genre IS NOT NULL GROUP BY ALL"
-    )
-    counts = pd.DataFrame(rows, columns=["user_id", "genre", "plays"]).pivot(index="user_id", columns="genre", values="plays")
+    rows = sql_rows(data_dir, "SELECT user_id, genre, count(*) FROM plays GROUP BY ALL")
+    plays = pd.DataFrame(rows, columns=["user_id", "genre", "plays"]).dropna()
+    counts = plays.pivot(index="user_id", columns="genre", values="plays")
     counts = counts[counts.sum(axis=1) >= 20].fillna(0)
     return counts.div(counts.sum(axis=1), axis=0)

@@ -1,26 +1,41 @@
 """Made-up tables for the tests, with deliberately corrupted values of every kind that the jobs must survive."""
 
-import random
 from datetime import datetime, timedelta
+from random import Random
 
 LOG_START = datetime(2025, 2, 24)
 FEED_START = datetime(2025, 4, 7)
 
-# Besides case and spaces: the empty text, two forms of é, and letters that UTF-16 would order differently.
-GENRES = ["Soul", "Soul", "Techno", "Techno", "Funk", "soul", "Soul ", "", "Ａ", "\U0001d400", None]
+USER_IDS = [f"U{number}" for number in range(1, 40)] + ["", "u1", "U1 "]
+SONG_IDS = [f"S{number}" for number in range(1, 70)] + ["", "s1"]
+PLAYED_IDS = [*SONG_IDS[:60], "", "S404", "s2", "S3 ", " s1", None]
+
+# Besides case and spaces: the empty text, two forms of an accent, and letters that UTF-16 would order differently.
+GENRES = ["Soul", "Soul", "Techno", "Techno", "Funk", "soul", "Soul ", "", "\uff21", "\U0001d400", None]
 MOODS = ["Sad", "Sad", "Sad", "Happy", "Happy", "Calm", "happy", "Sad ", "", None]
-ARTISTS = ["Ada", "Ada", "Bo", "Cy", "Di", "Ed", "ADA", " Bo", "René", "René", "ÉVA", "éva", "", None]
-TITLES = ["Same", "Same", "Same 3", 'A "B", C', "back\\slash\\", " padded ", "two\nlines", "cr\r\nlf", "#1", '"', "", None]
-TITLES += ["\U0001f3b5" * 3000, "﻿marked", "tab\there"]
-BAD_TIMES = [None, "", "n/a", "2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00"]
-BAD_TIMES += [" 2025-03-01 10:00:00", "2025-03-01 10:00:00\n", "2025-03-01T10:00:00", "2025-03-01", "0000-00-00 00:00:00"]
-EDGE_TIMES = ["2025-03-31 00:00:00", "2025-03-30 23:59:59", "2025-04-06 23:59:59", "2025-04-07 00:00:00"]
-EDGE_TIMES += ["2025-03-09 06:59:59", "2025-03-09 07:00:00", "2025-03-10 08:59:59", "2025-03-12 04:59:59"]
-EDGE_TIMES += ["2025-03-12 05:00:00", "1970-01-01 00:00:00", "1969-12-31 23:59:30", "2026-03-01 02:00:00"]
+ARTISTS = ["Ada", "Ada", "Bo", "Cy", "Di", "Ed", "ADA", " Bo", "Ren\u00e9", "Rene\u0301", "\u00c9VA", "\u00e9va", "", None]
+TITLES = [
+    *("Same", "Same", "Same 3", "", None),
+    *('A "B", C', '"', "back\\slash\\", " padded ", "#1", "tab\there", "two\nlines", "cr\r\nlf"),
+    *("\U0001f3b5" * 3000, "\ufeffmarked"),
+]
+BAD_TIMES = [
+    *(None, "", "n/a", "2025-03-01", "2025-3-1 10:00:00", "2025-03-01T10:00:00"),
+    *("2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "0000-00-00 00:00:00"),
+    *(" 2025-03-01 10:00:00", "2025-03-01 10:00:00\n"),
+]
+EDGE_TIMES = [
+    *("2025-03-30 23:59:59", "2025-03-31 00:00:00", "2025-04-06 23:59:59", "2025-04-07 00:00:00"),
+    *("2025-03-09 02:30:00", "2025-03-09 06:59:59", "2025-03-09 07:00:00", "2025-03-10 08:59:59"),
+    *("2025-03-12 04:59:59", "2025-03-12 05:00:00"),
+    *("1970-01-01 00:00:00", "1969-12-31 23:59:30", "2026-03-01 02:00:00"),
+]
 DURATIONS = [None, 0, -5, 29, 30, 31, 100, 100, 200, 1800, 3600, 3601, 2147483647]
 PAUSES = [0, 0, 1, 100, 100, 200, 1799, 1800, 1801, 14400]
+DELAYS = [-1, 0, 0, 200, 200, 3000, 7200, 7200.000001, 90_000, 7 * 86400, 7 * 86400 + 1]
 
 PLAYS_HEADER = "user_id,song_id,timestamp,duration_sec"
+SONGS_HEADER = "song_id,title,artist,genre,mood"
 BAD_PLAY_LINES = [
     "",
     "   ",
@@ -37,74 +52,99 @@ BAD_PLAY_LINES = [
     "U1,S1,2025-04-01 01:00:00,2147483648",
     "U1,S1,2025-04-01 01:00:00,000000000000012",
     "U1,S1,2025-04-01 01:00:00,26.5",
-    "U1,S1,2025-04-01 01:00:00,١٢",
+    "U1,S1,2025-04-01 01:00:00,\u0661\u0662",
     "U1,S1,2025-02-30 01:00:00,3m05s",
     "U\\,S1,2025-04-01 01:00:00,1",
 ]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    draw = random.Random(seed)
-    user_ids = [f"U{number}" for number in range(1, 40)] + ["", "u1", "U1 "]
-    song_ids = [f"S{number}" for number in range(1, 70)] + ["", "s1"]
-
-    def attributes() -> tuple:
-        return draw.choice(TITLES), draw.choice(ARTISTS), draw.choice(GENRES), draw.choice(MOODS)
-
-    def visit(start: datetime, days: int) -> list[tuple]:
-        """A run of plays by one listener. One listener and one song each have about a third of all plays."""
-        user_id = "U1" if draw.random() < 0.33 else draw.choice([*user_ids, None])
-        moment = start + timedelta(days=draw.randrange(days), hours=draw.randrange(24), minutes=draw.choice([0, 30, 59]))
-        plays = []
-        for _ in range(draw.randint(1, 9)):
-            moment += timedelta(seconds=draw.choice(PAUSES))
-            song_id = "S1" if draw.random() < 0.33 else draw.choice([*song_ids[:60], "", "S404", None])
-            time = draw.choices([str(moment), draw.choice(BAD_TIMES), draw.choice(EDGE_TIMES)], [90, 5, 5])[0]
-            plays += [((user_id, song_id, time, draw.choice(DURATIONS)), moment)] * draw.choice([1, 1, 1, 1, 2])
-        return plays
-
-    songs = [(song_id, *attributes()) for song_id in [*song_ids, *draw.sample(song_ids, 12), "S1", None, None]]
-    songs += draw.sample(songs, 8) + [songs[4]] * 25
-    logs = [play for _ in range(450) for play, _ in visit(LOG_START, 42)]
-    logs += [(f"solo{number}", f"S{number}", "2025-03-05 01:00:00", 50) for number in range(2, 12)]
-    logs += [("twin", *play[1:]) for play in logs if play[0] == "U2"] + [logs[0]] * 40
-
-    delays = [-1, 0, 0, 200, 200, 3000, 7200, 7200.000001, 90_000, 7 * 86400, 7 * 86400 + 1]
-    sent = [(moment + timedelta(seconds=draw.choice(delays)), *play) for _ in range(200) for play, moment in visit(FEED_START, 3)]
+    draw = Random(seed)
+    songs, logs = _songs(draw), _logs(draw)
+    return {
+        "listening_logs": logs,
+        "songs_metadata": songs,
+        "user_tastes": _tastes(draw),
+        "play_feed": _feed(draw, logs),
+        "song_changes": _changes(draw),
+        "log_csv_lines": _log_delivery(draw, logs),
+        "song_csv_lines": _song_delivery(draw, songs),
+    }
+
+
+def _attributes(draw: Random) -> tuple:
+    return draw.choice(TITLES), draw.choice(ARTISTS), draw.choice(GENRES), draw.choice(MOODS)
+
+
+def _often(draw: Random, hot: str, others: list) -> str | None:
+    """One id takes about a third of all rows."""
+    return hot if draw.random() < 1 / 3 else draw.choice(others)
+
+
+def _songs(draw: Random) -> list[tuple]:
+    songs = [(song_id, *_attributes(draw)) for song_id in [*SONG_IDS, *draw.sample(SONG_IDS, 12), "S1", None, None]]
+    return songs + draw.sample(songs, 8) + [songs[4]] * 25
+
+
+def _visit(draw: Random, start: datetime, days: int) -> list[tuple[tuple, datetime]]:
+    """A run of plays by one listener, each with the time at which it really began."""
+    user_id = _often(draw, "U1", [*USER_IDS, None])
+    moment = start + timedelta(days=draw.randrange(days), hours=draw.randrange(24), minutes=draw.choice([0, 30, 59]))
+    plays = []
+    for _ in range(draw.randint(1, 9)):
+        moment += timedelta(seconds=draw.choice(PAUSES))
+        [logged_time] = draw.choices([str(moment), draw.choice(BAD_TIMES), draw.choice(EDGE_TIMES)], [90, 5, 5])
+        play = user_id, _often(draw, "S1", PLAYED_IDS), logged_time, draw.choice(DURATIONS)
+        plays += [(play, moment)] * draw.choice([1, 1, 1, 1, 2])
+    return plays
+
+
+def _logs(draw: Random) -> list[tuple]:
+    logs = [play for _ in range(450) for play, _ in _visit(draw, LOG_START, 42)]
+    single_plays = [(f"solo{number}", f"S{number}", "2025-03-05 01:00:00", 50) for number in range(2, 12)]
+    twin_plays = [("twin", *play[1:]) for play in logs if play[0] == "U2"]
+    return logs + single_plays + twin_plays + [logs[0]] * 40
+
+
+def _feed(draw: Random, logs: list[tuple]) -> list[tuple]:
+    plays = [played for _ in range(200) for played in _visit(draw, FEED_START, 3)]
+    sent = [(moment + timedelta(seconds=draw.choice(DELAYS)), *play) for play, moment in plays]
     sent += [(FEED_START + timedelta(hours=hour), *play) for hour, play in enumerate(draw.sample(logs, 20))]
-    feed = [(number, *message) for number, message in enumerate(sorted(sent, key=lambda message: message[0]))]
+    return [(number, *message) for number, message in enumerate(sorted(sent, key=lambda message: message[0]))]
+
 
+def _changes(draw: Random) -> list[tuple]:
     changes = []
     for change_id in draw.sample(range(-50, 5000), 240):
-        song_id = "S1" if draw.random() < 0.33 else draw.choice([*song_ids[:30], "S404", "S900", None])
+        song_id = _often(draw, "S1", [*SONG_IDS[:30], "S404", "S900", None])
         changed_at = LOG_START + timedelta(days=draw.randrange(0, 42, 3), hours=draw.choice([0, 12]))
-        values = draw.choice([attributes(), ("Same", "Ada", "Soul", None), (None,) * 4])
+        values = draw.choice([_attributes(draw), ("Same", "Ada", "Soul", None), (None,) * 4])
         changes.append((change_id, changed_at, draw.choice(["upsert"] * 4 + ["delete", "UPSERT"]), song_id, *values))
+    return changes
+
 
+def _tastes(draw: Random) -> list[tuple]:
     def favorites(labels: list) -> list | None:
         return draw.choice([None, *(draw.choices([*labels, "Polka"], k=count) for count in (0, 1, 3, 3, 5))])
 
-    tastes = [(user_id, favorites(GENRES), favorites(MOODS)) for user_id in [*user_ids[:30], "", "silent"]]
+    return [(user_id, favorites(GENRES), favorites(MOODS)) for user_id in [*USER_IDS[:30], "", "silent"]]
 
-    play_lines = [_csv_line(play) for play in logs if "\n" not in (play[2] or "")]
-    delivered = [song for song in songs[5:] if "\n" not in (song[1] or "")] + [("S2", *attributes()[1:], None), ("S901", "New")]
-    log_files = {
-        "a.csv": [PLAYS_HEADER, *play_lines[:900], *BAD_PLAY_LINES],
-        "b é/%.csv": [PLAYS_HEADER, *play_lines[900:]],
+
+def _log_delivery(draw: Random, logs: list[tuple]) -> list[tuple]:
+    lines = [_csv_line(play) for play in logs if "\n" not in (play[2] or "")]
+    files = {
+        "a.csv": [PLAYS_HEADER, *lines[:900], *BAD_PLAY_LINES],
+        "b \u00e9/%.csv": [PLAYS_HEADER, *lines[900:]],
         "swapped.csv": ["song_id,user_id,timestamp,duration_sec", "S1,U1,2025-04-01 01:00:00,5", ""],
         "blank start.csv": ["", PLAYS_HEADER, "U3,S3,2025-04-01 01:00:00,5"],
         "": [PLAYS_HEADER],
     }
-    song_files = {"songs.csv": ["song_id,title,artist,genre,mood", *map(_csv_line, delivered), "", "S902,a,b,c,d,e,f"]}
-    return {
-        "listening_logs": logs,
-        "songs_metadata": songs,
-        "user_tastes": tastes,
-        "play_feed": feed,
-        "song_changes": changes,
-        "log_csv_lines": _numbered_lines(log_files, draw),
-        "song_csv_lines": _numbered_lines(song_files, draw),
-    }
+    return _shuffled_lines(draw, files)
+
+
+def _song_delivery(draw: Random, songs: list[tuple]) -> list[tuple]:
+    kept = [_csv_line(song) for song in songs[5:] if "\n" not in (song[1] or "")]
+    return _shuffled_lines(draw, {"songs.csv": [SONGS_HEADER, *kept, "S2,Other,,,", "S901,New", "", "S902,a,b,c,d,e"]})
 
 
 def _csv_line(values: tuple) -> str:
@@ -112,6 +152,6 @@ def _csv_line(values: tuple) -> str:
     return ",".join('"' + text.replace('"', '""') + '"' if set(text) & set(',"') else text for text in texts)
 
 
-def _numbered_lines(files: dict[str, list[str]], draw: random.Random) -> list[tuple]:
+def _shuffled_lines(draw: Random, files: dict[str, list[str]]) -> list[tuple]:
     rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
     return draw.sample(rows, len(rows))

@@ -1,19 +1,24 @@
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import TABLES, write_tables
+from tests.support import TABLES, like_a_cluster, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory):
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny plans once each, for which the quick compiler is the faster one.
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # The tests build thousands of tiny plans and run each once, so their time goes into starting up.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
@@ -24,6 +29,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    return like_a_cluster(spark)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of ties, nulls, copies, hot keys and boundary values."""
@@ -33,3 +43,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in TABLES})
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return sample_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """Sample tables with enough plays to measure how good estimates and predictions are."""
+    return sample_data("sf0.01")

@@ -1,13 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.definitions import with_shared_views
-from earshot.session import settings
 from earshot.sources import schemas
 
 TABLES = {
@@ -54,9 +54,7 @@ def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
 
 def write_table(path: Path, rows: Iterable[tuple], schema: StructType) -> None:
     """Write one Parquet file, with times stored without a zone as the service stores them."""
-    table = arrow_table(rows, schema)
-    fields = (field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema)
-    pq.write_table(table.cast(pa.schema(fields)), path)
+    pq.write_table(_without_zones(arrow_table(rows, schema)), path)
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -74,16 +72,13 @@ def songs_of(spark: SparkSession, songs: Iterable[tuple]) -> DataFrame:
     return frame(spark, songs, schemas.SONGS)
 
 
-def like_a_cluster(spark: SparkSession) -> AbstractContextManager:
-    """Take the paths that large data takes: nothing is broadcast and partitions are not merged."""
-    return settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+def like_a_cluster(spark: SparkSession) -> SparkSession:
+    """A session that takes the paths of large data, without broadcasts or merged partitions, far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    return session
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -102,16 +97,23 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as UTC times without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    ]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
+    table = _without_zones(_as_arrow(result))
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records of a written report, with its files taken by name."""
+    files = sorted(folder.glob("part-*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, whatever their order; floats may differ in the last digits."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
@@ -123,6 +125,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _without_zones(table: pa.Table) -> pa.Table:
+    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.column_names, types)))
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, round(value, 9) if isinstance(value, float) else value) for value in row)
 

@@ -1,8 +1,9 @@
 """Joins for data in which a single key, such as a hit song, may hold a third of all rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.jvm import is_small
@@ -11,6 +12,9 @@ from earshot.session import shuffle_partitions
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
+# Lanes land in partitions by hash, so each must be a small part of a partition for the loads to even out.
+LANES_PER_PARTITION = 32
+
 # A key must appear this often in the sample before its share is believed.
 _MIN_SAMPLED = 5
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
@@ -26,10 +30,10 @@ def join_spread(
 ) -> DataFrame:
     """``rows.join(table, on, how)``, without sending all ``rows`` of a hot key to one task.
 
-    If a side is under the session's broadcast threshold, the join is left to Spark. Beyond that,
-    the rows of each hot key are salted over as many lanes as there are shuffle partitions, and only
-    those keys' rows of ``table`` are repeated per lane. Adaptive execution cannot be relied on for
-    this: it leaves skew alone when a side comes straight out of an aggregation on the same key.
+    If a side is under the session's broadcast threshold, the join is left to Spark. Beyond that, the
+    rows of each hot key are salted over lanes in proportion to its share, and only those keys' rows
+    of ``table`` are repeated per lane. Adaptive execution cannot be relied on for this: it leaves
+    skew alone when a side comes straight out of an aggregation on the same key.
 
     Finding the hot keys reads ``rows`` an extra time. Where that would repeat a shuffle, pass as
     ``like`` the stored table that they were made from, which is then read instead.
@@ -40,30 +44,30 @@ def join_spread(
     if _types(rows, keys) != _types(table, keys):
         raise TypeError(f"The keys {keys} need the same types on both sides, or they would hash differently.")
 
-    hot = [] if is_small(table) or is_small(rows) else hot_keys(rows if like is None else like, keys)
+    hot = {} if is_small(table) or is_small(rows) else hot_key_lanes(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    lanes = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    # The partition id separates identical rows. Like the row's values, it is the same on a retry.
-    lane = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), lanes).cast("int")
-    salted = rows.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
+    key = F.xxhash64(*keys)
+    is_hot, lanes = key.isin(list(hot)), _lookup(hot, key)
+    # The input partition tells copies apart. Unlike a row's place in it, it is the same on a retry.
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_lane", F.when(is_hot, F.pmod(salt, lanes).cast("int")).otherwise(0))
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill a good part of a shuffle partition on their own.
+def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the number of lanes for each key that would fill a quarter of a shuffle partition on its own.
 
     A sample is enough: the answer decides only how rows are spread, never which rows match.
     """
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    # The rollup's grand total comes first, so one small result holds the total and the busiest keys.
-    busiest = sampled.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-    total = max((row["count"] for row in busiest), default=0)
-    threshold = max(_MIN_SAMPLED, total / (4 * shuffle_partitions(rows.sparkSession)))
-    return [row.key for row in busiest if row.key is not None and row["count"] >= threshold]
+    # No key outnumbers the rollup's grand total, so one small result holds the total and the busiest keys.
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = {key: count for key, count in counts.items() if count >= max(_MIN_SAMPLED, per_partition / 4)}
+    return {key: math.ceil(LANES_PER_PARTITION * count / per_partition) for key, count in hot.items()}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,5 +77,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
+def _lookup(values: dict[int, int], key: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.lit(list(values.values())))[key]
+
+
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [rows.schema[key].dataType.simpleString() for key in keys]

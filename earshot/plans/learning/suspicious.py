@@ -120,8 +120,9 @@ def _beyond_fence(signal: str, lower_quartile: float, upper_quartile: float) ->
 def trusted_chart(logs: DataFrame, songs: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
     """The top ten of the week before ``as_of``, counting each play once and only for unsuspected accounts."""
     suspects = materialize(scores.where("is_suspicious").select("user_id"))
-    plays = join_spread(timed(known(logs, "user_id"), as_of - WEEK, as_of), suspects, "user_id", "left_anti")
-    return top_songs(plays.distinct().withColumnRenamed("played_at", "timestamp"), songs, as_of)
+    week = timed(known(logs, "user_id"), as_of - WEEK, as_of)
+    plays = join_spread(week.distinct(), suspects, "user_id", "left_anti", like=week)
+    return top_songs(plays.withColumnRenamed("played_at", "timestamp"), songs, as_of)
 
 
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ PLAYED_IDS = [*SONG_IDS[:60], "", "S404", "s2", "S3 ", " s1", None]
 # Besides case and spaces: the empty text, two forms of an accent, and letters that UTF-16 would order differently.
 GENRES = ["Soul", "Soul", "Techno", "Techno", "Funk", "soul", "Soul ", "", "\uff21", "\U0001d400", None]
 MOODS = ["Sad", "Sad", "Sad", "Happy", "Happy", "Calm", "happy", "Sad ", "", None]
-ARTISTS = ["Ada", "Ada", "Bo", "Cy", "Di", "Ed", "ADA", " Bo", "Ren\u00e9", "Rene\u0301", "\u00c9VA", "\u00e9va", "", None]
+ARTISTS = ["Ada", "Ada", "Bo", "Cy", "Di", "ADA", " Bo", "Ren\u00e9", "Rene\u0301", "\u00c9VA", "\u00e9va", "", None]
 TITLES = [
     *("Same", "Same", "Same 3", "", None),
     *('A "B", C', '"', "back\\slash\\", " padded ", "#1", "tab\there", "two\nlines", "cr\r\nlf"),

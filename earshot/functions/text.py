@@ -6,30 +6,29 @@ from pyspark.sql import functions as F
 ID_DIGITS = 4
 
 
-def padded_id(prefix: Column | str, number: Column) -> Column:
+def padded_id(prefix: str, number: Column) -> Column:
     """A prefix and a number padded with zeros to at least four digits: U0001, U9999, U10000."""
     digits = number.cast("string")
     padding = F.repeat(F.lit("0"), ID_DIGITS - F.length(digits))
     return F.concat(F.lit(prefix), padding, digits)
 
 
-def parse_int(text: Column | str) -> Column:
+def parse_int(column: str) -> Column:
     """Optionally signed digits that fit 32 bits as an int, and null for any other text."""
-    is_integer = F.regexp_like(text, F.lit(r"^[+-]?[0-9]+\z"))
-    return F.when(is_integer, F.concat(text).try_cast("int"))
+    text = F.col(column)
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def folded(text: Column | str) -> Column:
+def folded(column: str) -> Column:
     """Text without its outer spaces and in lower case, under which stray spellings meet."""
-    return F.lower(F.trim(text))
+    return F.lower(F.trim(column))
 
 
-def is_blank(line: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether a line holds nothing but spaces and control characters, as Spark's CSV reader sees it."""
-    return F.regexp_like(line, F.lit(r"^[\x00-\x20]*\z"))
+    return F.col(column).rlike(r"^[\x00-\x20]*\z")
 
 
-def listed(labels: Column | str, label: Column | str) -> Column:
-    """Whether an array holds a label. Null arrays, elements and labels match nothing."""
-    wanted = F.col(label) if isinstance(label, str) else label
-    return F.coalesce(F.array_contains(labels, wanted), F.lit(False))
+def listed(labels: str, label: str) -> Column:
+    """Whether the array column ``labels`` holds the ``label``. Null arrays, elements and labels match nothing."""
+    return F.coalesce(F.array_contains(labels, F.col(label)), F.lit(False))

@@ -21,10 +21,13 @@ NIGHT_HOURS = range(5)
 _LOGGED_FORM = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """The instant of a real ``yyyy-MM-dd HH:mm:ss`` UTC time, and null for any other text."""
-    is_logged_form = F.regexp_like(text, F.lit(_LOGGED_FORM))
-    return F.when(is_logged_form, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    text = F.col(column)
+    # Reading a zone costs more than reading the time. The optimizer settles this choice once per plan.
+    session_is_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    with_zone = F.when(session_is_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_LOGGED_FORM), with_zone.try_cast("timestamp"))
 
 
 def format_time(time: Column | str) -> Column:

@@ -23,50 +23,51 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     for every node, so only the ``inflow`` along edges is stored, and the remainder is one number.
     """
     edges = materialize(edges)
-    nodes = materialize(_nodes(edges))
+    nodes = materialize(_numbered_nodes(edges))
     node_count = nodes.count()
-    state = nodes.select("source", "lanes", F.lit(0.0).alias("inflow"))
     if not node_count:
-        return state.select("source", "inflow").toDF("node", "score")
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    each_lane = F.explode(F.sequence("number", F.col("number") + F.col("lanes") - 1)).alias("lane")
     arrivals = F.max("lanes").alias("lanes"), (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-    everyone = 1 / node_count
+    state, everyone = nodes.withColumn("inflow", F.lit(0.0)), 1 / node_count
     # The large side is partitioned once and kept, so each iteration shuffles only scores.
-    links = _laned_links(edges, nodes).repartition("source", "lane").sortWithinPartitions("source", "lane").persist()
+    links = _laned_links(edges, nodes).repartition("lane").sortWithinPartitions("lane").persist()
     try:
         for _ in range(iterations):
-            scores = state.select("source", lane, (F.col("inflow") + everyone).alias("score"))
-            received = links.join(scores, ["source", "lane"]).groupBy("target").agg(*arrivals)
+            scores = state.select(each_lane, (F.col("inflow") + everyone).alias("score"))
+            received = links.join(scores, "lane").groupBy("number").agg(*arrivals)
             passed_on = Observation()
-            state = materialize(received.toDF(*state.columns).observe(passed_on, F.sum("inflow").alias("total")))
+            state = materialize(received.observe(passed_on, F.sum("inflow").alias("total")))
             everyone = (1 - passed_on.get["total"]) / node_count
     finally:
         links.unpersist()
-    return state.select("source", F.col("inflow") + everyone).toDF("node", "score")
+    return state.join(nodes, "number").select("node", (F.col("inflow") + everyone).alias("score"))
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Every node as a ``source``, with the ``total`` weight of its edges and their number of ``lanes``."""
-    targets = edges.select(F.col("target").alias("source"))
-    ends = edges.select("source", "weight").unionByName(targets, allowMissingColumns=True)
-    lanes = F.greatest(F.ceil(F.count("weight") / LANE_EDGES), F.lit(1)).cast("int")
-    return ends.groupBy("source").agg(F.sum("weight").alias("total"), lanes.alias("lanes"))
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``total`` weight of its edges, and its ``lanes``, numbered from its ``number`` on."""
+    targets = edges.select(F.col("target").alias("node"))
+    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(targets, allowMissingColumns=True)
+    lane_count = F.greatest(F.ceil(F.count("weight") / LANE_EDGES), F.lit(1))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), lane_count.alias("lanes"))
+    lanes = nodes.withColumn("nth", F.explode(F.sequence(F.lit(1), "lanes")))
+    return lanes.withColumn("number", F.monotonically_increasing_id()).where(F.col("nth") == 1).drop("nth")
 
 
 def _laned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with their ``share`` of the source's weight and a ``lane``, and a loop at every node.
+    """Edges from a ``lane`` of their source to the ``number`` of their target, with the ``share`` they carry.
 
-    The loops carry no score. They keep each node, and its number of ``lanes``, in every iteration.
+    Every node also gets a loop that carries no score, which keeps it and its ``lanes`` in every iteration.
     """
-    real = join_spread(edges, nodes, "source").select(
-        "source",
+    leaving = join_spread(edges, nodes.withColumnRenamed("node", "source"), "source").select(
         "target",
-        F.pmod(F.hash("target"), "lanes").alias("lane"),
+        (F.col("number") + F.pmod(F.xxhash64("target"), "lanes")).alias("lane"),
         (F.col("weight") / F.col("total")).alias("share"),
     )
-    loops = nodes.drop("total").withColumns({"target": F.col("source"), "lane": F.lit(0), "share": F.lit(0.0)})
-    return real.unionByName(loops, allowMissingColumns=True)
+    arriving = join_spread(leaving, nodes.select(F.col("node").alias("target"), "number"), "target", like=edges)
+    loops = nodes.select(F.col("number").alias("lane"), F.lit(0.0).alias("share"), "number", "lanes")
+    return arriving.drop("target").unionByName(loops, allowMissingColumns=True)
 
 
 def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -7,16 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.jvm import is_small
-from earshot.session import shuffle_partitions
-
-MAX_HOT_KEYS = 1000
-HOT_KEY_SAMPLE = 0.01
+from earshot.operators.hot_keys import hot_key_loads, key_hash
 
 # Lanes land in partitions by hash, so each must be a small part of a partition for the loads to even out.
 LANES_PER_PARTITION = 32
 
-# A key must appear this often in the sample before its share is believed.
-_MIN_SAMPLED = 5
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -44,12 +39,11 @@ def join_spread(
     if _types(rows, keys) != _types(table, keys):
         raise TypeError(f"The keys {keys} need the same types on both sides, or they would hash differently.")
 
-    hot = {} if is_small(table) or is_small(rows) else hot_key_lanes(rows if like is None else like, keys)
-    if not hot:
+    loads = {} if is_small(table) or is_small(rows) else hot_key_loads(rows if like is None else like, keys)
+    if not loads:
         return rows.join(table, keys, how)
 
-    key = F.xxhash64(*keys)
-    is_hot, lanes = key.isin(list(hot)), _lookup(hot, key)
+    is_hot, lanes = key_hash(keys).isin(list(loads)), _lanes_by_hash(loads)[key_hash(keys)]
     # The input partition tells copies apart. Unlike a row's place in it, it is the same on a retry.
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted = rows.withColumn("_lane", F.when(is_hot, F.pmod(salt, lanes).cast("int")).otherwise(0))
@@ -57,19 +51,6 @@ def join_spread(
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By hash, the number of lanes for each key that would fill a quarter of a shuffle partition on its own.
-
-    A sample is enough: the answer decides only how rows are spread, never which rows match.
-    """
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    # No key outnumbers the rollup's grand total, so one small result holds the total and the busiest keys.
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = {key: count for key, count in counts.items() if count >= max(_MIN_SAMPLED, per_partition / 4)}
-    return {key: math.ceil(LANES_PER_PARTITION * count / per_partition) for key, count in hot.items()}
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which null equals null, with the key columns once."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -77,8 +58,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
-def _lookup(values: dict[int, int], key: Column) -> Column:
-    return F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.lit(list(values.values())))[key]
+def _lanes_by_hash(loads: dict[int, float]) -> Column:
+    lanes = [math.ceil(load * LANES_PER_PARTITION) for load in loads.values()]
+    return F.map_from_arrays(F.lit(list(loads)).cast("array<long>"), F.lit(lanes))
 
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -1,61 +1,113 @@
-"""The order of a listener's plays: sessions, and moves from one song to the next.
+"""The order of a listener's plays: sessions, moves from one song to the next, and plays that overlap.
 
-A shared account can hold a large part of the log, so no step here sorts all of one listener's plays
-in a task. Plays are split by time first.
+An ordinary listener's plays are sorted in one window. A shared account can hold a large part of the
+log, so its plays are reduced and cut by time first, and no task sees all of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR_SEC, time_slot
-from earshot.operators.plays import known, timed
+from earshot.functions.times import DAY_SEC, time_slot
+from earshot.operators.hot_keys import split_busy
+from earshot.operators.plays import LONGEST_PLAY_SEC, known, timed
 
 # Plays that start further apart than this belong to different sessions.
 SESSION_GAP_SEC = 1800
 
 
-def session_slot(time: Column | str, gap_sec: int) -> Column:
-    """A slot so short that all of one listener's plays in it belong to the same session."""
-    return time_slot(time, gap_sec + 1)
+def sessions(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
+    """One row per run of a listener's plays that each start at most ``gap_sec`` after the one before.
 
+    A busy account's sessions are found from one row per slot of time, of which the calendar bounds the number.
+    """
+    ordinary, busy = split_busy(timed(known(logs, "user_id")), like=logs)
+    placed_plays = _with_session_start(ordinary.withColumn("plays", F.lit(1)), "played_at", "played_at", gap_sec)
+
+    slotted = busy.withColumn("slot", _slot(gap_sec))
+    slots = slotted.groupBy("user_id", "slot").agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+    slot_songs = slotted.groupBy("user_id", "slot", "song_id").agg(
+        F.max("played_at").alias("played_at"), F.count("*").alias("plays"), F.sum("duration_sec").alias("duration_sec")
+    )
+    placed_songs = slot_songs.join(_with_session_start(slots, "first", "last", gap_sec), ["user_id", "slot"])
+    return _session_totals(placed_plays).unionByName(_session_totals(placed_songs))
 
-def sessions_of_slots(plays: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
-    """The ``session_start`` of each (``user_id``, ``slot``) of timed plays.
 
-    The window sees one row per slot, so its size is bounded by the calendar and not by the traffic.
-    """
-    slots = plays.groupBy("user_id", session_slot("played_at", gap_sec).alias("slot")).agg(
-        F.min("played_at").alias("first"), F.max("played_at").alias("last")
+def _slot(gap_sec: int) -> Column:
+    """The longest slot in which no two plays can be more than ``gap_sec`` apart."""
+    return time_slot("played_at", gap_sec + 1)
+
+
+def _with_session_start(spans: DataFrame, first: str, last: str, gap_sec: int) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy(first)
+    continues = F.unix_seconds(first) - F.unix_seconds(F.lag(last).over(in_order)) <= gap_sec
+    openings = spans.withColumn("opened", F.when(continues, None).otherwise(F.col(first)))
+    return openings.withColumn("first_played", F.max("opened").over(in_order))
+
+
+def _session_totals(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("user_id", "first_played").agg(
+        F.max("played_at").alias("last_played"),
+        F.sum("plays").alias("play_count"),
+        F.count_distinct("song_id").alias("song_count"),
+        F.coalesce(F.sum("duration_sec"), F.lit(0)).alias("total_sec"),
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order)) <= gap_sec
-    openings = slots.withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
-    return openings.select("user_id", "slot", F.max("opened").over(in_order).alias("session_start"))
 
 
 def song_moves(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """One row per move of a listener from ``song_id`` straight to a different ``next_song_id``.
 
-    Entries are distinct (listener, song, time), ordered by time and then song, and a move spans at
-    most ``gap_sec``. Each slice of time is ordered separately; the entries at its start are also
-    lent to the slice before, whose last entry may lead to them.
+    Plays are ordered by time and then song, so copies of a play follow each other and make no move.
+    A move spans at most ``gap_sec``, so each slot of a busy account needs to see only the one after it.
     """
-    slice_sec = max(4 * HOUR_SEC, 8 * gap_sec)
-    entries = timed(known(logs, "user_id", "song_id")).select("user_id", "song_id", "played_at").distinct()
+    entries = timed(known(logs, "user_id", "song_id")).select("user_id", "song_id", "played_at")
+    ordinary, busy = split_busy(entries, like=logs)
+    own_slot = _slot(gap_sec)
+    slotted = busy.distinct().withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+    busy_moves = _moves_within(slotted, ["user_id", "slot"], gap_sec).where(F.col("slot") == own_slot).drop("slot")
+    return _moves_within(ordinary, ["user_id"], gap_sec).unionByName(busy_moves).select("song_id", "next_song_id")
 
-    second = F.unix_seconds("played_at")
-    own_slice = time_slot("played_at", slice_sec)
-    slices = F.when(F.pmod(second, slice_sec) < gap_sec, F.array(own_slice, own_slice - 1))
-    sliced = entries.withColumn("slice", F.explode(slices.otherwise(F.array(own_slice))))
 
-    in_order = Window.partitionBy("user_id", "slice").orderBy("played_at", "song_id")
-    paired = sliced.withColumns(
-        {"next_song_id": F.lead("song_id").over(in_order), "pause": F.lead(second).over(in_order) - second}
-    )
-    is_move = (F.col("pause") <= gap_sec) & (F.col("next_song_id") != F.col("song_id"))
-    return paired.where((F.col("slice") == own_slice) & is_move).select("user_id", "song_id", "next_song_id")
+def _moves_within(entries: DataFrame, keys: list[str], gap_sec: int) -> DataFrame:
+    in_order = Window.partitionBy(keys).orderBy("played_at", "song_id")
+    pause = F.unix_seconds(F.lead("played_at").over(in_order)) - F.unix_seconds("played_at")
+    paired = entries.withColumn("next_song_id", F.when(pause <= gap_sec, F.lead("song_id").over(in_order)))
+    return paired.where(F.col("next_song_id") != F.col("song_id"))
 
 
 def transition_counts(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """How often listeners moved from ``song_id`` to ``next_song_id``."""
     return song_moves(logs, gap_sec).groupBy("song_id", "next_song_id").agg(F.count("*").alias("transition_count"))
+
+
+def overlapping_plays(logs: DataFrame) -> DataFrame:
+    """Listeners who had several plays running at once: the most at a time, and for how many seconds.
+
+    A busy account's plays are cut at midnight and reduced to the net change in running plays per
+    second, so its sweep covers one day and never has more rows than a day has seconds.
+    """
+    plausible = known(logs, "user_id").where(F.col("duration_sec").between(1, LONGEST_PLAY_SEC))
+    ordinary, busy = split_busy(timed(plausible), like=logs)
+    start = F.unix_seconds("played_at")
+    end = start + F.col("duration_sec")
+    changes = ordinary.distinct().select("user_id", _start_and_end(start, end))
+
+    pieces = busy.distinct().withColumn("day", F.explode(F.sequence(F.floor(start / DAY_SEC), F.floor(end / DAY_SEC))))
+    midnight = F.col("day") * DAY_SEC
+    cut = pieces.select("user_id", "day", _start_and_end(F.greatest(start, midnight), F.least(end, midnight + DAY_SEC)))
+    net_changes = cut.groupBy("user_id", "day", "second").agg(F.sum("change").alias("change"))
+    return _sweep(changes, ["user_id"]).unionByName(_sweep(net_changes, ["user_id", "day"]))
+
+
+def _start_and_end(start: Column, end: Column) -> Column:
+    """Two rows with a ``second`` and the ``change`` in the number of running plays."""
+    moments = ((start, 1), (end, -1))
+    return F.inline(F.array([F.struct(at.alias("second"), F.lit(change).alias("change")) for at, change in moments]))
+
+
+def _sweep(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Ends come before starts, so a play that starts just as another ends does not overlap it."""
+    in_order = Window.partitionBy(keys).orderBy("second", "change")
+    running = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lasts = F.lead("second").over(in_order) - F.col("second")
+    crowded = changes.select("user_id", running.alias("running"), lasts.alias("lasts")).where(F.col("running") > 1)
+    return crowded.groupBy("user_id").agg(F.max("running").alias("peak_plays"), F.sum("lasts").alias("overlap_sec"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
@@ -13,12 +13,8 @@ from earshot.plans.learning.regression import learn_estimate, learn_probability
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
-# Each feature is the past outcome of the plays that share these columns with the play at hand.
-TRACK_RECORDS = {
-    "listener_record": ("user_id",),
-    "song_record": ("song_id",),
-    "listener_genre_record": ("user_id", "genre"),
-}
+# Each feature is the past outcome of the plays that have this in common with the play at hand.
+TRACK_RECORDS = ("song", "listener", "listener_genre")
 
 # A record counts half once it rests on this many plays.
 PRIOR_PLAYS = 8
@@ -30,21 +26,27 @@ def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: d
     A feature says how far its group's outcomes lie from the overall mean, shrunk toward 0 for small
     groups. A past play is left out of its own records, so that it looks as a future play would.
     """
-    genres = smallest_labels(songs, "genre")
-    label = F.when(F.col("played_at") < instant(cutoff), outcome.cast("long"))
-    rows = materialize(join_spread(plays, genres, "song_id", "left").fillna({"genre": ""}).withColumn("label", label))
-    history = known(rows, "label")
-    mean = history.agg(F.coalesce(F.sum("label") / F.count("*"), F.lit(0.0))).first()[0]
-
-    others = F.coalesce("plays", F.lit(0)) - F.col("label").isNotNull().cast("long")
-    their_total = F.coalesce("total", F.lit(0)) - F.coalesce("label", F.lit(0))
-    record = (their_total - mean * others) / (others + PRIOR_PLAYS)
-    described = rows
-    for name, keys in TRACK_RECORDS.items():
-        groups = history.groupBy(*keys).agg(F.count("*").alias("plays"), F.sum("label").alias("total"))
-        with_group = join_spread(described, groups, keys, "left", like=rows)
-        described = with_group.withColumn(name, record).drop("plays", "total")
-    return materialize(described)
+    outcomes = plays.withColumn("label", F.when(F.col("played_at") < instant(cutoff), outcome.cast("long")))
+    per_song = outcomes.groupBy("song_id").agg(*_tally("song")).join(smallest_labels(songs, "genre"), "song_id", "left")
+    per_song = materialize(per_song.fillna({"genre": ""}))
+    (mean,) = per_song.agg(F.try_divide(F.sum("song_total"), F.sum("song_plays"))).first()
+    rows = materialize(join_spread(outcomes, per_song, "song_id"))
+
+    listener = Window.partitionBy("user_id")
+    per_genre = rows.groupBy("user_id", "genre").agg(*_tally("listener_genre"))
+    sums = {f"listener_{part}": F.sum(f"listener_genre_{part}").over(listener) for part in ("plays", "total")}
+    tallied = join_spread(rows, per_genre.withColumns(sums), ["user_id", "genre"])
+    return materialize(tallied.select(*outcomes.columns, *(_record(group, mean or 0.0) for group in TRACK_RECORDS)))
+
+
+def _tally(group: str) -> tuple[Column, Column]:
+    return F.count("label").alias(f"{group}_plays"), F.sum(F.coalesce("label", F.lit(0))).alias(f"{group}_total")
+
+
+def _record(group: str, mean: float) -> Column:
+    others = F.col(f"{group}_plays") - F.col("label").isNotNull().cast("long")
+    their_total = F.col(f"{group}_total") - F.coalesce("label", F.lit(0))
+    return ((their_total - mean * others) / (others + PRIOR_PLAYS)).alias(group)
 
 
 def skip_chances(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -52,7 +54,7 @@ def skip_chances(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> DataFra
     skipped = F.col("duration_sec") < SKIP_SEC
     plays = timed(known(logs, "user_id", "song_id").where(F.col("duration_sec") >= 0))
     rows = track_records(plays, songs, skipped, cutoff)
-    probability = learn_probability(known(rows, "label"), list(TRACK_RECORDS)).alias("skip_probability")
+    probability = learn_probability(known(rows, "label"), TRACK_RECORDS).alias("skip_probability")
     return _unlabeled(rows).select("user_id", "song_id", "played_at", skipped.alias("skipped"), probability)
 
 
@@ -60,7 +62,7 @@ def expected_listen_times(logs: DataFrame, songs: DataFrame, cutoff: datetime) -
     """For each play of plausible length since ``cutoff``: its duration, and the one expected beforehand."""
     plays = timed(known(logs, "user_id", "song_id").where(F.col("duration_sec").between(0, LONGEST_PLAY_SEC)))
     rows = track_records(plays, songs, F.col("duration_sec"), cutoff)
-    estimate = learn_estimate(known(rows, "label"), list(TRACK_RECORDS))
+    estimate = learn_estimate(known(rows, "label"), TRACK_RECORDS)
     predicted = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(float(LONGEST_PLAY_SEC))).alias("predicted_sec")
     return _unlabeled(rows).select("user_id", "song_id", "played_at", "duration_sec", predicted)
 

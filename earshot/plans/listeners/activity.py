@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.times import DAY_SEC, in_hours, instant, utc_date, week_start
-from earshot.operators.plays import LONGEST_PLAY_SEC, known, timed
-from earshot.operators.sequences import SESSION_GAP_SEC, session_slot, sessions_of_slots
+from earshot.functions.times import in_hours, instant, utc_date, week_start
+from earshot.operators.plays import known, timed
+from earshot.operators.sequences import overlapping_plays, sessions
 from earshot.period import AS_OF, LOGGED_WEEKS, WEEK
 from earshot.sources.tables import read_logs
 
@@ -15,21 +15,6 @@ ACTIVE_SPANS_DAYS = (1, 7, 30)
 HABITUAL_NIGHTS = 3
 
 
-def sessions(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
-    """One row per run of a listener's plays that each start at most ``gap_sec`` after the one before."""
-    plays = timed(known(logs, "user_id"))
-    slot_songs = plays.groupBy("user_id", session_slot("played_at", gap_sec).alias("slot"), "song_id").agg(
-        F.max("played_at").alias("last"), F.count("*").alias("plays"), F.sum("duration_sec").alias("seconds")
-    )
-    in_sessions = slot_songs.join(sessions_of_slots(plays, gap_sec), ["user_id", "slot"])
-    return in_sessions.groupBy("user_id", F.col("session_start").alias("first_played")).agg(
-        F.max("last").alias("last_played"),
-        F.sum("plays").alias("play_count"),
-        F.count_distinct("song_id").alias("song_count"),
-        F.coalesce(F.sum("seconds"), F.lit(0)).alias("total_sec"),
-    )
-
-
 def daily_audience(logs: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS_DAYS) -> DataFrame:
     """Per date with plays: the exact number of listeners in each span of days ending then, and newcomers.
 
@@ -54,8 +39,9 @@ def daily_audience(logs: DataFrame, spans: tuple[int, ...] = ACTIVE_SPANS_DAYS)
 def retention(logs: DataFrame, as_of: datetime, weeks: int = LOGGED_WEEKS) -> DataFrame:
     """How many listeners of each starting week are active in each later week before ``as_of``."""
     plays = timed(known(logs, "user_id"), as_of - weeks * WEEK, as_of)
-    # The set holds at most one entry per week of the period.
-    listeners = plays.groupBy("user_id").agg(F.collect_set(week_start(utc_date("played_at"))).alias("weeks"))
+    visits = plays.select("user_id", week_start(utc_date("played_at")).alias("week")).distinct()
+    # The list holds at most one entry per week of the period.
+    listeners = visits.groupBy("user_id").agg(F.collect_list("week").alias("weeks"))
     habits = listeners.groupBy(F.array_sort("weeks").alias("weeks")).agg(F.count("*").alias("users"))
 
     last_week = week_start(utc_date(instant(as_of - timedelta(seconds=1))))
@@ -70,36 +56,6 @@ def retention(logs: DataFrame, as_of: datetime, weeks: int = LOGGED_WEEKS) -> Da
     return counts.withColumn("retention", F.col("active_users") / F.col("cohort_size"))
 
 
-def overlapping_plays(logs: DataFrame) -> DataFrame:
-    """Listeners who had several plays running at once: the most at a time, and for how many seconds.
-
-    Plays are cut at midnight and reduced to the net change in running plays per second, so a
-    sweep covers one listener's day and never has more rows than a day has seconds.
-    """
-    plausible = known(logs, "user_id").where(F.col("duration_sec").between(1, LONGEST_PLAY_SEC))
-    start = F.unix_seconds("played_at")
-    end = start + F.col("duration_sec")
-    days_touched = F.sequence(F.floor(start / DAY_SEC), F.floor((end - 1) / DAY_SEC))
-    pieces = timed(plausible).distinct().withColumn("day", F.explode(days_touched))
-
-    midnight = F.col("day") * DAY_SEC
-    edges = F.array(
-        F.struct(F.greatest(start, midnight).alias("second"), F.lit(1).alias("change")),
-        F.struct(F.least(end, midnight + DAY_SEC).alias("second"), F.lit(-1).alias("change")),
-    )
-    moments = pieces.select("user_id", "day", F.inline(edges))
-    changes = moments.groupBy("user_id", "day", "second").agg(F.sum("change").alias("change"))
-
-    sweep = Window.partitionBy("user_id", "day").orderBy("second")
-    levels = changes.select(
-        "user_id",
-        F.sum("change").over(sweep).alias("running"),
-        (F.lead("second").over(sweep) - F.col("second")).alias("lasts"),
-    )
-    crowded = levels.where(F.col("running") > 1)
-    return crowded.groupBy("user_id").agg(F.max("running").alias("peak_plays"), F.sum("lasts").alias("overlap_sec"))
-
-
 def habitual_night_owls(logs: DataFrame, zone: str, min_nights: int = HABITUAL_NIGHTS) -> DataFrame:
     """Listeners with night plays on at least ``min_nights`` dates, by the clock of ``zone``."""
     plays = timed(known(logs, "user_id")).withColumn("clock", F.from_utc_timestamp("played_at", zone))

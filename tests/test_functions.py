@@ -19,13 +19,15 @@ def applied(session, values, expression, data_type="string") -> dict:
     return dict(rows_of(rows.select("value", expression)))
 
 
-def test_real_times_are_read_as_utc_whatever_the_session_zone(cluster):
-    assert applied(cluster, REAL_TIMES, times.parse_time("value")) == {value: at(value) for value in REAL_TIMES}
+def test_real_times_are_read_as_utc_whatever_the_session_zone(spark, cluster):
+    for session in (spark, cluster):
+        assert applied(session, REAL_TIMES, times.parse_time("value")) == {value: at(value) for value in REAL_TIMES}
 
 
-def test_anything_else_is_no_time(spark):
+def test_anything_else_is_no_time(spark, cluster):
     nearly = ["2025-02-29 10:00:00", "2025-03-01 10:60:00", "2025-13-01 10:00:00", "2025-03-01 10:00:00.5"]
-    assert set(applied(spark, BAD_TIMES + nearly, times.parse_time("value")).values()) == {None}
+    for session in (spark, cluster):
+        assert set(applied(session, BAD_TIMES + nearly, times.parse_time("value")).values()) == {None}
 
 
 def test_formatting_undoes_parsing(cluster):

@@ -6,10 +6,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.definitions import definition
+from earshot.jobs import JOBS
+from earshot.operators import sequences
+from earshot.operators.hot_keys import split_busy
 from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position, with_previous_value, with_running_totals
 from earshot.operators.unheard import position_masks, unheard_positions
-from tests.support import frame, rows_of
+from tests.support import assert_same, frame, rows_of, run_sql
 
 
 def lopsided(session, size=30_000):
@@ -46,6 +50,23 @@ def test_spread_join_refuses_what_it_would_get_wrong(spark):
         join_spread(rows, frame(spark, [(0,)], "key int"), "key")
 
 
+def test_busy_accounts_are_set_apart_and_no_row_is_lost(spark):
+    rows = lopsided(spark).toDF("user_id", "id")
+    ordinary, busy = split_busy(rows, like=rows)
+    assert rows_of(busy.select("user_id").distinct()) == [(0,), (None,)]
+    assert rows_of(ordinary.union(busy)) == rows_of(rows)
+
+
+@pytest.mark.parametrize("job", ["listening_sessions", "next_song_transitions", "concurrent_plays"])
+@pytest.mark.parametrize("is_busy", [False, True], ids=["nobody is busy", "everybody is busy"])
+def test_both_ways_through_a_sequence_give_the_same_result(spark, awkward_dir, monkeypatch, job, is_busy):
+    def split(rows, like):
+        return rows.where(F.lit(not is_busy)), rows.where(F.lit(is_busy))
+
+    monkeypatch.setattr(sequences, "split_busy", split)
+    assert_same(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, definition(job)))
+
+
 def test_positions_are_gapless_and_follow_the_order_through_runs_of_copies(cluster):
     keys = lopsided(cluster, 3000).select("key")
     numbered = with_position(keys, "position", [F.asc_nulls_last("key")])

@@ -71,11 +71,12 @@ def heard_in_charts(history: DataFrame, charts: DataFrame, chart: str, *aggregat
     return position_masks(heard, ["user_id", chart], *aggregates)
 
 
-def best_unheard(blocks: DataFrame, charts: DataFrame, chart: str, count: int) -> DataFrame:
+def best_unheard(blocks: DataFrame, charts: DataFrame, chart: str, count: int, kept: Sequence[str] = ()) -> DataFrame:
     """For each listener and chart in ``blocks``, the chart's first ``count`` songs that they have not heard.
 
-    ``charts`` comes from :func:`number_charts`. Its columns are returned, with a ``rank`` from 1.
+    ``charts`` comes from :func:`number_charts`. Its columns are returned with a ``rank`` from 1, and so
+    are the ``kept`` columns of ``blocks``, which must have one value per listener and chart.
     """
-    picks = unheard_positions(blocks, ["user_id", chart], lambda _: F.sequence(F.lit(0), F.lit(count - 1)))
+    picks = unheard_positions(blocks, ["user_id", chart, *kept], lambda _: F.sequence(F.lit(0), F.lit(count - 1)))
     offers = join_spread(materialize(picks), charts, [chart, "position"])
     return offers.withColumn("rank", F.col("nth") + 1).drop("nth", "position")

@@ -1,11 +1,16 @@
-"""Personal recommendations from taste vectors learned on the log."""
+"""Personal recommendations from a mixture model of how listeners come upon new songs.
+
+A listener finds their next new song in one of three ways: in the whole catalog, in one of their
+genres, or with one of their artists. They choose the genre or artist in proportion to the songs of it
+that they have heard, and a song in its chart in proportion to that song's listeners. How often each
+way is taken is learned by expectation maximization.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.factors import dot, learn_factors
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import enrich, known, smallest_labels, timed
 from earshot.operators.ranking import most_first, top_per_group
@@ -15,55 +20,82 @@ from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
 RECOMMENDATIONS = 10
-TASTE_SIZE = 16
-CONFIDENCE = 2.0
+WAYS = ("catalog", "genre", "artist")
+ITERATIONS = 6
+
+# Candidates come from this many of a listener's genres, and as many of their artists.
+CHARTS_SEARCHED = 3
 
-GENRES_SEARCHED = 3
-CANDIDATES_PER_CHART = 20
+_TASTE = ["user_id", "chart"]
 
 
-def personal_offers(
-    logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS, seed: int = 0
-) -> DataFrame:
-    """For each listener, ``count`` cataloged songs outside their history before ``cutoff``, best first.
+def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each listener, ``count`` cataloged songs outside their history before ``cutoff``, the likeliest first.
 
-    Scoring every song for every listener would cost their product. Instead the candidates are the most
-    heard new songs of the whole catalog and of the listener's main genres, and the vectors rank these.
+    Scoring every song for every listener would cost their product. But within a chart the likeliest
+    songs are the most heard ones, so only the first unheard songs of a listener's main charts compete.
     """
-    catalog = smallest_labels(songs, "genre")
-    plays = enrich(timed(known(logs, "user_id"), end=cutoff).select("user_id", "song_id"), catalog)
-    history = materialize(plays.groupBy("user_id", "song_id", "genre").agg(F.count("*").alias("plays")))
-    tastes, vectors = learn_factors(history, TASTE_SIZE, CONFIDENCE, seed)
-
-    candidates = materialize(_candidates(history, catalog, max(count, CANDIDATES_PER_CHART)))
-    with_songs = join_spread(candidates, vectors, "song_id", "left")
-    with_tastes = with_songs.join(tastes.withColumnRenamed("vector", "taste"), "user_id")
-    score = F.coalesce(dot("taste", "vector", TASTE_SIZE), F.lit(0.0))
-    scored = with_tastes.select("user_id", "song_id", score.alias("score"))
+    catalog = smallest_labels(songs, "genre", "artist")
+    plays = timed(known(logs, "user_id"), end=cutoff).select("user_id", "song_id")
+    history = materialize(enrich(plays, catalog).distinct())
+    tastes = materialize(_tastes(history))
+    weights = learn_way_weights(history, tastes)
+
+    charts = _charts(history, catalog)
+    blocks = _main_charts(tastes).join(heard_in_charts(history, charts, "chart"), _TASTE)
+    candidates = best_unheard(blocks, charts, "chart", count, kept=["pull"])
+    score = sum(weight * _of_way(way, F.col("pull") * F.col("listeners")) for way, weight in weights.items())
+    scored = candidates.groupBy("user_id", "song_id").agg(score.alias("score"))
     ranked = top_per_group(scored, ["user_id"], most_first("score", "song_id"), count)
     return ranked.select("user_id", "rank", "song_id", "score")
 
 
-def _candidates(history: DataFrame, catalog: DataFrame, per_chart: int) -> DataFrame:
-    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    charted = catalog.join(listeners, "song_id", "left").fillna(0).select("song_id", "listeners", _each_chart())
-    charts = number_charts(charted, "chart", "listeners")
+def learn_way_weights(history: DataFrame, tastes: DataFrame) -> dict[str, float]:
+    """The shares of ``WAYS`` under which each heard song is best explained by its listener's other songs."""
+    without_song = (F.col("songs") - 1) / (F.col("chart_songs") - 1)
+    familiar = tastes.where(F.col("songs") > 1).select(*_TASTE, without_song.alias("fit"))
+    explained = join_spread(_in_charts(history, "user_id", "song_id"), familiar, _TASTE).groupBy("user_id", "song_id")
+    fits = materialize(explained.agg(*(_of_way(way, F.col("fit")).alias(way) for way in WAYS)).select(*WAYS))
+
+    weights = dict.fromkeys(WAYS, 1 / len(WAYS))
+    for _ in range(ITERATIONS):
+        parts = [weight * F.col(way) for way, weight in weights.items()]
+        totals = fits.agg(*(F.sum(part / sum(parts)) for part in parts)).first()
+        # Whole numbers do not depend on the order of adding, and the extra song keeps every way open.
+        found = [round(total or 0) + 1 for total in totals]
+        weights = {way: songs / sum(found) for way, songs in zip(WAYS, found)}
+    return weights
+
+
+def _in_charts(songs: DataFrame, *columns: str) -> DataFrame:
+    """Each row once for every ``way`` that leads to its song, with the name of that ``chart``."""
+    labels = songs.withColumn("catalog", F.lit("")).unpivot(list(columns), list(WAYS), "way", "label")
+    return known(labels, "label").select(*columns, "way", F.concat_ws("/", "label", "way").alias("chart"))
 
-    # The whole catalog holds all of a listener's songs and sorts first, so it always leads their charts.
-    keys = ["user_id", "chart"]
-    visits = history.select("user_id", _each_chart()).groupBy(keys).count()
-    searched = top_per_group(visits, ["user_id"], most_first("count", "chart"), GENRES_SEARCHED + 1)
-    blocks = searched.select(keys).join(heard_in_charts(history, charts, "chart"), keys, "left")
-    return best_unheard(blocks, charts, "chart", per_chart).select("user_id", "song_id").distinct()
 
+def _of_way(way: str, value: Column) -> Column:
+    return F.max(F.when(F.col("way") == way, value).otherwise(0.0))
 
-def _each_chart() -> Column:
-    """One row for the chart of the whole catalog, and one for that of the row's genre if it has one."""
-    return F.explode(F.array_compact(F.array(F.lit("all"), F.concat(F.lit("genre "), "genre")))).alias("chart")
+
+def _tastes(history: DataFrame) -> DataFrame:
+    """Per listener and chart, the ``songs`` that they have heard of it, and that sum over all listeners."""
+    visits = materialize(_in_charts(history, "user_id").groupBy(*_TASTE, "way").agg(F.count("*").alias("songs")))
+    return join_spread(visits, visits.groupBy("chart").agg(F.sum("songs").alias("chart_songs")), "chart")
+
+
+def _main_charts(tastes: DataFrame) -> DataFrame:
+    """The charts to search. Their ``pull`` times a song's listeners is the song's chance on that way."""
+    leading = top_per_group(tastes, ["user_id", "way"], most_first("songs", "chart"), CHARTS_SEARCHED)
+    all_songs = F.max("songs").over(Window.partitionBy("user_id"))
+    return leading.select(*_TASTE, (F.col("songs") / all_songs / F.col("chart_songs")).alias("pull"))
+
+
+def _charts(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    counted = catalog.join(listeners, "song_id", "left").fillna(0)
+    return number_charts(_in_charts(counted, "song_id", "listeners"), "chart", "listeners")
 
 
-def learned_song_recommendations(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, seed: int = 0
-) -> DataFrame:
+def learned_song_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Learn tastes from the plays before the last week, and offer every listener ten unheard songs."""
-    return personal_offers(read_logs(spark, data_dir), read_songs(spark, data_dir), as_of - WEEK, seed=seed)
+    return personal_offers(read_logs(spark, data_dir), read_songs(spark, data_dir), as_of - WEEK)

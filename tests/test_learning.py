@@ -6,13 +6,13 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from earshot.jobs import JOBS
 from earshot.operators import factors
 from earshot.plans.learning.churn import churn_risks
 from earshot.plans.learning.moods import predicted_moods
+from earshot.plans.learning.personal import personal_offers
 from earshot.plans.learning.play_outcomes import expected_listen_times, skip_chances
 from tests import accuracy
 from tests.accuracy import CUTOFF
@@ -202,7 +202,24 @@ def test_vectors_learned_in_shards_still_tell_two_audiences_apart(spark, monkeyp
     rows = [(user_id, f"{user_id[0]}{name}", 1) for user_id, names in listeners.items() for name in names]
     history = frame(spark, rows, "user_id string, song_id string, plays long")
 
-    tastes, vectors = (pd.DataFrame(dict(rows_of(side))) for side in factors.learn_factors(history, 2, 10.0, seed=0))
-    assert (len(tastes.columns), len(vectors.columns)) == (120, 62)
-    prefers_a = tastes.T @ vectors["ahit"] > tastes.T @ vectors["bhit"]
-    assert prefers_a.tolist() == [user_id.startswith("a") for user_id in tastes]
+    learned = dict(rows_of(factors.learn_song_vectors(history, rank=2, seed=0)))
+    vectors = {song_id: vector / np.linalg.norm(vector) for song_id, vector in learned.items()}
+    assert len(vectors) == 62
+    for song_id, vector in vectors.items():
+        assert (vector @ vectors["ahit"] > vector @ vectors["bhit"]) == song_id.startswith("a")
+
+
+def test_offers_follow_artists_only_where_listeners_do(spark):
+    """Ten artists have eight songs each. Fans stay with one artist; browsers never hear two songs of the same."""
+    catalog = [song(f"{artist}-{track}", artist=str(artist)) for artist in range(10) for track in range(8)]
+    draw = Random(10)
+    fans = [(user, f"{user % 10}-{track}") for user in range(200) for track in draw.sample(range(8), 4)]
+    browsers = [(user, f"{artist}-{draw.randrange(8)}") for user in range(200) for artist in draw.sample(range(10), 4)]
+
+    def first_offer(heard: list[tuple]) -> str:
+        plays = [play(f"U{user}", song_id) for user, song_id in [*heard, *((user, "hit") for user in range(60))]]
+        logs, songs = logs_of(spark, [*plays, play("new", "3-0")]), songs_of(spark, [*catalog, song("hit")])
+        return personal_offers(logs, songs, at("2025-04-07"), count=1).where("user_id = 'new'").first().song_id
+
+    assert first_offer(fans).startswith("3-")
+    assert first_offer(browsers) == "hit"

@@ -75,7 +75,7 @@ def _validate(options: Namespace) -> None:
 def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `earshot list`")
     parser.add_argument("--data", required=True, help="folder with listening_logs.parquet and the other tables")
-    parser.add_argument("--result", help="folder to replace with the returned rows as Parquet; default: show some")
+    parser.add_argument("--result", help="new folder for the returned rows as Parquet; default: show the first")
     parser.add_argument("--output", dest="output_dir", help="folder for what the job writes and keeps between runs")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the reported period")
     parser.add_argument("--seed", type=int)
@@ -90,7 +90,7 @@ def _run(options: Namespace) -> None:
         raise SystemExit(f"{options.job} does not take {' or '.join(unknown)}.")
     result = job(get_session(options.job), options.data, **given)
     if options.result:
-        write_parquet(result, options.result)
+        result.write.parquet(options.result)
     else:
         result.show()
 

@@ -11,7 +11,7 @@ from earshot.sources.storage import output_path
 from earshot.sources.tables import read_changes, read_songs
 
 UPSERT, DELETE = "upsert", "delete"
-CHANGE_BATCHES = 3
+CHANGE_BATCHES = 4
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:
@@ -45,16 +45,19 @@ def current_songs(table: MergedTable) -> DataFrame:
 
 
 def merge_changes(table: MergedTable, changes: DataFrame, batches: int = CHANGE_BATCHES) -> None:
-    """Merge changes in order of receipt, in ``batches`` ranges of change ids."""
+    """Merge changes in order of receipt, in about ``batches`` ranges of change ids.
+
+    The ranges' width is a power of two, so they stay the same while changes are added, and a later run
+    merges only the ranges that have gained some.
+    """
     changes = usable_changes(changes)
-    lowest, highest, count = changes.agg(F.min("change_id"), F.max("change_id"), F.count("*")).first()
-    if not count:
+    lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    if lowest is None:
         return
-    width = (highest - lowest) // batches + 1
-    for first in range(lowest, highest + 1, width):
-        last = min(first + width - 1, highest)
-        # The count tells this range from the same range of an earlier, less complete set of changes.
-        table.merge(f"changes-{first}-{last}-of-{count}", changes.where(F.col("change_id").between(first, last)))
+    bits = ((highest - lowest) // batches).bit_length()
+    for number, count in sorted(changes.groupBy(F.shiftright("change_id", bits)).count().collect()):
+        first, last = number << bits, ((number + 1) << bits) - 1
+        table.merge(f"{count}-changes-in-{first}..{last}", changes.where(F.col("change_id").between(first, last)))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

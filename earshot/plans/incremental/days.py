@@ -1,7 +1,7 @@
 """The feed cut into its days of receipt."""
 
-from collections.abc import Iterator
 from datetime import date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,19 @@ from earshot.functions.times import instant, utc_date
 from earshot.period import DAY
 
 
+class ReceiptDay(NamedTuple):
+    day: date
+    last_message_id: int
+    messages: DataFrame
+
+
 def received_on(feed: DataFrame, day: date) -> DataFrame:
     """The messages of one UTC day, as a range that lets Parquet skip the other days."""
     midnight = datetime.combine(day, time())
     return feed.where((F.col("received_at") >= instant(midnight)) & (F.col("received_at") < instant(midnight + DAY)))
 
 
-def receipt_days(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each day on which messages were received, in order, with its messages."""
-    for (day,) in sorted(feed.select(utc_date("received_at")).distinct().collect()):
-        yield day, received_on(feed, day)
+def receipt_days(feed: DataFrame) -> list[ReceiptDay]:
+    """Each day on which messages were received, in order."""
+    days = feed.groupBy(utc_date("received_at")).agg(F.max("message_id")).collect()
+    return [ReceiptDay(day, last_message_id, received_on(feed, day)) for day, last_message_id in sorted(days)]

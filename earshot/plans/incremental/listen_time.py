@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.plans.incremental.days import receipt_days
+from earshot.plans.incremental.days import ReceiptDay, receipt_days
 from earshot.sources.merged_table import MergedTable
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_feed, read_logs
@@ -22,16 +22,24 @@ def listen_time_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def count_in(table: MergedTable, batch: str, plays: DataFrame) -> None:
-    """Add a named batch of plays to the report. A batch is counted once, so it must be complete."""
+    """Add a named batch of plays to the report, unless a batch of that name has been counted."""
     duration = F.col("duration_sec")
     sums = {"play_count": F.lit(1), "timed_plays": duration.isNotNull(), "total_sec": duration}
     table.merge(batch, plays.select("song_id", *(value.cast("long").alias(name) for name, value in sums.items())))
 
 
+def count_day_in(table: MergedTable, received: ReceiptDay) -> None:
+    """Add a day's messages. Batches are named after their last message, so an unfinished day is completed later."""
+    prefix, messages = f"{received.day}.through.", received.messages
+    if earlier := table.batches(f"{prefix}*"):
+        messages = messages.where(F.col("message_id") > max(int(batch.removeprefix(prefix)) for batch in earlier))
+    count_in(table, f"{prefix}{received.last_message_id}", messages)
+
+
 def song_listen_time_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the stored report from the log, update it with each day of the feed, and return it."""
     table = listen_time_table(spark, output_path(spark, output_dir, "song_listen_time"))
     count_in(table, "log", read_logs(spark, data_dir))
-    for day, messages in receipt_days(read_feed(spark, data_dir)):
-        count_in(table, day.isoformat(), messages)
+    for received in receipt_days(read_feed(spark, data_dir)):
+        count_day_in(table, received)
     return table.read().select("song_id", "avg_duration_sec", "play_count")

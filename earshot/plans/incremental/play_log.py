@@ -68,6 +68,6 @@ def play_log_daily_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the log, add the feed day by day, and count each date's stored and newly added plays."""
     path = output_path(spark, output_dir, "play_log")
     add_plays(read_logs(spark, data_dir), path, FROM_LOG)
-    for _, messages in receipt_days(read_feed(spark, data_dir)):
-        add_plays(messages, path, FROM_FEED)
+    for received in receipt_days(read_feed(spark, data_dir)):
+        add_plays(received.messages, path, FROM_FEED)
     return plays_per_date(read_play_log(spark, path))

@@ -9,25 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jvm import matching_paths
 
-_COMMITTED = re.compile(r".*/\d+_(full|delta)_([^/]+)(?=/_SUCCESS$)")
+_BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
 
 
-class _Version(NamedTuple):
-    path: str
-    is_full: bool
+class _Part(NamedTuple):
+    generation: int
+    step: int
     batch: str
 
+    @property
+    def folder(self) -> str:
+        return f"{self.generation:08d}_{self.step:04d}_{self.batch}"
+
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table under ``path`` in which ``combine`` reduces the rows of each key to one.
 
-    Every merge writes a new subfolder named after its batch, which counts only once Spark has marked
-    it complete. So a stop never damages the table, and a batch that comes again is recognized.
+    Every merge writes a new subfolder, ``<generation>_<step>_<batch>``, which counts only once Spark has
+    marked it complete. So a stop never damages the table, and a batch that comes again is recognized.
 
-    Every ``rewrite_every``-th merge writes the whole table. The others write just their own rows,
-    which readers combine on the fly; that keeps frequent small batches cheap. The data files of
-    folders before the last full one are never read again and may be expired. One writer at a time.
+    Every ``rewrite_every``-th merge writes the whole table, as step 0 of a new generation. The others
+    write just their own rows, which readers combine on the fly; that keeps frequent small batches cheap.
+    The data files of earlier generations are never read again and may be expired. One writer at a time.
     """
 
     spark: SparkSession
@@ -38,41 +42,48 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        current = _current(self._versions())
+        current = self._current()
         return self.combine(self._scan(current)) if len(current) > 1 else self._scan(current)
 
+    def batches(self, pattern: str = "*") -> list[str]:
+        """The names of the merged batches that match a glob pattern, in the order of merging."""
+        return [part.batch for part in self._parts(f"*_*_{pattern}")]
+
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Merge the rows of a named batch, unless that was done before. Returns whether it merged."""
-        versions = self._versions()
-        if any(version.batch == batch for version in versions):
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"A batch is named with letters, digits, dots and hyphens, not {batch!r}.")
+        if self.batches(batch):
             return False
-        current = _current(versions)
-        is_full = not current or len(current) >= self.rewrite_every
-        if current and is_full:
-            rows = rows.unionByName(self._scan(current), allowMissingColumns=True)
-        self._write(rows, len(versions), is_full, batch)
+        current = self._current()
+        if not current:
+            self._write(rows, _Part(0, 0, batch))
+        elif len(current) < self.rewrite_every:
+            self._write(rows, _Part(current[0].generation, len(current), batch))
+        else:
+            everything = rows.unionByName(self._scan(current), allowMissingColumns=True)
+            self._write(everything, _Part(current[0].generation + 1, 0, batch))
         return True
 
     def compact(self) -> None:
         """Leave the whole table in its newest folder, as plain Parquet that any tool can read."""
-        versions = self._versions()
-        current = _current(versions)
+        current = self._current()
         if len(current) > 1:
-            self._write(self._scan(current), len(versions), True, f"compaction-{len(versions)}")
-
-    def _versions(self) -> list[_Version]:
-        markers = map(_COMMITTED.match, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [_Version(marker[0], marker[1] == "full", marker[2]) for marker in markers if marker]
+            self._write(self._scan(current), _Part(current[0].generation + 1, 0, current[-1].batch))
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def _current(self) -> list[_Part]:
+        """The parts of the last generation."""
+        wholes = self._parts("*_0000_*")
+        return self._parts(f"{wholes[-1].generation:08d}_*") if wholes else []
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool, batch: str) -> None:
-        folder = f"{self.path}/{number:010d}_{'full' if is_full else 'delta'}_{batch}"
-        writer = self.combine(rows).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _parts(self, pattern: str) -> list[_Part]:
+        markers = matching_paths(self.spark, f"{self.path}/{pattern}/_SUCCESS")
+        names = (marker.split("/")[-2].split("_") for marker in markers)
+        return [_Part(int(generation), int(step), batch) for generation, step, batch in names]
 
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
 
-def _current(versions: list[_Version]) -> list[_Version]:
-    """The last full version and the deltas after it."""
-    return versions[max((place for place, version in enumerate(versions) if version.is_full), default=0) :]
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        writer = self.combine(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(f"{self.path}/{part.folder}")

@@ -8,14 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.definitions import definition
-from earshot.plans.catalog.upsert import as_changes, catalog_table, current_songs, usable_changes
-from earshot.plans.incremental.days import receipt_days
-from earshot.plans.incremental.listen_time import count_in, listen_time_table, song_listen_time_upsert
+from earshot.plans.catalog.upsert import (
+    as_changes,
+    catalog_table,
+    catalog_upsert,
+    current_songs,
+    merge_changes,
+    usable_changes,
+)
+from earshot.plans.incremental.listen_time import song_listen_time_upsert
 from earshot.plans.incremental.play_log import FROM_FEED, FROM_LOG, add_plays, plays_per_date, read_play_log
 from earshot.sources.merged_table import MergedTable
 from earshot.sources.storage import materialize, shared_folder
-from earshot.sources.tables import read_changes, read_feed, read_logs, read_songs
-from tests.support import assert_same, frame, logs_of, play, rows_of, run_sql
+from earshot.sources.tables import read_changes, read_songs
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same, frame, logs_of, play, rows_of, run_sql, write_tables
 
 TOTALS = "key STRING, total LONG"
 
@@ -75,15 +82,24 @@ def test_the_catalog_is_the_same_however_its_changes_are_batched(spark, awkward_
     assert_same(current_songs(table), run_sql(awkward_dir, definition("catalog_upsert")))
 
 
-def test_the_listen_time_report_goes_on_where_it_stopped(spark, awkward_dir, tmp_path):
-    table = listen_time_table(spark, f"{tmp_path}/song_listen_time")
-    count_in(table, "log", read_logs(spark, awkward_dir))
-    day, messages = next(receipt_days(read_feed(spark, awkward_dir)))
-    count_in(table, day.isoformat(), messages)
+def test_a_later_run_merges_only_the_ranges_of_changes_that_have_grown(spark, awkward_dir, tmp_path):
+    table, changes = catalog_table(spark, f"{tmp_path}/catalog"), read_changes(spark, awkward_dir)
+    merge_changes(table, changes.where("change_id < 4600"))
+    earlier = table.batches()
+
+    result = catalog_upsert(spark, awkward_dir, str(tmp_path))
+    assert_same(result, run_sql(awkward_dir, definition("catalog_upsert")))
+    assert len(earlier) > 2 and table.batches()[:-1] == [*earlier, "start"]
+
+
+def test_the_listen_time_report_completes_an_unfinished_day_and_counts_none_twice(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    until_midday = write_tables(tmp_path / "data", tables | {"play_feed": tables["play_feed"][:350]})
+    song_listen_time_upsert(spark, until_midday, str(tmp_path))
 
     expected = run_sql(awkward_dir, definition("song_listen_time_upsert"))
-    assert_same(song_listen_time_upsert(spark, awkward_dir, str(tmp_path)), expected)
-    assert_same(song_listen_time_upsert(spark, awkward_dir, str(tmp_path)), expected)
+    for data_dir in (awkward_dir, awkward_dir, until_midday):
+        assert_same(song_listen_time_upsert(spark, data_dir, str(tmp_path)), expected)
 
 
 def test_late_plays_are_filed_under_their_own_date_and_none_is_stored_twice(spark, tmp_path):

@@ -35,20 +35,21 @@ def unheard_positions(blocks: DataFrame, keys: Sequence[str], wanted: Callable[[
     ``wanted`` turns the number of positions that a key has heard into the array of its wanted nths.
     A position past the end of the list means that there are not that many unheard candidates.
     """
-    whole = Window.partitionBy(*keys)
-    in_order = whole.orderBy("block")
+    in_order = Window.partitionBy(*keys).orderBy("block")
     start, heard = F.coalesce("block", F.lit(0)) * BLOCK, F.coalesce(F.bit_count("mask"), F.lit(0))
-    counted = blocks.withColumns({"before": F.sum(heard).over(in_order) - heard, "total": F.sum(heard).over(whole)})
+    heard_so_far = F.sum(heard).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = {
+        "is_first": F.row_number().over(in_order) == 1,
+        "free_before": start - (heard_so_far - heard),
+        "free_before_next": F.lead("block").over(in_order) * BLOCK - heard_so_far,
+        "total": F.sum(heard).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    asked = blocks.withColumns(counts).withColumn("nth", F.explode(wanted(F.col("total"))))
 
     # A block answers for the unheard candidates from its start to that of the next, the first one from 0.
-    free_before = start - F.col("before")
-    lowest = F.when(F.row_number().over(in_order) == 1, 0).otherwise(free_before)
-    ranged = counted.withColumns({"lowest": lowest, "limit": F.lead(free_before).over(in_order)})
-
-    nth = F.col("nth")
-    in_range = (nth >= F.col("lowest")) & F.coalesce(nth < F.col("limit"), F.lit(True))
-    located = ranged.withColumn("nth", F.explode(wanted(F.col("total")))).where(in_range)
-    return located.select(*keys, "nth", (start + _nth_clear_bit(nth - free_before, "mask")).alias("position"))
+    nth, within = F.col("nth"), F.col("nth") - F.col("free_before")
+    in_range = (F.col("is_first") | (within >= 0)) & F.coalesce(nth < F.col("free_before_next"), F.lit(True))
+    return asked.where(in_range).select(*keys, "nth", (start + _nth_clear_bit(within, "mask")).alias("position"))
 
 
 def _nth_clear_bit(nth: Column, mask: str) -> Column:
@@ -71,6 +72,18 @@ def heard_in_charts(history: DataFrame, charts: DataFrame, chart: str, *aggregat
     return position_masks(heard, ["user_id", chart], *aggregates)
 
 
+def blocks_in_reach(audience: DataFrame, heard: DataFrame, chart: str, count: int) -> DataFrame:
+    """For each listener and chart in ``audience``, the ``heard`` blocks that bear on its first ``count`` picks.
+
+    ``audience`` says how many ``songs`` of the chart the listener has heard. No pick can lie further down
+    than that plus ``count``, which rules out most blocks before any window sees them.
+    """
+    theirs = heard.withColumnsRenamed({"user_id": "heard_by", chart: "heard_in"})
+    same_keys = (F.col("user_id") == F.col("heard_by")) & (F.col(chart) == F.col("heard_in"))
+    in_reach = F.col("block") * BLOCK < F.col("songs") + count
+    return audience.join(theirs, same_keys & in_reach, "left").drop("heard_by", "heard_in")
+
+
 def best_unheard(blocks: DataFrame, charts: DataFrame, chart: str, count: int, kept: Sequence[str] = ()) -> DataFrame:
     """For each listener and chart in ``blocks``, the chart's first ``count`` songs that they have not heard.
 

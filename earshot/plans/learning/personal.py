@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import enrich, known, smallest_labels, timed
 from earshot.operators.ranking import most_first, top_per_group
-from earshot.operators.unheard import best_unheard, heard_in_charts, number_charts
+from earshot.operators.unheard import best_unheard, blocks_in_reach, heard_in_charts, number_charts
 from earshot.period import AS_OF, WEEK
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
@@ -35,14 +35,14 @@ def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count:
     Scoring every song for every listener would cost their product. But within a chart the likeliest
     songs are the most heard ones, so only the first unheard songs of a listener's main charts compete.
     """
-    catalog = smallest_labels(songs, "genre", "artist")
+    catalog = materialize(smallest_labels(songs, "genre", "artist"))
     plays = timed(known(logs, "user_id"), end=cutoff).select("user_id", "song_id")
     history = materialize(enrich(plays, catalog).distinct())
     tastes = materialize(_tastes(history))
     weights = learn_way_weights(history, tastes)
 
     charts = _charts(history, catalog)
-    blocks = _main_charts(tastes).join(heard_in_charts(history, charts, "chart"), _TASTE)
+    blocks = blocks_in_reach(_main_charts(tastes), heard_in_charts(history, charts, "chart"), "chart", count)
     candidates = best_unheard(blocks, charts, "chart", count, kept=["pull"])
     score = sum(weight * _of_way(way, F.col("pull") * F.col("listeners")) for way, weight in weights.items())
     scored = candidates.groupBy("user_id", "song_id").agg(score.alias("score"))
@@ -87,7 +87,7 @@ def _main_charts(tastes: DataFrame) -> DataFrame:
     """The charts to search. Their ``pull`` times a song's listeners is the song's chance on that way."""
     leading = top_per_group(tastes, ["user_id", "way"], most_first("songs", "chart"), CHARTS_SEARCHED)
     all_songs = F.max("songs").over(Window.partitionBy("user_id"))
-    return leading.select(*_TASTE, (F.col("songs") / all_songs / F.col("chart_songs")).alias("pull"))
+    return leading.select(*_TASTE, "songs", (F.col("songs") / all_songs / F.col("chart_songs")).alias("pull"))
 
 
 def _charts(history: DataFrame, catalog: DataFrame) -> DataFrame:

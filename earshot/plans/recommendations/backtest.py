@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import instant
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import known, labeled, leading_label, timed
-from earshot.operators.unheard import best_unheard, heard_in_charts, number_charts
+from earshot.operators.unheard import best_unheard, blocks_in_reach, heard_in_charts, number_charts
 from earshot.period import AS_OF, WEEK
 from earshot.plans.core.mood_lift import OFFERS_PER_LISTENER
 from earshot.sources.storage import materialize
@@ -23,11 +23,13 @@ def mood_offer_hits(logs: DataFrame, songs: DataFrame, cutoff: datetime, count:
     Moods, charts and offers come from the plays before ``cutoff``; hits from the plays since. Every
     listener counts as offered something in every mood, unless they had heard that whole mood.
     """
-    history, discoveries = _split_at(logs, songs, cutoff)
-    past_plays = F.sum("past_plays").alias("play_count")
+    played = materialize(_played_songs(logs, songs, cutoff))
+    history, past_plays = known(played, "past_plays"), F.sum("past_plays").alias("play_count")
     charts = number_charts(history.groupBy("mood", "song_id").agg(past_plays), "mood", "play_count")
-    tastes = materialize(history.groupBy("user_id", "mood").agg(past_plays, F.count("*").alias("songs")))
-    listeners = leading_label(tastes, ["user_id"], "mood").select("user_id", F.col("mood").alias("from_mood"))
+    song_counts = F.count("past_plays").alias("songs"), F.count_if(F.isnull("past_plays")).alias("new_songs")
+    tastes = materialize(played.groupBy("user_id", "mood").agg(past_plays, *song_counts))
+    leading = leading_label(known(tastes, "play_count"), ["user_id"], "mood")
+    listeners = leading.select("user_id", F.col("mood").alias("from_mood"))
 
     def per_pair(rows: DataFrame, name: str) -> DataFrame:
         pairs = rows.select("user_id", F.col("mood").alias("to_mood")).join(listeners, "user_id")
@@ -35,7 +37,7 @@ def mood_offer_hits(logs: DataFrame, songs: DataFrame, cutoff: datetime, count:
 
     mood_sizes = charts.groupBy("mood").agg(F.count("*").alias("songs"))
     sated = per_pair(join_spread(tastes, mood_sizes, ["mood", "songs"], "left_semi"), "sated_users")
-    hits = per_pair(_moods_with_a_hit(history, discoveries, charts, count), "hit_users")
+    hits = per_pair(_moods_with_a_hit(played, tastes, charts, count), "hit_users")
 
     audiences = listeners.groupBy("from_mood").agg(F.count("*").alias("audience"))
     report = audiences.withColumn("to_mood", F.explode(mood_sizes.agg(F.collect_list("mood")).scalar()))
@@ -45,21 +47,19 @@ def mood_offer_hits(logs: DataFrame, songs: DataFrame, cutoff: datetime, count:
     return counted.where(user_count > 0).select(*_MOOD_PAIR, user_count.alias("user_count"), "hit_users", hit_rate)
 
 
-def _split_at(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Each listener's songs and their moods: those played before ``cutoff``, and those first played since."""
+def _played_songs(logs: DataFrame, songs: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each listener's songs and their moods, with ``past_plays`` that are null for a song first played since."""
     plays = timed(known(logs, "user_id")).select("user_id", "song_id", "played_at")
     past_plays = F.sum(F.when(F.col("played_at") < instant(cutoff), F.col("copies"))).alias("past_plays")
-    in_moods = labeled(plays, known(songs, "mood"), "mood")
-    per_song = materialize(in_moods.groupBy("user_id", "song_id", "mood").agg(past_plays))
-    return known(per_song, "past_plays"), per_song.where(F.col("past_plays").isNull())
+    return labeled(plays, known(songs, "mood"), "mood").groupBy("user_id", "song_id", "mood").agg(past_plays)
 
 
-def _moods_with_a_hit(history: DataFrame, discoveries: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+def _moods_with_a_hit(played: DataFrame, tastes: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """Offers are worked out only for the moods in which a listener found something new; no others can hit."""
-    keys = ["user_id", "mood"]
-    blocks = discoveries.select(keys).distinct().join(heard_in_charts(history, charts, "mood"), keys, "left")
-    offers = best_unheard(blocks, charts, "mood", count)
-    return offers.join(discoveries, [*keys, "song_id"], "left_semi").select(keys).distinct()
+    heard = heard_in_charts(known(played, "past_plays"), charts, "mood")
+    blocks = blocks_in_reach(tastes.where(F.col("new_songs") > 0), heard, "mood", count)
+    offers, discoveries = best_unheard(blocks, charts, "mood", count), played.where(F.isnull("past_plays"))
+    return offers.join(discoveries, ["user_id", "mood", "song_id"], "left_semi").select("user_id", "mood").distinct()
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -19,8 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark fails the whole job on a line with more fields than maxColumns, even in permissive mode.
-_READING = {**_DIALECT, "mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
+# Spark fails the whole job on a line with more fields than maxColumns, even in permissive mode. It also
+# allocates that many slots per file, which at ten times this limit slows small files down severalfold.
+_READING = {**_DIALECT, "mode": "PERMISSIVE", "maxColumns": "100000"}
 
 
 def _as_text(schema: StructType) -> StructType:

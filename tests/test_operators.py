@@ -12,7 +12,14 @@ from earshot.operators import sequences
 from earshot.operators.hot_keys import split_busy
 from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position, with_previous_value, with_running_totals
-from earshot.operators.unheard import position_masks, unheard_positions
+from earshot.operators.unheard import (
+    best_unheard,
+    blocks_in_reach,
+    heard_in_charts,
+    number_charts,
+    position_masks,
+    unheard_positions,
+)
 from tests.support import assert_same, frame, rows_of, run_sql
 
 
@@ -122,3 +129,19 @@ def test_unheard_positions_equal_counting_through_the_list(cluster):
 
     free = {user: sorted(set(range(310)) - set(places)) for user, places in heard.items()}
     assert rows_of(result) == sorted((user, nth, place) for user in free for nth, place in enumerate(free[user]))
+
+
+def test_the_best_unheard_songs_can_lie_far_down_a_chart(spark):
+    heard = {f"first {size}": set(range(size)) for size in (0, 61, 62, 64, 127, 198, 200)}
+    heard |= {"with gaps": set(range(130)) - {5, 70}, "across an edge": {*range(62), 64}, "only far down": {150}}
+    scores = frame(spark, [(place, "Soul", -place) for place in range(200)], "song_id int, genre string, plays int")
+    history = frame(spark, [(user, place) for user in heard for place in heard[user]], "user_id string, song_id int")
+    sizes = [(user, "Soul", len(places)) for user, places in heard.items()]
+    audience = frame(spark, sizes, "user_id string, genre string, songs int")
+
+    charts = number_charts(scores, "genre", "plays")
+    blocks = blocks_in_reach(audience, heard_in_charts(history, charts, "genre"), "genre", 3)
+    result = best_unheard(blocks, charts, "genre", 3).select("user_id", "rank", "song_id")
+
+    best = {user: sorted(set(range(200)) - places)[:3] for user, places in heard.items()}
+    assert rows_of(result) == sorted((user, rank, place) for user in best for rank, place in enumerate(best[user], 1))

@@ -96,7 +96,7 @@ def _run(options: Namespace) -> None:
 
 
 def _list(_: Namespace) -> None:
+    lines = []
     for subject, jobs in JOBS_BY_SUBJECT.items():
-        print(subject)
-        for job in jobs:
-            print(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines += [subject, *(f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
+    print("\n".join(lines))

@@ -9,6 +9,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether rows come from files by row-wise steps alone, so that a retried task sees them in the same order."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order, on any Hadoop file system."""
     file_system, path = _locate(spark, pattern)

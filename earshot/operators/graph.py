@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     each_lane = F.explode(F.sequence("number", F.col("number") + F.col("lanes") - 1)).alias("lane")
     arrivals = F.max("lanes").alias("lanes"), (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-    state, everyone = nodes.withColumn("inflow", F.lit(0.0)), 1 / node_count
+    state, everyone = nodes.select("number", "lanes", F.lit(0.0).alias("inflow")), 1 / node_count
     # The large side is partitioned once and kept, so each iteration shuffles only scores.
     links = _laned_links(edges, nodes).repartition("lane").sortWithinPartitions("lane").persist()
     try:

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.jvm import is_small
+from earshot.jvm import is_file_scan, is_small
 from earshot.operators.hot_keys import hot_key_loads, key_hash
 
 # Lanes land in partitions by hash, so each must be a small part of a partition for the loads to even out.
-LANES_PER_PARTITION = 32
+LANES_PER_PARTITION = 128
 
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 
@@ -44,9 +44,10 @@ def join_spread(
         return rows.join(table, keys, how)
 
     is_hot, lanes = key_hash(keys).isin(list(loads)), _lanes_by_hash(loads)[key_hash(keys)]
-    # The input partition tells copies apart. Unlike a row's place in it, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_lane", F.when(is_hot, F.pmod(salt, lanes).cast("int")).otherwise(0))
+    # A retried task must deal the same rows to the same lanes, and only a file gives them in a fixed order.
+    in_fixed_order = rows if is_file_scan(rows) else rows.sortWithinPartitions(*rows.columns)
+    lane = F.pmod(F.hash(F.monotonically_increasing_id()), lanes)
+    salted = in_fixed_order.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 

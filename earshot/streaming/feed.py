@@ -1,7 +1,9 @@
 """Reading the live feed as a stream, and running queries on it."""
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,15 +38,37 @@ def received_within(delay: timedelta) -> Column:
     return F.coalesce(micros_late.between(0, delay // timedelta(microseconds=1)), F.lit(False))
 
 
-def watermarked(feed: DataFrame, delay: timedelta) -> DataFrame:
-    """The messages received within ``delay``, with a watermark on ``played_at`` that drops none of them.
+def timely(feed: DataFrame, delay: timedelta) -> DataFrame:
+    """The messages that were :func:`received_within` the ``delay``, with their ``played_at``."""
+    return with_play_time(feed).where(received_within(delay))
 
-    Messages come in order of receipt, and wrong clocks are filtered out before they can move the
+
+def watermarked(plays: DataFrame, delay: timedelta) -> DataFrame:
+    """Give plays that are :func:`timely` for this ``delay`` a watermark that drops none of them.
+
+    Messages come in order of receipt, and wrong clocks were filtered out before they could move the
     watermark. So no later play can lie more than ``delay`` behind the latest one seen. Spark also
     drops rows exactly on the watermark, hence the extra second.
     """
-    accepted = with_play_time(feed).where(received_within(delay))
-    return accepted.withWatermark("played_at", f"{int(delay.total_seconds()) + 1} seconds")
+    return plays.withWatermark("played_at", f"{int(delay.total_seconds()) + 1} seconds")
+
+
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within each task's batches, one row per key with the smallest value of every other column.
+
+    Deduplication and custom state get no partial aggregation from Spark, so without this a flood of
+    one key's messages would all be sent to one task.
+    """
+    others = [name for name in rows.columns if name not in keys]
+
+    # Defined here so that it travels with the query, and executors need not have this package.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            smallest = groups.aggregate([(name, "min") for name in others])
+            yield from smallest.rename_columns([*keys, *others]).to_batches()
+
+    return rows.mapInArrow(thin, rows.select(*keys, *others).schema)
 
 
 def checkpoint_path(folder: str) -> str:

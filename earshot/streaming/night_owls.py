@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from earshot.functions.times import DAY_SEC, NIGHT_HOURS, time_slot
 from earshot.operators.plays import known, timed_in_hours
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import open_feed_table, start_appending
+from earshot.streaming.feed import open_feed_table, start_appending, thinned
 
 _FLAGS = "user_id STRING, flagged_at TIMESTAMP"
 
@@ -19,15 +19,10 @@ _FLAGS = "user_id STRING, flagged_at TIMESTAMP"
 def night_owl_flags(feed: DataFrame) -> DataFrame:
     """One row per listener, with the time of receipt of the first play of their second night.
 
-    A listener's state is their first night and whether they are flagged. The two Python functions
-    are defined here so that they travel with the query, and they see times only as numbers.
+    A listener's state is their first night and whether they are flagged. The function that keeps it is
+    defined here so that it travels with the query, and it sees times only as numbers.
     """
 
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keep only the first message per listener and night, so a busy account sends few rows."""
-        for batch in batches:
-            yield batch.groupby(["user_id", "night"], as_index=False)["received"].min()
-
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         first_night, is_flagged = state.getOption or (None, False)
         heard_of: dict[int, int] = {}
@@ -44,7 +39,7 @@ def night_owl_flags(feed: DataFrame) -> DataFrame:
     nights = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS).select(
         "user_id", time_slot("played_at", DAY_SEC).alias("night"), F.unix_micros("received_at").alias("received")
     )
-    listeners = nights.mapInPandas(thin_out, nights.schema).groupBy("user_id")
+    listeners = thinned(nights, ["user_id", "night"]).groupBy("user_id")
     flags = listeners.applyInPandasWithState(
         watch,
         outputStructType="user_id STRING, received LONG",

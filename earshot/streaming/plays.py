@@ -12,7 +12,16 @@ from earshot.operators.plays import known
 from earshot.sources import schemas
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_songs
-from earshot.streaming.feed import open_feed_table, read_batches, start, start_appending, watermarked, write_batch
+from earshot.streaming.feed import (
+    open_feed_table,
+    read_batches,
+    start,
+    start_appending,
+    thinned,
+    timely,
+    watermarked,
+    write_batch,
+)
 
 # Devices send a play again for up to this long; older messages are dropped.
 RESEND_LIMIT = timedelta(days=7)
@@ -52,8 +61,9 @@ def read_unmatched(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_deduplicating(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each play to ``plays`` once. A play is remembered for as long as it can be sent again."""
-    plays = watermarked(feed, RESEND_LIMIT).select("user_id", "song_id", "played_at", "duration_sec")
-    return start_appending(plays.dropDuplicates(), folder, "plays", every)
+    plays = timely(feed, RESEND_LIMIT).select("user_id", "song_id", "played_at", "duration_sec")
+    distinct = watermarked(thinned(plays, plays.columns), RESEND_LIMIT).dropDuplicates()
+    return start_appending(distinct, folder, "plays", every)
 
 
 def read_distinct_plays(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from earshot.operators.plays import known
 from earshot.operators.sequences import SESSION_GAP_SEC
 from earshot.session import settings
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import ON_TIME, checkpoint_path, open_feed_table, start_appending, watermarked
+from earshot.streaming.feed import ON_TIME, checkpoint_path, open_feed_table, start_appending, timely, watermarked
 
 _SESSIONS = "user_id STRING, first_played TIMESTAMP, last_played TIMESTAMP, play_count LONG, total_sec LONG"
 
@@ -18,7 +18,7 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def start_sessions(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each session to ``closed`` once no on-time play can extend it or unite it with another."""
-    plays = watermarked(known(feed, "user_id"), ON_TIME)
+    plays = watermarked(timely(known(feed, "user_id"), ON_TIME), ON_TIME)
     sessions = plays.groupBy("user_id", F.session_window("played_at", f"{SESSION_GAP_SEC} seconds")).agg(
         F.min("played_at").alias("first_played"),
         F.max("played_at").alias("last_played"),

@@ -9,7 +9,7 @@ from earshot.operators.ranking import most_first, top_per_group
 from earshot.plans.core.reports import CHART_LENGTH
 from earshot.sources.merged_table import MergedTable
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import ON_TIME, REWRITE_EVERY, merge_batch, open_feed_table, start, watermarked
+from earshot.streaming.feed import ON_TIME, REWRITE_EVERY, merge_batch, open_feed_table, start, timely, watermarked
 
 CHART_SPAN = "24 hours"
 CHART_EVERY = "6 hours"
@@ -32,7 +32,7 @@ def _keep_leaders(rows: DataFrame) -> DataFrame:
 def start_charts(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`chart_table` current. A chart's counts leave the state once no on-time play can join it."""
     table = chart_table(feed.sparkSession, folder)
-    plays = watermarked(known(feed, "song_id"), ON_TIME)
+    plays = watermarked(timely(known(feed, "song_id"), ON_TIME), ON_TIME)
     counts = plays.groupBy(F.window("played_at", CHART_SPAN, CHART_EVERY), "song_id").count()
     changed = counts.select(F.col("window.end").alias("chart_end"), "song_id", F.col("count").alias("play_count"))
     writer = changed.writeStream.outputMode("update")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.definitions import definition
 from earshot.jobs import JOBS
+from earshot.jvm import is_file_scan
 from earshot.operators import sequences
 from earshot.operators.hot_keys import split_busy
 from earshot.operators.joins import join_spread
@@ -43,12 +44,19 @@ def test_spread_join_returns_the_rows_of_a_plain_join(cluster, how):
 
 @pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "copies of one row"])
 def test_spread_join_splits_hot_keys_over_tasks(cluster, columns):
-    """Only the input partition tells copies apart, so the input comes in many splits, as a large table does."""
     rows, table = lopsided(cluster).repartition(64, "id").select(columns), cluster.range(500).toDF("key")
     assert largest_task_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_task_share(join_spread(rows, table, "key", "left")) < 0.16
 
 
+def test_spread_join_splits_copies_even_within_one_file(cluster, tmp_path):
+    lopsided(cluster).select("key").coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows, table = cluster.read.parquet(f"{tmp_path}/rows"), cluster.range(500).toDF("key")
+    joined = join_spread(rows, table, "key", "left")
+    assert largest_task_share(joined) < 0.16 and rows_of(joined) == rows_of(rows)
+    assert not any(map(is_file_scan, (rows.distinct(), rows.repartition(2), joined)))
+
+
 def test_spread_join_refuses_what_it_would_get_wrong(spark):
     rows = lopsided(spark)
     with pytest.raises(ValueError, match="full"):

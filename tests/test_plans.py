@@ -44,6 +44,13 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, cluster, small_d
     assert (count_of("BroadcastExchange", large), count_of("Exchange", large)) == (0, 2)
 
 
+def test_shuffled_rows_are_put_in_a_fixed_order_before_they_are_salted(cluster, small_dir, plan_of):
+    logs, songs = read_logs(cluster, small_dir), read_songs(cluster, small_dir)
+    plans = (plan_of(reports.genre_counts(rows, songs)) for rows in (logs, logs.repartition(4, "user_id")))
+    stored, shuffled = (count_of("Sort", plan) for plan in plans)
+    assert shuffled == stored + 1
+
+
 def test_night_plays_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of):
     plan = plan_of(reports.night_owls(read_logs(spark, small_dir)))
     assert (plan.count("try_cast"), count_of("Exchange", plan)) == (1, 1)

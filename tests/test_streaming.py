@@ -9,13 +9,13 @@ from earshot.definitions import definition
 from earshot.jobs import JOBS, JOBS_BY_SUBJECT
 from earshot.session import DEFAULT_SETTINGS
 from earshot.sources import schemas
-from earshot.streaming.feed import open_feed
+from earshot.streaming.feed import open_feed, thinned
 from earshot.streaming.genres import read_late
 from earshot.streaming.night_owls import read_flags, start_flagging
 from earshot.streaming.plays import read_unmatched
 from earshot.streaming.sessions import read_sessions, start_sessions
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, at, rows_of, run_sql, sql_rows, write_table, write_tables
+from tests.support import assert_same, at, frame, rows_of, run_sql, sql_rows, write_table, write_tables
 
 LIVE_JOBS = [job.__name__ for job in JOBS_BY_SUBJECT["Live feed"]]
 
@@ -74,6 +74,12 @@ def test_messages_that_are_not_on_time_are_set_aside_once(spark, interrupted, aw
     assert expected and rows_of(read_late(spark, folder)) == expected
 
 
+def test_a_flood_of_one_key_is_thinned_before_any_shuffle(spark):
+    flood = [(9, "U1")] * 5000 + [(4, "U1"), (7, None), (None, None)]
+    rows = frame(spark, flood, "received long, user_id string").coalesce(1)
+    assert rows_of(thinned(rows, ["user_id"])) == [("U1", 4), (None, 7)]
+
+
 def message(received: str, played: str, user_id: str = "U1") -> tuple:
     """A play of one minute; both times are a day of April 2025 and a clock time."""
     return 0, at(f"2025-04-{received}"), user_id, "S1", f"2025-04-{played}:00", 60

@@ -14,7 +14,7 @@ from earshot.sources.lines import read_lines
 from earshot.sources.sinks import write_parquet
 
 # The options of ``run``, by the name of the job parameter that each one sets.
-_JOB_OPTIONS = {"output_dir": "--output", "as_of": "--as-of", "seed": "--seed", "zone": "--zone"}
+_JOB_OPTIONS = {"output_dir": "--output", "as_of": "--as-of", "since": "--since", "seed": "--seed", "zone": "--zone"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -78,6 +78,7 @@ def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--result", help="new folder for the returned rows as Parquet; default: show the first")
     parser.add_argument("--output", dest="output_dir", help="folder for what the job writes and keeps between runs")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the reported period")
+    parser.add_argument("--since", type=datetime.fromisoformat, help="skip the messages received before this time")
     parser.add_argument("--seed", type=int)
     parser.add_argument("--zone", help="a time zone such as Europe/Lisbon")
     parser.set_defaults(command=_run)

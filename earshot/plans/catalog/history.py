@@ -52,18 +52,10 @@ def song_versions(songs: DataFrame, changes: DataFrame) -> DataFrame:
 def genre_plays_at_the_time(logs: DataFrame, songs: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily plays by the genre that each song had when it was played; unknown and deleted songs drop out.
 
-    Plays and changes are put on one timeline per song, where each play takes the last state before
-    it. The exact second matters only on days on which the song changed; its plays of any other day
-    go onto the timeline as a single count.
+    Plays and changes are put on one timeline per song, where each play takes the last state before it.
     """
-    changed_days = usable_changes(changes).select("song_id", time_slot("changed_at", DAY_SEC).alias("day")).distinct()
-    plays = timed(known(logs, "song_id")).select("song_id", "played_at", time_slot("played_at", DAY_SEC).alias("day"))
-    marked = join_spread(plays, changed_days.withColumn("changed", F.lit(True)), ["song_id", "day"], "left")
-    moment = F.when(F.col("changed"), F.col("played_at")).otherwise(F.timestamp_seconds(F.col("day") * DAY_SEC))
-    counts = marked.groupBy("song_id", moment.alias("moment")).agg(F.count("*").alias("plays"))
-
     states = song_states(songs, changes, "genre").withColumnRenamed("changed_at", "moment")
-    timeline = counts.unionByName(states, allowMissingColumns=True)
+    timeline = _plays_per_moment(logs, changes).unionByName(states, allowMissingColumns=True)
     # Nulls sort first: the starting state precedes everything, and a change precedes plays of its instant.
     resolved = with_previous_value(timeline, "in_force", F.col("state"), ["moment", "plays"], ["song_id"])
     counted = known(resolved, "plays").where(F.col("in_force.exists"))
@@ -71,6 +63,15 @@ def genre_plays_at_the_time(logs: DataFrame, songs: DataFrame, changes: DataFram
     return daily.agg(F.sum("plays").alias("play_count"))
 
 
+def _plays_per_moment(logs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The exact second matters only on days on which the song changed; any other day counts as its midnight."""
+    changed_days = usable_changes(changes).select("song_id", time_slot("changed_at", DAY_SEC).alias("day")).distinct()
+    plays = timed(known(logs, "song_id")).select("song_id", "played_at", time_slot("played_at", DAY_SEC).alias("day"))
+    marked = join_spread(plays, changed_days.withColumn("changed", F.lit(True)), ["song_id", "day"], "left")
+    moment = F.when(F.col("changed"), F.col("played_at")).otherwise(F.timestamp_seconds(F.col("day") * DAY_SEC))
+    return marked.groupBy("song_id", moment.alias("moment")).agg(F.count("*").alias("plays"))
+
+
 def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each song's metadata with the time for which it held."""
     versions = song_versions(read_songs(spark, data_dir), read_changes(spark, data_dir))

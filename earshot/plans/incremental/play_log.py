@@ -1,11 +1,12 @@
 """A stored play log, divided by the date of the play, that holds no play twice."""
 
 import secrets
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.times import parse_time, utc_date
+from earshot.functions.times import instant, parse_time, utc_date
 from earshot.jvm import matching_paths
 from earshot.plans.incremental.days import receipt_days
 from earshot.sources.schemas import PLAY_COLUMNS
@@ -64,10 +65,20 @@ def plays_per_date(stored: DataFrame) -> DataFrame:
     )
 
 
-def play_log_daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log, add the feed day by day, and count each date's stored and newly added plays."""
-    path = output_path(spark, output_dir, "play_log")
-    add_plays(read_logs(spark, data_dir), path, FROM_LOG)
-    for received in receipt_days(read_feed(spark, data_dir)):
+def play_log_daily_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Store the log, add the feed day by day, and count each date's stored and newly added plays.
+
+    Once the store exists, pass ``since`` to skip the log and the messages received before that time.
+    """
+    path, feed = output_path(spark, output_dir, "play_log"), read_feed(spark, data_dir)
+    if since is None:
+        add_plays(read_logs(spark, data_dir), path, FROM_LOG)
+    elif matching_paths(spark, path):
+        feed = feed.where(F.col("received_at") >= instant(since))
+    else:
+        raise FileNotFoundError(f"There is no play log at {path} to go on from.")
+    for received in receipt_days(feed):
         add_plays(received.messages, path, FROM_FEED)
     return plays_per_date(read_play_log(spark, path))

@@ -1,4 +1,4 @@
-"""Column expressions: times, numbers, ids and random draws."""
+"""Column expressions: times, numbers, ids and random draws. The malformed values are made up for the tests."""
 
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone

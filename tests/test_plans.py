@@ -7,6 +7,7 @@ import pytest
 from earshot.period import AS_OF
 from earshot.plans.core import reports
 from earshot.sources.tables import read_logs, read_songs
+from tests.support import play, song, write_tables
 
 
 @pytest.fixture
@@ -44,11 +45,13 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, cluster, small_d
     assert (count_of("BroadcastExchange", large), count_of("Exchange", large)) == (0, 2)
 
 
-def test_shuffled_rows_are_put_in_a_fixed_order_before_they_are_salted(cluster, small_dir, plan_of):
-    logs, songs = read_logs(cluster, small_dir), read_songs(cluster, small_dir)
-    plans = (plan_of(reports.genre_counts(rows, songs)) for rows in (logs, logs.repartition(4, "user_id")))
-    stored, shuffled = (count_of("Sort", plan) for plan in plans)
-    assert shuffled == stored + 1
+def test_shuffled_rows_are_put_in_a_fixed_order_before_they_are_salted(cluster, tmp_path, plan_of):
+    plays = [play(f"U{number}", "hit") for number in range(5000)]
+    data_dir = write_tables(tmp_path, {"listening_logs": plays, "songs_metadata": [song("hit")]})
+    logs, songs = read_logs(cluster, data_dir), read_songs(cluster, data_dir)
+    stored, shuffled = (plan_of(reports.genre_counts(rows, songs)) for rows in (logs, logs.repartition(4, "user_id")))
+    assert "_lane" in stored and "_lane" in shuffled
+    assert count_of("Sort", shuffled) == count_of("Sort", stored) + 1
 
 
 def test_night_plays_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of):

@@ -1,4 +1,7 @@
-"""The standing reports: their boundaries, their files, and the batch job that writes them all."""
+"""The standing reports: their boundaries, their files, and the batch job that writes them all.
+
+The plays, the broken times and the leftover files are made up for the tests.
+"""
 
 from collections import Counter
 from datetime import timedelta

@@ -17,12 +17,19 @@ from earshot.plans.catalog.upsert import (
     usable_changes,
 )
 from earshot.plans.incremental.listen_time import song_listen_time_upsert
-from earshot.plans.incremental.play_log import FROM_FEED, FROM_LOG, add_plays, plays_per_date, read_play_log
+from earshot.plans.incremental.play_log import (
+    FROM_FEED,
+    FROM_LOG,
+    add_plays,
+    play_log_daily_merge,
+    plays_per_date,
+    read_play_log,
+)
 from earshot.sources.merged_table import MergedTable
 from earshot.sources.storage import materialize, shared_folder
 from earshot.sources.tables import read_changes, read_songs
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, frame, logs_of, play, rows_of, run_sql, write_tables
+from tests.support import assert_same, at, frame, logs_of, play, rows_of, run_sql, write_tables
 
 TOTALS = "key STRING, total LONG"
 
@@ -113,6 +120,18 @@ def test_late_plays_are_filed_under_their_own_date_and_none_is_stored_twice(spar
     assert rows_of(plays_per_date(read_play_log(spark, str(tmp_path)))) == expected
 
 
+def test_a_daily_run_reads_only_new_messages_and_needs_a_store_to_add_them_to(spark, tmp_path):
+    monday, tuesday = (1, at("2025-04-07"), *play("U2", "S1")), (2, at("2025-04-08"), *play("U3", "S1"))
+    first = write_tables(tmp_path / "first", {"listening_logs": [play("U1", "S1")], "play_feed": [monday]})
+    without_log = write_tables(tmp_path / "second", {"play_feed": [monday, tuesday]})
+    with pytest.raises(FileNotFoundError):
+        play_log_daily_merge(spark, without_log, str(tmp_path), since=at("2025-04-08"))
+
+    play_log_daily_merge(spark, first, str(tmp_path))
+    counts = play_log_daily_merge(spark, without_log, str(tmp_path), since=at("2025-04-08"))
+    assert rows_of(counts) == [(date(2025, 4, 1), 3, 2)]
+
+
 def test_an_append_that_stopped_while_committing_loses_and_doubles_no_play(spark, tmp_path):
     plays = logs_of(spark, [play("U1", "S1", "2025-04-01 09:00:00"), play("U1", "S1", "2025-04-02 09:00:00")])
     add_plays(plays, str(tmp_path), FROM_FEED)

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. For a stored table, that is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def is_file_scan(rows: DataFrame) -> bool:
@@ -23,6 +28,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and host that Spark would give it, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def remove_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that does not exist yet, and have it removed when the application ends."""
     file_system, path = _locate(spark, location)

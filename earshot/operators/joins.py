@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.jvm import is_file_scan, is_small
+from earshot.jvm import estimated_bytes, is_file_scan, is_small
 from earshot.operators.hot_keys import hot_key_loads, key_hash
 
 # Lanes land in partitions by hash, so each must be a small part of a partition for the loads to even out.
 LANES_PER_PARTITION = 128
 
+# A stored table within both limits takes about a hundred megabytes as a hash table.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_FILE_BYTES = 16 << 20
+
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -52,6 +56,16 @@ def join_spread(
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within ``BROADCAST_FILE_BYTES`` and ``BROADCAST_ROWS``, by its files and footers."""
+    return estimated_bytes(stored) <= BROADCAST_FILE_BYTES and stored.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_fitting(stored: DataFrame) -> DataFrame:
+    """A stored table as the side of a join: broadcast if its measured size allows, and shuffled otherwise."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which null equals null, with the key columns once."""
     renamed = {key: f"_right_{key}" for key in keys}

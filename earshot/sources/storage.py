@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.jvm import make_temporary_folder
+from earshot.jvm import make_temporary_folder, remove_folder
+from earshot.session import settings
 
 # The folder for intermediate tables, per application and shared folder.
 _work_folders: dict[tuple[str, str], str] = {}
 
+# The folder that ``materialize`` made for each table that it returned.
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# Spark otherwise keeps a finished write's shuffle files until its next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
@@ -44,12 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back.
 
     This cuts the lineage in a way that outlives any executor, and it gives the optimizer the true
-    size of the rows. The table is removed when the application ends.
+    size of the rows. The table is removed by :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_work_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(spark)
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table in _table_folders:
+            remove_folder(table.sparkSession, _table_folders.pop(table))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in shared storage. What is written there is removed when the application ends."""
+    return f"{_work_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def _work_folder(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.isolation_forest import IsolationForest
-from earshot.llm.ragged import Ragged, distinct_rows, is_space, split_words
+from earshot.llm.ragged import Ragged, covered, distinct_rows, is_space, split_words
 from earshot.llm.tasks import Columns, map_column
 from earshot.operators.joins import broadcast_if_fitting
 from earshot.sources.storage import materialize, release
@@ -141,14 +141,12 @@ def _line_counts(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_repeated_window(word_codes: Ragged) -> np.ndarray:
     """Whether each word lies in a window that its text has more than once. Windows are numbered, not hashed."""
-    codes, starts = word_codes.values, word_codes.window_starts(REPEAT_WINDOW)
-    windows = starts.row_numbers()
+    codes, starts = word_codes.values, np.flatnonzero(word_codes.fits(REPEAT_WINDOW))
+    windows = word_codes.row_numbers()[starts]
     for offset in range(REPEAT_WINDOW):
-        windows, _ = pd.factorize(windows * len(codes) + codes[starts.values + offset])
-    repeated = starts.values[np.bincount(windows)[windows] > 1]
-    covered = np.zeros(len(codes), bool)
-    covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return covered
+        windows, _ = pd.factorize(windows * len(codes) + codes[starts + offset])
+    repeated = starts[np.bincount(windows)[windows] > 1]
+    return covered(len(codes), repeated, repeated + REPEAT_WINDOW)
 
 
 def _fails_limits(statistics: Mapping[str, np.ndarray]) -> np.ndarray:

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 from earshot.llm import pseudonyms, secret_scan
 from earshot.llm.decontamination import find_contamination
+from earshot.llm.pieces import encode_n_best
 from earshot.llm.quality import fit_quality_model, judge_quality
+from earshot.llm.repeated_bytes import remove_repeated_bytes
+from earshot.llm.repeated_words import remove_repeated_words
 from earshot.llm.simhash import near_duplicate_classes
 from earshot.llm.tables import read_benchmark, read_documents, read_labels
+from earshot.llm.token_shards import read_tokens, write_tokens
+from earshot.sources.storage import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
 
 # Spark hides settings that have "secret" in their name from its logs.
 KEY_SETTING = "spark.earshot.pseudonym.secret"
@@ -60,20 +66,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document has."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the windows of 13 words that an earlier document has."""
+    return remove_repeated_words(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "longest_shared",
+    )
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document in hexadecimal, and its class of near duplicates."""
     classes = near_duplicate_classes(read_documents(spark, data_dir))
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The best segmentations of each document into pieces, and whether the first decodes to its text."""
+    return encode_n_best(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
-    hit_words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return found.select(
         "doc_id",
         "n_words",
-        hit_words.alias("n_hit"),
+        _total_length("spans").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
@@ -87,5 +119,19 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None
     return rewritten.select("doc_id", "text", F.size("pseudonyms").cast("long").alias("n_replaced"), *by_kind)
 
 
+def token_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids as shards, and describe each document from what the shards hold."""
+    folder = f"{output_dir}/token_shards" if output_dir else scratch_path(spark)
+    write_tokens(read_documents(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    stored = read_tokens(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
+
 def _count_of(findings: str, kind: str) -> Column:
     return F.size(F.filter(findings, lambda finding: finding.kind == kind)).cast("long").alias(f"n_{kind}")

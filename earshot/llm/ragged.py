@@ -43,6 +43,14 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, *groups: np.ndarray) -> tu
     return firsts, np.maximum.reduceat(ends, firsts)
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` positions lies in any of the spans, which may overlap."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends, -1)
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to at most ``limit``. A larger row is a slice alone."""
     bounds, start = bounds_of(sizes), 0
@@ -97,10 +105,27 @@ class Ragged:
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    def window_starts(self, length: int) -> Self:
-        """For each row, the positions at which ``length`` consecutive values of that row start."""
-        counts = np.maximum(self.lengths - length + 1, 0)
-        return type(self)(positions_in(self.bounds[:-1], self.bounds[:-1] + counts), bounds_of(counts))
+    def fits(self, length: int) -> np.ndarray:
+        """Whether a window of ``length`` values from each position on stays within its row."""
+        starts, ends = self.bounds[:-1], self.bounds[1:]
+        fitting = np.ones(len(self.values), bool)
+        fitting[positions_in(np.maximum(ends - length + 1, starts), ends)] = False
+        return fitting
+
+    def runs(self, flags: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the maximal runs of flagged positions that lie in one row and agree in ``labels``."""
+        opens = np.append(changes(flags, *labels), True)
+        opens[self.bounds] = True
+        cuts = np.flatnonzero(opens)
+        flagged = flags[cuts[:-1]]
+        return cuts[:-1][flagged], cuts[1:][flagged]
+
+    def cut(self, opens: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The pieces that result from cutting the rows before each flagged position, and the bounds of each row's."""
+        opens = np.append(opens, True)
+        opens[self.bounds] = True
+        cuts = np.flatnonzero(opens)
+        return type(self)(self.values, cuts), np.searchsorted(cuts, self.bounds)
 
     def take(self, rows: np.ndarray) -> Self:
         return self.of_spans(self.values, self.bounds[:-1][rows], self.bounds[1:][rows])

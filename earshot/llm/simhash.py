@@ -144,12 +144,12 @@ def _on_sheets(distinct: DataFrame, radius: int, sheet_size: int) -> DataFrame:
 
     Cut the bits into blocks: two fingerprints within the radius agree in all but ``radius`` of them. There is one
     stack of sheets for each choice of blocks to ignore, and the other bits pick the sheet in that stack. The blocks
-    are as few as gives enough bits for that. A single sheet serves while it is less work than the stacks.
+    are as few as gives enough bits for that.
     """
-    sheets = math.ceil(distinct.count() / sheet_size)
+    if not 0 <= radius < 64:
+        raise ValueError("The radius must be from 0 to 63 bits.")
+    sheets = math.ceil(distinct.count() / sheet_size) or 1
     blocks = next((count for count in range(radius + 1, 64) if 2 ** (64 * (count - radius) // count) >= sheets), 64)
-    if radius >= 64 or sheets <= math.comb(blocks, radius):
-        return distinct.select("fingerprint", F.lit(0).alias("sheet"))
     choices = combinations(range(blocks), radius)
     masks = (sum(1 << bit for bit in range(64) if bit % blocks not in ignored) for ignored in choices)
     agreed = (F.col("fingerprint").bitwiseAND(int(np.uint64(mask).view(np.int64))) for mask in masks)

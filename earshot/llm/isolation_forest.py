@@ -27,25 +27,30 @@ class IsolationForest:
     usual_path: float
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int, tree_points: int, seed: int) -> Self:
-        """Grow each tree on its own draw of up to ``tree_points`` rows of ``points``."""
+    def fit(cls, points: np.ndarray, is_usual: np.ndarray, trees: int, tree_points: int, seed: int) -> Self:
+        """Grow each tree on its own draw of up to ``tree_points`` rows of ``points``.
+
+        Cuts fall anywhere among a node's points, but a point is isolated once it is apart from the usual ones.
+        Anomalies that resemble each other can thus not pass as ordinary by their number.
+        """
         random = np.random.default_rng(seed)
         drawn = min(tree_points, len(points))
         height = max(drawn - 1, 1).bit_length()
         shape = trees, 1 << height
         features, cuts, leaf_paths = np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape)
         for tree in range(trees):
-            pending = [(1, 0, points[random.choice(len(points), drawn, replace=False)])]
+            pending = [(1, 0, random.choice(len(points), drawn, replace=False))]
             while pending:
-                node, depth, held = pending.pop()
+                node, depth, rows = pending.pop()
+                held, usual = points[rows], np.count_nonzero(is_usual[rows])
                 varying = np.flatnonzero((held != held[:1]).any(axis=0))
-                if depth == height or not len(varying):
-                    leaf_paths[tree, (node << height - depth) - shape[1]] = depth + expected_path(len(held))
+                if depth == height or not usual or not len(varying):
+                    leaf_paths[tree, (node << height - depth) - shape[1]] = depth + expected_path(usual)
                     continue
                 feature = features[tree, node] = varying[random.integers(len(varying))]
                 cut = cuts[tree, node] = random.uniform(held[:, feature].min(), held[:, feature].max())
                 above = held[:, feature] > cut
-                pending += [(2 * node, depth + 1, held[~above]), (2 * node + 1, depth + 1, held[above])]
+                pending += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
         return cls(features, cuts, leaf_paths, max(expected_path(drawn), 1.0))
 
     def scores(self, points: np.ndarray) -> np.ndarray:

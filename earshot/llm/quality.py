@@ -58,12 +58,12 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, trees: int = 200, tree_points: int = 256, fit_rows: int = 50_000, seed: int = 0
 ) -> QualityModel:
-    """Learn from the labelled documents that are within the fixed limits.
+    """Learn from the labelled documents.
 
-    The forest grows on at most ``fit_rows`` of them, drawn evenly and whatever their label. The threshold is the one
-    that misjudges fewest of all of them; of equally good ones the highest, which keeps most. Labels with a null
-    ``doc_id`` or ``quality`` are ignored, and each row of a repeated one counts. Without bad examples, the
-    model rejects nothing.
+    The forest grows on at most ``fit_rows`` of them, drawn evenly; the good ones within the fixed limits are its usual
+    points. The threshold is the one that misjudges fewest of all labelled documents within the limits, and of equally
+    good ones the highest, which keeps most. Labels with a null ``doc_id`` or ``quality`` are ignored, and each row of
+    a repeated one counts. Without bad examples, the model rejects nothing.
     """
     known = materialize(labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("is_good")).dropna())
     labelled = docs.select("doc_id", "text").join(broadcast_if_fitting(known), "doc_id")
@@ -73,14 +73,18 @@ def fit_quality_model(
         return {"base_failed": _fails_limits(statistics), "point": list(_ratios(statistics))}
 
     ddl = "base_failed boolean, point array<double>"
-    examples = materialize(map_column(labelled, F.col("text"), describe, ddl, known.columns).where("not base_failed"))
-    drawn = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), "point").limit(fit_rows).select("point")
-    forest = IsolationForest.fit(_points(drawn.toArrow()["point"].combine_chunks()), trees, tree_points, seed)
+    examples = materialize(map_column(labelled, F.col("text"), describe, ddl, known.columns))
+    is_usual = (F.col("is_good") & ~F.col("base_failed")).alias("is_usual")
+    shuffled = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), "point", "is_good")
+    drawn = shuffled.limit(fit_rows).select("point", is_usual).toArrow()
+    points = _points(drawn["point"].combine_chunks())
+    forest = IsolationForest.fit(points, drawn["is_usual"].to_numpy(), trees, tree_points, seed)
 
     def score(points: pa.Array) -> Columns:
         return {"anomaly": forest.scores(_points(points)).round(SCORE_DIGITS)}
 
-    scored = map_column(examples, F.col("point"), score, "anomaly double", ["is_good"], slice_size=1 << 17)
+    within_limits = examples.where("not base_failed")
+    scored = map_column(within_limits, F.col("point"), score, "anomaly double", ["is_good"], slice_size=1 << 17)
     gains = scored.groupBy("anomaly").agg(F.sum(F.when(F.col("is_good"), -1).otherwise(1))).collect()
     release(known, examples)
     return QualityModel(forest, _best_threshold(dict(gains)))

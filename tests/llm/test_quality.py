@@ -48,14 +48,14 @@ def test_without_labels_only_the_limits_reject(spark):
 
 def test_a_forest_scores_outliers_highest():
     points = np.vstack([np.random.default_rng(0).normal(size=(500, 3)), [[8, 0, 0], [0, -8, 0], [5, 5, 5]]])
-    scores = IsolationForest.fit(points, trees=100, tree_points=256, seed=0).scores(points)
+    scores = IsolationForest.fit(points, np.ones(503, bool), trees=100, tree_points=256, seed=0).scores(points)
     assert scores[500:].min() > np.quantile(scores[:500], 0.98)
     assert np.median(scores) < 0.5
 
 
 def test_equal_points_get_the_neutral_score():
     points = np.ones((20, 3))
-    assert np.allclose(IsolationForest.fit(points, trees=5, tree_points=256, seed=0).scores(points), 0.5)
+    assert np.allclose(IsolationForest.fit(points, np.ones(20, bool), trees=5, tree_points=256, seed=0).scores(points), 0.5)
 
 
 def test_labels_decide_how_unusual_is_too_unusual(spark):

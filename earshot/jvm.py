@@ -1,5 +1,7 @@
 """The few things that PySpark has no call for. No other module reaches into the JVM."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,12 @@ def is_file_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
+def plan_identity(rows: DataFrame) -> tuple[str, int]:
+    """A value that DataFrames share if they take the same steps from the same read of their source."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.collectLeaves().head().output().mkString(","), plan.semanticHash()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order, on any Hadoop file system."""
     file_system, path = _locate(spark, pattern)
@@ -34,6 +42,13 @@ def qualified_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as sink:
+        sink.write(content)
+
+
 def remove_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.delete(path, True)

@@ -1,6 +1,7 @@
 """Iterative graph algorithms on edge tables with the columns ``source`` and ``target``.
 
-Every step is stored in shared storage, so a lost executor costs at most the step under way.
+Every step is stored in shared storage, so a lost executor costs at most the step under way. A step is
+removed once no later one needs it.
 """
 
 from itertools import count
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_spread
-from earshot.sources.storage import materialize
+from earshot.sources.storage import materialize, release
 
 # A node's outgoing edges are spread over lanes of about this many.
 LANE_EDGES = 100_000
@@ -38,7 +39,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             scores = state.select(each_lane, (F.col("inflow") + everyone).alias("score"))
             received = links.join(scores, "lane").groupBy("number").agg(*arrivals)
             passed_on = Observation()
-            state = materialize(received.observe(passed_on, F.sum("inflow").alias("total")))
+            earlier, state = state, materialize(received.observe(passed_on, F.sum("inflow").alias("total")))
+            release(earlier)
             everyone = (1 - passed_on.get["total"]) / node_count
     finally:
         links.unpersist()
@@ -78,6 +80,7 @@ def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     edges = materialize(edges.select(F.col("source").alias("node"), F.col("target").alias("next")))
     no_next = F.lit(None).cast(edges.schema["next"].dataType)
     frontier = reached = materialize(goals.select("node", F.lit(0).alias("steps"), no_next.alias("next")).distinct())
+    superseded = [reached, edges]
     for steps in count(1):
         arriving = join_spread(edges, frontier.select(F.col("node").alias("next")), "next", "left_semi")
         nearest = arriving.groupBy("node").agg(F.lit(steps).alias("steps"), F.min("next").alias("next"))
@@ -89,6 +92,9 @@ def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
             # Most nodes are reached early, so the long tail of levels works on what little is left.
             reached = materialize(reached)
             edges = materialize(join_spread(edges, reached.select("node"), "node", "left_anti"))
+            release(*superseded)
+            superseded = [reached, edges]
+        superseded.append(frontier)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,9 +107,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _are_stars(links):
         both_ways = links.unionByName(links.toDF("target", "source"))
         large_star = _with_lowest(both_ways).where(F.col("target") > F.col("source"))
-        links = _downward(large_star.select("target", "lowest").toDF("source", "target"))
-        small_star = _with_lowest(links).select(F.explode(F.array("source", "target")), "lowest")
+        halfway = _downward(large_star.select("target", "lowest").toDF("source", "target"))
+        release(links)
+        small_star = _with_lowest(halfway).select(F.explode(F.array("source", "target")), "lowest")
         links = _downward(small_star.toDF("source", "target"))
+        release(halfway)
     centers = links.select("target", "target").toDF("node", "component").distinct()
     return links.toDF("node", "component").unionByName(centers)
 

@@ -4,14 +4,16 @@ They are found on a sample. That is enough, since the answer decides only which
 through a job: every row takes one, and all ways give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.jvm import plan_identity
 from earshot.session import shuffle_partitions
 
-MAX_HOT_KEYS = 1000
 SAMPLED_SHARE = 0.01
 
 # A key is hot if it would fill this much of an average shuffle partition on its own.
@@ -25,14 +27,34 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def has_key_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether a row's :func:`key_hash` is one of ``hashes``. As text, even a long list reaches Spark in one call."""
+    columns, listed = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({columns}) IN ({listed})") if hashes else F.lit(False)
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    identity: tuple[str, int]
+    rows: DataFrame = field(compare=False)
+
+
 def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """For the :func:`key_hash` of each hot key, how many average shuffle partitions its rows would fill."""
-    sampled = rows.sample(SAMPLED_SHARE, seed=0).select(key_hash(keys).alias("key"))
-    # No key outnumbers the rollup's grand total, so one small result holds the total and the busiest keys.
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    per_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    least = max(_MIN_SAMPLED, HOT_LOAD * per_partition)
-    return {key: count / per_partition for key, count in counts.items() if count >= least}
+    """For the :func:`key_hash` of each hot key, how many average shuffle partitions its rows would fill.
+
+    A job that asks again about the same keys of the same rows does not read them again.
+    """
+    hashes = rows.select(key_hash(keys).alias("key"))
+    return _sampled_loads(_KeyColumn(plan_identity(hashes), hashes), shuffle_partitions(rows.sparkSession))
+
+
+@lru_cache(maxsize=32)
+def _sampled_loads(column: _KeyColumn, partitions: int) -> dict[int, float]:
+    counted = column.rows.sample(SAMPLED_SHARE, seed=0).rollup("key").count().where(F.col("count") >= _MIN_SAMPLED)
+    # No more keys than this can be hot, and none outnumbers the rollup's grand total.
+    counts = dict(counted.orderBy(F.desc("count")).limit(int(partitions / HOT_LOAD) + 1).collect())
+    per_partition = counts.pop(None, 0) / partitions
+    return {key: count / per_partition for key, count in counts.items() if count >= HOT_LOAD * per_partition}
 
 
 def split_busy(rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,5 +63,5 @@ def split_busy(rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
     Any number of windows and aggregations by listener then cost the first part no further shuffle,
     while the second part, which has to be cut finer and shuffled more often, is usually small.
     """
-    is_busy = key_hash(["user_id"]).isin(list(hot_key_loads(like, ["user_id"])))
+    is_busy = has_key_among(["user_id"], hot_key_loads(like, ["user_id"]))
     return rows.where(~is_busy).repartition("user_id"), rows.where(is_busy)

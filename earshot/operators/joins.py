@@ -1,13 +1,14 @@
 """Joins for data in which a single key, such as a hit song, may hold a third of all rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.jvm import estimated_bytes, is_file_scan, is_small
-from earshot.operators.hot_keys import hot_key_loads, key_hash
+from earshot.operators.hot_keys import has_key_among, hot_key_loads
 
 # Lanes land in partitions by hash, so each must be a small part of a partition for the loads to even out.
 LANES_PER_PARTITION = 128
@@ -47,12 +48,11 @@ def join_spread(
     if not loads:
         return rows.join(table, keys, how)
 
-    is_hot, lanes = key_hash(keys).isin(list(loads)), _lanes_by_hash(loads)[key_hash(keys)]
+    lanes = _lane_count(keys, loads)
     # A retried task must deal the same rows to the same lanes, and only a file gives them in a fixed order.
     in_fixed_order = rows if is_file_scan(rows) else rows.sortWithinPartitions(*rows.columns)
-    lane = F.pmod(F.hash(F.monotonically_increasing_id()), lanes)
-    salted = in_fixed_order.withColumn("_lane", F.when(is_hot, lane).otherwise(0))
-    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
+    salted = in_fixed_order.withColumn("_lane", F.pmod(F.hash(F.monotonically_increasing_id()), lanes))
+    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -73,9 +73,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
-def _lanes_by_hash(loads: dict[int, float]) -> Column:
-    lanes = [math.ceil(load * LANES_PER_PARTITION) for load in loads.values()]
-    return F.map_from_arrays(F.lit(list(loads)).cast("array<long>"), F.lit(lanes))
+def _lane_count(keys: Sequence[str], loads: dict[int, float]) -> Column:
+    """A key's lanes, rounded up to a power of two so that a few set lookups serve any number of hot keys."""
+    hashes_with: dict[int, list[int]] = defaultdict(list)
+    for key, load in loads.items():
+        hashes_with[1 << math.ceil(math.log2(load * LANES_PER_PARTITION))].append(key)
+    of_hot_key = F.coalesce(*(F.when(has_key_among(keys, hashes), lanes) for lanes, hashes in hashes_with.items()))
+    return F.when(has_key_among(keys, loads), of_hot_key).otherwise(1)
 
 
 def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_SEC, time_slot
 from earshot.operators.hot_keys import split_busy
 from earshot.operators.plays import LONGEST_PLAY_SEC, known, timed
+from earshot.sources.storage import materialize
 
 # Plays that start further apart than this belong to different sessions.
 SESSION_GAP_SEC = 1800
@@ -23,12 +24,16 @@ def sessions(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     ordinary, busy = split_busy(timed(known(logs, "user_id")), like=logs)
     placed_plays = _with_session_start(ordinary.withColumn("plays", F.lit(1)), "played_at", "played_at", gap_sec)
 
-    slotted = busy.withColumn("slot", _slot(gap_sec))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
-    slot_songs = slotted.groupBy("user_id", "slot", "song_id").agg(
-        F.max("played_at").alias("played_at"), F.count("*").alias("plays"), F.sum("duration_sec").alias("duration_sec")
+    slot_songs = materialize(
+        busy.groupBy("user_id", _slot(gap_sec).alias("slot"), "song_id").agg(
+            F.min("played_at").alias("first"),
+            F.max("played_at").alias("played_at"),
+            F.count("*").alias("plays"),
+            F.sum("duration_sec").alias("duration_sec"),
+        )
     )
-    placed_songs = slot_songs.join(_with_session_start(slots, "first", "last", gap_sec), ["user_id", "slot"])
+    slots = slot_songs.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("played_at").alias("last"))
+    placed_songs = slot_songs.drop("first").join(_with_session_start(slots, "first", "last", gap_sec), ["user_id", "slot"])
     return _session_totals(placed_plays).unionByName(_session_totals(placed_songs))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
@@ -30,12 +30,15 @@ def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: d
     per_song = outcomes.groupBy("song_id").agg(*_tally("song")).join(smallest_labels(songs, "genre"), "song_id", "left")
     per_song = materialize(per_song.fillna({"genre": ""}))
     (mean,) = per_song.agg(F.try_divide(F.sum("song_total"), F.sum("song_plays"))).first()
-    rows = materialize(join_spread(outcomes, per_song, "song_id"))
-
-    listener = Window.partitionBy("user_id")
-    per_genre = rows.groupBy("user_id", "genre").agg(*_tally("listener_genre"))
-    sums = {f"listener_{part}": F.sum(f"listener_genre_{part}").over(listener) for part in ("plays", "total")}
-    tallied = join_spread(rows, per_genre.withColumns(sums), ["user_id", "genre"])
+    rows = join_spread(outcomes, per_song, "song_id", like=plays)
+
+    # A listener's tallies by genre go into one map, so the plays are joined on a key that they had from the start.
+    per_genre = rows.groupBy("user_id", "genre").agg(F.struct(*_tally("listener_genre")).alias("tally"))
+    sums = (F.sum(f"tally.listener_genre_{part}").alias(f"listener_{part}") for part in ("plays", "total"))
+    by_genre = F.map_from_entries(F.collect_list(F.struct("genre", "tally"))).alias("tallies")
+    per_listener = materialize(per_genre.groupBy("user_id").agg(by_genre, *sums))
+    paired = join_spread(rows, per_listener, "user_id", like=plays)
+    tallied = paired.withColumn("tally", F.col("tallies")[F.col("genre")]).select("*", "tally.*")
     return materialize(tallied.select(*outcomes.columns, *(_record(group, mean or 0.0) for group in TRACK_RECORDS)))
 
 

@@ -24,7 +24,9 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 PERCENTILE_ACCURACY = 2000
 
 HEAVY_SHARE = 0.001
-_MERGE_LANES = 64
+
+# Each lane merges the sketches of this many tasks, so the lanes grow in number with the input.
+_TASKS_PER_LANE = 64
 
 
 def _listener_sketch() -> Column:
@@ -70,13 +72,13 @@ def duration_percentiles(logs: DataFrame, songs: DataFrame, percentiles: tuple[i
 def heavy_songs(logs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every song with at least ``share`` of the plays, and none with less than half of that.
 
-    The tasks' Misra-Gries sketches are merged in a few lanes, and each lane reports its leading songs.
+    The tasks' Misra-Gries sketches are merged in lanes, and each lane reports its leading songs.
     What the sketches miscount and what the lanes leave out come to less than a quarter of ``share``
     together, so the cut is made at three quarters.
     """
     reported, tracked = F.lit(math.ceil(8 / share)), F.lit(math.ceil(32 / share))
     leaders = F.call_function("approx_top_k", F.col("song_id"), reported, tracked)
-    by_lane = known(logs, "song_id").groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+    by_lane = known(logs, "song_id").groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane"))
     lanes = materialize(by_lane.agg(leaders.alias("leaders"), F.count("*").alias("lane_plays")))
 
     estimates = lanes.select(F.inline("leaders").alias("song_id", "plays"))

@@ -1,8 +1,10 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import SparkSession
 
+from earshot.sources import storage
 from tests.awkward_data import awkward_tables
 from tests.support import TABLES, like_a_cluster, sample_data, write_tables
 
@@ -56,3 +58,17 @@ def small_dir() -> str:
 def medium_dir() -> str:
     """Sample tables with enough plays to measure how good estimates and predictions are."""
     return sample_data("sf0.01")
+
+
+@pytest.fixture
+def stored_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """Tells how many rows all intermediate tables of the test have had together."""
+    paths, new_path = [], storage.scratch_path
+
+    def recorded(session: SparkSession) -> str:
+        paths.append(new_path(session))
+        return paths[-1]
+
+    monkeypatch.setattr(storage, "scratch_path", recorded)
+    monkeypatch.setattr(storage, "remove_folder", lambda *_: None)
+    return lambda: sum(pyarrow.dataset.dataset(path).count_rows() for path in paths)

@@ -10,7 +10,7 @@ from earshot.definitions import definition
 from earshot.jobs import JOBS
 from earshot.jvm import is_file_scan
 from earshot.operators import sequences
-from earshot.operators.hot_keys import split_busy
+from earshot.operators.hot_keys import hot_key_loads, split_busy
 from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position, with_previous_value, with_running_totals
 from earshot.operators.unheard import (
@@ -65,6 +65,20 @@ def test_spread_join_refuses_what_it_would_get_wrong(spark):
         join_spread(rows, frame(spark, [(0,)], "key int"), "key")
 
 
+def test_as_many_keys_are_found_hot_as_the_partitions_allow(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    assert len(hot_key_loads(session.range(6_000_000).select((F.col("id") % 1500).alias("key")), ["key"])) == 1500
+
+
+def test_the_hot_keys_of_the_same_rows_are_looked_for_once(spark):
+    rows = lopsided(spark)
+    found = hot_key_loads(rows, ["key"])
+    assert hot_key_loads(rows.withColumn("more", F.col("id") + 1), ["key"]) is found
+    assert hot_key_loads(rows.where("key > 0"), ["key"]) != found
+    assert hot_key_loads(rows, ["id"]) == {}
+
+
 def test_busy_accounts_are_set_apart_and_no_row_is_lost(spark):
     rows = lopsided(spark).toDF("user_id", "id")
     ordinary, busy = split_busy(rows, like=rows)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from earshot.operators.sequences import sessions
 from earshot.period import AS_OF
 from earshot.plans.core import reports
 from earshot.sources.tables import read_logs, read_songs
@@ -57,3 +58,10 @@ def test_shuffled_rows_are_put_in_a_fixed_order_before_they_are_salted(cluster,
 def test_night_plays_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of):
     plan = plan_of(reports.night_owls(read_logs(spark, small_dir)))
     assert (plan.count("try_cast"), count_of("Exchange", plan)) == (1, 1)
+
+
+def test_sessions_read_the_log_once_for_a_busy_account_and_once_for_the_others(cluster, tmp_path, plan_of, stored_rows):
+    plays = [play("guest", "S1")] * 3000 + [play(f"U{number}", "S1") for number in range(3000)]
+    plan = plan_of(sessions(read_logs(cluster, write_tables(tmp_path, {"listening_logs": plays}))))
+    assert sum("timestamp:string" in scan for scan in re.findall(r"ReadSchema: struct<(.*)>", plan)) == 1
+    assert stored_rows() == 1

@@ -7,8 +7,9 @@ way is taken is learned by expectation maximization.
 """
 
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_spread
@@ -23,31 +24,59 @@ RECOMMENDATIONS = 10
 WAYS = ("catalog", "genre", "artist")
 ITERATIONS = 6
 
-# Candidates come from this many of a listener's genres, and as many of their artists.
-CHARTS_SEARCHED = 3
-
 _TASTE = ["user_id", "chart"]
 
 
 def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each listener, ``count`` cataloged songs outside their history before ``cutoff``, the likeliest first.
 
-    Scoring every song for every listener would cost their product. But within a chart the likeliest
-    songs are the most heard ones, so only the first unheard songs of a listener's main charts compete.
+    The result is that of scoring every song for every listener, at far less than their product. A song's score is
+    its listeners times the listener's pulls toward the catalog, its genre and its artist. So of the songs by artists
+    whom the listener doesn't know, only the first unheard ones of the catalog and of each of their genres can lead.
+    The songs of one artist in one genre have equal pulls, so again only the first unheard ones can, and only if the
+    best of them would reach the offers found so far.
     """
     catalog = materialize(smallest_labels(songs, "genre", "artist"))
     plays = timed(known(logs, "user_id"), end=cutoff).select("user_id", "song_id")
     history = materialize(enrich(plays, catalog).distinct())
     tastes = materialize(_tastes(history))
     weights = learn_way_weights(history, tastes)
+    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    counted = materialize(catalog.join(listeners, "song_id", "left").fillna(0))
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["user_id"], most_first("score", "song_id"), count)
+
+    def first_unheard(audience: DataFrame, charts: DataFrame) -> DataFrame:
+        blocks = blocks_in_reach(audience, heard_in_charts(history, charts, "chart"), "chart", count)
+        return _scored(best_unheard(blocks, charts, "chart", count), tastes, weights, "song_id")
+
+    is_broad = F.col("way") != "artist"
+    broad_charts = number_charts(_in_charts(counted, *counted.columns).where(is_broad).drop("way"), "chart", "listeners")
+    broad = materialize(best(first_unheard(tastes.where(is_broad).select(*_TASTE, "songs"), broad_charts)))
+
+    cells = known(counted, "artist").withColumn("chart", F.to_json(F.array("artist", "genre")))
+    narrow_charts = number_charts(cells, "chart", "listeners")
+    narrow = first_unheard(_promising(narrow_charts, tastes, weights, broad.where(F.col("rank") == count)), narrow_charts)
+    return best(broad.drop("rank").unionByName(narrow).distinct()).select("user_id", "rank", "song_id", "score")
+
+
+def _promising(charts: DataFrame, tastes: DataFrame, weights: dict[str, float], last_offers: DataFrame) -> DataFrame:
+    """The charts of a listener's artists whose first song scores no less than the last of their offers so far."""
+    leaders = charts.where(F.col("position") == 0).withColumnRenamed("chart", "cell")
+    of_artists = _in_charts(leaders, "cell", "genre", "artist", "listeners").where(F.col("way") == "artist").drop("way")
+    reached = join_spread(tastes.where(F.col("way") == "artist").select(*_TASTE, "songs"), of_artists, "chart")
+    bounds = materialize(_scored(reached.withColumnRenamed("songs", "heard"), tastes, weights, "cell", "heard"))
+    compared = join_spread(bounds, last_offers.select("user_id", F.col("score").alias("bar")), "user_id", "left")
+    return compared.where("bar IS NULL OR score >= bar").selectExpr("user_id", "cell AS chart", "heard AS songs")
 
-    charts = _charts(history, catalog)
-    blocks = blocks_in_reach(_main_charts(tastes), heard_in_charts(history, charts, "chart"), "chart", count)
-    candidates = best_unheard(blocks, charts, "chart", count, kept=["pull"])
+
+def _scored(candidates: DataFrame, tastes: DataFrame, weights: dict[str, float], *keys: str) -> DataFrame:
+    """The full ``score``, once per listener and ``keys``, of rows with a song's genre, artist and ``listeners``."""
+    stored = materialize(candidates.select("user_id", *keys, "genre", "artist", "listeners"))
+    on_ways = join_spread(_in_charts(stored, "user_id", *keys, "listeners"), tastes.select(*_TASTE, "pull"), _TASTE)
     score = sum(weight * _of_way(way, F.col("pull") * F.col("listeners")) for way, weight in weights.items())
-    scored = candidates.groupBy("user_id", "song_id").agg(score.alias("score"))
-    ranked = top_per_group(scored, ["user_id"], most_first("score", "song_id"), count)
-    return ranked.select("user_id", "rank", "song_id", "score")
+    return on_ways.groupBy("user_id", *keys).agg(score.alias("score"))
 
 
 def learn_way_weights(history: DataFrame, tastes: DataFrame) -> dict[str, float]:
@@ -69,7 +98,8 @@ def learn_way_weights(history: DataFrame, tastes: DataFrame) -> dict[str, float]
 
 def _in_charts(songs: DataFrame, *columns: str) -> DataFrame:
     """Each row once for every ``way`` that leads to its song, with the name of that ``chart``."""
-    labels = songs.withColumn("catalog", F.lit("")).unpivot(list(columns), list(WAYS), "way", "label")
+    each_way = F.create_map(*chain.from_iterable(zip(map(F.lit, WAYS), (F.lit(""), "genre", "artist"))))
+    labels = songs.select(*columns, F.explode(each_way).alias("way", "label"))
     return known(labels, "label").select(*columns, "way", F.concat_ws("/", "label", "way").alias("chart"))
 
 
@@ -78,22 +108,15 @@ def _of_way(way: str, value: Column) -> Column:
 
 
 def _tastes(history: DataFrame) -> DataFrame:
-    """Per listener and chart, the ``songs`` that they have heard of it, and that sum over all listeners."""
-    visits = materialize(_in_charts(history, "user_id").groupBy(*_TASTE, "way").agg(F.count("*").alias("songs")))
-    return join_spread(visits, visits.groupBy("chart").agg(F.sum("songs").alias("chart_songs")), "chart")
-
-
-def _main_charts(tastes: DataFrame) -> DataFrame:
-    """The charts to search. Their ``pull`` times a song's listeners is the song's chance on that way."""
-    leading = top_per_group(tastes, ["user_id", "way"], most_first("songs", "chart"), CHARTS_SEARCHED)
-    all_songs = F.max("songs").over(Window.partitionBy("user_id"))
-    return leading.select(*_TASTE, "songs", (F.col("songs") / all_songs / F.col("chart_songs")).alias("pull"))
+    """Per listener and chart, the ``songs`` that they have heard of it, that sum over all listeners, and the ``pull``.
 
-
-def _charts(history: DataFrame, catalog: DataFrame) -> DataFrame:
-    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    counted = catalog.join(listeners, "song_id", "left").fillna(0)
-    return number_charts(_in_charts(counted, "song_id", "listeners"), "chart", "listeners")
+    The pull times a song's listeners is the song's chance on that way.
+    """
+    visits = materialize(_in_charts(history, "user_id").groupBy(*_TASTE, "way").agg(F.count("*").alias("songs")))
+    per_chart = visits.groupBy("chart").agg(F.sum("songs").alias("chart_songs"))
+    per_listener = visits.where(F.col("way") == "catalog").select("user_id", F.col("songs").alias("all_songs"))
+    summed = join_spread(join_spread(visits, per_chart, "chart"), per_listener, "user_id", like=visits)
+    return summed.withColumn("pull", F.col("songs") / F.col("all_songs") / F.col("chart_songs")).drop("all_songs")
 
 
 def learned_song_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

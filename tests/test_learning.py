@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -10,6 +11,7 @@ import pytest
 
 from earshot.jobs import JOBS
 from earshot.operators import factors
+from earshot.plans.learning import personal
 from earshot.plans.learning.churn import churn_risks
 from earshot.plans.learning.moods import predicted_moods
 from earshot.plans.learning.personal import personal_offers
@@ -209,6 +211,52 @@ def test_vectors_learned_in_shards_still_tell_two_audiences_apart(spark, monkeyp
         assert (vector @ vectors["ahit"] > vector @ vectors["bhit"]) == song_id.startswith("a")
 
 
+def test_shards_and_blocks_only_divide_the_work_of_learning_vectors(spark, monkeypatch):
+    draw = Random(12)
+    heard = {f"U{number}": [0, *draw.sample(range(1, 40), 6)] for number in range(90)} | {"guest": range(40)}
+    rows = [(user_id, f"S{number}", draw.randint(1, 9)) for user_id, numbers in heard.items() for number in numbers]
+    history = frame(spark, rows, "user_id string, song_id string, plays long")
+    monkeypatch.setattr(factors, "ITERATIONS", 2)
+
+    whole = rows_of(factors.learn_song_vectors(history, rank=4, seed=0))
+    monkeypatch.setattr(factors, "SHARD_PARTNERS", 10)
+    monkeypatch.setattr(factors, "BLOCK_PAIRS", 100)
+    divided = rows_of(factors.learn_song_vectors(history, rank=4, seed=0))
+    assert len(whole) == 40 and divided == [(song_id, pytest.approx(vector, abs=1e-4)) for song_id, vector in whole]
+
+
+def test_offers_equal_scoring_every_song_for_every_listener(spark, monkeypatch):
+    weights = {"catalog": 0.2, "genre": 0.5, "artist": 0.3}
+    monkeypatch.setattr(personal, "learn_way_weights", lambda *_: weights)
+    draw = Random(13)
+    labels = {
+        f"S{number:03d}": {"catalog": "", "genre": draw.choice([*"abcdefg", None]), "artist": draw.choice([*"ABCDEFGH", None])}
+        for number in range(300)
+    }
+    heard = {f"U{number}": set(draw.choices(list(labels), range(300), k=draw.randint(1, 40))) for number in range(80)}
+    heard["nearly all"] = set(list(labels)[1:])
+    labels |= {f"{artist}{track}": {"catalog": "", "genre": None, "artist": artist} for artist in "WXYZ" for track in (1, 2)}
+    heard |= {"loyal": {"W1", "W2", "X1", "X2", "Y1", "Y2", "Z1"}, "other": {"Z2"}}
+
+    listeners = Counter(song_id for songs in heard.values() for song_id in songs)
+    everybody = Counter(chart for song_id in listeners.elements() for chart in labels[song_id].items())
+    expected = []
+    for user_id, songs in heard.items():
+        visits = Counter(chart for song_id in songs for chart in labels[song_id].items() if chart[1] is not None)
+        pulls = {chart: count / len(songs) / everybody[chart] for chart, count in visits.items()}
+        scores = dict.fromkeys(labels.keys() - songs, 0.0)
+        for song_id, way in product(scores, weights):
+            scores[song_id] += weights[way] * (pulls.get((way, labels[song_id][way]), 0.0) * listeners[song_id])
+        best = sorted(scores, key=lambda song_id: (-scores[song_id], song_id))[:4]
+        expected += [(user_id, rank, song_id, scores[song_id]) for rank, song_id in enumerate(best, 1)]
+
+    logs = logs_of(spark, [play(user_id, song_id) for user_id, songs in heard.items() for song_id in songs])
+    catalog = songs_of(spark, [song(song_id, own["genre"], artist=own["artist"]) for song_id, own in labels.items()])
+    offers = rows_of(personal_offers(logs, catalog, at("2025-04-07"), count=4))
+    assert offers == sorted(expected)
+    assert ("loyal", 1, "Z2") in [offer[:3] for offer in offers]
+
+
 def test_offers_follow_artists_only_where_listeners_do(spark):
     """Ten artists have eight songs each. Fans stay with one artist; browsers never hear two songs of the same."""
     catalog = [song(f"{artist}-{track}", artist=str(artist)) for artist in range(10) for track in range(8)]

@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.baskets import collapsed
 from earshot.operators.graph import connected_components
 from earshot.operators.joins import join_spread
 from earshot.operators.overlap import nearest_items, shared_pairs
 from earshot.operators.plays import known, labeled
-from earshot.sources.storage import materialize
+from earshot.sources.storage import materialize, release
 from earshot.sources.tables import read_logs, read_songs
 
 CLOSEST_ARTISTS = 3
@@ -54,19 +55,25 @@ def frequent_sets(fandom: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:
 
     Sets grow one artist at a time, from the least followed to the most, and only along pairs that are
     frequent themselves. So a star is always added last and is never the start of many candidates, and a
-    fan of everybody costs one row per candidate rather than one per subset.
+    fan of everybody costs one row per candidate rather than one per subset. Fans who differ only in artists
+    without a frequent pair go through the levels as one, with a weight.
     """
     fandom = materialize(fandom)
     pairs = shared_pairs(fandom.withColumnRenamed("artist", "item"), min_fans)
     links = materialize(pairs.select(F.col("item").alias("last"), F.col("other").alias("artist")))
 
+    paired_artists = materialize(links.select(F.explode(F.array("last", "artist")).alias("artist")).distinct())
+    weighted = materialize(collapsed(materialize(join_spread(fandom, paired_artists, "artist", "left_semi")), "artist"))
+
     levels = []
-    members = fandom.select("user_id", F.array("artist").alias("artists"), F.col("artist").alias("last"))
+    members = weighted.select("user_id", "weight", F.array("artist").alias("artists"), F.col("artist").alias("last"))
     grown, extended = members, F.array_append("artists", F.col("artist")).alias("artists")
     while not levels or not levels[-1].isEmpty():
-        confirmed = join_spread(members, links, "last", like=grown).join(fandom, ["user_id", "artist"], "left_semi")
-        grown = materialize(confirmed.select("user_id", extended, F.col("artist").alias("last")))
-        levels.append(materialize(grown.groupBy("artists").count().where(F.col("count") >= min_fans)))
+        confirmed = join_spread(members, links, "last", like=grown).join(weighted, ["user_id", "artist"], "left_semi")
+        earlier, grown = grown, materialize(confirmed.select("user_id", "weight", extended, F.col("artist").alias("last")))
+        release(earlier)
+        counted = grown.groupBy("artists").agg(F.sum("weight").alias("count"))
+        levels.append(materialize(counted.where(F.col("count") >= min_fans)))
         members = join_spread(grown, levels[-1].select("artists"), "artists", "left_semi")
     return reduce(DataFrame.unionByName, levels).select(
         F.array_sort("artists").alias("artists"), F.size("artists").alias("set_size"), F.col("count").alias("fan_count")

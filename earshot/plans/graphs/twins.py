@@ -1,17 +1,25 @@
 """Accounts that play nearly the same songs: taste twins, or the accounts of a play farm."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.baskets import basket_signatures, distinct_baskets
 from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position
 from earshot.operators.plays import listening_pairs
+from earshot.session import shuffle_partitions
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs
 
 MIN_SONGS = 10
 MIN_SIMILARITY = 0.5
 
+# A longer list of songs is never held by one task, and is compared in pieces of about this size.
+PIECE_SONGS = 4096
+
+# Accounts that share half of their songs agree in an eighth of these bands, those that share a tenth in one of 1,000.
+BANDS, BAND_HASHES = 20, 3
+
 # Keeps a bound that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-9
 
@@ -19,49 +27,78 @@ _SLACK = 1e-9
 def similar_accounts(pairs: DataFrame, threshold: float = MIN_SIMILARITY, min_songs: int = MIN_SONGS) -> DataFrame:
     """From stored listening ``pairs``, each two listeners who share ``threshold`` of the songs of either.
 
-    A prefix filter (Xiao et al., 2008) finds the candidates, and none is missed. With each listener's
-    songs ordered from rare to popular, a similar pair must already meet twice among the rare ones. So
-    hits, which everybody shares, propose no pairs. Each candidate is then counted out in full.
+    Accounts with equal songs are compared as one, their leader, and paired last. A prefix filter (Xiao et al.,
+    2008) finds the candidates, and none is missed. With each leader's songs ordered from rare to popular, a similar
+    pair must already meet twice among the rare ones. So hits, which everybody shares, propose no pairs. Each
+    candidate is then counted out in one row.
     """
-    candidates = materialize(_candidates(materialize(_prefixes(pairs, threshold, min_songs)), threshold))
-
-    songs_of_smaller = join_spread(pairs.withColumnRenamed("user_id", "smaller"), candidates, "smaller")
-    common = songs_of_smaller.join(pairs, ["user_id", "song_id"], "left_semi")
-    counted = common.groupBy("user_id", "smaller", "sizes").agg(F.count("*").alias("shared_songs"))
-    scored = counted.select(
-        F.least("user_id", "smaller").alias("user_a"),
-        F.greatest("user_id", "smaller").alias("user_b"),
-        "shared_songs",
-        (F.col("shared_songs") / (F.col("sizes") - F.col("shared_songs"))).alias("similarity"),
-    )
-    return scored.where(F.col("similarity") >= threshold)
+    signatures = materialize(basket_signatures(pairs, "song_id").where(F.col("basket") >= min_songs))
+    leaders = materialize(distinct_baskets(signatures).withColumnRenamed("basket", "size"))
+    lists = materialize(join_spread(pairs, leaders.select("user_id", "size"), "user_id"))
+    candidates = materialize(_candidates(materialize(_prefixes(lists, threshold)), threshold))
 
+    similarity = F.col("shared_songs") / (F.col("sizes") - F.col("shared_songs"))
+    similar = _counted_out(candidates, lists).select("user_id", "smaller", "shared_songs", similarity.alias("similarity"))
+    equal = leaders.where(F.col("weight") > 1).select("user_id", "user_id", "size", F.lit(1.0))
+    links = similar.where(F.col("similarity") >= threshold).union(equal)
+    accounts = join_spread(signatures, leaders.select("signature", F.col("user_id").alias("leader")), "signature")
+    return _between_accounts(materialize(links), materialize(accounts.select("leader", "user_id")))
 
-def _prefixes(pairs: DataFrame, threshold: float, min_songs: int) -> DataFrame:
-    """Each listener's rarer songs, with their ``place`` from 1 in a list of ``size`` songs."""
-    popularity = pairs.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    lists = with_position(join_spread(pairs, popularity, "song_id"), "position", ["user_id", "listeners", "song_id"])
-    spans = lists.groupBy("user_id").agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    shared_songs = join_spread(lists.where(F.col("listeners") > 1), spans.where(F.col("size") >= min_songs), "user_id")
-    placed = shared_songs.select("song_id", "user_id", "size", (F.col("position") - F.col("start") + 1).alias("place"))
-    return placed.where(F.col("place") <= _prefix_length(F.col("size"), threshold * F.col("size")))
+
+def crowd_sizes(pairs: DataFrame, min_songs: int = MIN_SONGS) -> DataFrame:
+    """For each listener in stored ``pairs``, an estimate from below of the ``others`` with nearly the same songs.
+
+    Accounts are only counted per bucket of their MinHash bands, so a farm of any size makes ``BANDS`` rows per
+    account and no pair. The upper quartile of an account's buckets is taken, as a single one may be full of
+    strangers who agree in a few hits.
+    """
+    hashes = [F.min(F.xxhash64("song", F.lit(number))) for number in range(BANDS * BAND_HASHES)]
+    bands = F.array(*(F.xxhash64(*hashes[band::BANDS]) for band in range(BANDS)))
+    by_account = pairs.select("user_id", F.xxhash64("song_id").alias("song")).groupBy("user_id")
+    banded = by_account.agg(F.count("*").alias("size"), bands.alias("bands")).where(F.col("size") >= min_songs)
+    buckets = materialize(banded.select("user_id", F.explode("bands").alias("bucket")))
+    counts = buckets.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+    in_company = join_spread(buckets, materialize(counts.where(F.col("others") > 0)), "bucket")
+    fullest = F.sort_array(F.collect_list("others"), asc=False)
+    return in_company.groupBy("user_id").agg(F.get(fullest, BANDS // 4 - 1).alias("others")).dropna()
+
+
+def _prefixes(lists: DataFrame, threshold: float) -> DataFrame:
+    """Each list's rarer songs, with their ``place`` from 1 and, in short lists, the songs ``before`` and ``after``."""
+    popularity = materialize(lists.groupBy("song_id").agg(F.count("*").alias("listeners")))
+    ranked, is_long = join_spread(lists, popularity, "song_id"), F.col("size") > PIECE_SONGS
+    by_rarity = Window.partitionBy("user_id").orderBy("listeners", "song_id")
+    neighbors = {"before": F.lag("song_id"), "after": F.lead("song_id"), "place": F.row_number()}
+    short = ranked.where(~is_long).withColumns({name: value.over(by_rarity) for name, value in neighbors.items()})
+
+    numbered = with_position(ranked.where(is_long), "place", ["user_id", "listeners", "song_id"])
+    starts = numbered.groupBy("user_id").agg(F.min("place").alias("start"))
+    long = join_spread(numbered, starts, "user_id").withColumn("place", F.col("place") - F.col("start") + 1)
+    placed = short.unionByName(long, allowMissingColumns=True).where(F.col("listeners") > 1)
+    early = placed.where(F.col("place") <= _prefix_length(F.col("size"), threshold * F.col("size")))
+    return early.select("song_id", "user_id", "size", "place", "before", "after")
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a listener and a ``smaller`` one who meet early enough in both their lists."""
+    """Pairs of a listener and a ``smaller`` one who meet early enough in both their lists.
+
+    A run of songs that both have in a row gives one row, so nearly equal lists give few.
+    """
     size, smaller_size = F.col("size"), F.col("smaller_size")
     share_needed = threshold / (1 + threshold)
-    smaller = prefixes.toDF("song_id", "smaller", "smaller_size", "smaller_place").where(
+    smaller = prefixes.toDF("song_id", "smaller", *(f"smaller_{name}" for name in prefixes.columns[2:])).where(
         F.col("smaller_place") <= _prefix_length(smaller_size, 2 * share_needed * smaller_size)
     )
     needed = share_needed * (size + smaller_size)
-    meetings = join_spread(prefixes, smaller, "song_id").where(
+    runs = join_spread(_spread(prefixes), smaller, "song_id", like=prefixes).where(
         ((smaller_size < size) | ((smaller_size == size) & (F.col("smaller") < F.col("user_id"))))
         & (F.col("place") <= _prefix_length(size, needed))
         & (F.col("smaller_place") <= _prefix_length(smaller_size, needed))
+        & F.coalesce(F.col("before") != F.col("smaller_before"), F.lit(True))
     )
-    counted = meetings.groupBy("user_id", "smaller", (size + smaller_size).alias("sizes")).count()
-    return counted.where(F.col("count") >= F.least(F.lit(2), share_needed * F.col("sizes"))).drop("count")
+    meetings = F.sum(F.when(F.col("after") == F.col("smaller_after"), 2).otherwise(1)).alias("meetings")
+    counted = runs.groupBy("user_id", "size", "smaller", "smaller_size").agg(meetings)
+    return counted.where(F.col("meetings") >= F.least(F.lit(2), needed)).drop("meetings")
 
 
 def _prefix_length(size: Column, shared: Column) -> Column:
@@ -69,6 +106,42 @@ def _prefix_length(size: Column, shared: Column) -> Column:
     return size - F.ceil(shared - _SLACK) + 2
 
 
+def _counted_out(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``shared_songs`` of each candidate, from one row per piece of its larger list.
+
+    Songs go to pieces by their hash. The numbers of pieces are powers of two, so the songs of a piece of the
+    larger list can only be in one piece of the smaller.
+    """
+
+    def piece_count(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / PIECE_SONGS)))).cast("long")
+
+    song = F.xxhash64("song_id")
+    by_piece = lists.groupBy("user_id", F.pmod(song, piece_count("size")).alias("piece"))
+    pieces = materialize(by_piece.agg(F.collect_list(song).alias("songs")))
+    each_piece = candidates.withColumn("piece", F.explode(F.sequence(F.lit(0), piece_count("size") - 1)))
+    meetings = each_piece.withColumn("smaller_piece", F.col("piece") % piece_count("smaller_size"))
+    with_larger = join_spread(meetings, pieces, ["user_id", "piece"])
+    of_smaller = pieces.toDF("smaller", "smaller_piece", "smaller_songs")
+    both = join_spread(with_larger, of_smaller, ["smaller", "smaller_piece"], like=meetings)
+    by_pair = both.groupBy("user_id", "smaller", (F.col("size") + F.col("smaller_size")).alias("sizes"))
+    return by_pair.agg(F.sum(F.size(F.array_intersect("songs", "smaller_songs"))).alias("shared_songs"))
+
+
+def _between_accounts(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each pair of accounts whose leaders are linked, once. A leader's link to itself pairs its own accounts."""
+    halves = materialize(join_spread(accounts, links.withColumnRenamed("user_id", "leader"), "leader"))
+    paired = join_spread(_spread(halves), accounts.toDF("smaller", "other"), "smaller", like=halves)
+    once = paired.where((F.col("leader") != F.col("smaller")) | (F.col("user_id") < F.col("other")))
+    ends = F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b")
+    return once.select(*ends, "shared_songs", "similarity")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows that are few but may each meet a whole farm, over a fixed number of tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+
+
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of accounts that have at least half of their songs in common."""
     return similar_accounts(materialize(listening_pairs(read_logs(spark, data_dir))))

@@ -12,7 +12,7 @@ from earshot.operators.joins import join_spread
 from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
 from earshot.period import AS_OF, WEEK
 from earshot.plans.core.reports import top_songs
-from earshot.plans.graphs.twins import similar_accounts
+from earshot.plans.graphs.twins import crowd_sizes
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -56,10 +56,9 @@ def _song_signals(per_song: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _twin_signals(per_song: DataFrame) -> DataFrame:
-    """One account with the same songs may be a partner's; a dozen are a farm that works through one playlist."""
-    pairs = similar_accounts(known(per_song, "song_id").drop("count"))
-    accounts = pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
-    return accounts.groupBy("user_id").agg((F.count("*") / (F.count("*") + 1.5)).alias("has_twins"))
+    """One account with the same songs may be a partner's; several are a farm that works through one playlist."""
+    crowds = crowd_sizes(known(per_song, "song_id"))
+    return crowds.select("user_id", (F.col("others") / (F.col("others") + 1)).alias("has_twins"))
 
 
 def _duration_signals(plays: DataFrame) -> DataFrame:
@@ -91,13 +90,15 @@ def score_accounts(signals: DataFrame) -> DataFrame:
     """Add a ``suspicion_score`` from 0 to 1, ``is_suspicious``, and the signals that are its ``reasons``.
 
     A signal counts by how far it lies beyond the outlier fence of all accounts, the upper quartile plus
-    one and a half interquartile ranges, and by how many plays it rests on.
+    one and a half interquartile ranges, and by how many plays it rests on. Twins count in full, as they
+    rest on many songs already.
     """
     signals = materialize(signals)
     established = signals.where(F.col("play_count") >= ENOUGH_PLAYS)
     usual = established.agg(*(F.percentile_approx(name, [0.25, 0.75]).alias(name) for name in SIGNAL_WEIGHTS)).first()
-    evidence = F.col("play_count") / (F.col("play_count") + ENOUGH_PLAYS)
-    strengths = {name: evidence * _beyond_fence(name, *(usual[name] or (0.0, 0.0))) for name in SIGNAL_WEIGHTS}
+    by_plays = F.col("play_count") / (F.col("play_count") + ENOUGH_PLAYS)
+    evidence = dict.fromkeys(SIGNAL_WEIGHTS, by_plays) | {"has_twins": 1.0}
+    strengths = {name: share * _beyond_fence(name, *(usual[name] or (0.0, 0.0))) for name, share in evidence.items()}
 
     score = 1 - math.prod(1 - SIGNAL_WEIGHTS[name] * strength for name, strength in strengths.items())
     reasons = [F.when(strength >= _REASON_STRENGTH, name) for name, strength in strengths.items()]
@@ -118,9 +119,9 @@ def _beyond_fence(signal: str, lower_quartile: float, upper_quartile: float) ->
 
 
 def trusted_chart(logs: DataFrame, songs: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
-    """The top ten of the week before ``as_of``, counting each play once and only for unsuspected accounts."""
+    """The top ten of the week before ``as_of``, counting each play once unless its account is a suspect."""
     suspects = materialize(scores.where("is_suspicious").select("user_id"))
-    week = timed(known(logs, "user_id"), as_of - WEEK, as_of)
+    week = timed(logs, as_of - WEEK, as_of)
     plays = join_spread(week.distinct(), suspects, "user_id", "left_anti", like=week)
     return top_songs(plays.withColumnRenamed("played_at", "timestamp"), songs, as_of)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -22,6 +23,7 @@ def _schema(**columns: DataType) -> StructType:
 LOGS = _schema(user_id=_TEXT, song_id=_TEXT, timestamp=_TEXT, duration_sec=IntegerType())
 SONGS = _schema(song_id=_TEXT, title=_TEXT, artist=_TEXT, genre=_TEXT, mood=_TEXT)
 TASTES = _schema(user_id=_TEXT, fav_genres=ArrayType(_TEXT), fav_moods=ArrayType(_TEXT))
+ACCOUNT_LABELS = _schema(label_id=LongType(), user_id=_TEXT, is_automated=BooleanType())
 LINES = _schema(file_name=_TEXT, line_no=LongType(), raw_line=_TEXT)
 
 # The service's own times are stored in UTC without a zone; declaring them reads them as instants.

@@ -29,6 +29,11 @@ def read_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_tastes", schemas.TASTES)
 
 
+def read_account_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on whether accounts are automated. An account may have none, or several that disagree."""
+    return _read(spark, data_dir, "account_labels", schemas.ACCOUNT_LABELS)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the live feed received so far."""
     return _read(spark, data_dir, "play_feed", schemas.FEED)

@@ -22,6 +22,7 @@ TABLES = {
     "listening_logs": schemas.LOGS,
     "songs_metadata": schemas.SONGS,
     "user_tastes": schemas.TASTES,
+    "account_labels": schemas.ACCOUNT_LABELS,
     "play_feed": schemas.FEED,
     "song_changes": schemas.CHANGES,
     "log_csv_lines": schemas.LINES,
@@ -31,6 +32,8 @@ NOON = "2025-04-01 12:00:00"
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from earshot.operators import graph, overlap
+from earshot.plans.graphs import twins
 from earshot.plans.graphs.artists import frequent_sets
 from earshot.plans.graphs.twins import similar_accounts
 from tests.support import frame, rows_of
@@ -28,14 +29,19 @@ def audiences_of(baskets: dict[str, set]) -> dict[str, set]:
     return audiences
 
 
-@pytest.fixture(params=[1, 4, 11], ids=lambda count: f"{count} huge baskets")
+@pytest.fixture(params=[0, 1, 2, 4, 11], ids=lambda count: f"{count} huge baskets")
 def baskets(request, monkeypatch) -> dict[str, set]:
-    """Small baskets that all hold two hits, beside baskets so large that they are cut into pieces."""
+    """Small baskets that all hold two hits, beside some that are cut into pieces and some that are equal."""
     monkeypatch.setattr(overlap, "PIECE_ITEMS", 8)
     monkeypatch.setattr(overlap, "MAX_GATHERED", 150)
     draw = Random(request.param)
     small = {f"U{number}": {"I00", "I01", *draw.sample(ITEMS[:30], draw.randint(1, 6))} for number in range(60)}
-    return small | {f"huge{number}": set(draw.sample(ITEMS, 45)) for number in range(request.param)}
+    different = small | {f"huge{number}": set(draw.sample(ITEMS, 45)) for number in range(request.param)}
+    if request.param not in (0, 2):
+        return different
+    different |= {f"large{number}": set(draw.sample(ITEMS, 9 + 4 * number)) for number in range(3 * request.param)}
+    equal = {f"farm{number}": set(ITEMS[26:34]) for number in range(3)}
+    return different | equal | {f"equal{number}": set(ITEMS[10:50]) for number in range(request.param)}
 
 
 def test_nearest_items_equal_brute_force(spark, baskets):
@@ -60,6 +66,23 @@ def test_shared_pairs_equal_brute_force(spark, baskets):
     assert rows_of(result) == sorted(pair for pair in counted if pair[2] >= 3)
 
 
+@pytest.mark.parametrize(("accounts", "left_out"), [(9, 0), (50, 0), (100, 1)])
+def test_any_number_of_like_large_accounts_makes_no_pairs_of_items(spark, stored_rows, accounts, left_out):
+    grid = spark.range(accounts * 5000).selectExpr("string(id div 5000) AS user_id", "id % 5000 AS item")
+    members = grid.where(f"item != user_id OR {left_out} = 0")
+    nearest = rows_of(overlap.nearest_items(members, count=10, min_shared=3).select("item", "other", "shared"))
+    complete = range(accounts * left_out, accounts * left_out + 10)
+    assert len(nearest) == 50_000 and nearest[-10:] == [(4999, other, accounts) for other in complete]
+    assert stored_rows() < 30_000
+
+
+def test_a_farm_of_equal_fans_goes_through_the_levels_as_one(spark, stored_rows):
+    fandom = {f"U{number}": {*ITEMS[:8], f"own{number}"} for number in range(300)}
+    result = rows_of(frequent_sets(pairs_of(spark, fandom, "artist")))
+    assert len(result) == 2**8 - 8 - 1 and {fans for *_, fans in result} == {300}
+    assert stored_rows() < 3 * (300 * 9 + len(result))
+
+
 def test_frequent_sets_of_every_size_equal_brute_force(cluster):
     draw = Random(4)
     fandom = {f"U{number}": {"I00", *draw.sample(ITEMS[:9], draw.randint(1, 7))} for number in range(70)}
@@ -72,8 +95,18 @@ def test_frequent_sets_of_every_size_equal_brute_force(cluster):
     assert rows_of(frequent_sets(pairs_of(cluster, fandom, "artist"))) == expected
 
 
-@pytest.mark.parametrize(("threshold", "min_songs"), [(0.5, 10), (0.3, 1), (0.8, 4)])
-def test_no_pair_of_similar_accounts_is_missed(spark, threshold, min_songs):
+@pytest.mark.parametrize("left_out", [0, 2], ids=["equal", "nearly equal"])
+def test_a_farm_stores_few_rows_beside_its_pairs(spark, stored_rows, left_out):
+    draw = Random(11)
+    heard = {f"U{number}": set(draw.sample(ITEMS[:30], 30 - left_out)) for number in range(400)}
+    pairs = similar_accounts(pairs_of(spark, heard, "song_id")).select("user_a", "user_b")
+    assert rows_of(pairs) == list(combinations(sorted(heard), 2))
+    assert stored_rows() < (3 * (400 * 30 + 400 * 399 // 2) if left_out else 400 * 30)
+
+
+@pytest.mark.parametrize(("threshold", "min_songs", "piece_songs"), [(0.5, 10, 4096), (0.3, 1, 7), (0.8, 4, 16)])
+def test_no_pair_of_similar_accounts_is_missed(spark, monkeypatch, threshold, min_songs, piece_songs):
+    monkeypatch.setattr(twins, "PIECE_SONGS", piece_songs)
     draw = Random(5)
     playlists = [draw.sample(ITEMS, size) for size in (2, 12, 20, 40, 60)]
     heard = {}

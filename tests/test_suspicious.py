@@ -6,8 +6,15 @@ from random import Random
 
 import pytest
 
-from earshot.plans.learning.suspicious import account_signals, score_accounts, suspicious_accounts, trusted_chart
-from tests.support import as_pandas, at, logs_of, play, rows_of, song, songs_of, sql_rows
+from earshot.plans.learning.suspicious import (
+    account_signals,
+    score_accounts,
+    suspicious_accounts,
+    trusted_chart,
+    trusted_top_songs,
+)
+from tests.accuracy import area_under_curve
+from tests.support import as_pandas, at, logs_of, play, rows_of, run_sql, song, songs_of, sql_rows, write_tables
 
 WEEK_START = at("2025-03-31")
 SONG_IDS = [f"S{number:03d}" for number in range(400)]
@@ -66,6 +73,34 @@ def test_the_trusted_chart_counts_each_play_of_a_person_once(week, tables, score
     assert rows_of(chart.select("song_id", "play_count")) == sorted(top_ten)
 
 
+def test_plays_without_a_listener_count_in_the_trusted_chart(spark, week, tmp_path):
+    anonymous = [play(None, "S300", duration_sec=length) for length in range(200)]
+    tables = {"listening_logs": week + anonymous * 2, "songs_metadata": [song("S300"), song("S399")]}
+    by_people = Counter(row[1] for row in set(week) if row[0] not in MACHINES)
+    chart = trusted_top_songs(spark, write_tables(tmp_path, tables)).select("song_id", "play_count")
+    assert rows_of(chart) == [("S300", by_people["S300"] + 200), ("S399", by_people["S399"])]
+
+
+def test_a_large_farm_is_found_without_pairing_its_accounts(spark, stored_rows):
+    """Each of 20,000 accounts leaves a few songs out of one list of thirty; 5,000 people choose freely."""
+    plays = spark.range(25_000 * 30).selectExpr(
+        "concat(IF(id < 600000, 'farm', 'person'), id div 30) AS user_id",
+        "string(IF(id < 600000, id % 30, pmod(xxhash64(id), 5000))) AS song_id",
+        "format_string('2025-03-%02d 12:00:00', id % 30 + 1) AS timestamp",
+        "int(50 + pmod(hash(id), 240)) AS duration_sec",
+    )
+    logs = plays.where("pmod(hash(user_id, timestamp), 20) > 0")
+    suspects = as_pandas(score_accounts(account_signals(logs, songs_of(spark, []))).where("is_suspicious")).user_id
+    assert len(suspects) >= 19_800 and suspects.str.startswith("farm").all()
+    assert stored_rows() < 3 * logs.count()
+
+
+def test_accounts_that_were_judged_automated_score_higher(spark, medium_dir):
+    verdicts = run_sql(medium_dir, "FROM account_labels WHERE is_automated IS NOT NULL").to_pandas()
+    judged = as_pandas(suspicious_accounts(spark, medium_dir)).merge(verdicts, on="user_id")
+    assert area_under_curve(judged.is_automated, judged.suspicion_score) >= 0.8
+
+
 def test_every_account_gets_a_score_despite_odd_rows(cluster, awkward_dir):
     scores = suspicious_accounts(cluster, awkward_dir)
     expected = "SELECT user_id, count(*) FROM (SELECT DISTINCT * FROM logs) WHERE user_id IS NOT NULL GROUP BY user_id"

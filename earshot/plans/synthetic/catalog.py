@@ -1,19 +1,21 @@
 """An invented song catalog."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.draws import below, draw_bits, one_of
 from earshot.functions.text import padded_id
+from earshot.operators.joins import join_spread
 from earshot.operators.ordering import with_position
 from earshot.operators.plays import known
 from earshot.sources.tables import read_songs
 
-# The genre and mood labels of a generated catalog.
-GENRES = ("Pop", "Rock", "Jazz", "Classical", "Hip Hop", "R&B", "Electronic", "Country", "Folk", "Indie")
-MOODS = ("Happy", "Sad", "Energetic", "Chill", "Romantic", "Melancholic", "Nostalgic", "Upbeat", "Dreamy", "Intense")
+# The labels of a generated catalog, unless others are given. The offers report needs Happy and Sad.
+GENRES = ("Ambient", "Bluegrass", "Cumbia", "Disco", "Gospel", "Reggae", "Soul", "Techno")
+MOODS = ("Calm", "Festive", "Fierce", "Happy", "Playful", "Sad")
 
 # Made-up words. A title is an adjective and a noun; an artist is a place and a kind of group.
 ADJECTIVES = tuple(
@@ -38,15 +40,19 @@ def numbered_ids(spark: SparkSession, count: int, column: str, prefix: str) -> D
     return spark.range(count).select(padded_id(prefix, F.col("id") + 1).alias(column), F.col("id").alias("position"))
 
 
+def numbered_labels(songs: DataFrame, label: str) -> DataFrame:
+    """The catalog's different values of a label, each with its ``position`` from 0."""
+    return with_position(known(songs, label).select(label).distinct(), "position", [label])
+
+
 def invent_songs(numbered: DataFrame, seed: int = 0) -> DataFrame:
-    """A title, artist, genre and mood for each ``song_id`` with a gapless ``position``.
+    """A title and an artist for each ``song_id`` with a gapless ``position``.
 
     No two titles are equal. Songs take the plain titles in a scrambled order, and once those are
-    used up, a title gets the song's position added. The other values are drawn evenly.
+    used up, a title gets the song's position added. Artists are drawn evenly.
     """
-    labels = {"artist": ARTISTS, "genre": GENRES, "mood": MOODS}
-    drawn = (one_of(draw_bits(seed, name, "song_id"), values).alias(name) for name, values in labels.items())
-    return numbered.select("song_id", _title(F.col("position"), seed).alias("title"), *drawn)
+    artist = one_of(draw_bits(seed, "artist", "song_id"), ARTISTS)
+    return numbered.select("song_id", _title(F.col("position"), seed).alias("title"), artist.alias("artist"))
 
 
 def _title(position: Column, seed: int) -> Column:
@@ -57,12 +63,27 @@ def _title(position: Column, seed: int) -> Column:
     return F.concat_ws(" ", one_of(number, ADJECTIVES), one_of(F.floor(number / len(ADJECTIVES)), NOUNS), suffix)
 
 
-def generate_songs(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """A catalog of ``count`` songs with the ids S0001 and up."""
-    return invent_songs(numbered_ids(spark, count, "song_id", "S"), seed)
+def generate_songs(
+    spark: SparkSession, count: int, seed: int = 0, genres: Sequence[str] = GENRES, moods: Sequence[str] = MOODS
+) -> DataFrame:
+    """A catalog of ``count`` songs with the ids S0001 and up, and evenly drawn genres and moods."""
+    labels = {"genre": tuple(genres), "mood": tuple(moods)}
+    drawn = {label: one_of(draw_bits(seed, label, "song_id"), values) for label, values in labels.items()}
+    return invent_songs(numbered_ids(spark, count, "song_id", "S"), seed).withColumns(drawn)
+
+
+def stand_in_songs(songs: DataFrame, seed: int = 0) -> DataFrame:
+    """Each id of a catalog with an invented title and artist, and a genre and mood drawn evenly from the catalog's."""
+    song_ids = known(songs, "song_id").select("song_id").distinct()
+    stand_ins = invented = invent_songs(with_position(song_ids, "position", ["song_id"]), seed)
+    for label in ("genre", "mood"):
+        labels = numbered_labels(songs, label)
+        pick = {"position": below(draw_bits(seed, label, "song_id"), labels.count() or 1)}
+        picked = join_spread(stand_ins.withColumns(pick), labels, "position", "left", like=invented.withColumns(pick))
+        stand_ins = picked.drop("position")
+    return stand_ins
 
 
 def synthetic_catalog(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A stand-in for the catalog: the same song ids with invented metadata, to share with test systems."""
-    song_ids = known(read_songs(spark, data_dir), "song_id").select("song_id").distinct()
-    return invent_songs(with_position(song_ids, "position", ["song_id"]), seed)
+    return stand_in_songs(read_songs(spark, data_dir), seed)

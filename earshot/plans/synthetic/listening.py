@@ -1,5 +1,6 @@
 """Invented tastes, and play logs in which listeners lean toward their tastes."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,10 @@ from pyspark.sql import functions as F
 from earshot.functions.draws import between, distinct_below, draw_bits, normal
 from earshot.functions.times import DAY_SEC, format_time, instant
 from earshot.operators.joins import join_spread
-from earshot.operators.ordering import with_position
 from earshot.operators.plays import known
 from earshot.operators.taste_draws import draw_songs, song_weight
 from earshot.period import AS_OF
-from earshot.plans.synthetic.catalog import generate_songs, numbered_ids
+from earshot.plans.synthetic.catalog import GENRES, MOODS, generate_songs, numbered_ids, numbered_labels
 from earshot.sources.csv_files import write_csv
 from earshot.sources.tables import read_logs, read_songs, read_tastes
 
@@ -33,7 +33,7 @@ def invent_tastes(listeners: DataFrame, songs: DataFrame, seed: int = 0) -> Data
     """Three different favorite genres and moods per ``user_id``, of those that the catalog has."""
     tastes = listeners.select("user_id")
     for label in ("genre", "mood"):
-        labels = with_position(known(songs, label).select(label).distinct(), "position", [label])
+        labels = numbered_labels(songs, label)
         picks = distinct_below(draw_bits(seed, label, "user_id"), F.lit(labels.count()), FAVORITES_PER_KIND)
         picked = join_spread(listeners.select("user_id", F.explode(picks).alias("position")), labels, "position")
         favorites = picked.groupBy("user_id").agg(F.sort_array(F.collect_list(label)).alias(f"fav_{label}s"))
@@ -76,9 +76,11 @@ def generate_inputs(
     days: int = DAYS,
     plays_per_day: float = PLAYS_PER_DAY,
     seed: int = 0,
+    genres: Sequence[str] = GENRES,
+    moods: Sequence[str] = MOODS,
 ) -> None:
     """Write ``songs_metadata.csv`` and ``listening_logs.csv`` under ``folder``, ready for the batch job."""
-    catalog = generate_songs(spark, songs, seed)
+    catalog = generate_songs(spark, songs, seed, genres, moods)
     tastes = invent_tastes(numbered_ids(spark, listeners, "user_id", "U"), catalog, seed)
     write_csv(catalog, f"{folder}/songs_metadata.csv")
     write_csv(invent_plays(tastes, catalog, end, days, plays_per_day, seed), f"{folder}/listening_logs.csv")

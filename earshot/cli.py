@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from earshot.jobs import JOBS, JOBS_BY_SUBJECT
 from earshot.plans.core.batch import run_reports
 from earshot.plans.quality.deliveries import validate_plays
-from earshot.plans.synthetic import listening
+from earshot.plans.synthetic import catalog, listening
 from earshot.session import get_session
 from earshot.sources.lines import read_lines
 from earshot.sources.sinks import write_parquet
@@ -36,13 +36,14 @@ def _reports_options(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     parser.add_argument("--seed", type=int, default=0, help="decides which Happy songs are offered")
     parser.add_argument("--check-header", action="store_true", help="fail on a file whose header names other columns")
+    parser.add_argument("--any-time-form", action="store_true", help="also read ISO 8601, day-first and epoch times")
     parser.set_defaults(command=_reports)
 
 
 def _reports(options: Namespace) -> None:
     paths = options.logs, options.songs, options.output
-    row_counts = run_reports(get_session(), *paths, options.as_of, seed=options.seed, check_header=options.check_header)
-    row_counts.show(truncate=False)
+    chosen = {name: getattr(options, name) for name in ("as_of", "seed", "check_header", "any_time_form")}
+    run_reports(get_session(), *paths, **chosen).show(truncate=False)
 
 
 def _generate_options(parser: ArgumentParser) -> None:
@@ -52,13 +53,16 @@ def _generate_options(parser: ArgumentParser) -> None:
     parser.add_argument("--days", type=int, default=listening.DAYS)
     parser.add_argument("--plays-per-day", type=float, default=listening.PLAYS_PER_DAY, help="mean per listener")
     parser.add_argument("--end", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+    parser.add_argument("--genres", nargs="+", default=catalog.GENRES, metavar="GENRE")
+    parser.add_argument("--moods", nargs="+", default=catalog.MOODS, metavar="MOOD")
     parser.add_argument("--seed", type=int, default=0)
     parser.set_defaults(command=_generate)
 
 
 def _generate(options: Namespace) -> None:
-    sizes = {name: getattr(options, name) for name in ("songs", "listeners", "days", "plays_per_day")}
-    listening.generate_inputs(get_session(), options.output, options.end, seed=options.seed, **sizes)
+    names = "songs", "listeners", "days", "plays_per_day", "seed", "genres", "moods"
+    chosen = {name: getattr(options, name) for name in names}
+    listening.generate_inputs(get_session(), options.output, options.end, **chosen)
 
 
 def _validate_options(parser: ArgumentParser) -> None:
@@ -77,7 +81,7 @@ def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder with listening_logs.parquet and the other tables")
     parser.add_argument("--result", help="new folder for the returned rows as Parquet; default: show the first")
     parser.add_argument("--output", dest="output_dir", help="folder for what the job writes and keeps between runs")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the reported period")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the end of the reported period; default: now")
     parser.add_argument("--since", type=datetime.fromisoformat, help="skip the messages received before this time")
     parser.add_argument("--seed", type=int)
     parser.add_argument("--zone", help="a time zone such as Europe/Lisbon")
@@ -87,8 +91,11 @@ def _run_options(parser: ArgumentParser) -> None:
 def _run(options: Namespace) -> None:
     job = JOBS[options.job]
     given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name) is not None}
-    if unknown := [_JOB_OPTIONS[name] for name in given if name not in inspect.signature(job).parameters]:
+    parameters = inspect.signature(job).parameters
+    if unknown := [_JOB_OPTIONS[name] for name in given if name not in parameters]:
         raise SystemExit(f"{options.job} does not take {' or '.join(unknown)}.")
+    if "as_of" in parameters:
+        given.setdefault("as_of", datetime.now(UTC))
     result = job(get_session(options.job), options.data, **given)
     if options.result:
         result.write.parquet(options.result)

@@ -19,6 +19,9 @@ DAY_SEC = 24 * HOUR_SEC
 NIGHT_HOURS = range(5)
 
 _LOGGED_FORM = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_FORM = r"^((?!0000)\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)?)?\z"
+_DAY_FIRST_FORM = r"^(\d\d)/(\d\d)/((?!0000)\d{4}) (\d\d:\d\d)\z"
+_EPOCH_MS_FORM = r"^\d{13}\z"
 
 
 def parse_time(column: str) -> Column:
@@ -30,6 +33,31 @@ def parse_time(column: str) -> Column:
     return F.when(text.rlike(_LOGGED_FORM), with_zone.try_cast("timestamp"))
 
 
+def other_time_forms(column: str) -> dict[str, Column]:
+    """For each other common spelling, the instant of a real time in that spelling, and null for any other text.
+
+    They are ISO 8601 from a date alone to nine decimals and an offset, ``dd/MM/yyyy HH:mm``, and thirteen digits of
+    milliseconds since 1970. Outer spaces are ignored, and a time without an offset is UTC.
+    """
+    text = F.trim(column)
+
+    def iso_part(group: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_FORM, group), F.lit("")), F.lit(default))
+
+    iso = F.concat(text.substr(1, 10), F.lit(" "), iso_part(2, "00:00"), iso_part(3, ":00"), iso_part(4, "Z"))
+    day_first = F.regexp_replace(text, _DAY_FIRST_FORM, "$3-$2-$1 $4:00Z")
+    return {
+        "iso": F.when(text.rlike(_ISO_FORM), iso.try_cast("timestamp")),
+        "day_first": F.when(text.rlike(_DAY_FIRST_FORM), day_first.try_cast("timestamp")),
+        "epoch_ms": F.when(text.rlike(_EPOCH_MS_FORM), F.timestamp_millis(text.try_cast("long"))),
+    }
+
+
+def parse_any_time(column: str) -> Column:
+    """The instant of a time in the usual form or any of :func:`other_time_forms`."""
+    return F.coalesce(parse_time(column), *other_time_forms(column).values())
+
+
 def format_time(time: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     second = F.pmod(F.unix_seconds(time), DAY_SEC)

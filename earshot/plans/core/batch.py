@@ -24,6 +24,7 @@ def run_reports(
     *,
     seed: int = 0,
     check_header: bool = False,
+    any_time_form: bool = False,
 ) -> DataFrame:
     """Write all seven results under ``output_dir`` and return the row count of every dataset.
 
@@ -31,7 +32,7 @@ def run_reports(
     mood read them from the written enriched log. Every result replaces its own folder and depends only
     on the inputs, ``as_of`` and ``seed``, so a run that stopped half-way is repaired by running it again.
     """
-    logs = materialize(read_logs_csv(spark, logs_path, check_header=check_header))
+    logs = materialize(read_logs_csv(spark, logs_path, check_header=check_header, any_time_form=any_time_form))
     songs = materialize(read_songs_csv(spark, songs_path, check_header=check_header))
     enriched = reports.write_enriched(reports.enriched_plays(logs, songs), f"{output_dir}/enriched_logs")
     genre_counts = materialize(enriched.groupBy("user_id", "genre").agg(F.count("*").alias("play_count")))
@@ -44,11 +45,11 @@ def run_reports(
         "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
         "night_owl_users": lambda: reports.night_owls(logs),
     }
-    written = _write_side_by_side(spark, plans, output_dir)
+    written = write_side_by_side(spark, plans, output_dir)
     return _row_counts({"listening_logs": logs, "songs_metadata": songs, "enriched_logs": enriched, **written})
 
 
-def _write_side_by_side(
+def write_side_by_side(
     spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]], output_dir: str
 ) -> dict[str, DataFrame]:
     """The reports are independent, so their Spark jobs share the cluster instead of queueing."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from earshot.functions.text import parse_int
 from earshot.functions.times import parse_time
 from earshot.sources import schemas
-from earshot.sources.csv_files import read_csv, write_csv
+from earshot.sources.csv_files import write_csv
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_feed, read_songs
 
@@ -28,8 +28,7 @@ def export_songs(songs: DataFrame, path: str) -> DataFrame:
 
 
 def _round_trip(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
-    write_csv(rows.select(schema.names), path, ROWS_PER_FILE)
-    return read_csv(rows.sparkSession, path, schema, check_header=True, multi_line=True)
+    return write_csv(rows.select(schema.names), path, ROWS_PER_FILE)
 
 
 def export_logs_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.plays import known
 from earshot.sources import schemas
-from earshot.sources.csv_files import parse_csv, type_plays
+from earshot.sources.csv_files import QUOTED_FIELD, type_plays, with_fields
 from earshot.sources.lines import data_lines, file_headers
 from earshot.sources.sinks import write_parquet
 from earshot.sources.storage import materialize, output_path
@@ -17,27 +17,24 @@ ACCEPTED = "accepted"
 # A line gets the first of these verdicts that applies to it.
 VERDICTS = ("bad_header", "bad_shape", "missing_value", "bad_time", "bad_duration", ACCEPTED)
 
-# A quoted field with inner quotes doubled, or a bare one without quotes. The quantifiers never
-# backtrack, so a very long line costs no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD = f'(?:{QUOTED_FIELD}|[^,"]*+)'
 _PLAY_RECORD = "^" + ",".join([_FIELD] * len(schemas.PLAY_COLUMNS)) + r"\z"
 
 
 def with_verdicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each data line of a play delivery with its ``verdict`` and typed columns. Only bad lines keep their text."""
-    well_formed = F.col("raw_line").rlike(_PLAY_RECORD)
-    parsed = data_lines(lines, headers).withColumn("fields", F.when(well_formed, parse_csv("raw_line", schemas.LOGS)))
-    checked = type_plays(parsed.select("*", "fields.*")).withColumn("verdict", _verdict())
+    fields = with_fields(data_lines(lines, headers), "raw_line", schemas.LOGS)
+    has_gap = F.greatest(*map(F.isnull, schemas.PLAY_COLUMNS))
+    checked = type_plays(fields.withColumn("has_gap", has_gap)).withColumn("verdict", _verdict())
     bad_line = F.when(F.col("verdict") != ACCEPTED, F.col("raw_line")).alias("raw_line")
     return checked.select("file_name", "line_no", bad_line, *schemas.PLAY_COLUMNS, "verdict")
 
 
 def _verdict() -> Column:
-    missing = F.array_contains(F.array(*(F.col(f"fields.{name}").isNull() for name in schemas.PLAY_COLUMNS)), True)
     return (
         F.when(~F.col("header_ok"), "bad_header")
-        .when(F.col("fields").isNull(), "bad_shape")
-        .when(missing, "missing_value")
+        .when(~F.col("raw_line").rlike(_PLAY_RECORD), "bad_shape")
+        .when(F.col("has_gap"), "missing_value")
         .when(F.col("timestamp").isNull(), "bad_time")
         .when(F.col("duration_sec").isNull(), "bad_duration")
         .otherwise(ACCEPTED)
@@ -67,7 +64,7 @@ def validate_plays(lines: DataFrame, output_dir: str) -> DataFrame:
 def delivered_songs(lines: DataFrame) -> DataFrame:
     """The catalog rows in the lines of a delivery."""
     records = data_lines(lines, file_headers(lines).drop("header"))
-    return records.select(F.inline(F.array(parse_csv("raw_line", schemas.SONGS))))
+    return with_fields(records, "raw_line", schemas.SONGS).select(schemas.SONGS.names)
 
 
 def catalog_differences(current: DataFrame, delivered: DataFrame) -> DataFrame:

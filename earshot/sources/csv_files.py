@@ -2,6 +2,9 @@
 
 Fields bind by position. Empty and missing fields are null, surplus ones are ignored, nothing is
 trimmed, and a field that cannot be read becomes null without affecting the rest of its line.
+
+Spark's CSV parser fails the whole job on a line with too many fields, even in permissive mode. So
+delivered lines are read whole and split by expressions, which have no such limit.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,55 +12,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from earshot.functions.text import parse_int
-from earshot.functions.times import parse_time
+from earshot.functions.times import parse_any_time, parse_time
 from earshot.sources import schemas
 
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark fails the whole job on a line with more fields than maxColumns, even in permissive mode. It also
-# allocates that many slots per file, which at ten times this limit slows small files down severalfold.
-_READING = {**_DIALECT, "mode": "PERMISSIVE", "maxColumns": "100000"}
+# Carriage returns and line feeds end a line, so as a separator and as quotes they never occur.
+_WHOLE_LINES = {**_DIALECT, "sep": "\r", "quote": "\n", "escape": "\n", "recursiveFileLookup": "true"}
 
+# A field with its inner quotes doubled. The quantifiers never backtrack, so a very long line costs no stack.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
 
+def _as_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, check_header: bool = False, multi_line: bool = False
-) -> DataFrame:
-    """Read the files under ``path`` with the columns of ``schema``, all as text.
 
-    ``check_header`` fails on a file whose header names other columns, instead of binding by
-    position. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+def read_csv(spark: SparkSession, path: str, schema: StructType, *, check_header: bool = False) -> DataFrame:
+    """Read the files under ``path``, a record per line, with the columns of ``schema``, all as text.
+
+    ``check_header`` fails on a file whose first line is not the plain list of those columns.
     """
-    options = {
-        "header": True,
-        "recursiveFileLookup": True,
-        "enforceSchema": not check_header,
-        "multiLine": multi_line,
-    }
-    return spark.read.schema(_as_text(schema)).options(**_READING, **options).csv(path)
+    header = ",".join(schema.names)
+    reader = spark.read.schema(_as_text([header])).options(**_WHOLE_LINES, enforceSchema=not check_header)
+    return with_fields(reader.csv(path).toDF("line"), "line", schema).drop("line")
+
+
+def with_fields(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Add the columns of ``schema``, all as text, from the CSV line in ``column``. Broken quotes count as text."""
+    line = F.col(column)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf",({QUOTED_FIELD}(?=,|\z)|[^,]*+)"))
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", len(schema) + 1))
+    # The optimizer does not look behind an explode, so each line is split once however its fields are used.
+    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    named = {name: _unquoted(F.get("_fields", place)) for place, name in enumerate(schema.names)}
+    return split.withColumns(named).drop("_fields")
 
 
-def parse_csv(line: Column | str, schema: StructType) -> Column:
-    """One CSV line as a struct with the columns of ``schema``, all as text."""
-    return F.from_csv(line, _as_text(schema).simpleString(), _READING)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def type_plays(fields: DataFrame) -> DataFrame:
+def type_plays(fields: DataFrame, any_time_form: bool = False) -> DataFrame:
     """Turn the text fields of plays into a timestamp and an int."""
-    return fields.withColumns({"timestamp": parse_time("timestamp"), "duration_sec": parse_int("duration_sec")})
+    time = parse_any_time("timestamp") if any_time_form else parse_time("timestamp")
+    return fields.withColumns({"timestamp": time, "duration_sec": parse_int("duration_sec")})
 
 
-def read_logs_csv(spark: SparkSession, path: str, *, check_header: bool = False) -> DataFrame:
-    """The play log as typed rows; times and durations that cannot be read are null."""
-    return type_plays(read_csv(spark, path, schemas.LOGS, check_header=check_header))
+def read_logs_csv(
+    spark: SparkSession, path: str, *, check_header: bool = False, any_time_form: bool = False
+) -> DataFrame:
+    """The play log as typed rows; times and durations that cannot be read are null.
+
+    With ``any_time_form``, times in ISO 8601 and the other spellings of ``parse_any_time`` are read too.
+    """
+    return type_plays(read_csv(spark, path, schemas.LOGS, check_header=check_header), any_time_form)
 
 
 def read_songs_csv(spark: SparkSession, path: str, *, check_header: bool = False) -> DataFrame:
@@ -65,7 +82,11 @@ def read_songs_csv(spark: SparkSession, path: str, *, check_header: bool = False
     return read_csv(spark, path, schemas.SONGS, check_header=check_header)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Replace ``path`` with CSV files that each start with the header; nulls become empty fields."""
-    options = {"header": True, "emptyValue": "", "maxRecordsPerFile": rows_per_file}
-    rows.write.mode("overwrite").options(**_DIALECT, **options).csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    """Replace ``path`` with CSV files that each start with the header, and return their records as text.
+
+    Nulls become empty fields. A field may hold line breaks, so reading back takes one task per file.
+    """
+    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
+    reader = rows.sparkSession.read.schema(_as_text(rows.columns))
+    return reader.options(**_DIALECT, enforceSchema=False, multiLine=True).csv(path)

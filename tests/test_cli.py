@@ -1,12 +1,13 @@
 """The command line, from invented inputs to written reports."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from earshot import cli
 from earshot.jobs import JOBS
-from tests.support import json_lines, rows_of
+from tests.support import json_lines, play, rows_of, song, write_tables
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def earshot(spark, monkeypatch, capsys):
 
 def test_invented_inputs_pass_validation_and_give_all_reports(earshot, spark, tmp_path):
     logs, songs = f"{tmp_path}/in/listening_logs.csv", f"{tmp_path}/in/songs_metadata.csv"
-    earshot(f"generate --output {tmp_path}/in --songs 200 --listeners 40 --days 10")
+    earshot(f"generate --output {tmp_path}/in --songs 200 --listeners 40 --days 10 --genres Fado Polka")
     earshot(f"validate --logs {logs} --output {tmp_path}/checked")
     printed = earshot(f"reports --logs {logs} --songs {songs} --output {tmp_path}/out --check-header")
 
@@ -32,17 +33,28 @@ def test_invented_inputs_pass_validation_and_give_all_reports(earshot, spark, tm
     assert spark.read.parquet(f"{tmp_path}/out/enriched_logs").count() == plays and str(plays) in printed
     favorites = json_lines(tmp_path / "out" / "user_favorite_genres")
     assert [record["user_id"] for record in favorites] == [f"U{number:04d}" for number in range(1, 41)]
+    assert {record["genre"] for record in favorites} <= {"Fado", "Polka"}
     assert len(json_lines(tmp_path / "out" / "top_songs_this_week")) == 10
 
 
 def test_a_job_takes_its_options(earshot, spark, small_dir, tmp_path):
-    earshot(f"run top_songs_this_week --data {small_dir} --output {tmp_path} --result {tmp_path}/april")
+    earshot(f"run top_songs_this_week --data {small_dir} --as-of 2025-04-07 --result {tmp_path}/april")
     earshot(f"run top_songs_this_week --data {small_dir} --output {tmp_path} --as-of 2025-03-10")
     april = rows_of(spark.read.parquet(f"{tmp_path}/april").select("play_count"))
     since_march = json_lines(tmp_path / "top_songs_this_week")
     assert len(april) == len(since_march) == 10 and since_march[0]["play_count"] > max(april)[0]
 
 
+def test_this_week_is_by_default_the_week_up_to_now(earshot, tmp_path):
+    times = {days: f"{datetime.now(UTC) - timedelta(days):%Y-%m-%d %H:%M:%S}" for days in (6, 8)}
+    tables = {
+        "listening_logs": [play("U1", f"{days} days ago", time) for days, time in times.items()],
+        "songs_metadata": [song(f"{days} days ago") for days in times],
+    }
+    earshot(f"run top_songs_this_week --data {write_tables(tmp_path, tables)} --output {tmp_path}")
+    assert [record["song_id"] for record in json_lines(tmp_path / "top_songs_this_week")] == ["6 days ago"]
+
+
 def test_an_option_that_a_job_lacks_is_refused(earshot):
     with pytest.raises(SystemExit, match="unplayed_songs does not take --seed"):
         earshot("run unplayed_songs --data anywhere --seed 1")

@@ -5,13 +5,15 @@ from collections import Counter
 
 import pytest
 
+from earshot.period import AS_OF
+from earshot.plans.core.batch import run_reports
 from earshot.plans.exports.csv_exports import export_songs
-from earshot.plans.quality.deliveries import validate_plays
+from earshot.plans.quality.deliveries import catalog_delivery_diff, validate_plays
 from earshot.session import settings
 from earshot.sources.csv_files import read_logs_csv, read_songs_csv
 from earshot.sources.lines import read_lines
 from tests.awkward_data import PLAYS_HEADER, SONGS_HEADER, TITLES
-from tests.support import NOON, at, rows_of, song, songs_of
+from tests.support import NOON, at, rows_of, song, songs_of, write_tables
 
 
 def write_lines(path, *lines: str, line_end: str = "\n") -> str:
@@ -40,6 +42,34 @@ def test_broken_quoting_costs_only_its_own_line(spark, tmp_path):
     assert len(songs) == 3 and songs[2] == ("S3", "back\\", "A", "G", "M")
 
 
+@pytest.mark.parametrize("surplus", [",", ',"x,""y"', ',"open'], ids=["bare", "quoted", "broken"])
+def test_no_line_is_too_wide(spark, tmp_path, surplus):
+    wide_play, wide_song = f"U1,S1,{NOON},5{surplus * 200_000}", f"S1,Title,Artist,Soul,Calm{surplus * 200_000}"
+    logs = write_lines(tmp_path / "plays.csv", PLAYS_HEADER + surplus * 200_000, wide_play, "\x00U2,S1")
+    songs = write_lines(tmp_path / "songs.csv", SONGS_HEADER, wide_song)
+    assert rows_of(read_logs_csv(spark, logs)) == [("\x00U2", "S1", None, None), ("U1", "S1", at(NOON), 5)]
+    assert rows_of(read_songs_csv(spark, songs)) == [song("S1")]
+    assert dict(rows_of(run_reports(spark, logs, songs, f"{tmp_path}/out", AS_OF)))["enriched_logs"] == 2
+
+    lines = [("songs.csv", 1, SONGS_HEADER), ("songs.csv", 2, wide_song)]
+    data_dir = write_tables(tmp_path, {"song_csv_lines": lines, "songs_metadata": [song("S1"), song("S2")]})
+    assert rows_of(catalog_delivery_diff(spark, data_dir)) == [("S2", "removed", 1, 0)]
+
+
+def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path):
+    path = write_lines(tmp_path / "plays.csv", PLAYS_HEADER, *(f"U1,S1,{NOON},{number}" for number in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
+        plays = rows_of(read_logs_csv(spark, path).selectExpr("duration_sec", "spark_partition_id()"))
+    assert [duration for duration, _ in plays] == list(range(500)) and len({split for _, split in plays}) > 5
+
+
+def test_other_spellings_of_times_are_read_only_if_asked(cluster, tmp_path):
+    times = NOON, "2025-04-01T12:00:00", "2025-04-01 12:00:00.000"
+    path = write_lines(tmp_path / "plays.csv", PLAYS_HEADER, *(f"U1,S1,{time},5" for time in times))
+    assert [row[2] for row in rows_of(read_logs_csv(cluster, path))] == [at(NOON), None, None]
+    assert [row[2] for row in rows_of(read_logs_csv(cluster, path, any_time_form=True))] == [at(NOON)] * 3
+
+
 def test_swapped_columns_are_refused_if_asked(spark, tmp_path):
     path = write_lines(tmp_path / "plays.csv", "song_id,user_id,timestamp,duration_sec", f"S1,U1,{NOON},5")
     assert rows_of(read_logs_csv(spark, path)) == [("S1", "U1", at(NOON), 5)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.operators.plays import known, one_row_per_song
 from earshot.operators.ranking import first_per_group
 from earshot.sources import schemas
-from earshot.sources.merged_table import MergedTable
+from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_changes, read_songs
 
@@ -35,7 +35,7 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 def catalog_table(spark: SparkSession, path: str) -> MergedTable:
     """The stored catalog. A deleted song keeps its delete, so that an older upsert cannot revive it."""
-    return MergedTable(spark, path, schemas.CHANGES.toDDL(), winning_changes)
+    return MergedTable(spark, path, schemas.CHANGES.toDDL(), winning_changes, REWRITE_EVERY)
 
 
 def current_songs(table: MergedTable) -> DataFrame:
@@ -65,4 +65,5 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = catalog_table(spark, output_path(spark, output_dir, "catalog"))
     table.merge("start", as_changes(read_songs(spark, data_dir)))
     merge_changes(table, read_changes(spark, data_dir))
+    table.compact()
     return current_songs(table)

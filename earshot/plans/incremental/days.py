@@ -1,5 +1,6 @@
 """The feed cut into its days of receipt."""
 
+from collections.abc import Iterator
 from datetime import date, datetime, time
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import instant, utc_date
 from earshot.period import DAY
+from earshot.sources.merged_table import MergedTable
 
 
 class ReceiptDay(NamedTuple):
@@ -26,3 +28,20 @@ def receipt_days(feed: DataFrame) -> list[ReceiptDay]:
     """Each day on which messages were received, in order."""
     days = feed.groupBy(utc_date("received_at")).agg(F.max("message_id")).collect()
     return [ReceiptDay(day, last_message_id, received_on(feed, day)) for day, last_message_id in sorted(days)]
+
+
+def unmerged_days(table: MergedTable, feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """A batch name and the messages for each day of receipt that a table lacks, in order.
+
+    Batches are named after their day and last message, so an unfinished day is completed later. The days before
+    the table's last one are not read at all.
+    """
+    merged = (batch.split(".through.") for batch in table.batches("*.through.*"))
+    last_day, last_id = max(((date.fromisoformat(day), int(last)) for day, last in merged), default=(None, None))
+    if last_day:
+        feed = feed.where(F.col("received_at") >= instant(datetime.combine(last_day, time())))
+    for day, last_message_id, messages in receipt_days(feed):
+        if day != last_day:
+            yield f"{day}.through.{last_message_id}", messages
+        elif last_message_id > last_id:
+            yield f"{day}.through.{last_message_id}", messages.where(F.col("message_id") > last_id)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.plans.incremental.days import ReceiptDay, receipt_days
-from earshot.sources.merged_table import MergedTable
+from earshot.plans.incremental.days import unmerged_days
+from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_feed, read_logs
 
@@ -18,7 +18,7 @@ def listen_time_table(spark: SparkSession, path: str) -> MergedTable:
         sums = rows.groupBy("song_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
         return sums.withColumn("avg_duration_sec", F.try_divide("total_sec", "timed_plays"))
 
-    return MergedTable(spark, path, _STORED, add_up)
+    return MergedTable(spark, path, _STORED, add_up, REWRITE_EVERY)
 
 
 def count_in(table: MergedTable, batch: str, plays: DataFrame) -> None:
@@ -28,18 +28,11 @@ def count_in(table: MergedTable, batch: str, plays: DataFrame) -> None:
     table.merge(batch, plays.select("song_id", *(value.cast("long").alias(name) for name, value in sums.items())))
 
 
-def count_day_in(table: MergedTable, received: ReceiptDay) -> None:
-    """Add a day's messages. Batches are named after their last message, so an unfinished day is completed later."""
-    prefix, messages = f"{received.day}.through.", received.messages
-    if earlier := table.batches(f"{prefix}*"):
-        messages = messages.where(F.col("message_id") > max(int(batch.removeprefix(prefix)) for batch in earlier))
-    count_in(table, f"{prefix}{received.last_message_id}", messages)
-
-
 def song_listen_time_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the stored report from the log, update it with each day of the feed, and return it."""
     table = listen_time_table(spark, output_path(spark, output_dir, "song_listen_time"))
     count_in(table, "log", read_logs(spark, data_dir))
-    for received in receipt_days(read_feed(spark, data_dir)):
-        count_day_in(table, received)
+    for batch, messages in unmerged_days(table, read_feed(spark, data_dir)):
+        count_in(table, batch, messages)
+    table.compact()
     return table.read().select("song_id", "avg_duration_sec", "play_count")

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jvm import matching_paths
 
+# How many batches the stored results take in before they are rewritten as a whole.
+REWRITE_EVERY = 20
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
 
 
@@ -47,7 +50,7 @@ class MergedTable:
 
     def batches(self, pattern: str = "*") -> list[str]:
         """The names of the merged batches that match a glob pattern, in the order of merging."""
-        return [part.batch for part in self._parts(f"*_*_{pattern}")]
+        return list(dict.fromkeys(part.batch for part in self._parts(f"*_*_{pattern}")))
 
     def merge(self, batch: str, rows: DataFrame) -> bool:
         """Merge the rows of a named batch, unless that was done before. Returns whether it merged."""

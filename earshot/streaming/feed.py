@@ -15,9 +15,6 @@ from earshot.sources.merged_table import MergedTable
 # A message is on time if it is received at most this long after its play began.
 ON_TIME = timedelta(hours=2)
 
-# How many micro-batches a stored result takes in before it is rewritten as a whole.
-REWRITE_EVERY = 20
-
 
 def open_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The messages in the Parquet files under ``path``, which must appear in order of receipt."""

@@ -12,12 +12,11 @@ from earshot.functions.times import HOUR_SEC, time_slot
 from earshot.operators.plays import known, labeled, with_play_time
 from earshot.plans.core.reports import LOYALTY_THRESHOLD
 from earshot.sources import schemas
-from earshot.sources.merged_table import MergedTable
+from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
 from earshot.sources.storage import output_path
 from earshot.sources.tables import read_songs
 from earshot.streaming.feed import (
     ON_TIME,
-    REWRITE_EVERY,
     merge_batch,
     open_feed_table,
     read_batches,

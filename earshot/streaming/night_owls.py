@@ -1,62 +1,49 @@
 """Flagging a listener the moment that the feed shows night listening on a second date."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from earshot.functions.times import DAY_SEC, NIGHT_HOURS, time_slot
+from earshot.functions.times import NIGHT_HOURS, utc_date
 from earshot.operators.plays import known, timed_in_hours
+from earshot.operators.ranking import top_per_group
+from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import open_feed_table, start_appending, thinned
+from earshot.streaming.feed import merge_batch, open_feed_table, read_batches, start, write_batch
 
+_NIGHTS = "user_id STRING, night DATE, batch LONG, received_at TIMESTAMP, rank INT"
 _FLAGS = "user_id STRING, flagged_at TIMESTAMP"
 
 
-def night_owl_flags(feed: DataFrame) -> DataFrame:
-    """One row per listener, with the time of receipt of the first play of their second night.
+def nights_table(spark: SparkSession, folder: str) -> MergedTable:
+    """Each listener's first two nights by ``rank`` of receipt, with when and in which batch each was first heard of."""
+    return MergedTable(spark, f"{folder}/nights", _NIGHTS, first_two_nights, REWRITE_EVERY)
 
-    A listener's state is their first night and whether they are flagged. The function that keeps it is
-    defined here so that it travels with the query, and it sees times only as numbers.
-    """
 
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first_night, is_flagged = state.getOption or (None, False)
-        heard_of: dict[int, int] = {}
-        for batch in batches:
-            for night, received in zip(batch["night"].tolist(), batch["received"].tolist()):
-                heard_of[night] = min(received, heard_of.get(night, received))
-        if first_night is None:
-            first_night = min(heard_of, key=heard_of.get)
-        heard_of.pop(first_night, None)
-        state.update((first_night, is_flagged or bool(heard_of)))
-        if heard_of and not is_flagged:
-            yield pd.DataFrame({"user_id": [key[0]], "received": [min(heard_of.values())]})
-
-    nights = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS).select(
-        "user_id", time_slot("played_at", DAY_SEC).alias("night"), F.unix_micros("received_at").alias("received")
-    )
-    listeners = thinned(nights, ["user_id", "night"]).groupBy("user_id")
-    flags = listeners.applyInPandasWithState(
-        watch,
-        outputStructType="user_id STRING, received LONG",
-        stateStructType="first_night LONG, is_flagged BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return flags.select("user_id", F.timestamp_micros("received").alias("flagged_at"))
+def first_two_nights(rows: DataFrame) -> DataFrame:
+    nights = rows.groupBy("user_id", "night").agg(*(F.min(name).alias(name) for name in ("batch", "received_at")))
+    return top_per_group(nights, ["user_id"], [F.asc("batch"), F.asc("received_at"), F.asc("night")], 2)
 
 
 def start_flagging(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each of :func:`night_owl_flags` to ``flags`` once."""
-    return start_appending(night_owl_flags(feed), folder, "flags", every)
+    """Append a listener to ``flags`` once, with the time of receipt of the first play of their second night.
+
+    A batch's flags are read off the stored nights, so a replayed batch writes the same ones again.
+    """
+    table = nights_table(feed.sparkSession, folder)
+
+    def flag(night_plays: DataFrame, batch_id: int) -> None:
+        merge_batch(table, batch_id, night_plays.withColumn("batch", F.lit(batch_id).cast("long")))
+        second_nights = table.read().where((F.col("rank") == 2) & (F.col("batch") == batch_id))
+        write_batch(second_nights.select("user_id", F.col("received_at").alias("flagged_at")), f"{folder}/flags", batch_id)
+
+    plays = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS)
+    dated = plays.select("user_id", utc_date("played_at").alias("night"), "received_at")
+    return start(dated.writeStream.foreachBatch(flag), folder, every)
 
 
 def read_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_FLAGS).parquet(f"{folder}/flags")
+    return read_batches(spark, f"{folder}/flags", _FLAGS)
 
 
 def stream_night_owl_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

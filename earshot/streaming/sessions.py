@@ -33,7 +33,9 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """All sessions: the closed ones from storage, and the open ones from the query's state."""
     closed = spark.read.schema(_SESSIONS).parquet(f"{folder}/closed")
     state = spark.read.format("statestore").load(checkpoint_path(folder))
-    still_open = state.select("key.user_id", "value.min", "value.max", "value.count", "value.sum").toDF(*closed.columns)
+    # The state ends with one buffer per aggregate, in their order, under names that are Spark's own business.
+    buffers = state.select("value.*").columns[1 - len(closed.columns) :]
+    still_open = state.select("key.user_id", *(F.col("value")[name] for name in buffers)).toDF(*closed.columns)
     # A session is in both for the moment between a batch's output and its commit.
     return closed.unionByName(still_open.join(closed, ["user_id", "first_played"], "left_anti"))
 

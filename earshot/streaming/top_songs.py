@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.operators.plays import known
 from earshot.operators.ranking import most_first, top_per_group
 from earshot.plans.core.reports import CHART_LENGTH
-from earshot.sources.merged_table import MergedTable
+from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
 from earshot.sources.storage import output_path
-from earshot.streaming.feed import ON_TIME, REWRITE_EVERY, merge_batch, open_feed_table, start, timely, watermarked
+from earshot.streaming.feed import ON_TIME, merge_batch, open_feed_table, start, timely, watermarked
 
 CHART_SPAN = "24 hours"
 CHART_EVERY = "6 hours"

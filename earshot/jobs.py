@@ -4,17 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from earshot.plans.catalog import history, upsert
+from earshot.plans.catalog import history, rereleases, upsert
 from earshot.plans.core import mood_lift, reports
 from earshot.plans.exports import csv_exports, naming
 from earshot.plans.graphs import artists, flow, twins
-from earshot.plans.incremental import listen_time, play_log
+from earshot.plans.incremental import listen_time, nightly, play_log
 from earshot.plans.learning import churn, embeddings, forecast, moods, personal, play_outcomes, segments, suspicious
 from earshot.plans.listeners import activity, tastes
-from earshot.plans.quality import checks, deliveries
+from earshot.plans.quality import checks, deliveries, play_times
 from earshot.plans.recommendations import backtest, neighbors, popular, stated
 from earshot.plans.sketches import estimates
-from earshot.plans.songs import audience, charts
+from earshot.plans.songs import audience, charts, royalties
 from earshot.plans.synthetic import catalog, listening
 from earshot.streaming import genres, night_owls, plays, sessions, top_songs
 
@@ -39,6 +39,8 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         checks.catalog_label_spellings,
         deliveries.log_csv_validation,
         deliveries.catalog_delivery_diff,
+        play_times.recover_play_times,
+        rereleases.song_rereleases,
     ),
     "Exports": (
         csv_exports.export_logs_csv,
@@ -70,6 +72,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         audience.mood_by_hour,
         audience.song_engagement,
         audience.unplayed_songs,
+        royalties.artist_royalty_shares,
     ),
     "Recommendations": (
         popular.favorite_genre_recommendations,
@@ -93,6 +96,7 @@ JOBS_BY_SUBJECT: dict[str, tuple[Job, ...]] = {
         history.point_in_time_genre_plays,
         play_log.play_log_daily_merge,
         listen_time.song_listen_time_upsert,
+        nightly.nightly_reports_refresh,
     ),
     "Live feed": (
         plays.stream_enriched_plays,

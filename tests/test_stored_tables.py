@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.definitions import definition
+from earshot.jvm import matching_paths
 from earshot.plans.catalog.upsert import (
     as_changes,
     catalog_table,
@@ -17,6 +18,7 @@ from earshot.plans.catalog.upsert import (
     usable_changes,
 )
 from earshot.plans.incremental.listen_time import song_listen_time_upsert
+from earshot.plans.incremental.nightly import nightly_reports_refresh
 from earshot.plans.incremental.play_log import (
     FROM_FEED,
     FROM_LOG,
@@ -26,10 +28,10 @@ from earshot.plans.incremental.play_log import (
     read_play_log,
 )
 from earshot.sources.merged_table import MergedTable
-from earshot.sources.storage import materialize, shared_folder
+from earshot.sources.storage import materialize, release, shared_folder
 from earshot.sources.tables import read_changes, read_songs
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, at, frame, logs_of, play, rows_of, run_sql, write_tables
+from tests.support import assert_same, at, frame, json_lines, logs_of, play, rows_of, run_sql, write_tables
 
 TOTALS = "key STRING, total LONG"
 
@@ -49,6 +51,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_only_intermediate_tables_can_be_released(spark, awkward_dir):
+    given = read_songs(spark, awkward_dir)
+    stored = materialize(given)
+    release(given, stored.select("song_id"))
+    assert stored.count() == given.count() > 0
+    release(stored, stored)
+    assert matching_paths(spark, stored.inputFiles()[0]) == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -109,6 +120,25 @@ def test_the_listen_time_report_completes_an_unfinished_day_and_counts_none_twic
         assert_same(song_listen_time_upsert(spark, data_dir, str(tmp_path)), expected)
 
 
+def test_a_nightly_refresh_goes_on_from_its_state_without_the_log(spark, awkward_dir, tmp_path):
+    tables, output = awkward_tables(), tmp_path / "out"
+    feed, changes = tables["play_feed"], tables["song_changes"]
+    first = write_tables(tmp_path / "first", tables | {"play_feed": feed[:350], "song_changes": sorted(changes)[:100]})
+    nightly_reports_refresh(spark, first, str(output), at("2025-04-08"))
+    # As if the run had been killed before it had completed its last batch of plays.
+    for folder in sorted((output / "state" / "play_totals").iterdir())[-2:]:
+        (folder / "_SUCCESS").unlink()
+
+    later = write_tables(tmp_path / "later", {"play_feed": feed, "song_changes": changes})
+    expected = run_sql(awkward_dir, definition("nightly_reports_refresh"))
+    for _ in range(2):
+        assert_same(nightly_reports_refresh(spark, later, str(output)), expected)
+    written = {key for record in json_lines(output / "top_songs_this_week") for key in record}
+    assert written == {"song_id", "title", "artist", "play_count"}
+    with pytest.raises(ValueError, match="later time"):
+        nightly_reports_refresh(spark, later, str(output), at("2025-04-08"))
+
+
 def test_late_plays_are_filed_under_their_own_date_and_none_is_stored_twice(spark, tmp_path):
     logged = [play("U1", "S1"), play(None, None, None, None)]
     monday = [*logged, play("U2", "S1"), play("U2", "S1"), play("U2", "S1", "2025-04-07 09:00:00")]

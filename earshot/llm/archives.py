@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.executors import ship_package
 from earshot.jvm import matching_paths, qualified_path
 from earshot.llm.archive_formats import ArcReader, open_archive, sha1_digest, split_http, to_warc, warc_records
 from earshot.llm.files import new_file
-from earshot.llm.tasks import arrow_schema, ship_package
+from earshot.llm.tasks import arrow_schema
 from earshot.operators.joins import join_spread
 from earshot.session import shuffle_partitions
 from earshot.sources.storage import materialize, release

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.executors import ship_package
 from earshot.llm.ragged import Ragged, covered
-from earshot.llm.tasks import Columns, arrow_schema, bounded_slices, ship_package
+from earshot.llm.tasks import Columns, arrow_schema, bounded_slices
 from earshot.sources.storage import materialize
 
 BLOCK_BYTES = 2 << 20

@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.executors import ship_package
 from earshot.jvm import matching_paths, qualified_path
 from earshot.llm.files import new_file, open_file
 from earshot.llm.ragged import Ragged, bounds_of
-from earshot.llm.tasks import SLICE_BYTES, Columns, arrow_schema, bounded_slices, ship_package
+from earshot.llm.tasks import SLICE_BYTES, Columns, arrow_schema, bounded_slices
 from earshot.llm.token_ids import load_encoder
 from earshot.llm.wavelet import BitPlane, WaveletMatrix
 from earshot.operators.ordering import with_running_totals

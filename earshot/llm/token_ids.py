@@ -1,8 +1,9 @@
 """Token ids from the ``tokenizers`` library, which is asked about each different word only once."""
 
 import json
+import re
 from functools import lru_cache
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,17 @@ from tokenizers import Tokenizer
 
 from earshot.llm.ragged import Ragged, bounds_of, distinct_rows, is_space
 
-# A worker remembers the ids of the first so many short words that it meets, in about a hundred megabytes.
-REMEMBERED_WORDS = 690_000
-_REMEMBERED_BYTES = 32
+# A worker remembers the words that it meets first, and their ids, up to this size.
+REMEMBERED_BYTES = 48 << 20
+
+_IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
+# Latin letters after an optional space, which a byte-level tokenizer never splits before merging.
+_SINGLE_PART = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class Encoder:
@@ -28,12 +36,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], _IDS)
         parts = json.loads(definition)
-        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
+        self._added_tokens = "|".join(re.escape(token["content"]) for token in parts["added_tokens"])
         splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._splits_at_words = not parts["normalizer"] and splitter.items() <= (parts["pre_tokenizer"] or {}).items()
-        # A byte-level token is spelled with one character per byte.
         sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
         sizes.update({token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]})
         self._token_bytes = np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])
@@ -42,21 +49,12 @@ class Encoder:
         """The ids of each text; null is empty."""
         if not self._splits_at_words:
             encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-            return Ragged.of_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        words, word_bounds = self._words(texts)
+            return Ragged.of_lists(pa.array([encoding.ids for encoding in encodings], _IDS))
+        words, word_bounds = self._cut(texts)
         different, numbers = distinct_rows(words)
-        spellings = different.to_pylist()
-        packed = list(map(self._remembered.get, spellings))
-        new_words = [word for word, ids in zip(spellings, packed) if ids is None]
-        fresh = dict(zip(new_words, self._packed_ids(new_words)))
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _REMEMBERED_BYTES)
-        self._remembered.update(islice(short, REMEMBERED_WORDS - len(self._remembered)))
-
-        per_word = pa.array([ids or fresh[word] for word, ids in zip(spellings, packed)], pa.large_binary())
-        per_text = Ragged.of_bytes(per_word.take(numbers)).joined(word_bounds)
-        return Ragged(per_text.values.view(np.uint32), per_text.bounds // 4)
-
-    def _words(self, strings: pa.Array) -> tuple[Ragged, np.ndarray]:
+        return Ragged.of_lists(self._looked_up(different).take(numbers)).joined(word_bounds)
+
+    def _cut(self, strings: pa.Array) -> tuple[Ragged, np.ndarray]:
         """Cut where an ASCII letter meets any other ASCII character, and where Latin text meets white space.
 
         A text that holds an added token stays whole.
@@ -67,25 +65,53 @@ class Encoder:
         # No character whose first of two bytes is C3 or more is white space.
         ends_visible = (data - np.uint8(0x21) < 0x5E) | np.roll(data - np.uint8(0xC3) < 0x1D, 1)
         opens = (np.roll(is_letter, 1) & ~is_letter & (data < 0x80)) | (np.roll(ends_visible, 1) & is_space(data))
-        everything = data.tobytes()
-        for token in self._added_tokens:
-            if token.encode() in everything:
-                holds = pc.match_substring(strings, token).fill_null(False).to_numpy(zero_copy_only=False)
-                opens &= ~np.repeat(holds, texts.lengths)
-        return texts.cut(opens)
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word as bytes. Words go to the library in lists, and their ids are told apart by length."""
-        found: list[int] = []
+        return texts.cut(opens & ~np.repeat(_matching(strings, self._added_tokens), texts.lengths))
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. The many remembered ones are streamed past a hash table of these few."""
+        wanted = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        strings = words.take(new).cast(pa.string())
+        is_single = _matching(strings, _SINGLE_PART) & ~_matching(strings, self._added_tokens)
+        new_ids = self._merged(strings.filter(is_single)), self._split_and_merged(strings.filter(~is_single))
+        new = np.concatenate((new[is_single], new[~is_single]))
+        places[new] = len(self._words) + np.arange(len(new))
+
+        all_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        if self._words.nbytes + strings.nbytes + all_ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, words.take(new)]), all_ids
+        return all_ids.take(places)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Words of a single part go straight to the library's model."""
+        flat, tokenize = Ragged.of_bytes(words), self._tokenizer.model.tokenize
+        spelled = _SPELLING[flat.values].tobytes().decode("utf-16-le")
+        ids = [token.id for start, end in pairwise(flat.bounds.tolist()) for token in tokenize(spelled[start:end])]
+        return self._per_word(ids, flat)
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
+        ids: list[int] = []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            listed = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            found += self._tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)[0].ids
+            listed = words[start : start + _WORDS_PER_CALL].to_pylist()
+            ids += self._tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return self._per_word(ids, Ragged.of_bytes(words))
+
+    def _per_word(self, found: list[int], words: Ragged) -> pa.Array:
+        """The ids of consecutive words, told apart by the lengths of the tokens."""
         ids = np.array(found, np.uint32)
-        word_ends = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
         token_ends = bounds_of(self._token_bytes[ids])
-        if token_ends[-1] != word_ends[-1]:
+        if token_ends[-1] != len(words.values):
             raise ValueError("A byte-level tokenizer must have tokens for all bytes of a text.")
-        return Ragged(ids, np.searchsorted(token_ends, word_ends)).to_binary().to_pylist()
+        return Ragged(ids, np.searchsorted(token_ends, words.bounds)).to_lists()
+
+
+def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
+    """Whether each string has a match. Null has none, and nothing matches the empty pattern."""
+    if not pattern:
+        return np.zeros(len(strings), bool)
+    return pc.match_substring_regex(strings, pattern).fill_null(False).to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=1)

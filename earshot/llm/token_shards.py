@@ -26,7 +26,7 @@ from earshot.executors import ship_package
 from earshot.jvm import matching_paths, qualified_path
 from earshot.llm.files import new_file, open_file
 from earshot.llm.ragged import Ragged, bounds_of
-from earshot.llm.tasks import SLICE_BYTES, Columns, arrow_schema, bounded_slices
+from earshot.llm.tasks import Columns, arrow_schema, bounded_slices
 from earshot.llm.token_ids import load_encoder
 from earshot.llm.wavelet import BitPlane, WaveletMatrix
 from earshot.operators.ordering import with_running_totals
@@ -36,6 +36,9 @@ from earshot.sources.storage import materialize
 MAGIC = b"WAVELET1"
 SHARD_TOKENS = 1 << 20
 
+# Words repeat within a batch of texts, so a larger one needs fewer lookups.
+_BATCH_BYTES = 4 << 20
+
 _COUNTS = struct.Struct("<3Q")
 _WRITTEN = "file string, n_docs long, n_tokens long, first_doc_id long, last_doc_id long"
 
@@ -166,7 +169,7 @@ def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, sha
         return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), WaveletMatrix.of(np.concatenate(ids)))
 
     pending: list[tuple] = []
-    for batch in bounded_slices(batches, "text", SLICE_BYTES):
+    for batch in bounded_slices(batches, "text", _BATCH_BYTES):
         ids = load_encoder(definition).encode(batch["text"])
         pending.append((batch["doc_id"], ids.lengths + 1, np.insert(ids.values, ids.bounds[1:], end_id)))
         if sum(len(part) for _, _, part in pending) >= shard_tokens:

@@ -1,9 +1,11 @@
-"""Hashes of all windows of an array at once."""
+"""Hashes of all rows or all windows of an array at once."""
 
 from collections.abc import Callable
 
 import numpy as np
 
+from earshot.llm.ragged import Ragged, bounds_of, positions_in
+
 # The multipliers of the SplitMix64 generator.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -18,6 +20,21 @@ def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+def row_hashes(rows: Ragged, count: int) -> list[np.ndarray]:
+    """``count`` independent 64-bit hashes of each row of bytes. Rows must not be empty or end in a zero byte.
+
+    A row's hash is the sum of the hashes of its chunks of eight bytes, each mixed with its place.
+    """
+    chunk_counts = (rows.lengths + 7) >> 3
+    places, bounds = positions_in(np.zeros_like(chunk_counts), chunk_counts), bounds_of(chunk_counts)
+    from_each_byte = np.ndarray(len(rows.values), "<u8", np.append(rows.values, np.zeros(8, np.uint8)), strides=1)
+    chunks = from_each_byte[np.repeat(rows.bounds[:-1], chunk_counts) + 8 * places]
+    beyond_end = (-8 * rows.lengths & 63).astype(np.uint64)
+    chunks[bounds[1:] - 1] &= ~np.uint64(0) >> beyond_end
+    seeds = (places.view(np.uint64) * count + number + 1 for number in range(count))
+    return [np.diff(mix(mix(chunks, seed), chunks).cumsum()[bounds[1:] - 1], prepend=np.uint64(0)) for seed in seeds]
+
+
 def over_windows(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """One value for each window of ``length`` values, by combining those of its two halves, which may overlap.
 

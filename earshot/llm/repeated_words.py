@@ -16,11 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from earshot.llm import blocks
-from earshot.llm.hashing import mix, over_windows
-from earshot.llm.ragged import Ragged, distinct_rows, split_words
+from earshot.llm.hashing import mix, over_windows, row_hashes
+from earshot.llm.ragged import Ragged, split_words
 from earshot.llm.shared_keys import Continuation, Keys, find_shared
 from earshot.llm.tasks import Columns
 from earshot.sources.storage import materialize
@@ -70,18 +69,15 @@ def remove_repeated_words(
 def _examine(passages: pa.Table, length: int, longer: int, window: int) -> tuple[Keys, Continuation]:
     """The names of all windows of ``length`` words, and how a level's results follow from which are shared."""
     words, bounds = split_words(Ragged.of_bytes(passages["text"]))
-    different, numbers = distinct_rows(words)
-    units = Ragged(numbers, bounds)
+    word_hashes = row_hashes(words, 2 if length >= window else 1)
+    units = Ragged(word_hashes[0], bounds)
     starts = np.flatnonzero(units.fits(length))
     rows = units.row_numbers()[starts]
     doc_ids = blocks.order_ids(passages)[rows]
-    digests = np.frombuffer(b"".join(map(xxh3_128_digest, different.to_pylist())), np.uint64)
-
-    def names(half: int) -> np.ndarray:
-        return over_windows(digests[half::2][numbers], length, mix)[starts]
+    names = [over_windows(hashes, length, mix)[starts] for hashes in word_hashes]
 
     def stretches(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        flags = np.zeros(len(numbers), bool)
+        flags = np.zeros(len(words), bool)
         flags[chosen] = True
         firsts, ends = units.runs(flags)
         return firsts, ends + length - 1
@@ -102,7 +98,7 @@ def _examine(passages: pa.Table, length: int, longer: int, window: int) -> tuple
             "marks": [list(zip(marked["row"].to_pylist(), marked["offset"].tolist(), (ends - firsts).tolist()))],
         }
 
-    return Keys(names(0), doc_ids, names(1) if length >= window else None), results
+    return Keys(names[0], doc_ids, *names[1:]), results
 
 
 def _cut(documents: pa.Table, findings: pa.Table) -> Columns:

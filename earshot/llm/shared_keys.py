@@ -79,11 +79,12 @@ class _Groups:
     """The groups of elements that agree in a major and perhaps a minor number, in ascending order."""
 
     def __init__(self, major: np.ndarray, minor: np.ndarray | None):
-        self.order = np.argsort(major)
-        self.opens = changes(major[self.order])
-        if minor is not None and (changes(minor[self.order]) & ~self.opens).any():
-            self.order = np.lexsort((minor, major))
-            self.opens = changes(major[self.order], minor[self.order])
+        self.order = _roughly_sorted(major)
+        columns = [column[self.order] for column in (major, minor) if column is not None]
+        self.opens = changes(*columns)
+        if (self.opens[1:] & (columns[0][1:] <= columns[0][:-1])).any():
+            exactly = np.lexsort(columns[::-1])
+            self.order, self.opens = self.order[exactly], changes(*(column[exactly] for column in columns))
         self.starts = np.flatnonzero(self.opens)
 
     def first(self, values: np.ndarray) -> np.ndarray:
@@ -101,6 +102,15 @@ class _Groups:
         return per_element
 
 
+def _roughly_sorted(values: np.ndarray) -> np.ndarray:
+    """The order by as many upper bits as leave room for an index, which takes a third of the time of ``argsort``."""
+    index_bits = len(values).bit_length()
+    surplus = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed = values.astype(np.uint64) >> surplus << index_bits | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    return packed.view(np.int64) & (1 << index_bits) - 1
+
+
 def _addresses(keys: Keys, buckets: int) -> np.ndarray:
     """Each key's bucket in the upper half, and what tells it apart there in the lower half."""
     return (keys.hashes >> 32) * buckets >> 32 << 32 | keys.hashes & 0xFFFFFFFF

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.llm import shared_keys
+from earshot.llm.hashing import row_hashes
 from earshot.llm.ragged import Ragged
 from earshot.llm.repeated_bytes import remove_repeated_bytes
 from earshot.llm.repeated_words import remove_repeated_words
@@ -68,6 +70,13 @@ def test_matching_statistics_are_the_longest_matches(rows, queries, longest):
     assert RunIndex(ragged(rows), longest).matching_statistics(ragged(queries)).tolist() == expected
 
 
+def test_only_equal_words_have_equal_hashes():
+    chunks = b"", b"\x00", b"a", b"a" * 7, b"a" * 8, b"b" * 8, b"\x00" * 8
+    words = [b"".join(parts) + b" " for parts in product(chunks, repeat=5)]
+    for hashes in row_hashes(ragged(words), 2):
+        assert len(set(words)) == len(set(hashes >> 24)) == len(set(zip(words, hashes)))
+
+
 def test_copies_add_no_runs_to_the_index():
     text = prose(0, 300).encode()
     once, often = (len(RunIndex(ragged([text] * copies), 50).run_keys) for copies in (1, 40))

@@ -18,7 +18,9 @@ from urllib.parse import quote_from_bytes
 from earshot.llm.files import open_file
 
 # Old crawlers left spaces in addresses and content types, so the fields are found from the IP address and date.
-_COMMON_FIELDS = rb"(?P<url>[A-Za-z][\w+.-]*+:.*?) (?P<ip>[0-9A-Fa-f.:]++|-) (?P<date>\d{8,17}+) (?P<content_type>.{0,256}?)"
+_COMMON_FIELDS = (
+    rb"(?P<url>[A-Za-z][\w+.-]*+:.*?) (?P<ip>[0-9A-Fa-f.:]++|-) (?P<date>\d{8,17}+) (?P<content_type>.{0,256}?)"
+)
 _ARC_HEADERS = {
     1: re.compile(_COMMON_FIELDS + rb" (?P<length>\d{1,18})\r?\n"),
     2: re.compile(
@@ -131,7 +133,8 @@ def to_warc(record: ArcRecord, original: Mapping[str, str] | None = None) -> byt
     """The equivalent WARC 1.1 record; a revisit without the payload if an ``original`` has that already."""
     head, payload = split_http(record.block)
     block = head if original else record.block
-    legacy = {name: quote_from_bytes(value, f"{_URI_CHARACTERS} ") for name, value in record.fields.items() if value != b"-"}
+    given = {name: value for name, value in record.fields.items() if value != b"-"}
+    legacy = {name: quote_from_bytes(value, f"{_URI_CHARACTERS} ") for name, value in given.items()}
     is_capture = record.record_type != "warcinfo"
     headers = {
         "WARC-Type": "revisit" if original else record.record_type,

@@ -66,7 +66,8 @@ def convert_arc(
                     named = record.record_id, record.target_uri, record.warc_date, head.decode("latin-1")
                     yield file, record.offset, *named, sha1_digest(payload), len(payload)
 
-    ranked = _map_files(files, responses, _INDEX).withColumn("rank", F.col("warc_date") if precedence is None else precedence)
+    rank = F.col("warc_date") if precedence is None else precedence
+    ranked = _map_files(files, responses, _INDEX).withColumn("rank", rank)
     index = materialize(ranked.drop("http_head"))
     payload_key, schema = ["payload_digest", "payload_bytes"], arrow_schema(_CONVERTED)
     first = F.min(F.struct("rank", "file", "offset", "record_id", "target_uri", "warc_date")).alias("original")
@@ -109,7 +110,8 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
                 head, payload = split_http(block)
                 declared = headers.get("warc-block-digest", "")
                 is_intact = declared == sha1_digest(block) if declared.startswith("sha1:") else None
-                content = headers.get("warc-payload-digest"), len(payload), is_intact, payload if with_payloads else None
+                returned = payload if with_payloads else None
+                content = headers.get("warc-payload-digest"), len(payload), is_intact, returned
                 yield file, *map(headers.get, _COPIED_HEADERS), head.decode("latin-1"), *content
 
     rows = _map_files(_files_under(spark, root, "*.{warc,warc.gz}"), records, _RECORDS)

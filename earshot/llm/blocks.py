@@ -29,7 +29,7 @@ LAST_ID = np.iinfo(np.int64).max
 def document_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Stored blocks of whole documents, made without a shuffle. A block has the number of its first row."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    passages = numbered.selectExpr("row AS home", "row", "bigint(doc_id) AS doc_id", "0L AS offset", "binary(text) AS text")
+    passages = numbered.selectExpr("row AS home", "row", "bigint(doc_id)", "0L AS offset", "binary(text)")
 
     def at_home(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.set_column(0, "home", pa.repeat(batch["row"][0], batch.num_rows))
@@ -47,7 +47,9 @@ def total_size(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("size")).first()[0] or 0
 
 
-def map_blocks(blocks: DataFrame, notes: DataFrame, use: Callable[[pa.Table, pa.Table], Columns], ddl: str) -> DataFrame:
+def map_blocks(
+    blocks: DataFrame, notes: DataFrame, use: Callable[[pa.Table, pa.Table], Columns], ddl: str
+) -> DataFrame:
     """The rows that ``use`` makes from each block's passages and the ``notes`` that have its ``block`` number."""
     schema = arrow_schema(ddl)
 

@@ -35,7 +35,7 @@ def row_hashes(rows: Ragged, count: int) -> list[np.ndarray]:
     return [np.diff(mix(mix(chunks, seed), chunks).cumsum()[bounds[1:] - 1], prepend=np.uint64(0)) for seed in seeds]
 
 
-def over_windows(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def over_windows(values: np.ndarray, length: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """One value for each window of ``length`` values, by combining those of its two halves, which may overlap.
 
     With :func:`mix` that is a hash of the window, and with ``np.minimum`` its least value.

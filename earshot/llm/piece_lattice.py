@@ -123,7 +123,9 @@ class Lattice:
             forward[level] = np.where(is_joint[level], 0.0, best)
         self.best, self.margins = self._trace_back(nodes, edge_bounds[:-1], is_joint)
 
-    def _trace_back(self, nodes: np.ndarray, first_edges: np.ndarray, is_joint: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    def _trace_back(
+        self, nodes: np.ndarray, first_edges: np.ndarray, is_joint: np.ndarray
+    ) -> tuple[Ragged, np.ndarray]:
         """Follow the first edge without loss back from every joint; of equal ones that is the longest piece."""
         lossless = np.flatnonzero(self._losses == 0)
         chosen, second_best = np.zeros(len(is_joint), np.int64), np.full(len(is_joint), np.inf)

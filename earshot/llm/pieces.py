@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.piece_lattice import Lattice, Vocabulary
-from earshot.llm.ragged import Ragged, distinct_rows
+from earshot.llm.ragged import Ragged, bounds_of, distinct_rows
 from earshot.llm.tasks import Columns, map_column
 
 N_BEST = 5
@@ -29,7 +29,9 @@ _ENCODED = (
 _SPACE = ord(" ")
 
 
-def encode_n_best(docs: DataFrame, model_path: str, n_best: int = N_BEST, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode_n_best(
+    docs: DataFrame, model_path: str, n_best: int = N_BEST, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The ``keep`` columns of every row, the ``ids`` of its best segmentation, and up to ``n_best - 1`` next best.
 
     The best has ``n_pieces`` and a ``score``, and ``round_trip`` says that it decodes to the text. Each of the
@@ -77,7 +79,8 @@ def decode(encoded: DataFrame, model_path: str, keep: Sequence[str] = ("doc_id",
     def spell(ids: pa.Array) -> Columns:
         return {"text": _spelled(load_vocabulary(model), Ragged.of_lists(ids)).to_binary()}
 
-    spelled = map_column(encoded, F.transform("ids", lambda id_: F.coalesce(id_, F.lit(-1))), spell, "text binary", keep)
+    without_nulls = F.transform("ids", lambda id_: F.coalesce(id_, F.lit(-1)))
+    spelled = map_column(encoded, without_nulls, spell, "text binary", keep)
     return spelled.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
@@ -89,7 +92,7 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 def segment(vocabulary: Vocabulary, texts: Ragged, n_best: int) -> Columns:
     """Encode a batch. No piece spans two words, so each different word needs its part of the lattice only once."""
     filled = texts.lengths > 0
-    spaced = Ragged(np.insert(texts.values, texts.bounds[:-1][filled], _SPACE), texts.bounds + np.append(0, filled.cumsum()))
+    spaced = Ragged(np.insert(texts.values, texts.bounds[:-1][filled], _SPACE), texts.bounds + bounds_of(filled))
     is_space = spaced.values == _SPACE
     words, word_bounds = spaced.cut(is_space & ~np.roll(is_space, 1))
     different, numbers = distinct_rows(words)

@@ -17,8 +17,11 @@ _DAY_RADICES = 17, 4297
 
 _DIGIT = "[0-9]"
 _NUMBER = "[0-9]+"
+# Letters are those of scripts with case. Other scripts need no space before or after a value.
+ALPHANUMERIC = r"\p{LC}0-9"
+_ADDRESS = rf"[{ALPHANUMERIC}][{ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{ALPHANUMERIC}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
 # Any letter or digit of an e-mail address but those of its last label.
-_ADDRESS_SYMBOL = r"[\p{L}0-9](?=.*\.)"
+_ADDRESS_SYMBOL = rf"[{ALPHANUMERIC}](?=.*\.)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _UNASSIGNED_AREA = 666
 
@@ -70,7 +73,9 @@ def _read_card(value: Column) -> Column:
     """The first digit, which tells the card network, stays; the last follows from the others."""
     return let(
         _numbers(value, _DIGIT),
-        lambda digits: F.when(_luhn_digit(_from(digits, 0, 1)) == F.element_at(digits, -1), _decimal(_from(digits, 1, 1))),
+        lambda digits: F.when(
+            _luhn_digit(_from(digits, 0, 1)) == F.element_at(digits, -1), _decimal(_from(digits, 1, 1))
+        ),
     )
 
 
@@ -175,7 +180,7 @@ def _date_format(layout: str, pattern: str) -> Format:
 
 # Where two patterns match the same text, the earlier one decides.
 FORMATS = (
-    Format("email", r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}", _read_email, _write_email),
+    Format("email", _ADDRESS, _read_email, _write_email),
     Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?", _read_iban, _write_iban),
     Format("card", r"\d{14,19}|4\d{12}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_social_security, _write_social_security),

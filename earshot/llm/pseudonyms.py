@@ -11,21 +11,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.pii_formats import FORMATS, Format, fill, let
+from earshot.llm.pii_formats import ALPHANUMERIC, FORMATS, Format, fill, let
 
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 FEISTEL_STEPS = 10
 
 # A value is no part of a longer word or dotted number, though the time of day may follow a date.
 _CANDIDATE = (
-    r"(?<![\p{IsLatin}0-9])(?<![0-9]\.)"
+    rf"(?<![{ALPHANUMERIC}])(?<![0-9]\.)"
     f"(?:{'|'.join(form.pattern for form in FORMATS)})"
-    r"(?:(?![\p{IsLatin}0-9]|\.[0-9])|(?=T\d\d:))"
+    rf"(?:(?![{ALPHANUMERIC}]|\.[0-9])|(?=T\d\d:))"
 )
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
-    """All rows and columns, with the valid values of ``FORMATS`` in ``text`` replaced, and a list of the ``pseudonyms``.
+    """All rows and columns, with the valid values of ``FORMATS`` in ``text`` replaced and listed as ``pseudonyms``.
 
     Each entry of the list has the ``kind`` and the new ``value``. Texts keep their length in characters and
     everything else in them, such as numbers that fail their check and impossible dates. A date with slashes is read
@@ -84,7 +84,8 @@ def _replacement(value: Column, secret: str) -> Column:
             symbols = feistel(numeral["symbols"], numeral["radices"], F.concat(F.lit(secret), kind))
             written = let(symbols, lambda mixed: chosen(lambda form: form.write(value, mixed)))
             is_valid = numeral.isNotNull()
-            return F.struct(F.when(is_valid, kind).alias("kind"), F.when(is_valid, written).otherwise(value).alias("value"))
+            replaced = F.when(is_valid, written).otherwise(value)
+            return F.struct(F.when(is_valid, kind).alias("kind"), replaced.alias("value"))
 
         return let(chosen(lambda form: form.read(value)), permuted)
 

@@ -103,7 +103,8 @@ def _matched(excerpts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     loads = materialize(excerpts.groupBy("owner").agg(lanes.alias("lanes"), all_bytes.alias("size")))
     shards = math.ceil(blocks.total_size(loads) / shard_bytes) or 1
 
-    laned = join_spread(excerpts, materialize(loads.where("lanes > 1").drop("size")), "owner", "left").fillna({"lanes": 1})
+    busy_owners = materialize(loads.where("lanes > 1").drop("size"))
+    laned = join_spread(excerpts, busy_owners, "owner", "left").fillna({"lanes": 1})
     one_lane = F.array(F.pmod(F.xxhash64("row", "offset"), "lanes"))
     laned = laned.withColumn("lane", F.explode(F.when(is_own, F.expr("sequence(0L, lanes - 1)")).otherwise(one_lane)))
     shard = F.pmod(F.xxhash64("owner", "lane"), shards).alias("shard")
@@ -129,7 +130,7 @@ def _match_shard(excerpts: pa.Table, window: int) -> list[Columns]:
     def passages(flags: np.ndarray, with_text: bool) -> Columns:
         starts, ends = texts.runs(flags)
         ends = ends + window - 1
-        text = Ragged.of_spans(texts.values, starts, ends).to_binary() if with_text else pa.nulls(len(starts), pa.binary())
+        text = Ragged.of_spans(texts.values, starts, ends).to_binary() if with_text else [None] * len(starts)
         return {**blocks.locate(later, texts, starts), "text": text, "length": ends - starts}
 
     return [passages(fills_window, False), passages(texts.fits(window) & ~fills_window, True)]

@@ -43,8 +43,8 @@ def remove_repeated_words(
 
     Words lie between ASCII white space and compare exactly. One is removed if it lies in ``window`` words that also
     occur in a document with a smaller id, as that was given; the others are joined by single spaces.
-    ``longest_shared`` is the last level from ``window`` on at which the row shares one with any other document, or zero. The
-    larger a corpus, the more short windows it repeats by chance, and the more a higher ``first_level`` saves.
+    ``longest_shared`` is the last level from ``window`` on at which the row shares one with any other document, or
+    zero. The larger a corpus, the more short windows it repeats by chance, and the more a higher ``first_level`` saves.
 
     Null and empty texts have no words. A text longer than a block is a block alone. Rows that share an id are one
     document and each get a result; a null id counts as the largest. An empty table gives no rows, and other columns

@@ -93,7 +93,8 @@ def close_links(distinct: DataFrame, radius: int, tile_size: int, sheet_size: in
     tiles = materialize(dealt.groupBy(*_TILE).agg(F.collect_list("fingerprint").alias("tile")))
 
     within_radius = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones")
-    visitors = tiles.select("sheet", F.struct("ones", "part").alias("home"), F.col("tile").alias("visitor"), within_radius)
+    home = F.struct("ones", "part").alias("home")
+    visitors = tiles.select("sheet", home, F.col("tile").alias("visitor"), within_radius)
     visits = visitors.join(parts, ["sheet", "ones"]).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     each_pair_once = visits.where(F.col("home") <= F.struct("ones", "part"))
     # Comparing costs far more than the tiles' bytes suggest, so the partitions must not be merged by size.
@@ -118,7 +119,8 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int, s
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = join_spread(linked, linked.groupBy("component").agg(first_key.alias("leader")), "component")
     classes = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
-    return join_spread(prints, classes.select("fingerprint", F.coalesce("leader", "key").alias("leader")), "fingerprint")
+    led = classes.select("fingerprint", F.coalesce("leader", "key").alias("leader"))
+    return join_spread(prints, led, "fingerprint")
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:

@@ -43,7 +43,7 @@ def map_column(
     keep: Sequence[str],
     slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The ``keep`` columns of each row, followed by those of ``ddl``, which ``compute`` makes from slices of ``source``.
+    """The ``keep`` columns of each row and those of ``ddl``, which ``compute`` makes from slices of ``source``.
 
     A computed column replaces a kept one of the same name.
     """

@@ -78,7 +78,9 @@ class Shard:
         return cls(pa.array(doc_ids.view("<i8"), mask=is_null.view(bool)), bounds, tokens)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+) -> None:
     """Encode every whole text, add ``end_id`` to each, and store the ids in a folder that holds nothing yet.
 
     A shard is closed with the batch of documents that brings it to ``shard_tokens``; no document is split. A null or
@@ -104,7 +106,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     written = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
     totals = with_running_totals(written, {"end": F.col("n_tokens")}, ["file"])
-    totals.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(f"{folder}/manifest")
+    manifest = totals.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +169,8 @@ def find_tokens(spark: SparkSession, folder: str, ids: Sequence[int]) -> DataFra
 def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int) -> Iterator[Shard]:
     def joined(parts: list[tuple]) -> Shard:
         doc_ids, lengths, ids = zip(*parts)
-        return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), WaveletMatrix.of(np.concatenate(ids)))
+        tokens = WaveletMatrix.of(np.concatenate(ids))
+        return Shard(pa.concat_arrays(doc_ids), bounds_of(np.concatenate(lengths)), tokens)
 
     pending: list[tuple] = []
     for batch in bounded_slices(batches, "text", _BATCH_BYTES):
@@ -179,7 +183,9 @@ def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, sha
         yield joined(pending)
 
 
-def _map_shards(manifest: DataFrame, folder: str, use: Callable[[Shard, int], Iterator[Columns]], ddl: str) -> DataFrame:
+def _map_shards(
+    manifest: DataFrame, folder: str, use: Callable[[Shard, int], Iterator[Columns]], ddl: str
+) -> DataFrame:
     spark = manifest.sparkSession
     ship_package(spark)
     root, schema = qualified_path(spark, folder), arrow_schema(ddl)

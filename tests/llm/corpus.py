@@ -25,7 +25,9 @@ def prose(seed: int, words: int) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        return draw.choice(_COMMON_WORDS) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
+        if draw.random() < 0.3:
+            return draw.choice(_COMMON_WORDS)
+        return "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
 
     return "".join(word() + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for _ in range(words)).rstrip()
 
@@ -45,7 +47,7 @@ def odd_documents() -> list[Document]:
     """Copies, near copies and shared passages, among null, empty, periodic, foreign and long texts and odd ids."""
     passage, line, original = prose(1, 70), prose(2, 15), prose(3, 400)
     texts = [
-        *(None, "", " \t\n\x0b\x0c\r ", "one", "Two words", "TWO  WORDS", "nul\x00byte and no break\x85here"),
+        *(None, "", " \t\n\x0b\x0c\r ", "one", "Two words", "TWO  WORDS", "nul\x00byte and\u00a0no\u2003break\x85here"),
         *("漢字かな交じり文" * 20, "前" + "漢字かな交じり文" * 9, "🎵 " * 40, "🎵 " * 39 + "🎶", "a" * 3000, "a" * 49, "a" * 50),
         *("la " * 200, "la " * 13, "la " * 12, f"{line}\n" * 12),
         *(prose(10 + number, 20 + 9 * number) for number in range(25)),
@@ -57,7 +59,8 @@ def odd_documents() -> list[Document]:
     ]
     ids = random.Random(0).sample(range(-50, 1000), len(texts))
     lone, late = prose(5, 80), prose(6, 80)
-    odd_ids = [(2000, lone), (2000, lone), (2001, prose(7, 60)), (2001, passage), (None, late), (None, None), (2**62, late)]
+    odd_ids = [(2000, lone), (2000, lone), (2001, prose(7, 60)), (2001, passage)]
+    odd_ids += [(None, late), (None, None), (2**62, late)]
     return [*zip(ids, texts), *odd_ids]
 
 

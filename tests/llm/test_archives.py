@@ -14,6 +14,7 @@ from earshot.llm.archives import convert_arc, read_warc
 from tests.llm.corpus import in_order
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
+LONG = b"x" * 5_000_000
 
 
 def record(url: str, block: bytes, date: str = "19961104142103", version: int = 1, kind: str = "text/html") -> bytes:
@@ -22,7 +23,8 @@ def record(url: str, block: bytes, date: str = "19961104142103", version: int =
 
 
 def version_block(version: int) -> bytes:
-    return record("filedesc://made-up.arc", b"%d 0 Tests\nURL and the other field names\n" % version, version=version, kind="text/plain")
+    content = b"%d 0 Tests\nURL and the other field names\n" % version
+    return record("filedesc://made-up.arc", content, version=version, kind="text/plain")
 
 
 def digest_of(content: bytes) -> str:
@@ -56,7 +58,8 @@ def test_ids_are_unique_and_the_same_in_every_conversion():
 
 def test_joined_files_of_both_versions_and_other_protocols():
     lookup = record("dns:example.org", b"192.0.2.7", "200102030405", version=2, kind="text/dns")
-    records, _ = converted(version_block(2) + lookup + version_block(1) + record("ftp://example.org/f", b"", kind="no-type"))
+    download = record("ftp://example.org/f", b"", kind="no-type")
+    records, _ = converted(version_block(2) + lookup + version_block(1) + download)
     assert [(headers["warc-type"], headers["content-type"], headers["warc-date"]) for headers, _ in records[1::2]] == [
         ("resource", "text/dns", "2001-02-03T04:05:00Z"),
         ("resource", "application/octet-stream", "1996-11-04T14:21:03Z"),
@@ -64,7 +67,8 @@ def test_joined_files_of_both_versions_and_other_protocols():
 
 
 def test_damage_is_passed_over_and_reported():
-    good, undated = record("http://example.org/", HEAD + b"page"), record("http://example.org/", b"lost", "19961399000000")
+    good = record("http://example.org/", HEAD + b"page")
+    undated = record("http://example.org/", b"lost", "19961399000000")
     records, reader = converted(version_block(1) + b"noise\n" + undated + good + good[:-3])
     assert [(headers.get("warc-truncated"), block) for headers, block in records[1:]] == [
         (None, HEAD + b"page"),
@@ -85,11 +89,13 @@ def source(tmp_path_factory) -> str:
 
     folder = tmp_path_factory.mktemp("old crawl")
     (folder / "inner").mkdir()
-    plain = [version_block(1), capture("a", b"same", 2001), capture("b", b"", 2001), capture("long", b"x" * 5_000_000, 2001)]
-    members = [version_block(2), capture("c", b"same", 1999, 2), capture("d", b"", 2001, 2), *[capture("e", b"flood", 2002, 2)] * 900]
+    plain = [version_block(1), capture("a", b"same", 2001), capture("b", b"", 2001), capture("long", LONG, 2001)]
+    members = [version_block(2), capture("c", b"same", 1999, 2), capture("d", b"", 2001, 2)]
+    members += [capture("e", b"flood", 2002, 2)] * 900
     (folder / "first.arc").write_bytes(b"".join(plain))
     (folder / "inner" / "second.arc.gz").write_bytes(b"".join(map(gzip.compress, members)))
-    (folder / "cut.arc.gz").write_bytes(gzip.compress(version_block(1)) + gzip.compress(capture("f", b"lost", 2003))[:30])
+    cut_short = gzip.compress(capture("f", b"lost", 2003))[:30]
+    (folder / "cut.arc.gz").write_bytes(gzip.compress(version_block(1)) + cut_short)
     (folder / "notes.txt").write_text("no archive")
     return str(folder)
 
@@ -109,7 +115,7 @@ def test_each_payload_is_stored_once_across_files(cluster, source, tmp_path):
     ]
     assert revisits_in(cluster, str(tmp_path)) == {("a", "c"), ("d", "b"), ("e", "e")}
     records = read_warc(cluster, str(tmp_path)).collect()
-    assert sorted(row.payload for row in records if row.record_type == "response") == [b"", b"flood", b"same", b"x" * 5_000_000]
+    assert sorted(row.payload for row in records if row.record_type == "response") == [b"", b"flood", b"same", LONG]
     assert all(row.is_intact for row in records)
     with pytest.raises(FileExistsError):
         convert_arc(cluster, source, str(tmp_path))

@@ -11,15 +11,16 @@ from tests.support import frame
 
 ITEM = prose(900, 40)
 ITEMS = [
-    *((10, ITEM), (10, ITEM), (9, ITEM.upper()), (100, " ".join(ITEM.split()[20:])), (2, prose(1, 70)), (3, "la " * 11)),
-    *((4, "Two, WORDS!"), (5, "one"), (6, "seven small words that are one window"), (7, None), (8, "?!"), (None, prose(2, 15))),
+    *((10, ITEM), (10, ITEM), (9, ITEM.upper()), (100, " ".join(ITEM.split()[20:]))),
+    *((2, prose(1, 70)), (3, "la " * 11), (None, prose(2, 15))),
+    *((4, "Two, WORDS!"), (5, "one"), (6, "seven small words that are one window"), (7, None), (8, "?!")),
 ]
 
 
 def planted_documents() -> list[tuple]:
     words, draw = ITEM.split(), random.Random(0)
     excerpts = [" -- ".join(words[start : start + size]) for size in (9, 10, 11, 25) for start in range(0, 30, 3)]
-    texts = [f"{prose(number, draw.randrange(9))} {excerpt} {prose(-number, draw.randrange(9))}" for number, excerpt in enumerate(excerpts)]
+    texts = [f"{prose(1, draw.randrange(9))} {excerpt} {prose(8, draw.randrange(9))}" for excerpt in excerpts]
     texts += [f"{ITEM} and again {ITEM}", "Seven small words_that are ONE window.", "seven small words that are"]
     return [*odd_documents(), *enumerate(texts, 3000), (None, ITEM), (4000, ITEM), (4000, ITEM), (4000, "clean")]
 
@@ -37,8 +38,9 @@ def expected_hits(documents: list, items: list) -> list[tuple]:
     sizes, rows = {len(window) for window in holders}, []
     for doc_id, text in documents:
         words = words_of(text)
-        found = [(at, at + size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in holders]
-        item_ids = {str(item_id) for start, end in found for item_id in holders[words[start:end]] if item_id is not None}
+        spans = ((start, start + size) for size in sizes for start in range(len(words) - size + 1))
+        found = [(start, end) for start, end in spans if words[start:end] in holders]
+        item_ids = map(str, {item_id for start, end in found for item_id in holders[words[start:end]]} - {None})
         rows.append((doc_id, len(words), spans_of(at for span in found for at in range(*span)), sorted(item_ids)))
     return in_order(rows)
 
@@ -57,7 +59,8 @@ def test_hits_equal_brute_force(cluster, monkeypatch, gram, broadcast_rows):
 def test_winnowing_keeps_the_leftmost_least_hash_of_each_window_once(spark):
     words = [*words_of(prose(0, 500)), *["la"] * 30]
     texts = frame(spark, [(words, 10)], "words array<string>, length int")
-    grams = [row[0] for row in frame(spark, [(words[at : at + 5],) for at in range(len(words) - 4)], "gram array<string>").select(F.xxhash64("gram")).collect()]
+    listed = frame(spark, [(words[at : at + 5],) for at in range(len(words) - 4)], "gram array<string>")
+    grams = [row[0] for row in listed.select(F.xxhash64("gram")).collect()]
     expected = {min((grams[at], at) for at in range(start, start + 6)) for start in range(len(words) - 9)}
     assert in_order(winnow(texts, 5).drop("length")) == in_order(expected)
     assert len(expected) < 0.4 * len(words)

@@ -38,7 +38,8 @@ def best_scores(text: str, count: int) -> list[float]:
     for end in range(1, len(spaced) + 1):
         steps = [(start, scores[spaced[start:end]]) for start in range(end) if spaced[start:end] in scores]
         steps += [] if spaced[end - 1] in scores else [(end - 1, unknown)]
-        best.append(sorted((earlier + score for start, score in steps for earlier in best[start]), reverse=True)[:count])
+        totals = (earlier + score for start, score in steps for earlier in best[start])
+        best.append(sorted(totals, reverse=True)[:count])
     return best[-1]
 
 
@@ -69,11 +70,13 @@ def test_all_segmentations_differ_and_decode_to_the_text(spark):
     documents = [*odd_documents(), (3000, "  two  spaces, a sign ▁ and <s> <0x41> "), (3001, " " * 100)]
     encoded = encode_n_best(documents_of(spark, documents), tokenizer_file(PIECE_MODEL), keep=["doc_id", "text"])
     assert in_order(encoded.select("doc_id", "round_trip")) == in_order((doc_id, True) for doc_id, _ in documents)
-    assert in_order(decode(encoded, tokenizer_file(PIECE_MODEL))) == in_order((row, text or "") for row, text in documents)
+    decoded = decode(encoded, tokenizer_file(PIECE_MODEL))
+    assert in_order(decoded) == in_order((doc_id, text or "") for doc_id, text in documents)
 
     paths = segmentations(encoded, ["text"]).distinct().collect()
     assert all(library().decode(path.ids) == (path.text or "") for path in paths)
-    assert len({(path.text, path.rank) for path in paths}) == len({(path.text, *path.ids) for path in paths}) == len(paths)
+    assert len({(path.text, path.rank) for path in paths}) == len(paths)
+    assert len({(path.text, *path.ids) for path in paths}) == len(paths)
     assert {path.rank for path in paths} == {1, 2, 3, 4, 5}
 
 

@@ -35,8 +35,9 @@ def session(spark):
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
+    texts = CLEAN | JUNK | PLANTED
     tables = {
-        "documents": (DOCUMENTS, [(doc_id, text, "en", None, None) for doc_id, text in (CLEAN | JUNK | PLANTED).items()]),
+        "documents": (DOCUMENTS, [(doc_id, text, "en", None, None) for doc_id, text in texts.items()]),
         "labels": ("doc_id long, quality int", [(doc_id, int(doc_id in CLEAN)) for doc_id in [*CLEAN, *JUNK][::2]]),
         "benchmark": ("item_id long, text string", [(1, ITEM)]),
     }

@@ -100,8 +100,8 @@ def test_different_days_get_different_pseudonyms(spark):
 def test_values_are_found_side_by_side_and_at_the_end_of_a_long_text(spark):
     values = ["+1 (202) 555-0143", "203.0.113.77", "4111111111111111", "rené.é@example.fr", "2020-01-31T10:00"]
     opening = prose(0, 50_000)
-    (text,) = rewritten(spark, [f"{opening} {' '.join(values)} 卡号4111111111111111。"])
-    assert text.startswith(opening) and "T10:00" in text
+    (text,) = rewritten(spark, [f"{opening} {' '.join(values)} 卡号4111111111111111邮箱{values[3]}谢谢"])
+    assert text.startswith(opening) and re.search(r"T10:00 卡号\d{16}邮箱[a-z.@]+\.fr谢谢$", text)
     assert not any(value in text for value in values)
 
 

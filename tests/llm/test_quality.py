@@ -24,7 +24,7 @@ def counts_of(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-@given(st.lists(st.none() | st.text("ab é#🎵\n\r\x0b\x1c ", max_size=60), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text("ab é#🎵\n\r\x0b\x1c\u00a0", max_size=60), min_size=1, max_size=5))
 @settings(deadline=None, database=None)
 def test_statistics_equal_plain_counting(texts):
     statistics = rule_statistics(pa.array(texts, pa.string()))
@@ -43,7 +43,8 @@ def test_without_labels_only_the_limits_reject(spark):
         failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
         return doc_id, *counts, failed, not failed
 
-    assert in_order(verdicts.select("doc_id", *COUNTS, "base_failed", "kept")) == in_order(expected(*row) for row in documents)
+    judged = verdicts.select("doc_id", *COUNTS, "base_failed", "kept")
+    assert in_order(judged) == in_order(expected(*row) for row in documents)
 
 
 def test_a_forest_scores_outliers_highest():
@@ -55,12 +56,14 @@ def test_a_forest_scores_outliers_highest():
 
 def test_equal_points_get_the_neutral_score():
     points = np.ones((20, 3))
-    assert np.allclose(IsolationForest.fit(points, np.ones(20, bool), trees=5, tree_points=256, seed=0).scores(points), 0.5)
+    forest = IsolationForest.fit(points, np.ones(20, bool), trees=5, tree_points=256, seed=0)
+    assert np.allclose(forest.scores(points), 0.5)
 
 
 def test_labels_decide_how_unusual_is_too_unusual(spark):
     # Every tenth text is deliberately garbled for the test.
-    texts = [prose(number, 300) if number % 10 else prose(number, 300).upper().replace(" ", "!!# ") for number in range(200)]
+    texts = [prose(number, 300) for number in range(200)]
+    texts[::10] = [text.upper().replace(" ", "!!# ") for text in texts[::10]]
     docs = documents_of(spark, enumerate(texts))
     strict = [(number, int(number % 10 > 0)) for number in range(100)] + [(None, 0), (1, None), (3, 1), (999, 0)]
     lenient = [(number, 1) for number in range(100)]

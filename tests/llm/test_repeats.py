@@ -35,7 +35,8 @@ def without_repeats(documents: list[tuple[int | None, Sequence]], window: int) -
     for doc_id, units in documents:
         starts = (at for at in range(len(units) - window + 1) if first[units[at : at + window]] < rank_of(doc_id))
         removed = {at for start in starts for at in range(start, start + window)}
-        rows.append((doc_id, len(units), spans_of(removed), [unit for at, unit in enumerate(units) if at not in removed]))
+        kept = [unit for at, unit in enumerate(units) if at not in removed]
+        rows.append((doc_id, len(units), spans_of(removed), kept))
     return rows
 
 
@@ -83,7 +84,9 @@ def test_copies_add_no_runs_to_the_index():
     assert often <= once + 2
 
 
-@pytest.mark.parametrize("window, block_bytes, shard_bytes", [(50, 1 << 21, 1 << 20), (50, 20_000, 4000), (7, 50_000, 50_000)])
+@pytest.mark.parametrize(
+    "window, block_bytes, shard_bytes", [(50, 1 << 21, 1 << 20), (50, 20_000, 4000), (7, 50_000, 50_000)]
+)
 def test_repeated_bytes_equal_brute_force(cluster, monkeypatch, window, block_bytes, shard_bytes):
     monkeypatch.setattr(shared_keys, "BUCKET_KEYS", block_bytes // 10)
     result = remove_repeated_bytes(documents_of(cluster, odd_documents()), window, block_bytes, shard_bytes)
@@ -107,7 +110,8 @@ def test_doubling_goes_on_until_no_window_is_shared(spark):
 def test_matches_do_not_cross_documents(spark):
     text = prose(0, 30)[:80]
     documents = [(1, text[:40]), (2, text[40:]), (3, text)]
-    assert [row[2] for row in in_order(remove_repeated_bytes(documents_of(spark, documents).coalesce(1)))] == [[], [], []]
+    result = remove_repeated_bytes(documents_of(spark, documents).coalesce(1))
+    assert in_order(result.select("removed")) == [([],)] * 3
 
 
 @pytest.mark.parametrize("remove, nothing", [(remove_repeated_bytes, (b"",)), (remove_repeated_words, ("", 0))])

@@ -37,7 +37,8 @@ def expected_classes(documents: list) -> list[tuple]:
     printed = [(doc_id, fingerprint_of(text)) for doc_id, text in documents]
     prints = {bits for _, bits in printed}
     classes = classes_of(prints, all_links(prints, 4))
-    leaders = {bits: min((doc_id for doc_id, other in printed if other in classes[bits]), key=rank_of) for bits in prints}
+    members = {bits: [doc_id for doc_id, other in printed if other in classes[bits]] for bits in prints}
+    leaders = {bits: min(doc_ids, key=rank_of) for bits, doc_ids in members.items()}
     return in_order((doc_id, bits, leaders[bits]) for doc_id, bits in printed)
 
 
@@ -80,7 +81,7 @@ def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs)
     leading = {(doc_id, bits) for doc_id, bits, leader in expected_classes(odd_documents()) if doc_id == leader}
     assert kept.columns == docs.columns
-    assert in_order((doc_id, fingerprint_of(text)) for doc_id, text in kept.select("doc_id", "text").collect()) == in_order(leading)
+    assert in_order((row.doc_id, fingerprint_of(row.text)) for row in kept.collect()) == in_order(leading)
 
 
 def test_no_documents_make_no_classes(spark):

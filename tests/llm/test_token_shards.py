@@ -13,12 +13,20 @@ from tokenizers import Tokenizer
 
 from earshot.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from earshot.llm.token_ids import Encoder
-from earshot.llm.token_shards import Shard, count_tokens, find_tokens, read_manifest, read_tokens, tokens_between, write_tokens
+from earshot.llm.token_shards import (
+    Shard,
+    count_tokens,
+    find_tokens,
+    read_manifest,
+    read_tokens,
+    tokens_between,
+    write_tokens,
+)
 from earshot.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents_of, in_order, odd_documents, rank_of
 
 END_ID = 2
-FRAGMENTS = [*"aZ9.'é×漢🎵́ \n\t\x1c\x7f\x85  ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9.'é×漢🎵\u0301 \n\t\x1c\x7f\x85\u00a0\u2003", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -33,7 +41,8 @@ def ids_of(text: str | None, name: str = BYTE_TOKENIZER) -> list[int]:
 @pytest.fixture(scope="module")
 def folder(cluster, tmp_path_factory) -> str:
     path = str(tmp_path_factory.mktemp("with space") / "tokens")
-    write_tokens(documents_of(cluster, odd_documents()), path, tokenizer_file(BYTE_TOKENIZER), END_ID, shard_tokens=1000)
+    docs = documents_of(cluster, odd_documents())
+    write_tokens(docs, path, tokenizer_file(BYTE_TOKENIZER), END_ID, shard_tokens=1000)
     return path
 
 
@@ -43,7 +52,7 @@ def stored(spark, folder) -> list:
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
+@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
 @settings(deadline=None, database=None, max_examples=300)
 def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     encoded = tokenizers(name)[1].encode(pa.array(texts, pa.string()))
@@ -66,7 +75,8 @@ def test_shards_hold_all_documents_in_order(spark, folder, stored):
     assert [row.doc_id for row in stored] == sorted((doc_id for doc_id, _ in expected), key=rank_of)
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(len(row.ids) for row in stored))
     assert read_manifest(spark, folder).count() == len(list(Path(folder).glob("*.wavelet"))) > 1
-    assert sum(path.stat().st_size for path in Path(folder).glob("*.wavelet")) < 1.5 * sum(row.n_tokens for row in stored)
+    stored_bytes = sum(path.stat().st_size for path in Path(folder).glob("*.wavelet"))
+    assert stored_bytes < 1.5 * sum(row.n_tokens for row in stored)
 
 
 def test_tokens_are_accessed_counted_and_found_in_the_files(spark, folder, stored):

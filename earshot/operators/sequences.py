@@ -33,7 +33,8 @@ def sessions(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
         )
     )
     slots = slot_songs.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("played_at").alias("last"))
-    placed_songs = slot_songs.drop("first").join(_with_session_start(slots, "first", "last", gap_sec), ["user_id", "slot"])
+    placed_slots = _with_session_start(slots, "first", "last", gap_sec)
+    placed_songs = slot_songs.drop("first").join(placed_slots, ["user_id", "slot"])
     return _session_totals(placed_plays).unionByName(_session_totals(placed_songs))
 
 

@@ -70,7 +70,8 @@ def frequent_sets(fandom: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:
     grown, extended = members, F.array_append("artists", F.col("artist")).alias("artists")
     while not levels or not levels[-1].isEmpty():
         confirmed = join_spread(members, links, "last", like=grown).join(weighted, ["user_id", "artist"], "left_semi")
-        earlier, grown = grown, materialize(confirmed.select("user_id", "weight", extended, F.col("artist").alias("last")))
+        longer = confirmed.select("user_id", "weight", extended, F.col("artist").alias("last"))
+        earlier, grown = grown, materialize(longer)
         release(earlier)
         counted = grown.groupBy("artists").agg(F.sum("weight").alias("count"))
         levels.append(materialize(counted.where(F.col("count") >= min_fans)))

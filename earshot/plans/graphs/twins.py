@@ -38,7 +38,7 @@ def similar_accounts(pairs: DataFrame, threshold: float = MIN_SIMILARITY, min_so
     candidates = materialize(_candidates(materialize(_prefixes(lists, threshold)), threshold))
 
     similarity = F.col("shared_songs") / (F.col("sizes") - F.col("shared_songs"))
-    similar = _counted_out(candidates, lists).select("user_id", "smaller", "shared_songs", similarity.alias("similarity"))
+    similar = _counted_out(candidates, lists).withColumn("similarity", similarity).drop("sizes")
     equal = leaders.where(F.col("weight") > 1).select("user_id", "user_id", "size", F.lit(1.0))
     links = similar.where(F.col("similarity") >= threshold).union(equal)
     accounts = join_spread(signatures, leaders.select("signature", F.col("user_id").alias("leader")), "signature")

@@ -51,11 +51,13 @@ def refresh_reports(
     this_week = added_up(totals.where(F.col("played_at") >= instant(week_start)), "song_id")
     chart = songs.select("song_id", "title", "artist").join(this_week, "song_id")
     mean = F.try_divide("total_sec", "timed_plays").alias("avg_duration_sec")
+    listen_time = added_up(totals, "song_id", sums=_SUMS).select("song_id", mean, "play_count")
+    mood_plays = cataloged.withColumnRenamed("play_count", "copies")
     plans = {
         "user_favorite_genres": lambda: reports.favorite_genres(genre_counts),
-        "avg_listen_time_per_song": lambda: added_up(totals, "song_id", sums=_SUMS).select("song_id", mean, "play_count"),
+        "avg_listen_time_per_song": lambda: listen_time,
         "top_songs_this_week": lambda: chart.orderBy(*most_first("play_count", "song_id")).limit(reports.CHART_LENGTH),
-        "happy_recommendations": lambda: mood_offers(cataloged.withColumnRenamed("play_count", "copies"), songs, seed=seed),
+        "happy_recommendations": lambda: mood_offers(mood_plays, songs, seed=seed),
         "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
         "night_owl_users": lambda: added_up(totals.where("night_plays > 0"), "user_id", sums=("night_plays",)),
     }

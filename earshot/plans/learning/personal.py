@@ -52,12 +52,14 @@ def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count:
         return _scored(best_unheard(blocks, charts, "chart", count), tastes, weights, "song_id")
 
     is_broad = F.col("way") != "artist"
-    broad_charts = number_charts(_in_charts(counted, *counted.columns).where(is_broad).drop("way"), "chart", "listeners")
+    in_broad_charts = _in_charts(counted, *counted.columns).where(is_broad).drop("way")
+    broad_charts = number_charts(in_broad_charts, "chart", "listeners")
     broad = materialize(best(first_unheard(tastes.where(is_broad).select(*_TASTE, "songs"), broad_charts)))
 
     cells = known(counted, "artist").withColumn("chart", F.to_json(F.array("artist", "genre")))
     narrow_charts = number_charts(cells, "chart", "listeners")
-    narrow = first_unheard(_promising(narrow_charts, tastes, weights, broad.where(F.col("rank") == count)), narrow_charts)
+    promising = _promising(narrow_charts, tastes, weights, broad.where(F.col("rank") == count))
+    narrow = first_unheard(promising, narrow_charts)
     return best(broad.drop("rank").unionByName(narrow).distinct()).select("user_id", "rank", "song_id", "score")
 
 

@@ -29,9 +29,11 @@ def royalty_shares(paid: DataFrame) -> DataFrame:
     """Per month and artist of :func:`paid_plays`, their share of all plays and their mean share of a listener's."""
     paid = materialize(paid)
     listeners = materialize(paid.groupBy("month_start", "user_id").agg(F.sum("plays").alias("own_plays")))
-    months = listeners.groupBy("month_start").agg(F.sum("own_plays").alias("all_plays"), F.count("*").alias("listeners"))
+    by_month = listeners.groupBy("month_start")
+    months = by_month.agg(F.sum("own_plays").alias("all_plays"), F.count("*").alias("listeners"))
     by_artist = join_spread(paid, listeners, ["month_start", "user_id"]).groupBy("month_start", "artist")
-    artists = by_artist.agg(F.sum("plays").alias("play_count"), F.sum(F.col("plays") / F.col("own_plays")).alias("parts"))
+    part_of_listener = F.col("plays") / F.col("own_plays")
+    artists = by_artist.agg(F.sum("plays").alias("play_count"), F.sum(part_of_listener).alias("parts"))
     return join_spread(materialize(artists), materialize(months), "month_start").select(
         "month_start",
         "artist",

@@ -35,7 +35,8 @@ def start_flagging(feed: DataFrame, folder: str, every: str | None = None) -> St
     def flag(night_plays: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch_id, night_plays.withColumn("batch", F.lit(batch_id).cast("long")))
         second_nights = table.read().where((F.col("rank") == 2) & (F.col("batch") == batch_id))
-        write_batch(second_nights.select("user_id", F.col("received_at").alias("flagged_at")), f"{folder}/flags", batch_id)
+        flags = second_nights.select("user_id", F.col("received_at").alias("flagged_at"))
+        write_batch(flags, f"{folder}/flags", batch_id)
 
     plays = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS)
     dated = plays.select("user_id", utc_date("played_at").alias("night"), "received_at")

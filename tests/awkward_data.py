@@ -33,7 +33,10 @@ EDGE_TIMES = [
 DURATIONS = [None, 0, -5, 29, 30, 31, 100, 100, 200, 1800, 3600, 3601, 2147483647]
 PAUSES = [0, 0, 1, 100, 100, 200, 1799, 1800, 1801, 14400]
 DELAYS = [-1, 0, 0, 200, 200, 3000, 7200, 7200.000001, 90_000, 7 * 86400, 7 * 86400 + 1]
-VERDICTS = [("U3", True), ("U3", True), ("U4", False), ("U4", True), ("U5", None), ("U6", False), ("u7", True), (None, True)]
+VERDICTS = [
+    *(("U3", True), ("U3", True), ("U4", False), ("U4", True)),
+    *(("U5", None), ("U6", False), ("u7", True), (None, True)),
+]
 
 PLAYS_HEADER = "user_id,song_id,timestamp,duration_sec"
 SONGS_HEADER = "song_id,title,artist,genre,mood"

@@ -229,13 +229,15 @@ def test_offers_equal_scoring_every_song_for_every_listener(spark, monkeypatch):
     weights = {"catalog": 0.2, "genre": 0.5, "artist": 0.3}
     monkeypatch.setattr(personal, "learn_way_weights", lambda *_: weights)
     draw = Random(13)
+    genres, artists = [*"abcdefg", None], [*"ABCDEFGH", None]
     labels = {
-        f"S{number:03d}": {"catalog": "", "genre": draw.choice([*"abcdefg", None]), "artist": draw.choice([*"ABCDEFGH", None])}
+        f"S{number:03d}": {"catalog": "", "genre": draw.choice(genres), "artist": draw.choice(artists)}
         for number in range(300)
     }
     heard = {f"U{number}": set(draw.choices(list(labels), range(300), k=draw.randint(1, 40))) for number in range(80)}
     heard["nearly all"] = set(list(labels)[1:])
-    labels |= {f"{artist}{track}": {"catalog": "", "genre": None, "artist": artist} for artist in "WXYZ" for track in (1, 2)}
+    for artist, track in product("WXYZ", "12"):
+        labels[artist + track] = {"catalog": "", "genre": None, "artist": artist}
     heard |= {"loyal": {"W1", "W2", "X1", "X2", "Y1", "Y2", "Z1"}, "other": {"Z2"}}
 
     listeners = Counter(song_id for songs in heard.values() for song_id in songs)

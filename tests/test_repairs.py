@@ -42,7 +42,8 @@ def test_each_play_is_stored_with_its_time_or_quarantined(cluster, tmp_path):
 def test_songs_are_alike_whatever_their_case_spaces_and_unicode_form(spark):
     titles = {"S1": "Caf\u00e9", "S2": " CAFE\u0301 ", "S3": "caf\u00e9", "S4": "Cafe", "S5": "Caf\u00e9 (Live)"}
     nameless = [song(song_id, title=title) for song_id, title in zip("abcd", [" ", " ", None, None])]
-    songs = [*(song(song_id, title=title) for song_id, title in titles.items()), song("S6", title="Caf\u00e9", artist="Bo")]
+    by_another = song("S6", title="Café", artist="Bo")
+    songs = [*(song(song_id, title=title) for song_id, title in titles.items()), by_another]
     logs = logs_of(spark, [play(None, "S3", "n/a"), play("U1", "S2")] * 2)
     result = rereleases(songs_of(spark, songs + nameless), logs)
     assert rows_of(result) == [("S1", "S2", 0, 3, 4), ("S2", "S2", 2, 3, 4), ("S3", "S2", 2, 3, 4)]

@@ -58,7 +58,7 @@ def remove_repeated_bytes(
     while size or not outcomes:
         examine = partial(_examine, window=window, anchor=anchor, seed=len(outcomes))
         anchors = 2 * size / (window - anchor + 2)
-        excerpts = materialize(find_shared(unsettled, examine, f"{blocks.PASSAGES}, owner long", anchors))
+        excerpts = find_shared(unsettled, examine, f"{blocks.PASSAGES}, owner long", anchors)
         if outcomes:
             release(unsettled)
         outcomes.append(materialize(_matched(excerpts, window, shard_bytes)))

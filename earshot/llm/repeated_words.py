@@ -22,7 +22,6 @@ from earshot.llm.hashing import mix, over_windows, row_hashes
 from earshot.llm.ragged import Ragged, split_words
 from earshot.llm.shared_keys import Continuation, Keys, find_shared
 from earshot.llm.tasks import Columns
-from earshot.sources.storage import materialize
 
 WINDOW_WORDS = 13
 FIRST_LEVEL = 4
@@ -57,7 +56,7 @@ def remove_repeated_words(
     while size or not findings:
         longer = min(2 * length, window) if length < window else 2 * length
         examine = partial(_examine, length=length, longer=longer, window=window)
-        level = materialize(find_shared(candidates, examine, _LEVEL, size / _WORD_BYTES, length >= window))
+        level = find_shared(candidates, examine, _LEVEL, size / _WORD_BYTES, with_first_docs=length >= window)
         findings.append(level.select("block", F.lit(length).alias("length"), "sharing", "marks"))
         candidates, size, length = level.where("size > 0"), blocks.total_size(level), longer
 

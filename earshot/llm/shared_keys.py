@@ -1,27 +1,37 @@
 """Telling each block which of its keys, such as hashes of windows, other documents have too, and who had them first.
 
-A block sends each of its different keys once, so a passage that a third of all documents share costs one entry
-per block. The keys go to buckets of a fixed expected size, as one row of packed numbers per block and bucket. They
-carry no positions: the answers come back in the order asked, and the block works its keys out again.
+Equal keys meet in a bucket of a fixed expected size. A block sends each of its different keys once, as one row of
+packed numbers per receiver. Keys carry no positions: the answers come back in the order asked, and the block works
+its keys out again.
+
+With very many buckets, a block would have a row for nearly every key, and a passage that a third of all documents
+share would flood its bucket. So keys travel in hops of at most ``FAN_OUT`` receivers. A node on the way takes one
+range of keys from one lane of senders, merges equal keys, and asks on just as a block does.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.llm.blocks import map_blocks, unpack
+from earshot.llm.groups import Groups
 from earshot.llm.ragged import Ragged, changes
 from earshot.llm.tasks import Columns
+from earshot.sources.storage import materialize, release
 
 # Within its bucket, a key is told from the others by 32 bits, so about one in 10,000 meets another by chance.
 BUCKET_KEYS = 400_000
+FAN_OUT = 32_768
 
-_QUESTIONS = "bucket long, block long, keys binary, checks binary, first_docs binary, shared binary"
-_ANSWERS = "bucket long, block long, shared binary, first_docs binary"
+_QUESTIONS = "node long, sender long, addresses binary, checks binary, first_docs binary, shared binary"
+_ANSWERS = "node long, sender long, shared binary, first_docs binary"
 
 
 @dataclass(frozen=True)
@@ -47,109 +57,157 @@ def find_shared(
     expected_keys: float,
     with_first_docs: bool = True,
 ) -> DataFrame:
-    """The rows that each block makes once it knows which of its keys two or more documents have.
+    """Store the rows that each block makes once it knows which of its keys two or more documents have.
 
     ``examine`` turns a block's passages into its keys and the function that goes on from the answers. It runs twice
     and must give the same keys both times. No shared key is missed. Without first documents the exchange is half
     the size, and keys of one id in two blocks count as shared.
     """
-    buckets = max(1, math.ceil(expected_keys / BUCKET_KEYS))
+    hop = _Hop.first(math.ceil(expected_keys / BUCKET_KEYS), with_first_docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed in zip(batch["block"], batch["passages"]):
+            for block, lane, packed in zip(*batch.columns):
                 keys, _ = examine(unpack(packed))
-                yield _questions(block, keys, buckets, with_first_docs)
+                yield hop.questions(block.as_py(), hop.entries_of(keys).merged()[1], 0, lane.as_py())
 
     def go_on(passages: pa.Table, answers: pa.Table) -> Columns:
         keys, continuation = examine(passages)
-        groups = _Groups(_addresses(keys, buckets), keys.checks)
-        answers = answers.sort_by("bucket")
-        is_shared = _numbers(answers["shared"], bool)
-        shared = groups.spread(is_shared)
-        if not with_first_docs:
-            return continuation(shared, None)
-        return continuation(shared, _numbers(answers["first_docs"], np.int64)[groups.spread(is_shared.cumsum() - 1)[shared]])
+        entries = hop.entries_of(keys)
+        return continuation(*hop.understood(answers, Groups(entries.addresses, entries.checks)))
 
-    questions = blocks.select("block", "passages").mapInArrow(ask, _QUESTIONS)
-    return map_blocks(blocks, questions.groupBy("bucket").applyInArrow(_answers, _ANSWERS), go_on, ddl)
+    laned = blocks.select("block", F.pmod(F.xxhash64("block"), hop.lanes).alias("lane"), "passages")
+    answers, relayed = _answered(laned.mapInArrow(ask, _QUESTIONS), hop)
+    result = materialize(map_blocks(blocks, answers.withColumnRenamed("sender", "block"), go_on, ddl))
+    release(*relayed)
+    return result
 
 
-class _Groups:
-    """The groups of elements that agree in a major and perhaps a minor number, in ascending order."""
+@dataclass(frozen=True)
+class _Entries:
+    """Keys by their address within a range, with what is known so far about who has them."""
+
+    addresses: np.ndarray
+    checks: np.ndarray | None
+    first_docs: np.ndarray | None
+    shared: np.ndarray
+
+    def merged(self, in_order: bool = True) -> tuple[Groups, Self]:
+        """The groups of equal keys and one entry for each. Where their order is free, the checks sort faster."""
+        by_address = in_order or self.checks is None
+        groups = Groups(self.addresses, self.checks) if by_address else Groups(self.checks, self.addresses)
+        if self.first_docs is None:
+            first_docs, has_several = None, groups.sizes() > 1
+        else:
+            first_docs = groups.reduce(np.minimum, self.first_docs)
+            has_several = groups.reduce(np.maximum, self.first_docs) != first_docs
+        checks = None if self.checks is None else groups.first(self.checks)
+        shared = has_several | groups.reduce(np.logical_or, self.shared)
+        return groups, type(self)(groups.first(self.addresses), checks, first_docs, shared)
 
-    def __init__(self, major: np.ndarray, minor: np.ndarray | None):
-        self.order = _roughly_sorted(major)
-        columns = [column[self.order] for column in (major, minor) if column is not None]
-        self.opens = changes(*columns)
-        if (self.opens[1:] & (columns[0][1:] <= columns[0][:-1])).any():
-            exactly = np.lexsort(columns[::-1])
-            self.order, self.opens = self.order[exactly], changes(*(column[exactly] for column in columns))
-        self.starts = np.flatnonzero(self.opens)
 
-    def first(self, values: np.ndarray) -> np.ndarray:
-        return values[self.order[self.starts]]
+@dataclass(frozen=True)
+class _Hop:
+    """A step to nodes that each take the keys of ``lanes`` buckets from one of ``lanes`` lanes of senders.
 
-    def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return operation.reduceat(values[self.order], self.starts)
+    Node ``range * lanes + lane`` passes its keys on to ``fan_out`` narrower ranges. An address is the key's bucket
+    within the range in its upper half, and what tells it apart there in its lower half.
+    """
 
-    def sizes(self) -> np.ndarray:
-        return np.diff(self.starts, append=len(self.order))
+    fan_out: int
+    lanes: int
+    with_first_docs: bool
+
+    @classmethod
+    def first(cls, buckets: int, with_first_docs: bool) -> Self:
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        fan_out = max(math.ceil(buckets ** (1 / hops)), 1)
+        return cls(fan_out, fan_out ** (hops - 1), with_first_docs)
+
+    @property
+    def _address_type(self) -> type:
+        return np.uint32 if self.lanes == 1 else np.uint64
+
+    def entries_of(self, keys: Keys) -> _Entries:
+        buckets = ((keys.hashes >> 32) * (self.fan_out * self.lanes)) >> 32
+        addresses = (buckets << 32) | (keys.hashes & 0xFFFFFFFF)
+        return _Entries(addresses, keys.checks, keys.doc_ids, np.zeros(len(addresses), bool))
+
+    def questions(self, sender: int, entries: _Entries, first_range: int, lane: int) -> pa.RecordBatch:
+        """Sorted entries as one row for each node that they go to."""
+        ranges, addresses = np.divmod(entries.addresses, np.uint64(self.lanes << 32))
+        bounds = np.append(np.flatnonzero(changes(ranges)), len(ranges))
+        nodes = (first_range + ranges[bounds[:-1]].astype(np.int64)) * self.lanes + lane
+        columns = {
+            "addresses": addresses.astype(self._address_type),
+            "checks": entries.checks,
+            "first_docs": entries.first_docs if self.with_first_docs else None,
+            "shared": entries.shared,
+        }
+        packed = {name: _packed(values, bounds) for name, values in columns.items()}
+        return pa.record_batch({"node": nodes, "sender": np.full(len(nodes), sender), **packed})
 
-    def spread(self, per_group: np.ndarray) -> np.ndarray:
-        per_element = np.empty(len(self.order), per_group.dtype)
-        per_element[self.order] = per_group[self.opens.cumsum() - 1]
-        return per_element
+    def received(self, questions: pa.Table) -> _Entries:
+        checks = _numbers(questions["checks"], np.uint64)
+        return _Entries(
+            _numbers(questions["addresses"], self._address_type),
+            checks if len(checks) else None,
+            _numbers(questions["first_docs"], np.int64) if self.with_first_docs else None,
+            _numbers(questions["shared"], bool),
+        )
 
+    def understood(self, answers: pa.Table, groups: Groups) -> tuple[np.ndarray, np.ndarray | None]:
+        """The answers about a sender's groups of keys, for each key of the groups."""
+        answers = answers.sort_by("node")
+        first_docs = _numbers(answers["first_docs"], np.int64) if self.with_first_docs else None
+        return _for_each_key(groups, _numbers(answers["shared"], bool), first_docs)
 
-def _roughly_sorted(values: np.ndarray) -> np.ndarray:
-    """The order by as many upper bits as leave room for an index, which takes a third of the time of ``argsort``."""
-    index_bits = len(values).bit_length()
-    surplus = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
-    packed = values.astype(np.uint64) >> surplus << index_bits | np.arange(len(values), dtype=np.uint64)
-    packed.sort()
-    return packed.view(np.int64) & (1 << index_bits) - 1
 
+def _answered(questions: DataFrame, hop: _Hop) -> tuple[DataFrame, list[DataFrame]]:
+    """An answer row for each question row, and the stored tables that those depend on."""
 
-def _addresses(keys: Keys, buckets: int) -> np.ndarray:
-    """Each key's bucket in the upper half, and what tells it apart there in the lower half."""
-    return (keys.hashes >> 32) * buckets >> 32 << 32 | keys.hashes & 0xFFFFFFFF
+    def answer(asked: pa.Table) -> pa.Table:
+        groups, known = hop.received(asked).merged(in_order=False)
+        first_docs = None if known.first_docs is None else known.first_docs[known.shared]
+        return _replies(asked, *_for_each_key(groups, known.shared, first_docs))
 
+    if hop.lanes == 1:
+        return questions.groupBy("node").applyInArrow(answer, _ANSWERS), []
+    onward = replace(hop, lanes=hop.lanes // hop.fan_out)
 
-def _numbers(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return Ragged.of_bytes(packed).values.view(kind)
+    def ask_on(asked: pa.Table) -> pa.Table:
+        node = asked["node"][0].as_py()
+        own_range, lane = divmod(node, hop.lanes)
+        _, entries = hop.received(asked).merged()
+        return pa.table(onward.questions(node, entries, own_range * hop.fan_out, lane // hop.fan_out))
 
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        entries = hop.received(asked)
+        return _replies(asked, *onward.understood(answers, Groups(entries.addresses, entries.checks)))
 
-def _questions(block: pa.Scalar, keys: Keys, buckets: int, with_first_docs: bool) -> pa.RecordBatch:
-    addresses = _addresses(keys, buckets)
-    groups = _Groups(addresses, keys.checks)
-    distinct, first_docs = groups.first(addresses), groups.reduce(np.minimum, keys.doc_ids)
-    starts = np.flatnonzero(changes(distinct >> 32))
-
-    def per_bucket(values: np.ndarray | None) -> pa.Array:
-        if values is None:
-            return pa.nulls(len(starts), pa.binary())
-        return Ragged(values, np.append(starts, len(distinct))).to_binary()
-
-    return pa.record_batch(
-        {
-            "bucket": (distinct[starts] >> 32).astype(np.int64),
-            "block": pa.repeat(block, len(starts)),
-            "keys": per_bucket(distinct.astype(np.uint32)),
-            "checks": per_bucket(None if keys.checks is None else groups.first(keys.checks)),
-            "first_docs": per_bucket(first_docs if with_first_docs else None),
-            "shared": per_bucket(groups.reduce(np.maximum, keys.doc_ids) != first_docs),
-        }
-    )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, checks = _numbers(questions["keys"], np.uint32), _numbers(questions["checks"], np.uint64)
-    groups = _Groups(checks, keys) if len(checks) else _Groups(keys, None)
-    asked = Ragged.of_bytes(questions["shared"])
-    shared = groups.spread((groups.sizes() > 1) | (groups.reduce(np.maximum, asked.values) > 0))
-    first_docs = pa.nulls(len(asked), pa.binary())
-    if len(holders := _numbers(questions["first_docs"], np.int64)):
-        first_docs = Ragged(groups.spread(groups.reduce(np.minimum, holders)), asked.bounds).where(shared).to_binary()
-    addressed = {name: questions[name] for name in ("bucket", "block")}
-    return pa.table({**addressed, "shared": Ragged(shared, asked.bounds).to_binary(), "first_docs": first_docs})
+    stored = materialize(questions)
+    answers, relayed = _answered(stored.groupBy("node").applyInArrow(ask_on, _QUESTIONS), onward)
+    both = stored.groupBy("node").cogroup(answers.groupBy("sender"))
+    return both.applyInArrow(pass_back, _ANSWERS), [stored, *relayed]
+
+
+def _for_each_key(
+    groups: Groups, shared: np.ndarray, first_docs: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """From flags for the groups and first documents for the shared ones among them, the same for their keys."""
+    flags = groups.spread(shared)
+    return flags, None if first_docs is None else first_docs[groups.spread(shared.cumsum() - 1)[flags]]
+
+
+def _replies(questions: pa.Table, shared: np.ndarray, first_docs: np.ndarray | None) -> pa.Table:
+    flags = Ragged(shared, Ragged.of_bytes(questions["shared"]).bounds)
+    replies = {"shared": flags.to_binary(), "first_docs": _packed(first_docs, flags.where(shared).bounds)}
+    return pa.table({"node": questions["node"], "sender": questions["sender"], **replies})
+
+
+def _packed(values: np.ndarray | None, bounds: np.ndarray) -> pa.Array:
+    return pa.nulls(len(bounds) - 1, pa.binary()) if values is None else Ragged(values, bounds).to_binary()
+
+
+def _numbers(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return Ragged.of_bytes(packed).values.view(kind)

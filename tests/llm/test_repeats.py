@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.llm import shared_keys
-from earshot.llm.hashing import row_hashes
+from earshot.llm import blocks, shared_keys
+from earshot.llm.hashing import mix, row_hashes
 from earshot.llm.ragged import Ragged
 from earshot.llm.repeated_bytes import remove_repeated_bytes
 from earshot.llm.repeated_words import remove_repeated_words
@@ -78,6 +78,29 @@ def test_only_equal_words_have_equal_hashes():
         assert len(set(words)) == len(set(hashes >> 24)) == len(set(zip(words, hashes)))
 
 
+@pytest.mark.parametrize("fan_out, with_first_docs", [(3, True), (6, False)], ids=["three hops", "two hops"])
+def test_keys_that_travel_in_hops_get_the_same_answers(spark, monkeypatch, fan_out, with_first_docs):
+    monkeypatch.setattr(shared_keys, "FAN_OUT", fan_out)
+    numbers = {doc_id: [0, 0, doc_id // 3 + 1, doc_id + 1000, doc_id + 1000] for doc_id in range(400)}
+    docs = documents_of(spark, [(doc_id, " ".join(map(str, own))) for doc_id, own in numbers.items()])
+
+    def examine(passages: pa.Table) -> tuple:
+        values = np.array([int(word) for text in passages["text"].to_pylist() for word in text.split()])
+        hashes, doc_ids = mix(values.astype(np.uint64), 1), np.repeat(passages["doc_id"].to_numpy(), 5)
+
+        def report(shared: np.ndarray, first_docs: np.ndarray | None) -> dict:
+            firsts = first_docs if with_first_docs else [None] * shared.sum()
+            return {"doc_id": doc_ids[shared], "value": values[shared], "first": firsts}
+
+        return shared_keys.Keys(hashes, doc_ids, hashes if with_first_docs else None), report
+
+    ddl, expected_keys = "doc_id long, value long, first long", 27 * shared_keys.BUCKET_KEYS
+    found = shared_keys.find_shared(blocks.document_blocks(docs, 1000), examine, ddl, expected_keys, with_first_docs)
+    holders = {value: [doc_id for doc_id in numbers if value in numbers[doc_id]] for value in range(1400)}
+    shared = ((doc_id, value) for doc_id, own in numbers.items() for value in own if len(holders[value]) > 1)
+    assert in_order(found) == in_order((*key, holders[key[1]][0] if with_first_docs else None) for key in shared)
+
+
 def test_copies_add_no_runs_to_the_index():
     text = prose(0, 300).encode()
     once, often = (len(RunIndex(ragged([text] * copies), 50).run_keys) for copies in (1, 40))

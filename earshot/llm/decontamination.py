@@ -83,11 +83,15 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
     passages = materialize(item_windows.select("passage").distinct())
 
     keyed = docs.select(row_key(docs).alias("key"), "text")
-    each_length = F.explode(F.lit(lengths).cast("array<int>")).alias("length")
-    prints = winnow(keyed.select("key", _words().alias("words")).select("*", each_length), gram, ["key"])
-    seeds = materialize(_look_up(prints, item_prints, ["length", "fingerprint"]).drop("fingerprint"))
-    matches = materialize(_look_up(_extended(keyed, seeds, gram), passages, ["passage"]))
-    release(items, item_prints, passages, seeds)
+    seeds = _seeds(keyed, item_prints, lengths, gram)
+    slack, last_start = F.greatest(F.col("length") - gram, F.lit(0)), F.size("words") - F.col("length")
+    around = _starts(F.greatest(F.col("position") - slack, F.lit(0)), F.least("position", last_start))
+    windows = seeds.withColumn("start", F.explode(around)).select("key", "start", "length", _passage().alias("passage"))
+    if fits_broadcast(passages):
+        matches = materialize(windows.join(F.broadcast(passages), "passage", "left_semi"))
+    else:
+        matches = materialize(join_spread(materialize(windows), passages, "passage", "left_semi"))
+    release(items, item_prints, passages)
 
     with_items = join_spread(matches.select("key", "passage").distinct(), item_windows, "passage", like=matches)
     item_ids = with_items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -96,22 +100,20 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
     return positions.join(item_ids, "key").select("key", _runs(F.col("words")).alias("spans"), "item_ids")
 
 
-def _extended(keyed: DataFrame, seeds: DataFrame, gram: int) -> DataFrame:
-    """Every window of a document that contains the k-gram of a seed, with its words as a ``passage``."""
-    per_document = seeds.groupBy("key", "length").agg(F.collect_set("position").alias("positions"))
-    seeded = keyed.join(F.broadcast(per_document) if fits_broadcast(seeds) else per_document, "key")
-    seeded = seeded.select("key", "length", "positions", _words().alias("words"))
-    slack, last_start = F.greatest(F.col("length") - gram, F.lit(0)), F.size("words") - F.col("length")
-    around = F.transform("positions", lambda at: _starts(F.greatest(at - slack, F.lit(0)), F.least(at, last_start)))
-    windows = seeded.withColumn("start", F.explode(F.array_distinct(F.flatten(around))))
-    return windows.select("key", "start", "length", _passage().alias("passage"))
-
+def _seeds(keyed: DataFrame, item_prints: DataFrame, lengths: list[int], gram: int) -> DataFrame:
+    """The ``position`` of each fingerprint that the benchmark has too, beside the ``words`` of its document.
 
-def _look_up(rows: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
-    """The rows that have a partner in a table of the benchmark. Beyond broadcast size, hot keys are salted."""
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), on, "left_semi")
-    return join_spread(rows, stored, on, "left_semi")
+    A benchmark that can be broadcast is looked up while the documents are scanned, and no text moves. A larger one
+    is joined with the bare fingerprints, hot ones salted, and the hits then return to their documents.
+    """
+    each_length = F.explode(F.lit(lengths).cast("array<int>")).alias("length")
+    texts, on = keyed.select("key", _words().alias("words")).select("*", each_length), ["length", "fingerprint"]
+    if fits_broadcast(item_prints):
+        return winnow(texts, gram, ["key", "words"]).join(F.broadcast(item_prints), on, "left_semi")
+    hits = join_spread(materialize(winnow(texts, gram, ["key"])), item_prints, on, "left_semi")
+    per_document = hits.groupBy("key", "length").agg(F.collect_set("position").alias("positions"))
+    returned = keyed.join(per_document, "key").select("key", "length", "positions", _words().alias("words"))
+    return returned.withColumn("position", F.explode("positions"))
 
 
 def _words() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from earshot.llm.isolation_forest import IsolationForest
 from earshot.llm.ragged import Ragged, covered, distinct_rows, is_space, split_words
 from earshot.llm.tasks import Columns, map_column
-from earshot.operators.joins import broadcast_if_fitting
+from earshot.operators.joins import fits_broadcast
 from earshot.sources.storage import materialize, release
 
 MIN_WORDS = 50
@@ -66,14 +66,15 @@ def fit_quality_model(
     a repeated one counts. Without bad examples, the model rejects nothing.
     """
     known = materialize(labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("is_good")).dropna())
-    labelled = docs.select("doc_id", "text").join(broadcast_if_fitting(known), "doc_id")
+    # Texts are never shuffled: if the labels are too many to broadcast, all documents are described first.
+    wanted = docs.join(F.broadcast(known), "doc_id", "left_semi") if fits_broadcast(known) else docs
 
     def describe(texts: pa.Array) -> Columns:
         statistics = rule_statistics(texts)
         return {"base_failed": _fails_limits(statistics), "point": list(_ratios(statistics))}
 
     ddl = "base_failed boolean, point array<double>"
-    examples = materialize(map_column(labelled, F.col("text"), describe, ddl, known.columns))
+    examples = materialize(map_column(wanted, F.col("text"), describe, ddl, ["doc_id"]).join(known, "doc_id"))
     is_usual = (F.col("is_good") & ~F.col("base_failed")).alias("is_usual")
     shuffled = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), "point", "is_good")
     drawn = shuffled.limit(fit_rows).select("point", is_usual).toArrow()

@@ -15,6 +15,8 @@ from earshot.llm.ragged import Ragged, bounds_of, changes
 _SPACE_SIGN = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+_AGENDA_SLACK = 256
+
 
 class Vocabulary:
     """A model's pieces as UTF-8 with real spaces, their scores, and a trie to find them in text.
@@ -143,23 +145,27 @@ class Lattice:
         bounds = np.searchsorted(path, self._word_bounds, "right")
         return Ragged(self._ids[chosen[path]], bounds), np.minimum.reduceat(second_best[path], bounds[:-1])
 
-    def search(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All ways to cut a sequence of words, best first: the loss against the best, and the ids of each word.
+    def search(self, words: list[int], wanted: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``wanted`` best ways to cut a sequence of words: the loss against the best, and the ids of each word.
 
         An A* search from the end. The forward score of a node is exactly the best that the rest of a path can add,
         so a partial path's estimate is the best total less its losses so far, and paths complete in order. Among
-        equal estimates the latest goes first, which keeps ties from being explored in breadth.
+        equal estimates the latest goes first, which keeps ties from being explored in breadth. As every
+        estimate comes true, the agenda needs no more entries than paths are wanted.
         """
         bounds, first_edge, end_edge, starts, ids, losses = map(
             memoryview, (self._word_bounds, self._first_edge, self._end_edge, self._starts, self._ids, self._losses)
         )
         recency = count(step=-1)
         agenda = [(0.0, next(recency), len(words) - 1, bounds[words[-1] + 1], None)]
-        while agenda:
+        while agenda and wanted:
+            if len(agenda) > wanted + _AGENDA_SLACK:
+                agenda = sorted(agenda)[:wanted]
             loss, _, place, node, tail = heappop(agenda)
             if node == bounds[words[place]]:
                 if place == 0:
                     yield loss, _unrolled(tail, len(words))
+                    wanted -= 1
                     continue
                 place -= 1
                 node = bounds[words[place] + 1]

@@ -122,7 +122,7 @@ def _next_best(lattice: Lattice, words: np.ndarray, starts: np.ndarray, score: f
         return
     searched = words[places].tolist()
     best = [lattice.best[word].tolist() for word in searched]
-    for loss, path in islice(lattice.search(searched), 1, count + 1):
+    for loss, path in islice(lattice.search(searched, count + 1), 1, None):
         per_word = zip(starts[places].tolist(), best, path)
         yield score - loss, [(start, len(old), new) for start, old, new in per_word if new != old]
 

@@ -28,6 +28,9 @@ _ENCODED = (
 )
 _SPACE = ord(" ")
 
+# A lattice takes about a hundred times the size of its texts.
+_LATTICE_TEXT_BYTES = 256 << 10
+
 
 def encode_n_best(
     docs: DataFrame, model_path: str, n_best: int = N_BEST, keep: Sequence[str] = ("doc_id",)
@@ -49,7 +52,7 @@ def encode_n_best(
     def encode(texts: pa.Array) -> Columns:
         return segment(load_vocabulary(model), Ragged.of_bytes(texts), n_best)
 
-    return map_column(docs, F.make_valid_utf8("text"), encode, _ENCODED, keep)
+    return map_column(docs, F.make_valid_utf8("text"), encode, _ENCODED, keep, _LATTICE_TEXT_BYTES)
 
 
 def segmentations(encoded: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

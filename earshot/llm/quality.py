@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.draws import draw_bits, uniform
 from earshot.llm.isolation_forest import IsolationForest
 from earshot.llm.ragged import Ragged, covered, distinct_rows, is_space, split_words
 from earshot.llm.tasks import Columns, map_column
@@ -76,8 +77,10 @@ def fit_quality_model(
     ddl = "base_failed boolean, point array<double>"
     examples = materialize(map_column(wanted, F.col("text"), describe, ddl, ["doc_id"]).join(known, "doc_id"))
     is_usual = (F.col("is_good") & ~F.col("base_failed")).alias("is_usual")
-    shuffled = examples.orderBy(F.xxhash64("doc_id", F.lit(seed)), "point", "is_good")
-    drawn = shuffled.limit(fit_rows).select("point", is_usual).toArrow()
+    # Every task sends its leading rows toward the limit, so the draw is first narrowed to a little more than is needed.
+    luck = uniform(draw_bits(seed, "fit", "doc_id", "point"))
+    narrowed = examples.where(luck * examples.count() <= 1.1 * fit_rows)
+    drawn = narrowed.orderBy(luck, "is_good").limit(fit_rows).select("point", is_usual).toArrow()
     points = _points(drawn["point"].combine_chunks())
     forest = IsolationForest.fit(points, drawn["is_usual"].to_numpy(), trees, tree_points, seed)
 

@@ -50,11 +50,10 @@ def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 @lru_cache(maxsize=32)
 def _sampled_loads(column: _KeyColumn, partitions: int) -> dict[int, float]:
-    counted = column.rows.sample(SAMPLED_SHARE, seed=0).rollup("key").count().where(F.col("count") >= _MIN_SAMPLED)
-    # No more keys than this can be hot, and none outnumbers the rollup's grand total.
-    counts = dict(counted.orderBy(F.desc("count")).limit(int(partitions / HOT_LOAD) + 1).collect())
-    per_partition = counts.pop(None, 0) / partitions
-    return {key: count / per_partition for key, count in counts.items() if count >= HOT_LOAD * per_partition}
+    counted = column.rows.sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
+    load = F.col("count") * partitions / counted.agg(F.sum("count")).scalar()
+    # The loads add up to the number of partitions, which bounds how many keys come back.
+    return dict(counted.where((F.col("count") >= _MIN_SAMPLED) & (load >= HOT_LOAD)).select("key", load).collect())
 
 
 def split_busy(rows: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:

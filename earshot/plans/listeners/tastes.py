@@ -21,6 +21,7 @@ from earshot.operators.plays import (
 )
 from earshot.operators.ranking import most_first, top_per_group
 from earshot.plans.core.reports import genre_counts, with_favorites
+from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs, read_tastes
 
 FAVORITES_PER_KIND = 3
@@ -33,7 +34,10 @@ def genre_shares(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 def label_counts(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Each listener's plays per genre and per mood, as a ``kind`` and a ``label``, from a single join."""
-    plays = labeled(known(logs, "user_id").select("user_id", "song_id"), songs, "genre", "mood")
+    return _per_label(labeled(known(logs, "user_id").select("user_id", "song_id"), songs, "genre", "mood"))
+
+
+def _per_label(plays: DataFrame) -> DataFrame:
     labels = plays.unpivot(["user_id", "copies"], ["genre", "mood"], "kind", "label")
     return labels.groupBy("user_id", "kind", "label").agg(F.sum("copies").alias("play_count"))
 
@@ -71,23 +75,27 @@ def song_history(logs: DataFrame) -> DataFrame:
 
 def listening_profiles(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per listener. The taste columns are null for those who played no cataloged song."""
-    logs = known(logs, "user_id")
-    volume = logs.groupBy("user_id").agg(
-        F.count("*").alias("play_count"), F.count_distinct("song_id").alias("song_count")
-    )
-    dated = with_play_time(logs).withColumn("play_date", utc_date("played_at"))
-    rhythm = dated.groupBy("user_id").agg(
-        F.count_distinct("play_date").alias("active_days"), F.count_if(in_hours("played_at")).alias("night_plays")
+    dated = with_play_time(known(logs, "user_id")).withColumn("play_date", utc_date("played_at"))
+    # One pass over the log gives a row per listener and song, and a row per listener and date.
+    both = dated.groupingSets([["user_id", "song_id"], ["user_id", "play_date"]], "user_id", "song_id", "play_date")
+    sums = F.count("*").alias("plays"), F.count_if(in_hours("played_at")).alias("at_night")
+    counts = materialize(both.agg((F.grouping("song_id") == 0).alias("by_song"), *sums))
+    activity = counts.groupBy("user_id").agg(
+        F.sum(F.when(F.col("by_song"), F.col("plays"))).alias("play_count"),
+        F.count("song_id").alias("song_count"),
+        F.count("play_date").alias("active_days"),
+        F.sum(F.when(F.col("by_song"), F.col("at_night"))).alias("night_plays"),
     )
-    return volume.join(rhythm, "user_id").join(_leanings(logs, songs), "user_id", "left")
+    heard = labeled(counts.select("user_id", "song_id", "plays"), songs, "genre", "mood")
+    return activity.join(_leanings(heard.withColumn("copies", F.col("copies") * F.col("plays"))), "user_id", "left")
 
 
-def _leanings(logs: DataFrame, songs: DataFrame) -> DataFrame:
+def _leanings(plays: DataFrame) -> DataFrame:
     def of_kind(kind: str, column: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(column)))
 
     # One shuffle by listener serves both windows, the aggregation and the join that follows.
-    counts, keys = label_counts(logs, songs).repartition("user_id"), ["user_id", "kind"]
+    counts, keys = _per_label(plays).repartition("user_id"), ["user_id", "kind"]
     leaders = leading_label(with_share(counts, keys), keys, "label")
     return leaders.groupBy("user_id").agg(
         of_kind("genre", "label").alias("favorite_genre"),

@@ -104,7 +104,9 @@ def write_tokens(
 
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    written = materialize(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
+    # The source partition lets a flood of identical rows be cut as well.
+    ranged = texts.withColumn("source", F.spark_partition_id()).repartitionByRange(*order, "source").drop("source")
+    written = materialize(ranged.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
     totals = with_running_totals(written, {"end": F.col("n_tokens")}, ["file"])
     manifest = totals.select(*written.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
     manifest.write.parquet(f"{folder}/manifest")

@@ -43,10 +43,11 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     rewrite_every: int = 1
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, one per key; if asked, only those whose key columns match a row of ``among``."""
         current = self._current()
-        return self.combine(self._scan(current)) if len(current) > 1 else self._scan(current)
+        rows = self._scan(current) if among is None else self._scan(current).join(among, among.columns, "left_semi")
+        return self.combine(rows) if len(current) > 1 else rows
 
     def batches(self, pattern: str = "*") -> list[str]:
         """The names of the merged batches that match a glob pattern, in the order of merging."""

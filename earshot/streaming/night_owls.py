@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.times import NIGHT_HOURS, utc_date
+from earshot.operators.joins import broadcast_if_fitting
 from earshot.operators.plays import known, timed_in_hours
 from earshot.operators.ranking import top_per_group
 from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
-from earshot.sources.storage import output_path
+from earshot.sources.storage import materialize, output_path, release
 from earshot.streaming.feed import merge_batch, open_feed_table, read_batches, start, write_batch
 
 _NIGHTS = "user_id STRING, night DATE, batch LONG, received_at TIMESTAMP, rank INT"
@@ -34,9 +35,12 @@ def start_flagging(feed: DataFrame, folder: str, every: str | None = None) -> St
 
     def flag(night_plays: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch_id, night_plays.withColumn("batch", F.lit(batch_id).cast("long")))
-        second_nights = table.read().where((F.col("rank") == 2) & (F.col("batch") == batch_id))
+        listeners = materialize(night_plays.select("user_id").distinct())
+        nights = table.read(among=broadcast_if_fitting(listeners))
+        second_nights = nights.where((F.col("rank") == 2) & (F.col("batch") == batch_id))
         flags = second_nights.select("user_id", F.col("received_at").alias("flagged_at"))
         write_batch(flags, f"{folder}/flags", batch_id)
+        release(listeners)
 
     plays = timed_in_hours(known(feed, "user_id"), NIGHT_HOURS)
     dated = plays.select("user_id", utc_date("played_at").alias("night"), "received_at")

@@ -40,21 +40,27 @@ _CHUNK_WINDOWS = 1 << 15
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = WINDOW_BYTES, block_bytes: int = blocks.BLOCK_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    block_bytes: int = blocks.BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    anchor: int | None = None,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes``, the maximal spans of bytes that are ``removed``, and the bytes ``kept``.
 
     A byte of the UTF-8 text is removed if it lies in ``window`` bytes that also occur in a document with a smaller
-    id, as that was given. A cut may fall inside a character. The two sizes only divide the work.
+    id, as that was given. A cut may fall inside a character. The two sizes only divide the work. Nor does any
+    result depend on ``anchor``, by default half a window; a longer one sends more keys but meets less by chance.
 
     Null and empty texts have no bytes. A text longer than a block is a block alone. Rows that share an id are not
     earlier than each other and each get a result; a null id counts as the largest. An empty table gives no rows,
     and other columns are ignored.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one byte.")
+    anchor = anchor or math.ceil(window / 2)
+    if not 1 <= anchor <= window:
+        raise ValueError("An anchor needs at least one byte and must fit the window.")
     documents = blocks.document_blocks(docs, block_bytes)
-    unsettled, size, anchor, outcomes = documents, blocks.total_size(documents), math.ceil(window / 2), []
+    unsettled, size, outcomes = documents, blocks.total_size(documents), []
     while size or not outcomes:
         examine = partial(_examine, window=window, anchor=anchor, seed=len(outcomes))
         anchors = 2 * size / (window - anchor + 2)

@@ -90,7 +90,7 @@ def close_links(distinct: DataFrame, radius: int, tile_size: int, sheet_size: in
     placed = _on_sheets(distinct, radius, sheet_size).withColumn("ones", F.bit_count("fingerprint"))
     parts = materialize(placed.groupBy("sheet", "ones").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
     dealt = join_spread(placed, parts, ["sheet", "ones"]).withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    tiles = materialize(dealt.groupBy(*_TILE).agg(F.collect_list("fingerprint").alias("tile")))
+    tiles = materialize(dealt.groupBy(*_TILE).agg(F.sort_array(F.collect_list("fingerprint")).alias("tile")))
 
     within_radius = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones")
     home = F.struct("ones", "part").alias("home")
@@ -106,7 +106,8 @@ def close_links(distinct: DataFrame, radius: int, tile_size: int, sheet_size: in
             for pair in range(batch.num_rows):
                 yield pa.record_batch(_spanning_links(left[pair], right[pair], radius), ["source", "target"])
 
-    return pairs.mapInArrow(compare, "source long, target long")
+    # Tiles are sorted, so fingerprints that meet on several sheets tend to get the same edges there.
+    return pairs.mapInArrow(compare, "source long, target long").distinct()
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int, sheet_size: int) -> DataFrame:

@@ -15,6 +15,11 @@ from earshot.llm.ragged import Ragged, bounds_of, changes
 _SPACE_SIGN = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+# The offset of the Zipf-Mandelbrot law, which keeps the first few merges from outweighing whole words.
+_RANK_OFFSET = 100
+# Estimated scores are multiples of this, so that their sums are exact in any order.
+_SCORE_STEP = 2.0**-20
+
 _AGENDA_SLACK = 256
 
 
@@ -22,7 +27,8 @@ class Vocabulary:
     """A model's pieces as UTF-8 with real spaces, their scores, and a trie to find them in text.
 
     The model must be lossless, as those of current language models are: it adds a leading space, normalizes
-    nothing, falls back to bytes, and has no piece that reaches from one word into the next.
+    nothing, falls back to bytes, and has no piece that reaches from one word into the next. The scores are log
+    probabilities: a unigram model's own, or estimates from the order of a BPE model's merges.
     """
 
     def __init__(self, model: bytes):
@@ -42,6 +48,8 @@ class Vocabulary:
             raise ValueError("The model must keep text unchanged, fall back to bytes and split at spaces.")
 
         self.scores = np.array([processor.get_score(id_) for id_ in ids])
+        if not _is_unigram(processor):
+            self.scores[ordinary] = _zipf_scores(self.scores[ordinary])
         # A character pays its penalty once, on its first byte.
         self.scores[self.byte_ids] = self.scores[ordinary].min() - _UNKNOWN_PENALTY
         self.scores[self.byte_ids[0x80:0xC0]] = 0.0
@@ -173,6 +181,24 @@ class Lattice:
                 heappush(agenda, (loss + losses[edge], next(recency), place, starts[edge], (place, ids[edge], tail)))
 
 
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """The library doesn't tell a model's type, but it ranks segmentations for this type alone."""
+    try:
+        return bool(processor.nbest_encode_as_ids("a", 1))
+    except RuntimeError:
+        return False
+
+
+def _zipf_scores(priorities: np.ndarray) -> np.ndarray:
+    """Log probabilities for pieces of which only the order of frequency is known.
+
+    Ranks themselves can't be added up: a word would lose against almost any way of cutting it into commoner parts.
+    """
+    ranks = np.argsort(np.argsort(-priorities, kind="stable")) + 1
+    weights = 1 / (ranks + _RANK_OFFSET)
+    return np.round(np.log(weights / weights.sum()) / _SCORE_STEP) * _SCORE_STEP
+
+
 def _unrolled(tail: tuple | None, word_count: int) -> list[list[int]]:
     ids: list[list[int]] = [[] for _ in range(word_count)]
     while tail:

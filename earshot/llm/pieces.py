@@ -1,8 +1,8 @@
 """SentencePiece encoding with the N best segmentations of each whole text, and decoding.
 
-A segmentation's score is the sum of the model's scores of its pieces. For a unigram model that is the model's own
-order. The scores of a BPE model are merge ranks, so there the best path is a valid encoding that may differ from
-the one that merging gives.
+A segmentation's score is the sum of the log probabilities of its pieces. For a unigram model that is the model's own
+order. A BPE model has only the ranks of its merges, from which the probabilities are estimated. There the best path
+is about as short as the one that merging gives, and cuts most words, though not all, the same way.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,3 +1,4 @@
+import math
 from functools import cache
 from pathlib import Path
 
@@ -25,15 +26,29 @@ def library() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model_bytes())
 
 
+@cache
+def unigram_model_bytes() -> bytes:
+    # The model's type is field 3 of its training settings, and the vocabulary size follows it.
+    return with_setting(b"\x18\x02\x20", b"\x18\x01\x20")
+
+
 @cache
 def piece_scores() -> dict[str, float]:
     ordinary = (id_ for id_ in range(3, library().get_piece_size()) if not library().is_byte(id_))
     return {library().id_to_piece(id_).replace("▁", " "): library().get_score(id_) for id_ in ordinary}
 
 
-def best_scores(text: str, count: int) -> list[float]:
+@cache
+def scores_by_rank() -> dict[str, float]:
+    ranked = sorted(piece_scores(), key=piece_scores().get, reverse=True)
+    weights = {piece: 1 / (rank + 100) for rank, piece in enumerate(ranked, 1)}
+    total = sum(weights.values())
+    return {piece: round(math.log(weight / total) * 2**20) / 2**20 for piece, weight in weights.items()}
+
+
+def best_scores(scores: dict[str, float], text: str, count: int) -> list[float]:
     """By keeping the best scores of every prefix."""
-    scores, spaced = piece_scores(), f" {text}" if text else ""
+    spaced = f" {text}" if text else ""
     unknown, best = min(scores.values()) - 10, [[0.0]]
     for end in range(1, len(spaced) + 1):
         steps = [(start, scores[spaced[start:end]]) for start in range(end) if spaced[start:end] in scores]
@@ -49,23 +64,31 @@ def with_setting(old: bytes, new: bytes) -> bytes:
     return before + new + after
 
 
+@pytest.mark.parametrize("model, scores", [(unigram_model_bytes, piece_scores), (model_bytes, scores_by_rank)])
 @given(st.lists(st.text("thein  é梦\n▁𐍈", max_size=24), min_size=1, max_size=4), st.integers(1, 9))
 @settings(deadline=None, database=None)
-def test_the_search_finds_the_best_scores_in_order(texts, count):
-    found = segment(load_vocabulary(model_bytes()), Ragged.of_bytes(pa.array(texts)), count)
+def test_the_search_finds_the_best_scores_in_order(model, scores, texts, count):
+    found = segment(load_vocabulary(model()), Ragged.of_bytes(pa.array(texts)), count)
     for text, score, others in zip(texts, found["score"], found["alternatives"]):
-        assert [score, *(other for other, _ in others)] == best_scores(text, count)
+        assert [score, *(other for other, _ in others)] == best_scores(scores(), text, count)
 
 
-def test_paths_equal_those_of_the_library_on_the_same_pieces(spark):
-    # The model's type is field 3 of its training settings, and the vocabulary size follows it.
-    as_unigram = SentencePieceProcessor(model_proto=with_setting(b"\x18\x02\x20", b"\x18\x01\x20"))
+def test_paths_equal_those_of_the_library_on_the_same_pieces(spark, tmp_path):
+    as_unigram, model_path = SentencePieceProcessor(model_proto=unigram_model_bytes()), tmp_path / "unigram.model"
+    model_path.write_bytes(unigram_model_bytes())
     texts = ["the weather in the north is rather nice", "internationalization", "segmentation of several words"]
-    paths = segmentations(encode_n_best(documents_of(spark, enumerate(texts)), tokenizer_file(PIECE_MODEL))).collect()
+    paths = segmentations(encode_n_best(documents_of(spark, enumerate(texts)), str(model_path))).collect()
     for row, text in enumerate(texts):
         assert [path.ids for path in sorted(paths) if path.doc_id == row] == as_unigram.nbest_encode_as_ids(text, 5)
 
 
+def test_a_bpe_model_keeps_its_whole_words():
+    texts = ["The international committee recommended further investigation.", "Listeners played music all night."]
+    found = segment(load_vocabulary(model_bytes()), Ragged.of_bytes(pa.array(texts)), 1)
+    assert found["ids"][0].as_py() == library().encode(texts[0])
+    assert found["n_pieces"].sum() <= sum(map(len, library().encode(texts)))
+
+
 def test_all_segmentations_differ_and_decode_to_the_text(spark):
     documents = [*odd_documents(), (3000, "  two  spaces, a sign ▁ and <s> <0x41> "), (3001, " " * 100)]
     encoded = encode_n_best(documents_of(spark, documents), tokenizer_file(PIECE_MODEL), keep=["doc_id", "text"])

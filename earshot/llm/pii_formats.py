@@ -1,7 +1,7 @@
 """The formats of personal data: how each is recognized, validated, read as a number and written again.
 
 A value is read as ``symbols``, each below its entry in ``radices``, in such a way that all arrays of symbols stand
-for valid values of the same length. Any permutation of those arrays therefore stays within the format.
+for valid values of the same layout. Any permutation of those arrays therefore stays within the format.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The two factors of the number of those days.
 _DAY_RADICES = 17, 4297
+_MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE_FIELD = "[A-Za-z0-9]+"
 
 _DIGIT = "[0-9]"
 _NUMBER = "[0-9]+"
@@ -23,8 +28,19 @@ _ADDRESS = rf"[{ALPHANUMERIC}][{ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{ALPHANUMERIC}-
 # Any letter or digit of an e-mail address but those of its last label.
 _ADDRESS_SYMBOL = rf"[{ALPHANUMERIC}](?=.*\.)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_HEX_DIGIT = "[0-9A-Fa-f]"
+_HEXTET = f"(?::{_HEX_DIGIT}{{1,4}})"
+# Public IPv6 addresses start with a 2. They have eight groups, or fewer and one double colon.
+_IPV6 = f"2{_HEX_DIGIT}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"
 _UNASSIGNED_AREA = 666
 
+_GROUPED_CARD = r"\d{4}(?:[ -]\d{4}){3}"
+_GROUP_CHARS, _GROUPED_CARD_CHARS = 5, 19
+# How the numbers of the card networks start.
+_CARD_NETWORK = "^(?:2[2-7]|[3-6])"
+# More groups of four digits than a card number has. A group that opens a date or an address is none of them.
+GROUP_RUN = rf"\d{{4}}(?:[ -]\d{{4}}(?![{ALPHANUMERIC}@]|[./]\d|-\d\d-)){{4,}}+"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -84,6 +100,27 @@ def _write_card(value: Column, symbols: Column) -> Column:
     return fill(value, _DIGIT, F.array_append(payload, _luhn_digit(payload)))
 
 
+def cut_around_cards(run: Column) -> Column:
+    """A ``GROUP_RUN`` in parts, of which each card number in it, taken from the left, is one.
+
+    A year or an order number before a card would otherwise be read as its first group, and fail the check.
+    """
+
+    def start_if_card(window: Column, place: Column) -> Column:
+        return F.when(window.rlike(_CARD_NETWORK) & _read_card(window).isNotNull(), place * _GROUP_CHARS)
+
+    def with_card(cuts: Column, start: Column) -> Column:
+        is_free = start >= F.element_at(cuts, -1)
+        return F.when(is_free, F.concat(cuts, F.array(start, start + _GROUPED_CARD_CHARS))).otherwise(cuts)
+
+    def parts(cuts: Column) -> Column:
+        ends = F.array_append(_from(cuts, 1), F.length(run))
+        return F.zip_with(cuts, ends, lambda start, end: F.substr(run, start + 1, end - start))
+
+    windows = F.regexp_extract_all(run, F.lit(rf"(?=({_GROUPED_CARD}))\d{{4}}"), 1)
+    return F.aggregate(F.transform(windows, start_if_card), F.lit([0]).cast("array<int>"), with_card, parts)
+
+
 def _iban_remainder(value: Column) -> Column:
     rotated = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), value.substr(1, 4)), F.lit("[A-Z0-9]"), 0)
     numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
@@ -143,6 +180,18 @@ def _write_ip(value: Column, symbols: Column) -> Column:
     return fill(value, _NUMBER, octets)
 
 
+def _read_ipv6(value: Column) -> Column:
+    """The first digit stays, so that the address is a public one again. Zeros that are left out stay so."""
+    digits = _from(F.regexp_extract_all(value, F.lit(_HEX_DIGIT), 0), 1)
+    numeral = _numeral(F.transform(digits, lambda one: F.conv(one, 16, 10)), F.array_repeat(F.lit(16), F.size(digits)))
+    return F.when(F.regexp_count(value, F.lit(":")) <= 7, numeral)
+
+
+def _write_ipv6(value: Column, symbols: Column) -> Column:
+    written = fill(value, _HEX_DIGIT, F.array_prepend(F.transform(symbols, lambda symbol: F.hex(symbol)), "2"))
+    return F.when(value.rlike("[A-F]"), written).otherwise(F.lower(written))
+
+
 def _first_of_alphabet(character: Column) -> Column:
     return F.when(character.between("0", "9"), ord("0")).when(character.between("A", "Z"), ord("A")).otherwise(ord("a"))
 
@@ -161,35 +210,64 @@ def _write_email(value: Column, symbols: Column) -> Column:
     return fill(value, _ADDRESS_SYMBOL, written)
 
 
-def _date_format(layout: str, pattern: str) -> Format:
-    """A date is read as its day number, so one day has one pseudonym in every layout."""
-    template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
+def _written_month(day: Column, old: Column, value: Column) -> Column:
+    """A day's month in the style of the ``old`` month of a date."""
+    is_short = old.isin(_SHORT_MONTHS) & ((old != "May") | value.rlike("[.-]"))
+    name = F.when(is_short, F.monthname(day)).otherwise(F.element_at(F.lit(_MONTHS), F.month(day)))
+    return F.when(old.rlike(_DIGIT), _padded_like(F.month(day), value)).otherwise(name)
+
+
+def _written_day(day: Column, old: Column, value: Column) -> Column:
+    """A day's number in its month, in the style of the ``old`` one of a date."""
+    number = F.day(day)
+    ending = F.when(~number.between(11, 13), F.get(F.lit(["st", "nd", "rd"]), number % 10 - 1))
+    ordinal = F.concat(number.cast("string"), F.coalesce(ending, F.lit("th")))
+    return F.when(old.rlike("[a-z]"), ordinal).otherwise(_padded_like(number, value))
+
+
+def _padded_like(number: Column, value: Column) -> Column:
+    """With two digits if the date has a leading zero, or neither a single digit nor the name of a month."""
+    is_padded = value.rlike(r"\b0") | ~value.rlike(r"\b\d\b|[a-z]")
+    return F.when(is_padded, F.format_string("%02d", number)).otherwise(number.cast("string"))
+
+
+def _date_format(order: str, pattern: str) -> Format:
+    """A date with its year, month and day in an ``order``. One day has one pseudonym, however it is written."""
+
+    def fields_of(value: Column) -> list[Column]:
+        return [F.regexp_extract_all(value, F.lit(_DATE_FIELD), 0)[order.index(field)] for field in "ymd"]
 
     def read(value: Column) -> Column:
-        fields = (value.substr(layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-        day = F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY))
-        symbols = F.array(F.floor(day / _DAY_RADICES[1]), day % _DAY_RADICES[1])
-        return F.when(day.between(0, (LAST_DAY - FIRST_DAY).days), _numeral(symbols, F.lit(list(_DAY_RADICES))))
+        year, month, day = fields_of(value)
+        month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_SHORT_MONTHS), month.substr(1, 3)))
+        written = F.concat_ws("-", year, month, F.regexp_extract(day, _NUMBER, 0))
+        return let(F.datediff(written.try_cast("date"), F.lit(FIRST_DAY)), _day_numeral)
 
-    def write(_: Column, symbols: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), symbols[0] * _DAY_RADICES[1] + symbols[1])
-        return F.format_string(template, F.year(day), F.month(day), F.day(day))
+    def write(value: Column, symbols: Column) -> Column:
+        _, month, day = fields_of(value)
+        new = F.date_add(F.lit(FIRST_DAY), symbols[0] * _DAY_RADICES[1] + symbols[1])
+        fields = {"y": F.year(new), "m": _written_month(new, month, value), "d": _written_day(new, day, value)}
+        return fill(value, _DATE_FIELD, F.array(*(fields[field].cast("string") for field in order)))
 
     return Format("date", pattern, read, write)
 
 
+def _day_numeral(number: Column) -> Column:
+    symbols = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
+    return F.when(number.between(0, (LAST_DAY - FIRST_DAY).days), _numeral(symbols, F.lit(list(_DAY_RADICES))))
+
+
 # Where two patterns match the same text, the earlier one decides.
 FORMATS = (
     Format("email", _ADDRESS, _read_email, _write_email),
     Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?", _read_iban, _write_iban),
-    Format("card", r"\d{14,19}|4\d{12}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
+    Format("card", _GROUPED_CARD + r"|\d{14,19}|4\d{12}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_social_security, _write_social_security),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ip, _write_ip),
-    _date_format("yyyy-MM-dd", r"\d{4}-\d\d-\d\d"),
-    _date_format("yyyy/MM/dd", r"\d{4}/\d\d/\d\d"),
-    _date_format("dd.MM.yyyy", r"\d\d\.\d\d\.\d{4}"),
-    _date_format("MM/dd/yyyy", r"(?:0\d|1[0-2])/\d\d/\d{4}"),
-    _date_format("dd/MM/yyyy", r"\d\d/\d\d/\d{4}"),
+    Format("ip", _IPV6, _read_ipv6, _write_ipv6),
+    _date_format("ymd", r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?"),
+    _date_format("mdy", rf"(?:0?\d|1[0-2])/\d\d?/\d{{4}}|{_MONTH} {_DAY},? \d{{4}}"),
+    _date_format("dmy", rf"\d\d?\.\d\d?\.\d{{4}}|\d\d/\d\d?/\d{{4}}|{_DAY}[ -]{_MONTH},?[ -]\d{{4}}"),
     Format(
         "phone",
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"

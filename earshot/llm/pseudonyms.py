@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.pii_formats import ALPHANUMERIC, FORMATS, Format, fill, let
+from earshot.llm.pii_formats import ALPHANUMERIC, FORMATS, GROUP_RUN, Format, cut_around_cards, fill, let
 
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 FEISTEL_STEPS = 10
@@ -19,7 +19,7 @@ FEISTEL_STEPS = 10
 # A value is no part of a longer word or dotted number, though the time of day may follow a date.
 _CANDIDATE = (
     rf"(?<![{ALPHANUMERIC}])(?<![0-9]\.)"
-    f"(?:{'|'.join(form.pattern for form in FORMATS)})"
+    f"(?:{GROUP_RUN}|{'|'.join(form.pattern for form in FORMATS)})"
     rf"(?:(?![{ALPHANUMERIC}]|\.[0-9])|(?=T\d\d:))"
 )
 
@@ -27,9 +27,10 @@ _CANDIDATE = (
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns, with the valid values of ``FORMATS`` in ``text`` replaced and listed as ``pseudonyms``.
 
-    Each entry of the list has the ``kind`` and the new ``value``. Texts keep their length in characters and
-    everything else in them, such as numbers that fail their check and impossible dates. A date with slashes is read
-    month first where that is possible. As in any permutation, a value may happen to map to itself.
+    Each entry of the list has the ``kind`` and the new ``value``. Values keep their length in characters, except for
+    dates with the name of a month or a single digit. Everything else stays, such as numbers that fail their check and
+    impossible dates. A date with slashes is read month first where that is possible. As in any permutation, a value
+    may happen to map to itself.
 
     Each whole text is handled on its own, so repeated rows and null ids stay as they are. A null text stays null and
     an empty one empty, with no pseudonyms. An empty table gives no rows. A column named ``pseudonyms`` is replaced.
@@ -39,12 +40,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     # The prefix lets spark.sql.redaction.string.regex hide the key from plans and logs.
     secret = f"pseudonym-key-{hashlib.sha256(key.encode()).hexdigest()}"
     candidates = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
-    replaced = docs.withColumn("pseudonyms", F.transform(candidates, lambda value: _replacement(value, secret)))
-    rewritten = fill(F.col("text"), _CANDIDATE, F.col("pseudonyms.value"))
+    replaced = docs.withColumn("pseudonyms", F.transform(candidates, lambda found: _replaced_parts(found, secret)))
+    rejoined = F.transform("pseudonyms", lambda parts: F.concat_ws("", parts["value"]))
+    rewritten = fill(F.col("text"), _CANDIDATE, rejoined)
     return replaced.withColumns(
         {
             "text": F.when(F.size("pseudonyms") > 0, rewritten).otherwise(F.col("text")),
-            "pseudonyms": F.filter("pseudonyms", lambda found: found["kind"].isNotNull()),
+            "pseudonyms": F.filter(F.flatten("pseudonyms"), lambda found: found["kind"].isNotNull()),
         }
     )
 
@@ -72,6 +74,11 @@ def feistel(symbols: Column, radices: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(FEISTEL_STEPS)), symbols, mix)
 
 
+def _replaced_parts(candidate: Column, secret: str) -> Column:
+    parts = F.when(candidate.rlike(f"^{GROUP_RUN}$"), cut_around_cards(candidate)).otherwise(F.array(candidate))
+    return F.transform(parts, lambda value: _replacement(value, secret))
+
+
 def _replacement(value: Column, secret: str) -> Column:
     """The ``kind`` and new ``value`` of a candidate. An invalid one has no kind and keeps its value."""
 

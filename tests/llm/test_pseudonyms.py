@@ -2,7 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 from itertools import product
 
 import pytest
@@ -83,6 +83,39 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
     assert not set(results) & set(rewritten(spark, texts, "another key"))
 
 
+def test_a_day_has_one_pseudonym_in_every_style(spark):
+    def styles(day: date) -> list[str]:
+        ending = "th" if day.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
+        named = f"{day:%B} {day.day}, {day.year}", f"{day.day}{ending} {day:%B %Y}", f"{day:%b}. {day.day} {day.year}"
+        return [str(day), *named, f"{day.month}/{day.day}/{day.year}", f"{day.day}.{day.month}.{day.year}"]
+
+    days = [date(1976, 1, 1) + timedelta(number) for number in range(0, 270, 2)]
+    results = rewritten(spark, ["; ".join(styles(day)) for day in days] + ["1976-05-04; 04-May-1976"])
+    *pseudonyms, dashed = (text.split("; ") for text in results)
+    assert all(written == styles(date.fromisoformat(written[0])) for written in pseudonyms)
+    assert all(written[0] != str(day) for written, day in zip(pseudonyms, days, strict=True))
+    assert dashed[1] == f"{date.fromisoformat(dashed[0]):%d-%b-%Y}"
+
+
+def test_cards_are_found_among_other_groups_of_digits(spark):
+    cards = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    layouts = "{0}", "{1}", "in 2024 {0}.", "{0} 2024", "0001 0002 {0} {1} 0003", "{0} {0}x", "1999 " * 20_000 + "{1}"
+    results = rewritten(spark, [layout.format(*cards) for layout in layouts])
+    expected = [layout.replace("{0}x", f"{cards[0]}x").format(*results[:2]) for layout in layouts]
+    assert results == expected and not set(cards) & set(results)
+    dated, day = rewritten(spark, [f"2024 {cards[0]} 2020-01-31", "2020-01-31"])
+    assert dated == f"2024 {results[0]} {day}"
+
+
+def test_ipv6_addresses_stay_public_and_keep_their_layout(spark):
+    addresses = ["2001:db8:85a3:8d3:1319:8a2e:370:7348", "2001:db8::ff00:42", "2001:DB8::FF00:42"]
+    results = rewritten(spark, addresses)
+    for old, new in zip(addresses, results, strict=True):
+        assert IPv6Address(new) != IPv6Address(old) and new.startswith("2")
+        assert list(map(len, new.split(":"))) == list(map(len, old.split(":")))
+    assert results[2] == results[1].upper()
+
+
 def test_the_network_is_a_permutation(spark):
     arrays = [list(symbols) for symbols in product(range(3), range(10), range(7))]
     rows = frame(spark, [(symbols,) for symbols in arrays], "symbols array<int>")
@@ -109,6 +142,8 @@ def test_everything_else_is_left_alone(spark):
     lookalikes = [
         *("4111111111111112", "2023-02-29", "1899-12-31", "31.04.2020", "666-12-3456", "078-00-1120", "256.1.1.1"),
         *("1.2.3.4.5", "Version 2.0.", "DE00 3704 0044 0532 0130 00", "ab4111111111111111", "@handle", "1700000000000"),
+        *("February 30, 2020", "May 2020", "0/5/2020", "2020:10:30", "2001:1:2:3:4::5:6:7", "std::cafe"),
+        " ".join(map(str, range(1950, 2030))),
     ]
     documents = [*odd_documents(), *enumerate(lookalikes, 3000)]
     docs = documents_of(spark, documents)

@@ -11,6 +11,7 @@ give no rows.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.llm.decontamination import drop_contaminated
 from earshot.llm.pieces import encode_n_best
@@ -42,8 +43,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row. Lengths don't change, and null and empty texts stay as they are."""
-    return pseudonymize(docs.select(*COLUMNS), pseudonym_key(spark)).select(*COLUMNS)
+    """Replace personal data in every row; ``n_chars`` grows as its text does. Null and empty texts stay as they are."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rewritten = pseudonymize(docs.select(*COLUMNS, length.alias("old_length")), pseudonym_key(spark))
+    return rewritten.withColumn("n_chars", F.col("n_chars") + (length - F.col("old_length"))).select(*COLUMNS)
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

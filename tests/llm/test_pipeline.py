@@ -70,3 +70,10 @@ def test_stages_take_odd_rows_and_empty_tables(session, data_dir, name, kept):
     assert [doc_id for (doc_id,) in in_order(result.select("doc_id"))] == kept
     assert stage is corpus_pipeline.STAGES[-1][1] or result.dtypes == docs.dtypes
     assert stage(session, frame(session, [], DOCUMENTS), data_dir).isEmpty()
+
+
+def test_lengths_follow_the_pseudonyms(session, data_dir):
+    texts = [f"born on July {day}, 1976" for day in range(1, 9)]
+    docs = frame(session, [(row, text, None, None, len(text)) for row, text in enumerate(texts)], DOCUMENTS)
+    rows = corpus_pipeline.pseudonyms(session, docs, data_dir).collect()
+    assert [row.n_chars for row in rows] == [len(row.text) for row in rows] != list(map(len, texts))

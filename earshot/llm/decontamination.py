@@ -7,6 +7,7 @@ word for word. Everything here is built from Spark's own functions.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -77,21 +78,22 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
     items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(window))).where("length > 0"))
     lengths = [row.length for row in items.select("length").distinct().collect()]
-    item_prints = materialize(winnow(items, gram).select("length", "fingerprint").distinct())
+    # Items of any lengths take two passes over the documents at most.
+    passes = [*filter(None, ([n for n in lengths if n <= gram], [n for n in lengths if n > gram]))] or [[window]]
+    all_prints = winnow(items, gram).select("length", "fingerprint")
+    item_prints = [materialize(all_prints.where(F.col("length").isin(served)).distinct()) for served in passes]
     item_starts = items.withColumn("start", F.explode(_starts(F.lit(0), F.size("words") - F.col("length"))))
     item_windows = materialize(item_starts.select("item_id", _passage().alias("passage")).distinct())
     passages = materialize(item_windows.select("passage").distinct())
 
     keyed = docs.select(row_key(docs).alias("key"), "text")
-    seeds = _seeds(keyed, item_prints, lengths, gram)
-    slack, last_start = F.greatest(F.col("length") - gram, F.lit(0)), F.size("words") - F.col("length")
-    around = _starts(F.greatest(F.col("position") - slack, F.lit(0)), F.least("position", last_start))
-    windows = seeds.withColumn("start", F.explode(around)).select("key", "start", "length", _passage().alias("passage"))
+    seeds = (_seeds(keyed, prints, served, gram) for prints, served in zip(item_prints, passes))
+    windows = reduce(lambda some, others: some.union(others), (_windows_around(found, gram) for found in seeds))
     if fits_broadcast(passages):
         matches = materialize(windows.join(F.broadcast(passages), "passage", "left_semi"))
     else:
         matches = materialize(join_spread(materialize(windows), passages, "passage", "left_semi"))
-    release(items, item_prints, passages)
+    release(items, passages, *item_prints)
 
     with_items = join_spread(matches.select("key", "passage").distinct(), item_windows, "passage", like=matches)
     item_ids = with_items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -101,21 +103,40 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
 
 
 def _seeds(keyed: DataFrame, item_prints: DataFrame, lengths: list[int], gram: int) -> DataFrame:
-    """The ``position`` of each fingerprint that the benchmark has too, beside the ``words`` of its document.
+    """The ``position`` of each fingerprint that a benchmark window of ``length`` has too, and its text's ``words``.
 
     A benchmark that can be broadcast is looked up while the documents are scanned, and no text moves. A larger one
     is joined with the bare fingerprints, hot ones salted, and the hits then return to their documents.
     """
-    each_length = F.explode(F.lit(lengths).cast("array<int>")).alias("length")
-    texts, on = keyed.select("key", _words().alias("words")).select("*", each_length), ["length", "fingerprint"]
+    texts = keyed.select("key", _words().alias("words"))
     if fits_broadcast(item_prints):
-        return winnow(texts, gram, ["key", "words"]).join(F.broadcast(item_prints), on, "left_semi")
-    hits = join_spread(materialize(winnow(texts, gram, ["key"])), item_prints, on, "left_semi")
+        return _fingerprints(texts, lengths, gram, ["key", "words"]).join(F.broadcast(item_prints), "fingerprint")
+    hits = join_spread(materialize(_fingerprints(texts, lengths, gram, ["key"])), item_prints, "fingerprint")
     per_document = hits.groupBy("key", "length").agg(F.collect_set("position").alias("positions"))
     returned = keyed.join(per_document, "key").select("key", "length", "positions", _words().alias("words"))
     return returned.withColumn("position", F.explode("positions"))
 
 
+def _fingerprints(texts: DataFrame, lengths: list[int], gram: int, keep: Sequence[str]) -> DataFrame:
+    """The fingerprints for windows of several lengths, of which all or none are above ``gram``.
+
+    The least hash of a window is also the least of a shorter window within it, so the shortest length serves all
+    longer ones. A window of a single k-gram has no hashes to choose from.
+    """
+    if min(lengths) > gram:
+        return winnow(texts.withColumn("length", F.lit(min(lengths))), gram, keep).drop("length")
+    placed = texts.withColumn("position", F.explode(_starts(F.lit(0), F.size("words") - min(lengths))))
+    hashes = (F.xxhash64(F.slice("words", F.col("position") + 1, length)) for length in lengths)
+    return placed.select(*keep, F.explode(F.array(*hashes)).alias("fingerprint"), "position")
+
+
+def _windows_around(seeds: DataFrame, gram: int) -> DataFrame:
+    """The ``start``, ``length`` and ``passage`` of each window that holds a seed's k-gram."""
+    slack, last_start = F.greatest(F.col("length") - gram, F.lit(0)), F.size("words") - F.col("length")
+    around = _starts(F.greatest(F.col("position") - slack, F.lit(0)), F.least("position", last_start))
+    return seeds.withColumn("start", F.explode(around)).select("key", "start", "length", _passage().alias("passage"))
+
+
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)

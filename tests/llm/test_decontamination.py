@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.llm import decontamination
 from earshot.llm.decontamination import drop_contaminated, find_contamination, winnow
 from earshot.operators import joins
 from tests.llm.corpus import documents_of, in_order, odd_documents, prose, spans_of
@@ -56,6 +57,16 @@ def test_hits_equal_brute_force(cluster, monkeypatch, gram, broadcast_rows):
     assert in_order(found) == expected_hits(planted_documents(), ITEMS)
 
 
+def test_items_of_every_length_take_two_passes(spark, monkeypatch):
+    passes, seeds = [], decontamination._seeds
+    monkeypatch.setattr(decontamination, "_seeds", lambda *arguments: passes.append(1) or seeds(*arguments))
+    words = words_of(prose(4, 20_000))
+    items = [(number, " ".join(words[97 * number :][: 1 + number % 12])) for number in range(120)]
+    found = find_contamination(documents_of(spark, planted_documents()), benchmark_of(spark, items))
+    assert in_order(found) == expected_hits(planted_documents(), items)
+    assert len(passes) == 2
+
+
 def test_winnowing_keeps_the_leftmost_least_hash_of_each_window_once(spark):
     words = [*words_of(prose(0, 500)), *["la"] * 30]
     texts = frame(spark, [(words, 10)], "words array<string>, length int")

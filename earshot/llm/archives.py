@@ -50,8 +50,9 @@ def convert_arc(
     repeated record revisits its first copy. A record that is cut short is marked so and takes no part.
 
     Returns for each ``file`` its ``warc_file``, its numbers of records and revisits, and its damage: the
-    ``skipped_bytes`` that were no record, and whether it ``is_complete``. An empty file gives an empty one, and an
-    empty folder no rows. A task holds one record at a time, however long.
+    ``skipped_bytes`` that were no record, and whether it ``is_complete``. A file without records gives an empty one.
+    One of zero bytes, which Spark doesn't list, gives no row, and neither does an empty folder. A task holds one
+    record at a time, however long.
     """
     if matching_paths(spark, f"{target}/*"):
         raise FileExistsError(target)

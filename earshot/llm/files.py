@@ -6,7 +6,7 @@ Paths are written as Spark writes them, with a scheme that Arrow knows: file, hd
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,8 +26,13 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/_unfinished-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as sink:
-        yield sink
+    try:
+        with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as sink:
+            yield sink
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, path)
 
 

@@ -130,3 +130,11 @@ def test_an_empty_folder_gives_no_files(spark, tmp_path_factory):
     source, target = (str(tmp_path_factory.mktemp(name)) for name in ("source", "target"))
     assert convert_arc(spark, source, target).isEmpty()
     assert read_warc(spark, target).isEmpty()
+
+
+def test_a_file_without_records_is_converted_unless_it_has_no_bytes(spark, tmp_path_factory):
+    source, target = (tmp_path_factory.mktemp(name) for name in ("source", "target"))
+    (source / "no_bytes.arc").touch()
+    (source / "no_records.arc.gz").write_bytes(gzip.compress(b""))
+    report = convert_arc(spark, str(source), str(target))
+    assert in_order(report.select("file", "n_records")) == [("no_records.arc.gz", 0)]

@@ -16,17 +16,22 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _DAY_RADICES = 17, 4297
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
-_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
-_DAY = r"\d\d?(?:st|nd|rd|th)?"
-_DATE_FIELD = "[A-Za-z0-9]+"
+_ABBREVIATED_MONTHS = ["Sept", *_SHORT_MONTHS]
+_MONTH = rf"(?i:{'|'.join(_MONTHS)}|(?:{'|'.join(_ABBREVIATED_MONTHS)})\.?)"
+_MONTH_NUMBER = r"(?:0?\d|1[0-2])"
+_DAY = r"\d\d?(?i:st|nd|rd|th)?"
+_YEAR = r"(?:19|20)\d\d"
+_DATE_FIELD = r"\b(?!(?i:of) )[A-Za-z0-9]+"
 
 _DIGIT = "[0-9]"
 _NUMBER = "[0-9]+"
 # Letters are those of scripts with case. Other scripts need no space before or after a value.
 ALPHANUMERIC = r"\p{LC}0-9"
 _ADDRESS = rf"[{ALPHANUMERIC}][{ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{ALPHANUMERIC}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
-# Any letter or digit of an e-mail address but those of its last label.
-_ADDRESS_SYMBOL = rf"[{ALPHANUMERIC}](?=.*\.)"
+# The first and last characters of unbroken ranges: digits, then Latin, Greek, Cyrillic, Armenian and Georgian letters.
+_ALPHABETS = "09 az AZ àö ÀÖ øþ ØÞ αρ ΑΡ σω ΣΩ ая АЯ ѐџ ЀЏ աֆ ԱՖ აჰ".split()
+# Any such character of an e-mail address but those of its last label.
+_ADDRESS_SYMBOL = rf"[{''.join(map('-'.join, _ALPHABETS))}](?=.*\.)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _HEX_DIGIT = "[0-9A-Fa-f]"
 _HEXTET = f"(?::{_HEX_DIGIT}{{1,4}})"
@@ -34,6 +39,29 @@ _HEXTET = f"(?::{_HEX_DIGIT}{{1,4}})"
 _IPV6 = f"2{_HEX_DIGIT}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"
 _UNASSIGNED_AREA = 666
 
+# The countries whose IBANs have each length. Only the length tells where an IBAN ends and the next number starts.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+
 _GROUPED_CARD = r"\d{4}(?:[ -]\d{4}){3}"
 _GROUP_CHARS, _GROUPED_CARD_CHARS = 5, 19
 # How the numbers of the card networks start.
@@ -128,6 +156,7 @@ def _iban_remainder(value: Column) -> Column:
 
 
 def _read_iban(value: Column) -> Column:
+    """Letters stay, and the two check digits follow from the rest."""
     return F.when(_iban_remainder(value) == 1, _decimal(_from(_numbers(value, _DIGIT), 2)))
 
 
@@ -192,29 +221,30 @@ def _write_ipv6(value: Column, symbols: Column) -> Column:
     return F.when(value.rlike("[A-F]"), written).otherwise(F.lower(written))
 
 
-def _first_of_alphabet(character: Column) -> Column:
-    return F.when(character.between("0", "9"), ord("0")).when(character.between("A", "Z"), ord("A")).otherwise(ord("a"))
+def _by_alphabet(character: Column, measure: Callable[[int, int], int]) -> Column:
+    """``measure`` of the first and last code point of the character's alphabet."""
+    return F.coalesce(*(F.when(character.between(*ends), measure(*map(ord, ends))) for ends in _ALPHABETS))
 
 
 def _read_email(value: Column) -> Column:
-    """Case doesn't change the symbols. Letters beyond ASCII are folded onto a to z."""
+    """Each character stays within its alphabet, and case doesn't change the symbols. Rarer letters stay as they are."""
     characters = F.regexp_extract_all(value, F.lit(_ADDRESS_SYMBOL), 0)
-    radices = F.transform(characters, lambda character: F.when(character.between("0", "9"), 10).otherwise(26))
-    symbols = F.transform(characters, lambda character: (F.ascii(character) - _first_of_alphabet(character)) % 26)
+    radices = F.transform(characters, lambda character: _by_alphabet(character, lambda first, last: last - first + 1))
+    symbols = F.transform(characters, lambda character: F.ascii(character) - _by_alphabet(character, min))
     return _numeral(symbols, radices)
 
 
 def _write_email(value: Column, symbols: Column) -> Column:
     characters = F.regexp_extract_all(value, F.lit(_ADDRESS_SYMBOL), 0)
-    written = F.zip_with(characters, symbols, lambda old, symbol: F.char(_first_of_alphabet(old) + symbol))
+    written = F.zip_with(characters, symbols, lambda old, new: F.format_string("%c", _by_alphabet(old, min) + new))
     return fill(value, _ADDRESS_SYMBOL, written)
 
 
 def _written_month(day: Column, old: Column, value: Column) -> Column:
     """A day's month in the style of the ``old`` month of a date."""
-    is_short = old.isin(_SHORT_MONTHS) & ((old != "May") | value.rlike("[.-]"))
+    is_short = F.initcap(old).isin(_ABBREVIATED_MONTHS) & ((F.initcap(old) != "May") | value.rlike("[.-]"))
     name = F.when(is_short, F.monthname(day)).otherwise(F.element_at(F.lit(_MONTHS), F.month(day)))
-    return F.when(old.rlike(_DIGIT), _padded_like(F.month(day), value)).otherwise(name)
+    return F.when(old.rlike(_DIGIT), _padded_like(F.month(day), value)).otherwise(_cased_like(name, old))
 
 
 def _written_day(day: Column, old: Column, value: Column) -> Column:
@@ -222,12 +252,16 @@ def _written_day(day: Column, old: Column, value: Column) -> Column:
     number = F.day(day)
     ending = F.when(~number.between(11, 13), F.get(F.lit(["st", "nd", "rd"]), number % 10 - 1))
     ordinal = F.concat(number.cast("string"), F.coalesce(ending, F.lit("th")))
-    return F.when(old.rlike("[a-z]"), ordinal).otherwise(_padded_like(number, value))
+    return F.when(old.rlike("[A-Za-z]"), _cased_like(ordinal, old)).otherwise(_padded_like(number, value))
+
+
+def _cased_like(word: Column, old: Column) -> Column:
+    return F.when(~old.rlike("[a-z]"), F.upper(word)).when(~old.rlike("[A-Z]"), F.lower(word)).otherwise(word)
 
 
 def _padded_like(number: Column, value: Column) -> Column:
     """With two digits if the date has a leading zero, or neither a single digit nor the name of a month."""
-    is_padded = value.rlike(r"\b0") | ~value.rlike(r"\b\d\b|[a-z]")
+    is_padded = value.rlike(r"\b0") | ~value.rlike(r"\b\d\b|[A-Za-z]")
     return F.when(is_padded, F.format_string("%02d", number)).otherwise(number.cast("string"))
 
 
@@ -239,7 +273,8 @@ def _date_format(order: str, pattern: str) -> Format:
 
     def read(value: Column) -> Column:
         year, month, day = fields_of(value)
-        month = F.coalesce(month.try_cast("long"), F.array_position(F.lit(_SHORT_MONTHS), month.substr(1, 3)))
+        by_name = F.array_position(F.lit(_SHORT_MONTHS), F.initcap(month.substr(1, 3)))
+        month = F.coalesce(month.try_cast("long"), by_name)
         written = F.concat_ws("-", year, month, F.regexp_extract(day, _NUMBER, 0))
         return let(F.datediff(written.try_cast("date"), F.lit(FIRST_DAY)), _day_numeral)
 
@@ -260,18 +295,18 @@ def _day_numeral(number: Column) -> Column:
 # Where two patterns match the same text, the earlier one decides.
 FORMATS = (
     Format("email", _ADDRESS, _read_email, _write_email),
-    Format("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){1,6}(?: ?\d{1,3})?", _read_iban, _write_iban),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _read_iban, _write_iban),
     Format("card", _GROUPED_CARD + r"|\d{14,19}|4\d{12}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _read_social_security, _write_social_security),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_ip, _write_ip),
     Format("ip", _IPV6, _read_ipv6, _write_ipv6),
-    _date_format("ymd", r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?"),
-    _date_format("mdy", rf"(?:0?\d|1[0-2])/\d\d?/\d{{4}}|{_MONTH} {_DAY},? \d{{4}}"),
-    _date_format("dmy", rf"\d\d?\.\d\d?\.\d{{4}}|\d\d/\d\d?/\d{{4}}|{_DAY}[ -]{_MONTH},?[ -]\d{{4}}"),
+    _date_format("ymd", rf"{_YEAR}(?:-\d\d-\d\d|/\d\d?/\d\d?|\.\d\d\.\d\d)"),
+    _date_format("mdy", rf"(?:{_MONTH_NUMBER}(?:/\d\d?/|-\d\d?-)|{_MONTH} {_DAY},? ){_YEAR}"),
+    _date_format("dmy", rf"(?:\d\d?\.\d\d?\.|\d\d(?:/\d\d?/|-\d\d?-)|{_DAY}(?i: of |[ -]){_MONTH},?[ -]){_YEAR}"),
     Format(
         "phone",
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
-        r"|\+[2-9](?:[ ()-]{0,2}\d){8,14}",
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]?\d{4}"
+        r"|\d{3}(?:[.-]\d{3}[.-]| \d{3}-)\d{4}|\+[2-9](?:[ ()-]{0,2}\d){8,14}",
         _read_phone,
         _write_phone,
     ),

@@ -16,11 +16,11 @@ from earshot.llm.pii_formats import ALPHANUMERIC, FORMATS, GROUP_RUN, Format, cu
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
 FEISTEL_STEPS = 10
 
-# A value is no part of a longer word or dotted number, though the time of day may follow a date.
+# A value is no part of a longer word or dotted number, though a time may follow a date and an extension a phone number.
 _CANDIDATE = (
     rf"(?<![{ALPHANUMERIC}])(?<![0-9]\.)"
     f"(?:{GROUP_RUN}|{'|'.join(form.pattern for form in FORMATS)})"
-    rf"(?:(?![{ALPHANUMERIC}]|\.[0-9])|(?=T\d\d:))"
+    rf"(?:(?![{ALPHANUMERIC}]|\.[0-9])|(?=T\d\d:)|(?<=\d{{3}}[.-]\d{{4}})(?=x\d))"
 )
 
 
@@ -29,8 +29,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Each entry of the list has the ``kind`` and the new ``value``. Values keep their length in characters, except for
     dates with the name of a month or a single digit. Everything else stays, such as numbers that fail their check and
-    impossible dates. A date with slashes is read month first where that is possible. As in any permutation, a value
-    may happen to map to itself.
+    impossible dates. A date with slashes or dashes that ends in its year is read month first where that is possible.
+    As in any permutation, a value may happen to map to itself.
 
     Each whole text is handled on its own, so repeated rows and null ids stay as they are. A null text stays null and
     an empty one empty, with no pseudonyms. An empty table gives no rows. A column named ``pseudonyms`` is replaced.

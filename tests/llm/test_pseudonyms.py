@@ -36,6 +36,9 @@ VALUES = {
     "3782-822463-10005": ("card", passes_luhn),
     "DE89 3704 0044 0532 0130 00": ("iban", passes_iban),
     "GB82WEST12345698765432": ("iban", passes_iban),
+    "FR14 2004 1010 0505 0001 3M02 606": ("iban", passes_iban),
+    "MT84MALT011000012345MTLCAST001S": ("iban", passes_iban),
+    "NO93 8601 1117 947": ("iban", passes_iban),
     "078-05-1120": ("ssn", re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch),
     "203.0.113.77": ("ip", IPv4Address),
     "2000-02-29": ("date", is_day("%Y-%m-%d")),
@@ -43,6 +46,12 @@ VALUES = {
     "31.12.2099": ("date", is_day("%d.%m.%Y")),
     "07/04/1976": ("date", is_day("%m/%d/%Y")),
     "25/12/1984": ("date", is_day("%d/%m/%Y")),
+    "07-04-1976": ("date", is_day("%m-%d-%Y")),
+    "25-12-1984": ("date", is_day("%d-%m-%Y")),
+    "1976.07.04": ("date", is_day("%Y.%m.%d")),
+    "04-JUL-1976": ("date", is_day("%d-%b-%Y")),
+    "202 555-0143": ("phone", bool),
+    "(202) 5550143": ("phone", bool),
     "+1 (202) 555-0143": ("phone", lambda text: text.startswith("+1 (")),
     "202.555.0143": ("phone", bool),
     "+44 20 7946 0958": ("phone", lambda text: text.startswith("+44 ")),
@@ -97,6 +106,39 @@ def test_a_day_has_one_pseudonym_in_every_style(spark):
     assert dashed[1] == f"{date.fromisoformat(dashed[0]):%d-%b-%Y}"
 
 
+def test_names_of_months_keep_their_case(spark):
+    styles = ["1976-09-04", "SEPTEMBER 4, 1976", "september 4 1976", "Sept. 4, 1976", "4 of September 1976"]
+    plain, *named, shouted, ordinal = rewritten(spark, [*styles, "4TH OF SEPTEMBER 1976", "4th of September 1976"])
+    day = date.fromisoformat(plain)
+    assert plain != styles[0] and named == [
+        f"{day:%B} {day.day}, {day.year}".upper(),
+        f"{day:%B} {day.day} {day.year}".lower(),
+        f"{day:%b}. {day.day}, {day.year}",
+        f"{day.day} of {day:%B %Y}",
+    ]
+    assert shouted == ordinal.upper() and re.fullmatch(f"{day.day}(st|nd|rd|th) of {day:%B %Y}", ordinal)
+
+
+def test_neighboring_numbers_hide_no_value(spark):
+    layouts = {
+        "BE68 5390 0754 7034": "{} 2024",
+        "ES91 2100 0418 4502 0005 1332": "{} 500 EUR",
+        "4111 1111 1111 1111": "AB12 {}",
+        "5500 0000 0000 0004": "May 5 {}",
+        "202-555-0143": "{}x12",
+    }
+    results = rewritten(spark, [text for value, layout in layouts.items() for text in (value, layout.format(value))])
+    for (value, layout), alone, surrounded in zip(layouts.items(), results[::2], results[1::2], strict=True):
+        assert alone != value and surrounded == layout.format(alone)
+
+
+def test_different_addresses_stay_different_in_any_script(spark):
+    addresses = [f"jos{letter}@example.org" for letter in "abcdefghijklmnopqrstuvwxyzàéñöøßłλωжёաა"]
+    *results, small, capital = rewritten(spark, [*addresses, "иван@пример.рф", "ИВАН@ПРИМЕР.РФ"])
+    assert len(set(results) - set(addresses)) == len(addresses)
+    assert re.fullmatch(r"(?!иван)[а-я]{4}@[а-я]{6}\.рф", small) and capital == small.upper()
+
+
 def test_cards_are_found_among_other_groups_of_digits(spark):
     cards = "4111 1111 1111 1111", "5500-0000-0000-0004"
     layouts = "{0}", "{1}", "in 2024 {0}.", "{0} 2024", "0001 0002 {0} {1} 0003", "{0} {0}x", "1999 " * 20_000 + "{1}"
@@ -134,7 +176,7 @@ def test_values_are_found_side_by_side_and_at_the_end_of_a_long_text(spark):
     values = ["+1 (202) 555-0143", "203.0.113.77", "4111111111111111", "rené.é@example.fr", "2020-01-31T10:00"]
     opening = prose(0, 50_000)
     (text,) = rewritten(spark, [f"{opening} {' '.join(values)} 卡号4111111111111111邮箱{values[3]}谢谢"])
-    assert text.startswith(opening) and re.search(r"T10:00 卡号\d{16}邮箱[a-z.@]+\.fr谢谢$", text)
+    assert text.startswith(opening) and re.search(r"T10:00 卡号\d{16}邮箱[a-z]{3}[à-ö]\.[à-ö]@[a-z]{7}\.fr谢谢$", text)
     assert not any(value in text for value in values)
 
 

@@ -14,6 +14,8 @@ from earshot.llm.ragged import Ragged, bounds_of, changes
 # SentencePiece's sign for a space, and how far it scores an unknown character below the worst piece.
 _SPACE_SIGN = "▁"
 _UNKNOWN_PENALTY = 10.0
+# Each of SentencePiece's own normalization rules changes something in this text.
+_PROBE = " Ａ\t ﬁ  é e\u0301"
 
 # The offset of the Zipf-Mandelbrot law, which keeps the first few merges from outweighing whole words.
 _RANK_OFFSET = 100
@@ -26,30 +28,29 @@ _AGENDA_SLACK = 256
 class Vocabulary:
     """A model's pieces as UTF-8 with real spaces, their scores, and a trie to find them in text.
 
-    The model must be lossless, as those of current language models are: it adds a leading space, normalizes
-    nothing, falls back to bytes, and has no piece that reaches from one word into the next. The scores are log
-    probabilities: a unigram model's own, or estimates from the order of a BPE model's merges.
+    No piece of the model may reach from one word into the next, which is SentencePiece's default. The scores are log
+    probabilities: a unigram model's own, or estimates from the order of a BPE model's merges. A model without pieces
+    for bytes is lent ids for them after its own, which :meth:`model_ids` takes back.
     """
 
     def __init__(self, model: bytes):
-        processor = SentencePieceProcessor(model_proto=model)
-        ids = range(processor.get_piece_size())
+        self._processor = processor = SentencePieceProcessor(model_proto=model)
+        self.size, self.unknown_id = processor.get_piece_size(), processor.unk_id()
         is_special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
-        ordinary = [id_ for id_ in ids if not any(test(id_) for test in is_special)]
+        ordinary = [id_ for id_ in range(self.size) if not any(test(id_) for test in is_special)]
         pieces = {id_: processor.id_to_piece(id_).replace(_SPACE_SIGN, " ").encode() for id_ in ordinary}
-        self.unknown_id = processor.unk_id()
+        if b" " not in pieces.values() or any(b" " in piece.lstrip(b" ") for piece in pieces.values()):
+            raise ValueError("The model must have a piece for the space, and split words at spaces.")
         self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        probe = " Ａ\t ﬁ  "
-        if (
-            processor.normalize(probe) != f" {probe}".replace(" ", _SPACE_SIGN)
-            or self.unknown_id in self.byte_ids
-            or any(b" " in piece.lstrip(b" ") for piece in pieces.values())
-        ):
-            raise ValueError("The model must keep text unchanged, fall back to bytes and split at spaces.")
-
-        self.scores = np.array([processor.get_score(id_) for id_ in ids])
-        if not _is_unigram(processor):
-            self.scores[ordinary] = _zipf_scores(self.scores[ordinary])
+        has_bytes = self.unknown_id not in self.byte_ids
+        if not has_bytes:
+            self.byte_ids = np.arange(self.size, self.size + 256, dtype=np.int32)
+        self._is_lossless = has_bytes and processor.normalize(_PROBE) == f" {_PROBE}".replace(" ", _SPACE_SIGN)
+        self.drops_first_space = not processor.decode([processor.piece_to_id(_SPACE_SIGN)])
+
+        ids = range(self.size + 256)
+        own_scores, self.scores = np.array([processor.get_score(id_) for id_ in ordinary]), np.zeros(len(ids))
+        self.scores[ordinary] = own_scores if _is_unigram(processor) else _zipf_scores(own_scores)
         # A character pays its penalty once, on its first byte.
         self.scores[self.byte_ids] = self.scores[ordinary].min() - _UNKNOWN_PENALTY
         self.scores[self.byte_ids[0x80:0xC0]] = 0.0
@@ -68,6 +69,26 @@ class Vocabulary:
         self._steps = pd.Index(list(steps))
         self._piece_of_node = np.array([piece_of_node.get(node, -1) for node in range(len(steps) + 1)], np.int32)
 
+    def normalized(self, texts: Ragged) -> Ragged:
+        """The texts as the model cuts them. A lossless model only adds a leading space, which needs no library call."""
+        if self._is_lossless:
+            filled = texts.lengths > 0
+            spaced = np.insert(texts.values, texts.bounds[:-1][filled], ord(" "))
+            return Ragged(spaced, texts.bounds + bounds_of(filled))
+        changed = (self._processor.normalize(text.decode()) for text in texts.to_binary().to_pylist())
+        return Ragged.of_bytes(pa.array([text.replace(_SPACE_SIGN, " ") for text in changed], pa.string()))
+
+    def model_ids(self, words: Ragged) -> Ragged:
+        """The ids of words, with one unknown id for each run of lent ones."""
+        is_lent = words.values >= self.size
+        continues_run = is_lent & np.roll(is_lent, 1)
+        continues_run[words.bounds[:-1]] = False
+        return Ragged(np.where(is_lent, self.unknown_id, words.values), words.bounds).where(~continues_run)
+
+    def word_ids(self, ids: list[int]) -> list[int]:
+        """:meth:`model_ids` for a single word."""
+        return self.model_ids(Ragged.of_lists(pa.array([ids]))).values.tolist() if max(ids) >= self.size else ids
+
     def matches(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The starts, ends and ids of the pieces in the words, one length at a time, and last the fallback bytes."""
         data = words.values
@@ -95,12 +116,12 @@ class Lattice:
     """Nodes are positions in words laid end to end, and edges are the pieces between them.
 
     The forward Viterbi pass gives each edge its ``loss``: by how much the best path that arrives through it falls
-    short of the best path to its end. That yields each word's ``best`` ids and its ``margin``, the least loss of
-    cutting it any other way.
+    short of the best path to its end. That yields each word's ``best`` ids, their ``score``, and its ``margin``:
+    the least loss of cutting it any other way.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: Ragged):
-        self._word_bounds = words.bounds
+        self._vocabulary, self._word_bounds = vocabulary, words.bounds
         matches = list(vocabulary.matches(words))
         positions = np.arange(len(words.values) + 1)
         arriving, reach = np.zeros_like(positions), np.zeros_like(positions)
@@ -131,7 +152,9 @@ class Lattice:
             best = np.maximum.reduceat(totals, edge_bounds[first:end] - edges.start)
             self._losses[edges] = np.repeat(best, arriving[level]) - totals
             forward[level] = np.where(is_joint[level], 0.0, best)
-        self.best, self.margins = self._trace_back(nodes, edge_bounds[:-1], is_joint)
+        paths, self.margins = self._trace_back(nodes, edge_bounds[:-1], is_joint)
+        self.scores = np.bincount(paths.row_numbers(), vocabulary.scores[paths.values], len(words))
+        self.best = vocabulary.model_ids(paths)
 
     def _trace_back(
         self, nodes: np.ndarray, first_edges: np.ndarray, is_joint: np.ndarray
@@ -172,7 +195,7 @@ class Lattice:
             loss, _, place, node, tail = heappop(agenda)
             if node == bounds[words[place]]:
                 if place == 0:
-                    yield loss, _unrolled(tail, len(words))
+                    yield loss, list(map(self._vocabulary.word_ids, _unrolled(tail, len(words))))
                     wanted -= 1
                     continue
                 place -= 1

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.piece_lattice import Lattice, Vocabulary
-from earshot.llm.ragged import Ragged, bounds_of, distinct_rows
+from earshot.llm.ragged import Ragged, distinct_rows
 from earshot.llm.tasks import Columns, map_column
 
 N_BEST = 5
@@ -39,7 +39,8 @@ def encode_n_best(
 
     The best has ``n_pieces`` and a ``score``, and ``round_trip`` says that it decodes to the text. Each of the
     ``alternatives`` has its score and the ``edits`` that turn the best into it, which :func:`segmentations` applies.
-    Ties are broken in a fixed way, whatever the partitioning.
+    Ties are broken in a fixed way, whatever the partitioning. There is no round trip for a text that the model
+    normalizes, or that has characters for which it has neither pieces nor bytes; each run of those is one unknown id.
 
     Null and empty texts have no pieces and no alternatives. Each whole text is handled on its own, so repeated rows
     and null ids stay as they are. An empty table gives no rows. Other columns are ignored, and a kept one that has
@@ -94,17 +95,16 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 
 def segment(vocabulary: Vocabulary, texts: Ragged, n_best: int) -> Columns:
     """Encode a batch. No piece spans two words, so each different word needs its part of the lattice only once."""
-    filled = texts.lengths > 0
-    spaced = Ragged(np.insert(texts.values, texts.bounds[:-1][filled], _SPACE), texts.bounds + bounds_of(filled))
+    spaced = vocabulary.normalized(texts)
     is_space = spaced.values == _SPACE
     words, word_bounds = spaced.cut(is_space & ~np.roll(is_space, 1))
     different, numbers = distinct_rows(words)
     lattice = Lattice(vocabulary, Ragged.of_bytes(different))
     per_word = lattice.best.take(numbers)
     ids = per_word.joined(word_bounds)
-    scores = np.bincount(ids.row_numbers(), vocabulary.scores[ids.values], len(texts)).astype(float)
 
     word_numbers, piece_starts = Ragged(numbers, word_bounds), Ragged(per_word.bounds, word_bounds)
+    scores = np.bincount(word_numbers.row_numbers(), lattice.scores[numbers], len(texts)).astype(float)
     alternatives = [
         list(_next_best(lattice, word_numbers[row], piece_starts[row] - ids.bounds[row], score, n_best - 1))
         for row, score in enumerate(scores.tolist())
@@ -131,8 +131,10 @@ def _next_best(lattice: Lattice, words: np.ndarray, starts: np.ndarray, score: f
 
 
 def _spelled(vocabulary: Vocabulary, ids: Ragged) -> Ragged:
-    is_known = (ids.values >= 0) & (ids.values < len(vocabulary.spellings))
+    is_known = (ids.values >= 0) & (ids.values < vocabulary.size)
     texts = vocabulary.spellings.take(np.where(is_known, ids.values, vocabulary.unknown_id)).joined(ids.bounds)
+    if not vocabulary.drops_first_space:
+        return texts
     firsts = texts.bounds[:-1][texts.lengths > 0]
     kept = np.ones(len(texts.values), bool)
     kept[firsts] = texts.values[firsts] != _SPACE

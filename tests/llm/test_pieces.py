@@ -1,4 +1,5 @@
 import math
+import struct
 from functools import cache
 from pathlib import Path
 
@@ -110,10 +111,49 @@ def test_odd_ids_decode_without_failing(spark):
     assert in_order(texts) == [(1, ""), (2, ""), (3, "hello"), (4, "hello���"), (5, "�")]
 
 
-def test_a_model_that_changes_text_is_refused():
-    # Fields 3 and 4 of the normalizer's settings add a leading space and remove surplus ones.
+@cache
+def tiny_model(normalizer: bytes = b"", pieces: str = "▁ a b n ▁a ▁b an na ▁ban ana nan") -> bytes:
+    """A unigram model without pieces for bytes, made up for the tests and serialized by hand."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    ordinary = (piece(text, -1 - 2.0**-place, kind=1) for place, text in enumerate(pieces.split()))
+    return b"".join([piece("<unk>", 0, kind=2), *ordinary, field(3, normalizer)])
+
+
+# Fields 3 and 4 of the normalizer's settings add a leading space and remove surplus ones. Both are on by default.
+@pytest.mark.parametrize("normalizer", [b"", b"\x18\x00", b"\x20\x00", b"\x18\x00\x20\x00"])
+@given(st.lists(st.text("aabn  é梦▁", max_size=7), min_size=1, max_size=4))
+@settings(deadline=None, database=None)
+def test_models_that_normalize_and_lack_bytes_agree_with_the_library(normalizer, texts):
+    model = tiny_model(normalizer)
+    processor = SentencePieceProcessor(model_proto=model)
+    found = segment(load_vocabulary(model), Ragged.of_bytes(pa.array(texts)), 200)
+    for row, text in enumerate(texts):
+        paths = [best := found["ids"][row].as_py()]
+        for _, edits in found["alternatives"][row]:
+            paths.append(list(best))
+            for start, length, ids in reversed(edits):
+                paths[-1][start : start + length] = ids
+        assert sorted(paths) == sorted(processor.nbest_encode_as_ids(text, 200))
+        assert sorted(best) == sorted(processor.encode(text))
+        assert found["round_trip"][row].as_py() == (processor.decode(best) == text)
+
+
+def test_a_model_without_bytes_decodes_unknown_runs_as_one_character(spark, tmp_path):
+    model_path = tmp_path / "tiny.model"
+    model_path.write_bytes(tiny_model())
+    encoded = encode_n_best(documents_of(spark, enumerate([" banana  梦é a", None, "  "])), str(model_path))
+    assert in_order(decode(encoded, str(model_path))) == [(0, "banana \ufffd a"), (1, ""), (2, "")]
+
+
+def test_a_model_whose_pieces_span_words_is_refused():
     with pytest.raises(ValueError):
-        Vocabulary(with_setting(b"\x18\x01\x20\x00", b"\x18\x01\x20\x01"))
+        Vocabulary(tiny_model(pieces="▁ a a▁a"))
 
 
 def test_no_documents_have_no_pieces(spark):

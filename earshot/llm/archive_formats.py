@@ -17,6 +17,8 @@ from urllib.parse import quote_from_bytes
 
 from earshot.llm.files import open_file
 
+GZIP_MAGIC = b"\x1f\x8b"
+
 # Old crawlers left spaces in addresses and content types, so the fields are found from the IP address and date.
 _COMMON_FIELDS = (
     rb"(?P<url>[A-Za-z][\w+.-]*+:.*?) (?P<ip>[0-9A-Fa-f.:]++|-) (?P<date>\d{8,17}+) (?P<content_type>.{0,256}?)"
@@ -30,7 +32,6 @@ _ARC_HEADERS = {
 }
 _VERSION_BLOCK = b"filedesc:"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_GZIP_MAGIC = b"\x1f\x8b"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 # Neither a line without an end nor a false length makes a reader ask for more than this at once.
@@ -50,11 +51,12 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 @contextmanager
-def open_archive(path: str) -> Iterator[BinaryIO]:
-    """The content of a file that is plain or gzipped, as a whole or record by record."""
+def open_archive(path: str, stored_at: int = 0) -> Iterator[BinaryIO]:
+    """The content of a file that is plain or gzipped, as a whole or record by record, from a byte of the file on."""
     with open_file(path) as source:
+        source.seek(stored_at)
         stream = io.BufferedReader(source, 1 << 20)
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,10 @@ class ArcRecord:
     def warc_date(self) -> str:
         return self.captured_at.isoformat().replace("+00:00", "Z")
 
+    @property
+    def version(self) -> int:
+        return 2 if "checksum" in self.fields else 1
+
     @property
     def is_truncated(self) -> bool:
         return len(self.block) < int(self.fields["length"])
@@ -97,10 +103,12 @@ class ArcReader:
 
     Lines that are no header, which includes one with an impossible date, are passed over and counted in
     ``skipped_bytes``. Where the compression is damaged, reading stops and ``is_complete`` turns false.
+    A stream may begin within its archive, at the offset ``start`` and under a ``version``, and is read up to ``end``.
     """
 
-    def __init__(self, stream: BinaryIO, archive: str):
+    def __init__(self, stream: BinaryIO, archive: str, start: int = 0, end: int | None = None, version: int = 1):
         self._stream, self._archive = stream, archive
+        self._start, self._end, self._version = start, end, version
         self.skipped_bytes, self.is_complete = 0, True
 
     def __iter__(self) -> Iterator[ArcRecord]:
@@ -110,8 +118,8 @@ class ArcReader:
             self.is_complete = False
 
     def _records(self) -> Iterator[ArcRecord]:
-        version, offset = 1, 0
-        while line := self._stream.readline(_READ_LIMIT):
+        version, offset = self._version, self._start
+        while offset != self._end and (line := self._stream.readline(_READ_LIMIT)):
             opens_file = line.startswith(_VERSION_BLOCK)
             # The shorter form also fits the first line of a version 2 file, and yields its length.
             header = _ARC_HEADERS[1 if opens_file else version].fullmatch(line)

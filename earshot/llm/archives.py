@@ -1,11 +1,13 @@
 """Converting legacy ARC crawls to WARC, with each payload stored once, and reading WARC files.
 
-Tasks stream whole files record by record. Only digests and offsets are shuffled, never a payload: a first pass
-indexes the records, the index tells which repeat a payload, and a second pass writes the files.
+Tasks stream files, or sections of large ones, record by record. Only digests and offsets are shuffled, never a
+payload: a first pass indexes the records, the index tells which repeat a payload, and a second pass writes the files.
 """
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +15,20 @@ from pyspark.sql import functions as F
 
 from earshot.executors import ship_package
 from earshot.jvm import matching_paths, qualified_path
-from earshot.llm.archive_formats import ArcReader, open_archive, sha1_digest, split_http, to_warc, warc_records
+from earshot.llm.arc_sections import SECTIONS, Section, sections_of
+from earshot.llm.archive_formats import open_archive, sha1_digest, split_http, to_warc, warc_records
 from earshot.llm.files import new_file
 from earshot.llm.tasks import arrow_schema
 from earshot.operators.joins import join_spread
 from earshot.session import shuffle_partitions
 from earshot.sources.storage import materialize, release
 
+SECTION_BYTES = 128 << 20
+
 _BATCH_BYTES = 4 << 20
 
 _INDEX = (
-    "file string, offset long, record_id string, target_uri string, warc_date string, http_head string, "
+    "file string, start long, offset long, record_id string, target_uri string, warc_date string, http_head string, "
     "payload_digest string, payload_bytes long"
 )
 _CONVERTED = "file string, warc_file string, n_records long, n_revisits long, skipped_bytes long, is_complete boolean"
@@ -41,6 +46,7 @@ def convert_arc(
     min_revisit_bytes: int = 0,
     precedence: Column | None = None,
     gzip_level: int = 1,
+    section_bytes: int = SECTION_BYTES,
 ) -> DataFrame:
     """Write a WARC file into the unused folder ``target`` for each ``.arc`` or ``.arc.gz`` file under ``source``.
 
@@ -49,50 +55,41 @@ def convert_arc(
     over ``target_uri``, ``warc_date`` and ``http_head`` that defaults to the date; ties go by file and offset, so a
     repeated record revisits its first copy. A record that is cut short is marked so and takes no part.
 
-    Returns for each ``file`` its ``warc_file``, its numbers of records and revisits, and its damage: the
-    ``skipped_bytes`` that were no record, and whether it ``is_complete``. A file without records gives an empty one.
-    One of zero bytes, which Spark doesn't list, gives no row, and neither does an empty folder. A task holds one
-    record at a time, however long.
+    A file of over ``section_bytes`` gives several WARC files from several tasks, unless it was gzipped as a whole.
+    In the order of their names they hold the same bytes as one would. A task holds one record at a time, however long.
+
+    Returns for each ``warc_file`` the ``file`` that it is from, its numbers of records and revisits, and its damage:
+    the ``skipped_bytes`` that were no record, and whether it ``is_complete``. A file without records gives an empty
+    one. One of zero bytes, which Spark doesn't list, gives no row, and neither does an empty folder.
     """
     if matching_paths(spark, f"{target}/*"):
         raise FileExistsError(target)
     source, target = qualified_path(spark, source), qualified_path(spark, target)
     files = _files_under(spark, source, "*.{arc,arc.gz}")
-
-    def responses(file: str) -> Iterator[tuple]:
-        with open_archive(f"{source}/{file}") as stream:
-            for record in ArcReader(stream, file):
+    is_large = F.col("length") > section_bytes
+    whole = files.where(~is_large).selectExpr("file", "0L stored_at", "0L start", "bigint(null) end", "1 version")
+    large = files.where(is_large).select("file")
+    cut = materialize(_flat_map(large, lambda file: sections_of(source, file, section_bytes), SECTIONS))
+
+    def responses(*fields) -> Iterator[tuple]:
+        section = Section(*fields)
+        with section.reader(source) as reader:
+            for record in reader:
                 head, payload = split_http(record.block)
                 if record.record_type == "response" and not record.is_truncated and len(payload) >= min_revisit_bytes:
                     named = record.record_id, record.target_uri, record.warc_date, head.decode("latin-1")
-                    yield file, record.offset, *named, sha1_digest(payload), len(payload)
+                    yield section.file, section.start, record.offset, *named, sha1_digest(payload), len(payload)
 
     rank = F.col("warc_date") if precedence is None else precedence
-    ranked = _map_files(files, responses, _INDEX).withColumn("rank", rank)
+    ranked = _flat_map(whole.union(_by_section(cut)), responses, _INDEX).withColumn("rank", rank)
     index = materialize(ranked.drop("http_head"))
-    payload_key, schema = ["payload_digest", "payload_bytes"], arrow_schema(_CONVERTED)
+    payload_key = ["payload_digest", "payload_bytes"]
     first = F.min(F.struct("rank", "file", "offset", "record_id", "target_uri", "warc_date")).alias("original")
     originals = materialize(index.groupBy(payload_key).agg(first, F.count("*").alias("copies")).where("copies > 1"))
-    copies = join_spread(index.select("file", "offset", *payload_key), originals, payload_key)
-    revisits = copies.where("file != original.file or offset != original.offset").select("file", "offset", "original")
-
-    def convert(listed: pa.Table, its_revisits: pa.Table) -> pa.Table:
-        file = listed["file"][0].as_py()
-        original_at = dict(zip(its_revisits["offset"].to_pylist(), its_revisits["original"].to_pylist()))
-        warc_file, written = f"{file}.warc.gz", 0
-        with open_archive(f"{source}/{file}") as stream, new_file(f"{target}/{warc_file}") as sink:
-            reader = ArcReader(stream, file)
-            for record in reader:
-                # Each record is a gzip member of its own, so that other tools can seek to it.
-                sink.write(zlib.compress(to_warc(record, original_at.get(record.offset)), gzip_level, wbits=31))
-                written += 1
-        summary = file, warc_file, written, len(original_at), reader.skipped_bytes, reader.is_complete
-        return pa.table([[value] for value in summary], schema=schema)
-
-    # A file's name is tiny beside its work, so the partitions must not be merged by size.
-    by_file = (side.repartition(shuffle_partitions(spark), "file").groupBy("file") for side in (files, revisits))
-    converted = materialize(next(by_file).cogroup(next(by_file)).applyInArrow(convert, _CONVERTED))
-    release(index, originals)
+    copies = join_spread(index.select("file", "start", "offset", *payload_key), originals, payload_key)
+    revisits = copies.where("file != original.file or offset != original.offset").drop(*payload_key)
+    converted = materialize(_write_sections(whole.union(cut), revisits, source, target, gzip_level))
+    release(cut, index, originals)
     return converted
 
 
@@ -115,23 +112,55 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
                 content = headers.get("warc-payload-digest"), len(payload), is_intact, returned
                 yield file, *map(headers.get, _COPIED_HEADERS), head.decode("latin-1"), *content
 
-    rows = _map_files(_files_under(spark, root, "*.{warc,warc.gz}"), records, _RECORDS)
+    rows = _flat_map(_files_under(spark, root, "*.{warc,warc.gz}").select("file"), records, _RECORDS)
     return rows if with_payloads else rows.drop("payload")
 
 
+def _write_sections(sections: DataFrame, revisits: DataFrame, source: str, target: str, gzip_level: int) -> DataFrame:
+    """Write a WARC file per section. Its revisits, however many, stream past its records in the order of offsets."""
+    schema = arrow_schema(_CONVERTED)
+
+    def convert(section: Section, its_revisits: Iterator[dict]) -> tuple:
+        warc_file = f"{section.file}_{section.start:015d}.warc.gz" if section.start else f"{section.file}.warc.gz"
+        upcoming, n_records, n_revisits = next(its_revisits, None), 0, 0
+        with section.reader(source) as reader, new_file(f"{target}/{warc_file}") as sink:
+            for n_records, record in enumerate(reader, 1):
+                original = upcoming["original"] if upcoming and upcoming["offset"] == record.offset else None
+                if original:
+                    upcoming, n_revisits = next(its_revisits, None), n_revisits + 1
+                # Each record is a gzip member of its own, so that other tools can seek to it.
+                sink.write(zlib.compress(to_warc(record, original), gzip_level, wbits=31))
+        return section.file, warc_file, n_records, n_revisits, reader.skipped_bytes, reader.is_complete
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file", "start")):
+            section = Section(*itemgetter(*Section._fields)(next(rows)))
+            yield pa.record_batch([[value] for value in convert(section, rows)], schema)
+
+    # A section's own row has no offset, so it comes before its revisits.
+    together = _by_section(sections.unionByName(revisits, allowMissingColumns=True))
+    return together.sortWithinPartitions("file", "start", "offset").mapInArrow(write, _CONVERTED)
+
+
+def _by_section(rows: DataFrame) -> DataFrame:
+    """A section's row is tiny beside its work, so the partitions must not be merged by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "file", "start")
+
+
 def _files_under(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The path of each ``file`` from ``root`` on, in partitions of about equal file sizes. No content is read."""
+    """Each ``file`` from ``root`` on and its ``length``, in partitions of about equal lengths. No content is read."""
     listed = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    return listed.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
+    return listed.select(F.substr("path", F.lit(len(root) + 2)).alias("file"), "length")
 
 
-def _map_files(files: DataFrame, rows_of: Callable[[str], Iterable[tuple]], ddl: str) -> DataFrame:
+def _flat_map(files: DataFrame, rows_of: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+    """The rows that ``rows_of`` makes from the fields of each row, sent back in batches of bounded size."""
     ship_package(files.sparkSession)
     schema = arrow_schema(ddl)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for row in (row for batch in batches for file in batch["file"].to_pylist() for row in rows_of(file)):
+        for row in (row for batch in batches for file in batch.to_pylist() for row in rows_of(*file.values())):
             pending.append(row)
             size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
             if size >= _BATCH_BYTES:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.llm.arc_sections import Section, sections_of
 from earshot.llm.archive_formats import ArcReader, to_warc, warc_records
 from earshot.llm.archives import convert_arc, read_warc
 from tests.llm.corpus import in_order
@@ -121,6 +122,46 @@ def test_each_payload_is_stored_once_across_files(cluster, source, tmp_path):
         convert_arc(cluster, source, str(tmp_path))
 
 
+def test_large_files_give_the_same_bytes_in_several_sections(cluster, source, tmp_path):
+    def written(folder: str, **options) -> tuple[list, bytes]:
+        report = convert_arc(cluster, source, str(tmp_path / folder), **options).orderBy("warc_file").collect()
+        return report, b"".join((tmp_path / folder / row.warc_file).read_bytes() for row in report)
+
+    (whole, whole_bytes), (cut, cut_bytes) = written("whole"), written("cut", section_bytes=10_000)
+    assert cut_bytes == whole_bytes
+    assert max(row.n_records for row in cut) < 100 < max(row.n_records for row in whole)
+    assert sum(row.n_revisits for row in cut) == sum(row.n_revisits for row in whole)
+
+
+PACKINGS = {
+    "plain": (b"".join, 43),
+    "by record": (lambda parts: b"".join(gzip.compress(part, 0) for part in parts), 43),
+    "as a whole": (lambda parts: gzip.compress(b"".join(parts)), 1),
+    "in halves": (lambda parts: b"".join(gzip.compress(part[:9]) + gzip.compress(part[9:]) for part in parts), 43),
+    "cut short": (lambda parts: b"".join(map(gzip.compress, parts))[:-60], 42),
+    "padded": (lambda parts: b"".join(gzip.compress(part) + bytes(9) for part in parts), 1),
+}
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_sections_hold_every_record_once_and_none_from_within_a_payload(tmp_path, packing):
+    def read(sections: list[Section]) -> tuple[list, int, bool]:
+        records, skipped, is_complete = [], 0, True
+        for section in sections:
+            with section.reader(str(tmp_path)) as reader:
+                records += reader
+            skipped, is_complete = skipped + reader.skipped_bytes, is_complete and reader.is_complete
+        return records, skipped, is_complete
+
+    inner = record("http://example.org/inner", HEAD)
+    nesting = [record("http://example.org/", HEAD + inner + gzip.compress(inner), version=form) for form in (1, 2)]
+    parts = [version_block(1), *[nesting[0]] * 20, b"noise\n", record("http://example.org/long", LONG)]
+    pack, expected = PACKINGS[packing]
+    (tmp_path / "a.arc").write_bytes(pack([*parts, version_block(2), *[nesting[1]] * 20]))
+    sections = list(sections_of(str(tmp_path), "a.arc", 1))
+    assert len(sections) == expected and read(sections) == read([Section("a.arc")])
+
+
 def test_small_payloads_and_another_precedence(spark, source, tmp_path):
     convert_arc(spark, source, str(tmp_path), min_revisit_bytes=4, precedence=F.col("target_uri"))
     assert revisits_in(spark, str(tmp_path)) == {("c", "a"), ("e", "e")}

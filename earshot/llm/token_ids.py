@@ -30,10 +30,12 @@ class Encoder:
 
     A byte-level tokenizer splits a text by a fixed pattern and merges only within the parts. So texts can be cut
     wherever that pattern is sure to split, and the words encoded apart. Other tokenizers get the texts whole.
+    With ``special_as_text``, the string of a special token within a text is encoded like any other.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], _IDS)
@@ -115,5 +117,5 @@ def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def load_encoder(definition: str, special_as_text: bool = False) -> Encoder:
+    return Encoder(definition, special_as_text)

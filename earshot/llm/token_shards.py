@@ -12,6 +12,7 @@ is 1 if its id is null.
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from typing import Self
 
@@ -27,7 +28,7 @@ from earshot.jvm import matching_paths, qualified_path
 from earshot.llm.files import new_file, open_file
 from earshot.llm.ragged import Ragged, bounds_of
 from earshot.llm.tasks import Columns, arrow_schema, bounded_slices
-from earshot.llm.token_ids import load_encoder
+from earshot.llm.token_ids import Encoder, load_encoder
 from earshot.llm.wavelet import BitPlane, WaveletMatrix
 from earshot.operators.ordering import with_running_totals
 from earshot.session import shuffle_partitions
@@ -79,23 +80,31 @@ class Shard:
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_tokens: int = SHARD_TOKENS,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every whole text, add ``end_id`` to each, and store the ids in a folder that holds nothing yet.
 
     A shard is closed with the batch of documents that brings it to ``shard_tokens``; no document is split. A null or
     empty text is just the end id. Every row is stored: those that share an id in an order fixed by their texts, and
     those without one last. An empty table gives an empty manifest, and other columns are ignored.
+
+    As in the tokenizers library, the string of a special token within a text becomes that token. ``special_as_text``
+    spells it out instead, so that a text which quotes the end token doesn't seem to end there.
     """
     spark = docs.sparkSession
     if matching_paths(spark, f"{folder}/*"):
         raise FileExistsError(folder)
     ship_package(spark)
     root, definition = qualified_path(spark, folder), Path(tokenizer_path).read_text(encoding="utf-8")
-    schema = arrow_schema(_WRITTEN)
+    schema, encoder = arrow_schema(_WRITTEN), partial(load_encoder, definition, special_as_text)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, shard in enumerate(_shards(batches, definition, end_id, shard_tokens)):
+        for number, shard in enumerate(_shards(batches, encoder, end_id, shard_tokens)):
             name = f"shard-{TaskContext.get().partitionId():08d}-{number:06d}.wavelet"
             with new_file(f"{root}/{name}") as sink:
                 sink.write(shard.to_bytes())
@@ -168,7 +177,9 @@ def find_tokens(spark: SparkSession, folder: str, ids: Sequence[int]) -> DataFra
     return _map_shards(read_manifest(spark, folder), folder, found, "id int, doc_id long, offset long, position long")
 
 
-def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int) -> Iterator[Shard]:
+def _shards(
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int, shard_tokens: int
+) -> Iterator[Shard]:
     def joined(parts: list[tuple]) -> Shard:
         doc_ids, lengths, ids = zip(*parts)
         tokens = WaveletMatrix.of(np.concatenate(ids))
@@ -176,7 +187,7 @@ def _shards(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, sha
 
     pending: list[tuple] = []
     for batch in bounded_slices(batches, "text", _BATCH_BYTES):
-        ids = load_encoder(definition).encode(batch["text"])
+        ids = encoder().encode(batch["text"])
         pending.append((batch["doc_id"], ids.lengths + 1, np.insert(ids.values, ids.bounds[1:], end_id)))
         if sum(len(part) for _, _, part in pending) >= shard_tokens:
             yield joined(pending)

@@ -104,3 +104,14 @@ def test_a_used_folder_is_refused(spark, folder):
 def test_no_documents_make_no_shards(spark, tmp_path):
     write_tokens(documents_of(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), END_ID)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_a_quoted_end_token_can_be_spelled_out(spark, tmp_path, special_as_text):
+    text, path = "Files end in <|endoftext|>, they say.", tokenizer_file(BYTE_TOKENIZER)
+    expected = Tokenizer.from_file(path)
+    expected.encode_special_tokens, end_id = special_as_text, expected.token_to_id("<|endoftext|>")
+    write_tokens(documents_of(spark, [(1, text)]), str(tmp_path), path, end_id, special_as_text=special_as_text)
+    ids = read_tokens(spark, str(tmp_path)).first().ids
+    assert ids == [*expected.encode(text, add_special_tokens=False).ids, end_id]
+    assert ids.count(end_id) == (1 if special_as_text else 2)

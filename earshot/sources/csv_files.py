@@ -37,11 +37,24 @@ def _as_text(names: list[str]) -> StructType:
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, check_header: bool = False) -> DataFrame:
     """Read the files under ``path``, a record per line, with the columns of ``schema``, all as text.
 
-    ``check_header`` fails on a file whose first line is not the plain list of those columns.
+    ``check_header`` fails at once if a file's first line is not the list of those columns, quoted or not, in any case.
     """
-    header = ",".join(schema.names)
-    reader = spark.read.schema(_as_text([header])).options(**_WHOLE_LINES, enforceSchema=not check_header)
-    return with_fields(reader.csv(path).toDF("line"), "line", schema).drop("line")
+    if check_header:
+        _check_headers(spark, path, schema)
+    # Spark warns of each file whose header is not the name of the one column.
+    lines = spark.read.schema(_as_text([",".join(schema.names)])).options(**_WHOLE_LINES).csv(path).toDF("line")
+    return with_fields(lines, "line", schema).drop("line")
+
+
+def _check_headers(spark: SparkSession, path: str, schema: StructType) -> None:
+    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path, header=False)
+    first_splits = lines.select("_metadata.file_path", "line").where("_metadata.file_block_start = 0")
+    numbered = first_splits.withColumn("row", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file_path").agg(F.min_by("line", "row").alias("header"))
+    expected = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in schema.names)
+    wrong = headers.where(~F.col("header").rlike(rf"(?i)^{expected}\z")).agg(F.min("file_path")).first()[0]
+    if wrong:
+        raise ValueError(f"CSV header does not conform to {','.join(schema.names)} in {wrong}.")
 
 
 def with_fields(lines: DataFrame, column: str, schema: StructType) -> DataFrame:

@@ -77,6 +77,17 @@ def test_swapped_columns_are_refused_if_asked(spark, tmp_path):
         read_logs_csv(spark, path, check_header=True).collect()
 
 
+def test_a_checked_header_may_be_quoted_in_a_file_of_many_splits(spark, tmp_path):
+    quoted, plays = ",".join(f'"{name}"' for name in PLAYS_HEADER.split(",")), [f"U1,S1,{NOON},5"] * 200
+    for number, header in enumerate([quoted, PLAYS_HEADER.upper(), f"\ufeff{PLAYS_HEADER}"]):
+        write_lines(tmp_path / f"{number}.csv", header, *plays)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
+        assert read_logs_csv(spark, str(tmp_path), check_header=True).count() == 600
+        write_lines(tmp_path / "wider.csv", f"{quoted},device", *plays)
+        with pytest.raises(ValueError, match="wider.csv"):
+            read_logs_csv(spark, str(tmp_path), check_header=True)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 2001)]
     write_lines(tmp_path / "long.csv", *lines)

@@ -7,15 +7,16 @@ way is taken is learned by expectation maximization.
 """
 
 from datetime import datetime
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.hot_keys import aggregate_together, gathered
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import enrich, known, smallest_labels, timed
+from earshot.operators.plays import known, smallest_labels, timed
 from earshot.operators.ranking import most_first, top_per_group
-from earshot.operators.unheard import best_unheard, blocks_in_reach, heard_in_charts, number_charts
+from earshot.operators.task_sizes import in_sized_tasks
+from earshot.operators.unheard import number_charts
 from earshot.period import AS_OF, WEEK
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
@@ -24,69 +25,51 @@ RECOMMENDATIONS = 10
 WAYS = ("catalog", "genre", "artist")
 ITERATIONS = 6
 
-_TASTE = ["user_id", "chart"]
+# Listeners are joined with charts in pages of this many positions.
+_PAGE = 16
 
 
+@in_sized_tasks
 def personal_offers(logs: DataFrame, songs: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each listener, ``count`` cataloged songs outside their history before ``cutoff``, the likeliest first.
 
     The result is that of scoring every song for every listener, at far less than their product. A song's score is
     its listeners times the listener's pulls toward the catalog, its genre and its artist. So of the songs by artists
     whom the listener doesn't know, only the first unheard ones of the catalog and of each of their genres can lead.
-    The songs of one artist in one genre have equal pulls, so again only the first unheard ones can, and only if the
-    best of them would reach the offers found so far.
+    The songs of one artist in one genre have equal pulls, so again only the first unheard ones can. Moreover, the
+    history alone tells a score that ``count`` unheard songs reach, which rules out most artists before any is opened.
     """
-    catalog = materialize(smallest_labels(songs, "genre", "artist"))
-    plays = timed(known(logs, "user_id"), end=cutoff).select("user_id", "song_id")
-    history = materialize(enrich(plays, catalog).distinct())
-    tastes = materialize(_tastes(history))
+    plays = timed(known(logs, "user_id", "song_id"), end=cutoff)
+    heard = materialize(aggregate_together(plays, "song_id", ["user_id"], like=logs).sortWithinPartitions("song_id"))
+    catalog = _counted_catalog(songs, heard)
+    (total,) = catalog.agg(F.sum("listeners")).first()
+    history = _history(heard, catalog, logs)
+    tastes = materialize(_tastes(history)).withColumn("catalog_total", F.lit(total or 1))
     weights = learn_way_weights(history, tastes)
-    listeners = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    counted = materialize(catalog.join(listeners, "song_id", "left").fillna(0))
 
-    def best(scored: DataFrame) -> DataFrame:
-        return top_per_group(scored, ["user_id"], most_first("score", "song_id"), count)
+    visits = materialize(_promising(history, tastes, weights, count))
+    pages = visits.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("reach") - 1) / _PAGE))))
+    opened = join_spread(pages, _charts(catalog), ["way", "label", "page"])
+    score = _score(weights, "listeners", _pull("genre", F.try_element_at("genres", "genre")))
+    found = opened.withColumn("score", score).where("position < reach AND score >= bar")
 
-    def first_unheard(audience: DataFrame, charts: DataFrame) -> DataFrame:
-        blocks = blocks_in_reach(audience, heard_in_charts(history, charts, "chart"), "chart", count)
-        return _scored(best_unheard(blocks, charts, "chart", count), tastes, weights, "song_id")
-
-    is_broad = F.col("way") != "artist"
-    in_broad_charts = _in_charts(counted, *counted.columns).where(is_broad).drop("way")
-    broad_charts = number_charts(in_broad_charts, "chart", "listeners")
-    broad = materialize(best(first_unheard(tastes.where(is_broad).select(*_TASTE, "songs"), broad_charts)))
-
-    cells = known(counted, "artist").withColumn("chart", F.to_json(F.array("artist", "genre")))
-    narrow_charts = number_charts(cells, "chart", "listeners")
-    promising = _promising(narrow_charts, tastes, weights, broad.where(F.col("rank") == count))
-    narrow = first_unheard(promising, narrow_charts)
-    return best(broad.drop("rank").unionByName(narrow).distinct()).select("user_id", "rank", "song_id", "score")
-
-
-def _promising(charts: DataFrame, tastes: DataFrame, weights: dict[str, float], last_offers: DataFrame) -> DataFrame:
-    """The charts of a listener's artists whose first song scores no less than the last of their offers so far."""
-    leaders = charts.where(F.col("position") == 0).withColumnRenamed("chart", "cell")
-    of_artists = _in_charts(leaders, "cell", "genre", "artist", "listeners").where(F.col("way") == "artist").drop("way")
-    reached = join_spread(tastes.where(F.col("way") == "artist").select(*_TASTE, "songs"), of_artists, "chart")
-    bounds = materialize(_scored(reached.withColumnRenamed("songs", "heard"), tastes, weights, "cell", "heard"))
-    compared = join_spread(bounds, last_offers.select("user_id", F.col("score").alias("bar")), "user_id", "left")
-    return compared.where("bar IS NULL OR score >= bar").selectExpr("user_id", "cell AS chart", "heard AS songs")
-
-
-def _scored(candidates: DataFrame, tastes: DataFrame, weights: dict[str, float], *keys: str) -> DataFrame:
-    """The full ``score``, once per listener and ``keys``, of rows with a song's genre, artist and ``listeners``."""
-    stored = materialize(candidates.select("user_id", *keys, "genre", "artist", "listeners"))
-    on_ways = join_spread(_in_charts(stored, "user_id", *keys, "listeners"), tastes.select(*_TASTE, "pull"), _TASTE)
-    score = sum(weight * _of_way(way, F.col("pull") * F.col("listeners")) for way, weight in weights.items())
-    return on_ways.groupBy("user_id", *keys).agg(score.alias("score"))
+    # A song gets its full score on the narrowest of the listener's ways to it, and a part of that on the others.
+    both = found.select("user_id", "song_id", "score").unionByName(heard, allowMissingColumns=True)
+    verdict = F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")
+    unheard = aggregate_together(both, "user_id", ["song_id"], *verdict, like=logs).where("is_new")
+    offers = top_per_group(unheard, ["user_id"], most_first("score", "song_id"), count)
+    return offers.select("user_id", "rank", "song_id", "score")
 
 
 def learn_way_weights(history: DataFrame, tastes: DataFrame) -> dict[str, float]:
     """The shares of ``WAYS`` under which each heard song is best explained by its listener's other songs."""
-    without_song = (F.col("songs") - 1) / (F.col("chart_songs") - 1)
-    familiar = tastes.where(F.col("songs") > 1).select(*_TASTE, without_song.alias("fit"))
-    explained = join_spread(_in_charts(history, "user_id", "song_id"), familiar, _TASTE).groupBy("user_id", "song_id")
-    fits = materialize(explained.agg(*(_of_way(way, F.col("fit")).alias(way) for way in WAYS)).select(*WAYS))
+
+    def fit(way: str) -> Column:
+        others = F.col(f"{way}_songs") - 1
+        return F.when(others > 0, others / (F.col(f"{way}_total") - 1)).otherwise(0.0).alias(way)
+
+    explained = join_spread(history, tastes.where(F.col("catalog_songs") > 1), "user_id")
+    fits = materialize(explained.withColumn("genre_songs", F.try_element_at("genres", "genre")).select(*map(fit, WAYS)))
 
     weights = dict.fromkeys(WAYS, 1 / len(WAYS))
     for _ in range(ITERATIONS):
@@ -98,27 +81,103 @@ def learn_way_weights(history: DataFrame, tastes: DataFrame) -> dict[str, float]
     return weights
 
 
-def _in_charts(songs: DataFrame, *columns: str) -> DataFrame:
-    """Each row once for every ``way`` that leads to its song, with the name of that ``chart``."""
-    each_way = F.create_map(*chain.from_iterable(zip(map(F.lit, WAYS), (F.lit(""), "genre", "artist"))))
-    labels = songs.select(*columns, F.explode(each_way).alias("way", "label"))
-    return known(labels, "label").select(*columns, "way", F.concat_ws("/", "label", "way").alias("chart"))
-
+def _counted_catalog(songs: DataFrame, heard: DataFrame) -> DataFrame:
+    """Store each song with its ``listeners``, numbers for its genre and artist, and their totals of listeners.
 
-def _of_way(way: str, value: Column) -> Column:
-    return F.max(F.when(F.col("way") == way, value).otherwise(0.0))
+    A song ``leads`` if it is its artist's first. ``rival`` is the most listeners of any other song of theirs, or -1.
+    """
+    listeners = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    counted = materialize(smallest_labels(songs, "genre", "artist").join(listeners, "song_id", "left").fillna(0))
+
+    def numbered(way: str) -> DataFrame:
+        totals = known(counted, way).groupBy(way).agg(F.sum("listeners").alias(f"{way}_total"))
+        return materialize(totals.withColumn(f"{way}_number", F.monotonically_increasing_id()))
+
+    first_two = top_per_group(known(counted, "artist"), ["artist"], most_first("listeners", "song_id"), 2)
+    leaders = first_two.groupBy("artist").agg(
+        F.min_by("song_id", "rank").alias("leader"),
+        F.max("listeners").alias("first"),
+        F.max(F.when(F.col("rank") == 2, F.col("listeners")).otherwise(-1)).alias("second"),
+    )
+    with_genres = join_spread(counted, numbered("genre"), "genre", "left")
+    labeled = join_spread(with_genres, numbered("artist").join(leaders, "artist"), "artist", "left", like=counted)
+    leads = F.col("song_id") == F.col("leader")
+    rival = F.when(leads, F.col("second")).otherwise(F.col("first")).alias("rival")
+    labels = F.col("genre_number").alias("genre"), "genre_total", F.col("artist_number").alias("artist"), "artist_total"
+    return materialize(labeled.select("song_id", "listeners", *labels, leads.alias("leads"), rival))
+
+
+def _history(heard: DataFrame, catalog: DataFrame, logs: DataFrame) -> DataFrame:
+    """Store a row per listener and cataloged song that they have heard, with their ``artist_songs``.
+
+    One row per listener and artist has ``best``, the most listeners that an unheard song of the artist can have.
+    That ``is_reached`` unless the listener has heard both the artist's first song and another.
+    """
+    played = gathered(join_spread(heard, catalog, "song_id"), "user_id", ["artist"], like=logs)
+    in_order = Window.partitionBy("user_id", "lane", "artist").orderBy("rival")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    songs, knows_first = F.count("artist").over(whole), F.max("leads").over(whole)
+    best = F.when((F.row_number().over(in_order) == 1) & (F.col("rival") >= 0), F.col("rival"))
+    counted = played.withColumns({"artist_songs": songs, "best": best, "knows_first": knows_first})
+    is_reached = ((F.col("artist_songs") == 1) | ~F.col("knows_first")).alias("is_reached")
+    labels = "genre", "genre_total", "artist", "artist_total"
+    return materialize(counted.select("user_id", *labels, "artist_songs", "best", is_reached))
 
 
 def _tastes(history: DataFrame) -> DataFrame:
-    """Per listener and chart, the ``songs`` that they have heard of it, that sum over all listeners, and the ``pull``.
+    """Per listener: their ``catalog_songs``, a map of those by ``genres``, and the ``strongest`` pull of a genre."""
+    visits = history.groupBy("user_id", "genre", "genre_total").agg(F.count("*").alias("songs"))
+    entry = F.when(F.isnotnull("genre"), F.struct("genre", "songs"))
+    summed = visits.withColumn("catalog_songs", F.sum("songs").over(Window.partitionBy("user_id")))
+    return summed.groupBy("user_id", "catalog_songs").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("genres"),
+        F.max(_pull("genre", F.col("songs"))).alias("strongest"),
+    )
+
+
+def _pull(way: str, songs: Column) -> Column:
+    """For a listener who has heard so many ``songs`` of a chart, a song's chance on that way per listener of it."""
+    return F.coalesce(songs / F.col("catalog_songs") / F.col(f"{way}_total"), F.lit(0.0))
+
+
+def _score(weights: dict[str, float], listeners: str, genre_pull: Column) -> Column:
+    """The score of a song with so many ``listeners``. Bounds use it too, so that rounding can't get past them."""
+    pulls = {way: genre_pull if way == "genre" else _pull(way, F.col(f"{way}_songs")) for way in WAYS}
+    return sum(weight * (pulls[way] * F.col(listeners)) for way, weight in weights.items())
+
+
+def _promising(history: DataFrame, tastes: DataFrame, weights: dict[str, float], count: int) -> DataFrame:
+    """The charts to open for each listener, by ``way`` and ``label``, and the ``reach`` of positions that matter.
 
-    The pull times a song's listeners is the song's chance on that way.
+    ``bar`` is a score that unheard songs of ``count`` different artists are sure to have, or else 0.
     """
-    visits = materialize(_in_charts(history, "user_id").groupBy(*_TASTE, "way").agg(F.count("*").alias("songs")))
-    per_chart = visits.groupBy("chart").agg(F.sum("songs").alias("chart_songs"))
-    per_listener = visits.where(F.col("way") == "catalog").select("user_id", F.col("songs").alias("all_songs"))
-    summed = join_spread(join_spread(visits, per_chart, "chart"), per_listener, "user_id", like=visits)
-    return summed.withColumn("pull", F.col("songs") / F.col("all_songs") / F.col("chart_songs")).drop("all_songs")
+    artists = known(history, "best")
+    # The heaviest artists make a high bar, and any would make a valid one.
+    heaviest = [F.desc(F.col("artist_songs") * F.col("best") / F.col("artist_total")), F.asc("artist")]
+    sure = top_per_group(artists.where("is_reached"), ["user_id"], heaviest, count).join(tastes, "user_id")
+    bar = F.when(F.count("*") == count, F.min(_score(weights, "best", F.lit(0.0)))).alias("bar")
+    listeners = materialize(tastes.join(sure.groupBy("user_id").agg(bar), "user_id", "left").fillna({"bar": 0.0}))
+
+    def visit(rows: DataFrame, way: str, *needed: str) -> DataFrame:
+        chart = F.lit(WAYS.index(way)).alias("way"), F.col(way).alias("label")
+        reach = (F.col(f"{way}_songs") + count).alias("reach")
+        return rows.select("user_id", "bar", "catalog_songs", "catalog_total", *chart, reach, *needed)
+
+    could_lead = _score(weights, "best", F.col("strongest")) >= F.col("bar")
+    of_artists = visit(join_spread(artists, listeners, "user_id").where(could_lead), "artist", "genres", "artist_songs")
+    each_genre = listeners.select("*", F.explode("genres").alias("genre", "genre_songs"))
+    of_genres = visit(each_genre.withColumn("genres", F.create_map("genre", "genre_songs")), "genre", "genres")
+    of_catalog = visit(listeners.withColumn("catalog", F.lit(0)), "catalog")
+    broad = of_genres.unionByName(of_catalog, allowMissingColumns=True)
+    return of_artists.unionByName(broad, allowMissingColumns=True)
+
+
+def _charts(catalog: DataFrame) -> DataFrame:
+    """Each song once for every ``way`` and ``label`` that lead to it. Artists' positions are counted per genre."""
+    each_way = F.posexplode(F.array(F.lit(0), "genre", "artist")).alias("way", "label")
+    chart = F.concat_ws("/", "way", "label", F.when(F.col("way") == WAYS.index("artist"), F.col("genre")))
+    listed = known(catalog.drop("leads", "rival").select("*", each_way), "label").withColumn("chart", chart)
+    return number_charts(listed, "chart", "listeners").withColumn("page", F.floor(F.col("position") / _PAGE))
 
 
 def learned_song_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -273,3 +273,11 @@ def test_offers_follow_artists_only_where_listeners_do(spark):
 
     assert first_offer(fans).startswith("3-")
     assert first_offer(browsers) == "hit"
+
+
+def test_offers_store_few_rows_beside_the_history(spark, stored_rows):
+    draw = Random(14)
+    catalog = songs_of(spark, [song(f"S{number}", artist=str(number // 5)) for number in range(500)])
+    plays = [play(f"U{user}", f"S{number}") for user in range(200) for number in draw.sample(range(500), 50)]
+    assert personal_offers(logs_of(spark, plays), catalog, at("2025-04-07")).count() == 2000
+    assert stored_rows() < 5 * len(plays)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from earshot.operators import graph, overlap
+from earshot.operators import graph, overlap, partners
 from earshot.plans.graphs import twins
 from earshot.plans.graphs.artists import frequent_sets
 from earshot.plans.graphs.twins import similar_accounts
@@ -76,6 +76,20 @@ def test_any_number_of_like_large_accounts_makes_no_pairs_of_items(spark, stored
     assert stored_rows() < 30_000
 
 
+def test_pairs_that_cannot_be_among_the_nearest_are_never_stored(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(partners, "BLOCK_CODES", 5700)
+    monkeypatch.setattr(partners, "PAIRS_AT_ONCE", 5000)
+    draw = Random(15)
+    heard = {f"U{number}": {f"I{item:03d}" for item in draw.sample(range(200), 40)} for number in range(150)}
+    audiences, expected = audiences_of(heard), []
+    for item, own in sorted(audiences.items()):
+        others = [(-len(own & theirs) / len(own | theirs), name) for name, theirs in audiences.items() if name != item]
+        expected += [(item, rank, other) for rank, (_, other) in enumerate(sorted(others)[:3], 1)]
+    result = overlap.nearest_items(pairs_of(spark, heard, "item"), count=3, min_shared=3)
+    assert rows_of(result.select("item", "rank", "other")) == expected
+    assert stored_rows() < 150 * 40
+
+
 def test_a_farm_of_equal_fans_goes_through_the_levels_as_one(spark, stored_rows):
     fandom = {f"U{number}": {*ITEMS[:8], f"own{number}"} for number in range(300)}
     result = rows_of(frequent_sets(pairs_of(spark, fandom, "artist")))

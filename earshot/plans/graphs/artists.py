@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from earshot.operators.baskets import collapsed
 from earshot.operators.graph import connected_components
 from earshot.operators.joins import join_spread
-from earshot.operators.overlap import nearest_items, shared_pairs
+from earshot.operators.overlap import nearest_items, shared_pairs, stored_members
 from earshot.operators.plays import known, labeled
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.sources.storage import materialize, release
 from earshot.sources.tables import read_logs, read_songs
 
@@ -26,13 +27,14 @@ def artist_plays(logs: DataFrame, songs: DataFrame) -> DataFrame:
     return labeled(known(logs, "user_id").select("user_id", "song_id"), known(songs, "artist"), "artist")
 
 
-def scenes(plays: DataFrame) -> DataFrame:
+@in_sized_tasks
+def scenes(plays: DataFrame, logs: DataFrame | None = None) -> DataFrame:
     """The scene of each artist in :func:`artist_plays`: all who are joined by chains of links.
 
     Two artists are linked if each is among the other's closest by shared audience. A scene is named
-    after its smallest member.
+    after its smallest member. Given the ``logs`` behind the plays, busy accounts are found without a second join.
     """
-    audiences = materialize(plays.select("user_id", F.col("artist").alias("item")).distinct())
+    audiences = stored_members(plays.withColumnRenamed("artist", "item"), "item", like=plays if logs is None else logs)
     closest = nearest_items(audiences, CLOSEST_ARTISTS, MIN_SHARED_LISTENERS)
     choices = closest.groupBy(F.least("item", "other").alias("source"), F.greatest("item", "other").alias("target"))
     components = connected_components(choices.count().where(F.col("count") == 2))
@@ -83,7 +85,8 @@ def frequent_sets(fandom: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:
 
 def artist_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group artists into scenes that are tied together by shared audiences."""
-    return scenes(artist_plays(read_logs(spark, data_dir), read_songs(spark, data_dir)))
+    logs = read_logs(spark, data_dir)
+    return scenes(artist_plays(logs, read_songs(spark, data_dir)), logs)
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from earshot.operators.plays import (
     with_share,
 )
 from earshot.operators.ranking import most_first, top_per_group
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.plans.core.reports import genre_counts, with_favorites
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs, read_tastes
@@ -42,6 +43,7 @@ def _per_label(plays: DataFrame) -> DataFrame:
     return labels.groupBy("user_id", "kind", "label").agg(F.sum("copies").alias("play_count"))
 
 
+@in_sized_tasks
 def top_tastes(logs: DataFrame, songs: DataFrame, count: int = FAVORITES_PER_KIND) -> DataFrame:
     """Each listener's most played genres and moods; ties go to the smaller label."""
     counts = known(label_counts(logs, songs), "label")

@@ -7,6 +7,7 @@ from earshot.functions.text import folded
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import known, play_time, song_labels
 from earshot.operators.ranking import most_first
+from earshot.operators.task_sizes import sized_tasks
 from earshot.sources.schemas import PLAY_COLUMNS, SONG_ATTRIBUTES
 from earshot.sources.sinks import write_parquet
 from earshot.sources.storage import output_path
@@ -98,7 +99,9 @@ def song_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the log with each play once, and return the plays that were sent more than once."""
-    plays = write_parquet(play_copies(read_logs(spark, data_dir)), output_path(spark, output_dir, "deduplicated_logs"))
+    logs = read_logs(spark, data_dir)
+    with sized_tasks(logs):
+        plays = write_parquet(play_copies(logs), output_path(spark, output_dir, "deduplicated_logs"))
     return plays.where(F.col("copies") > 1)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import instant, parse_time, utc_date
 from earshot.jvm import matching_paths
+from earshot.operators.task_sizes import sized_tasks
 from earshot.plans.incremental.days import receipt_days
 from earshot.sources.schemas import PLAY_COLUMNS
 from earshot.sources.sinks import by_folder
@@ -42,7 +43,8 @@ def add_plays(plays: DataFrame, path: str, source: str) -> None:
 
     # Appends with equal attempt ids share a staging folder, and would commit what a stopped one left there.
     writer = by_folder(dated, "play_date").write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-    writer.mode("append").partitionBy("play_date").parquet(path)
+    with sized_tasks(rows):
+        writer.mode("append").partitionBy("play_date").parquet(path)
 
 
 def _with_play_date(plays: DataFrame) -> DataFrame:

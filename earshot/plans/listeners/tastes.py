@@ -51,6 +51,7 @@ def top_tastes(logs: DataFrame, songs: DataFrame, count: int = FAVORITES_PER_KIN
     return ranked.select("user_id", "kind", "rank", "label", "play_count")
 
 
+@in_sized_tasks
 def genre_shifts(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """The weeks in which a listener's favorite genre differs from that of the week just before."""
     plays = timed(known(logs, "user_id")).withColumn("week_start", week_start(utc_date("played_at")))

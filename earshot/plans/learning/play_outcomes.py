@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
+from earshot.operators.hot_keys import is_hot
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.period import AS_OF, WEEK
 from earshot.plans.learning.regression import learn_estimate, learn_probability
 from earshot.sources.storage import materialize
@@ -20,30 +22,38 @@ TRACK_RECORDS = ("song", "listener", "listener_genre")
 PRIOR_PLAYS = 8
 
 
+@in_sized_tasks
 def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: datetime) -> DataFrame:
     """Timed plays with the features of ``TRACK_RECORDS``, and a whole-number ``label`` before ``cutoff``.
 
     A feature says how far its group's outcomes lie from the overall mean, shrunk toward 0 for small
     groups. A past play is left out of its own records, so that it looks as a future play would.
+    It serves only as an example, so its other columns are null and cost nothing in shuffles and storage.
     """
     outcomes = plays.withColumn("label", F.when(F.col("played_at") < instant(cutoff), outcome.cast("long")))
     per_song = outcomes.groupBy("song_id").agg(*_tally("song")).join(smallest_labels(songs, "genre"), "song_id", "left")
     per_song = materialize(per_song.fillna({"genre": ""}))
     (mean,) = per_song.agg(F.try_divide(F.sum("song_total"), F.sum("song_plays"))).first()
-    rows = join_spread(outcomes, per_song, "song_id", like=plays)
-
-    # A listener's tallies by genre go into one map, so the plays are joined on a key that they had from the start.
-    per_genre = rows.groupBy("user_id", "genre").agg(F.struct(*_tally("listener_genre")).alias("tally"))
-    sums = (F.sum(f"tally.listener_genre_{part}").alias(f"listener_{part}") for part in ("plays", "total"))
-    by_genre = F.map_from_entries(F.collect_list(F.struct("genre", "tally"))).alias("tallies")
-    per_listener = materialize(per_genre.groupBy("user_id").agg(by_genre, *sums))
-    paired = join_spread(rows, per_listener, "user_id", like=plays)
-    tallied = paired.withColumn("tally", F.col("tallies")[F.col("genre")]).select("*", "tally.*")
-    return materialize(tallied.select(*outcomes.columns, *(_record(group, mean or 0.0) for group in TRACK_RECORDS)))
-
-
-def _tally(group: str) -> tuple[Column, Column]:
-    return F.count("label").alias(f"{group}_plays"), F.sum(F.coalesce("label", F.lit(0))).alias(f"{group}_total")
+    play = F.when(F.isnull("label"), F.struct(*plays.columns)).alias("play")
+    slim = outcomes.select("user_id", "song_id", "label", play)
+
+    def with_songs(chosen: Column) -> DataFrame:
+        return join_spread(slim.where(chosen), per_song, "song_id", like=plays)
+
+    # One shuffle serves both tallies of an ordinary listener. Those of a busy account are added up apart.
+    is_busy = is_hot("user_id", like=plays)
+    ordinary, busy = with_songs(~is_busy).repartition("user_id"), materialize(with_songs(is_busy))
+    tallied = busy
+    for group, keys in (("listener_genre", ["user_id", "genre"]), ("listener", ["user_id"])):
+        ordinary = ordinary.select("*", *_tally(group, Window.partitionBy(keys)))
+        tallied = join_spread(tallied, materialize(busy.groupBy(keys).agg(*_tally(group))), keys, like=busy)
+    records = (_record(group, mean or 0.0) for group in TRACK_RECORDS)
+    return materialize(ordinary.unionByName(tallied).select("play.*", "label", *records))
+
+
+def _tally(group: str, window: WindowSpec | None = None) -> list[Column]:
+    parts = {"plays": F.count("label"), "total": F.sum(F.coalesce("label", F.lit(0)))}
+    return [(value.over(window) if window else value).alias(f"{group}_{part}") for part, value in parts.items()]
 
 
 def _record(group: str, mean: float) -> Column:

@@ -7,6 +7,7 @@ from earshot.operators.graph import pagerank, steps_to_goals
 from earshot.operators.plays import known
 from earshot.operators.ranking import most_first, top_per_group
 from earshot.operators.sequences import transition_counts
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -32,6 +33,7 @@ def central_songs(transitions: DataFrame, iterations: int = PAGERANK_ITERATIONS)
     return pagerank(_as_edges(transitions), iterations, PAGERANK_DAMPING).withColumnRenamed("node", "song_id")
 
 
+@in_sized_tasks
 def paths_to_mood(transitions: DataFrame, songs: DataFrame, mood: str = "Happy") -> DataFrame:
     """For each song that can reach one of ``mood`` by familiar changes: how many it takes, and the first."""
     familiar = _as_edges(transitions).where(F.col("weight") >= FAMILIAR_TRANSITIONS)

@@ -7,6 +7,7 @@ from earshot.operators.joins import join_spread
 from earshot.operators.plays import known, smallest_labels
 from earshot.operators.ranking import first_per_group, most_first
 from earshot.operators.sequences import song_moves
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.sources.storage import materialize
 from earshot.sources.tables import read_logs, read_songs
 
@@ -17,6 +18,7 @@ ARTIST_VOTES = 4
 _VOTE_PARTS = 1_000_000
 
 
+@in_sized_tasks
 def predicted_moods(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Each played song's known mood, and the mood that the other songs vote for.
 

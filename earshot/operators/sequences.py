@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY_SEC, time_slot
 from earshot.operators.hot_keys import split_busy
 from earshot.operators.plays import LONGEST_PLAY_SEC, known, timed
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.sources.storage import materialize
 
 # Plays that start further apart than this belong to different sessions.
@@ -85,6 +86,7 @@ def transition_counts(logs: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFr
     return song_moves(logs, gap_sec).groupBy("song_id", "next_song_id").agg(F.count("*").alias("transition_count"))
 
 
+@in_sized_tasks
 def overlapping_plays(logs: DataFrame) -> DataFrame:
     """Listeners who had several plays running at once: the most at a time, and for how many seconds.
 

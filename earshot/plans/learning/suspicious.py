@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_SEC, time_slot
+from earshot.operators.hot_keys import aggregate_together
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.period import AS_OF, WEEK
 from earshot.plans.core.reports import top_songs
 from earshot.plans.graphs.twins import crowd_sizes
@@ -37,17 +39,24 @@ _FENCE_RANGE = (0.1, 0.9)
 _REASON_STRENGTH = 0.25
 
 
+@in_sized_tasks
 def account_signals(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Each account's ``play_count`` and signals. Rows that a device sent again count once."""
-    plays = materialize(known(logs, "user_id").distinct())
-    per_song = materialize(plays.groupBy("user_id", "song_id").count())
+    """Each account's ``play_count`` and signals. Rows that a device sent again count once.
+
+    An account's rows are kept together throughout, so that its sums and hashes are shuffled once, not once per task.
+    """
+    details = [name for name in logs.columns if name != "user_id"]
+    different = aggregate_together(known(logs, "user_id"), "user_id", details, like=logs)
+    plays = materialize(different.sortWithinPartitions("user_id", "song_id"))
+    per_song = materialize(aggregate_together(plays, "user_id", ["song_id"], F.count("*").alias("count"), like=plays))
     parts = [_song_signals(per_song, songs), _twin_signals(per_song), _duration_signals(plays), _clock_signals(plays)]
     return reduce(lambda left, right: left.join(right, "user_id", "left"), parts).fillna(0.0, list(SIGNAL_WEIGHTS))
 
 
 def _song_signals(per_song: DataFrame, songs: DataFrame) -> DataFrame:
     credited = join_spread(per_song, smallest_labels(songs, "artist"), "song_id", "left")
-    per_artist = credited.groupBy("user_id", "artist").agg(F.sum("count").alias("plays"), F.count("*").alias("songs"))
+    sums = F.sum("count").alias("plays"), F.count("*").alias("songs")
+    per_artist = aggregate_together(credited, "user_id", ["artist"], *sums, like=per_song)
     return per_artist.groupBy("user_id").agg(
         F.sum("plays").alias("play_count"),
         (1 - F.sum("songs") / F.sum("plays")).alias("repeats_songs"),
@@ -64,7 +73,8 @@ def _twin_signals(per_song: DataFrame) -> DataFrame:
 def _duration_signals(plays: DataFrame) -> DataFrame:
     """A play counts once it is no longer a skip, so a machine gains nothing by listening on."""
     just_counted = F.when(F.col("duration_sec").between(SKIP_SEC, SKIP_SEC + 10), F.col("count"))
-    per_duration = known(plays, "duration_sec").groupBy("user_id", "duration_sec").count()
+    measured = known(plays, "duration_sec")
+    per_duration = aggregate_together(measured, "user_id", ["duration_sec"], F.count("*").alias("count"), like=plays)
     return per_duration.groupBy("user_id").agg(
         (F.max("count") / F.sum("count")).alias("same_duration"),
         (F.sum(just_counted) / F.sum("count")).alias("stops_once_counted"),
@@ -74,8 +84,9 @@ def _duration_signals(plays: DataFrame) -> DataFrame:
 def _clock_signals(plays: DataFrame) -> DataFrame:
     """How busy an account is in its quietest part of the day, and how much more it plays than time allows."""
     seconds = F.when(F.col("duration_sec").between(1, LONGEST_PLAY_SEC), F.col("duration_sec"))
-    by_hour = timed(plays).groupBy("user_id", time_slot("played_at", HOUR_SEC).alias("hour"))
-    hours = by_hour.agg(F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest"))
+    slotted = timed(plays).select("user_id", time_slot("played_at", HOUR_SEC).alias("hour"), "duration_sec")
+    lengths = F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest")
+    hours = aggregate_together(slotted, "user_id", ["hour"], *lengths, like=plays)
 
     awake = (F.count_if(F.pmod(F.col("hour") - bedtime, 24) < _SLEEP_HOURS) for bedtime in range(0, 24, 2))
     # One play may run on past the end of its hour; time beyond that was played in parallel.
@@ -118,6 +129,7 @@ def _beyond_fence(signal: str, lower_quartile: float, upper_quartile: float) ->
     return F.greatest((F.col(signal) - fence) / (1 - fence), F.lit(0.0))
 
 
+@in_sized_tasks
 def trusted_chart(logs: DataFrame, songs: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
     """The top ten of the week before ``as_of``, counting each play once unless its account is a suspect."""
     suspects = materialize(scores.where("is_suspicious").select("user_id"))

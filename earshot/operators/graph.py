@@ -4,72 +4,129 @@ Every step is stored in shared storage, so a lost executor costs at most the ste
 removed once no later one needs it.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from earshot.executors import ship_package
 from earshot.operators.joins import join_spread
+from earshot.operators.ordering import with_position
 from earshot.sources.storage import materialize, release
 
-# A node's outgoing edges are spread over lanes of about this many.
+# A node's outgoing edges are spread over lanes of about this many, and a block's nodes have about this many together.
 LANE_EDGES = 100_000
+BLOCK_EDGES = 500_000
+_BLOCKS_PER_TASK = 4
 _LEVELS_PER_TABLE = 4
 
+_LINKS = "block long, lane long, sources binary, shares binary, targets binary"
+_FLOWS = "block long, places binary, flows binary"
+_INFLOWS = "block long, inflows array<double>, total double"
+
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after so many iterations, over edges with a ``weight``.
 
     A node without edges passes its score to all nodes evenly. That and the undamped rest are the same
     for every node, so only the ``inflow`` along edges is stored, and the remainder is one number.
+
+    Nodes are dealt into blocks. An iteration sends one row of arrays from block to block, instead of a row per edge.
     """
-    edges = materialize(edges)
-    nodes = materialize(_numbered_nodes(edges))
+    spark, edges = edges.sparkSession, materialize(edges)
+    nodes = _numbered_nodes(edges)
     node_count = nodes.count()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    each_lane = F.explode(F.sequence("number", F.col("number") + F.col("lanes") - 1)).alias("lane")
-    arrivals = F.max("lanes").alias("lanes"), (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-    state, everyone = nodes.select("number", "lanes", F.lit(0.0).alias("inflow")), 1 / node_count
+    ship_package(spark)
+    blocks = min(math.ceil(edges.count() / BLOCK_EDGES), node_count)
+    width = math.ceil(node_count / blocks)
+    lanes = [most for _, most in sorted(nodes.groupBy(F.col("number") % blocks).agg(F.max("lanes")).collect())]
+    each_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes)[F.col("block")].cast("long") - 1)).alias("lane")
+    tasks = max(min(sum(lanes), spark.sparkContext.defaultParallelism), math.ceil(blocks / _BLOCKS_PER_TASK))
+
+    def add_up(arrivals: pa.Table) -> pa.Table:
+        places, flows = (b"".join(arrivals[name].to_pylist()) for name in ("places", "flows"))
+        inflows = damping * np.bincount(np.frombuffer(places, "<i4"), np.frombuffer(flows, "<f8"), width)
+        listed = pa.ListArray.from_arrays([0, width], inflows)
+        return pa.table({"block": arrivals["block"][:1], "inflows": listed, "total": [inflows.sum()]})
+
+    state = spark.range(blocks).select(F.col("id").alias("block"), F.array_repeat(F.lit(0.0), width).alias("inflows"))
+    everyone = 1 / node_count
     # The large side is partitioned once and kept, so each iteration shuffles only scores.
-    links = _laned_links(edges, nodes).repartition("lane").sortWithinPartitions("lane").persist()
+    links = _laned_links(edges, nodes, blocks, width).repartition(tasks, "block", "lane").persist()
     try:
         for _ in range(iterations):
-            scores = state.select(each_lane, (F.col("inflow") + everyone).alias("score"))
-            received = links.join(scores, "lane").groupBy("number").agg(*arrivals)
+            scores = state.select("block", each_lane, "inflows").repartition(tasks, "block", "lane")
+            paired = links.join(scores.hint("shuffle_hash"), ["block", "lane"])
+            sent = paired.mapInArrow(partial(_flows, everyone=everyone, width=width), _FLOWS)
+            received = sent.repartition(tasks, "block").groupBy("block").applyInArrow(add_up, _INFLOWS)
             passed_on = Observation()
-            earlier, state = state, materialize(received.observe(passed_on, F.sum("inflow").alias("total")))
+            earlier, state = state, materialize(received.observe(passed_on, F.sum("total").alias("total")))
             release(earlier)
             everyone = (1 - passed_on.get["total"]) / node_count
     finally:
         links.unpersist()
-    return state.join(nodes, "number").select("node", (F.col("inflow") + everyone).alias("score"))
+    placed = state.select("block", F.posexplode("inflows").alias("place", "inflow"))
+    numbered = placed.withColumn("number", F.col("place").cast("long") * blocks + F.col("block"))
+    return numbered.join(nodes.hint("merge"), "number").select("node", (F.col("inflow") + everyone).alias("score"))
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``total`` weight of its edges, and its ``lanes``, numbered from its ``number`` on."""
+    """Store each ``node`` with the ``total`` weight of its edges, its ``lanes`` and a gapless ``number``."""
     targets = edges.select(F.col("target").alias("node"))
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(targets, allowMissingColumns=True)
     lane_count = F.greatest(F.ceil(F.count("weight") / LANE_EDGES), F.lit(1))
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("total"), lane_count.alias("lanes"))
-    lanes = nodes.withColumn("nth", F.explode(F.sequence(F.lit(1), "lanes")))
-    return lanes.withColumn("number", F.monotonically_increasing_id()).where(F.col("nth") == 1).drop("nth")
+    return with_position(materialize(nodes), "number", ["node"])
 
 
-def _laned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges from a ``lane`` of their source to the ``number`` of their target, with the ``share`` they carry.
+def _laned_links(edges: DataFrame, nodes: DataFrame, blocks: int, width: int) -> DataFrame:
+    """One row per ``block`` and ``lane`` with its edges, in the order of their targets' blocks and places there.
 
-    Every node also gets a loop that carries no score, which keeps it and its ``lanes`` in every iteration.
+    Every block also gets a loop that carries no score, which keeps it in every iteration.
     """
+
+    def pack(links: pa.Table) -> pa.Table:
+        sources, shares, numbers = (links[name].to_numpy() for name in ("source", "share", "number"))
+        targets = numbers % blocks * width + numbers // blocks
+        order = np.lexsort((sources, targets))
+        arrays = (sources // blocks).astype("<i4"), shares.astype("<f8"), targets.astype("<i8")
+        packed = {name: [array[order].tobytes()] for name, array in zip(("sources", "shares", "targets"), arrays)}
+        return pa.table({"block": links["block"][:1], "lane": links["lane"][:1], **packed})
+
     leaving = join_spread(edges, nodes.withColumnRenamed("node", "source"), "source").select(
         "target",
-        (F.col("number") + F.pmod(F.xxhash64("target"), "lanes")).alias("lane"),
+        F.col("number").alias("source"),
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
         (F.col("weight") / F.col("total")).alias("share"),
     )
     arriving = join_spread(leaving, nodes.select(F.col("node").alias("target"), "number"), "target", like=edges)
-    loops = nodes.select(F.col("number").alias("lane"), F.lit(0.0).alias("share"), "number", "lanes")
-    return arriving.drop("target").unionByName(loops, allowMissingColumns=True)
+    loops = edges.sparkSession.range(blocks).selectExpr("id AS source", "0L AS lane", "0D AS share", "id AS number")
+    links = arriving.drop("target").unionByName(loops).withColumn("block", F.col("source") % blocks)
+    return links.groupBy("block", "lane").applyInArrow(pack, _LINKS)
+
+
+def _flows(batches: Iterator[pa.RecordBatch], everyone: float, width: int) -> Iterator[pa.RecordBatch]:
+    """What each lane passes on, summed per target, in one row per block of targets."""
+    for batch in batches:
+        columns = (batch[name] for name in ("sources", "shares", "targets", "inflows"))
+        for sources, shares, targets, inflows in zip(*columns):
+            scores = (inflows.values.to_numpy() + everyone)[np.frombuffer(sources.as_buffer(), "<i4")]
+            ends = np.frombuffer(targets.as_buffer(), "<i8")
+            firsts = np.flatnonzero(np.diff(ends, prepend=-1))
+            flows = np.add.reduceat(scores * np.frombuffer(shares.as_buffer(), "<f8"), firsts)
+            blocks, places = np.divmod(ends[firsts], width)
+            cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            arrays = {"places": places.astype("<i4"), "flows": flows.astype("<f8")}
+            parts = {name: [part.tobytes() for part in np.split(array, cuts[1:])] for name, array in arrays.items()}
+            yield pa.record_batch({"block": blocks[cuts], **parts})
 
 
 def steps_to_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:

@@ -155,6 +155,16 @@ def test_pagerank_equals_matrix_iteration_with_a_hub_in_several_lanes(cluster, m
     assert [score for _, score in rows_of(result)] == pytest.approx(expected.tolist(), rel=1e-12)
 
 
+def test_pagerank_stores_a_row_per_block_and_does_not_depend_on_the_blocks(spark, monkeypatch, stored_rows):
+    rows = [(node, (node * node + step) % 100, step) for node in range(90) for step in (1, 2)]
+    edges = frame(spark, rows, "source int, target int, weight int")
+    whole = rows_of(graph.pagerank(edges, iterations=3, damping=0.85))
+    assert stored_rows() < len(rows) + 3 * len(whole)
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 27)
+    divided = rows_of(graph.pagerank(edges, iterations=3, damping=0.85))
+    assert divided == [(node, pytest.approx(score, rel=1e-12)) for node, score in whole]
+
+
 def test_steps_follow_a_long_chain_take_shortcuts_and_leave_out_dead_ends(spark):
     chain = [(node + 1, node) for node in range(10)]
     edges = frame(spark, [*chain, (3, 0), (20, 3), (20, 1), (0, 5), (30, 31), (31, 30)], "source int, target int")

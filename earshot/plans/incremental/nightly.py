@@ -5,6 +5,7 @@ sums per listener and song, which meet the current catalog when the reports are
 chart can still need keep their time. Older ones lose it and are added up.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from earshot.functions.times import in_hours, instant
 from earshot.operators.joins import join_spread
 from earshot.operators.plays import with_play_time
 from earshot.operators.ranking import most_first
+from earshot.operators.task_sizes import sized_tasks
 from earshot.period import AS_OF, WEEK, in_utc
 from earshot.plans.catalog.upsert import as_changes, catalog_table, current_songs, merge_changes
 from earshot.plans.core import reports
@@ -42,7 +44,13 @@ def refresh_reports(
     week_start = in_utc(as_of or datetime.now(UTC)) - WEEK
     totals = _updated_totals(spark, data_dir, f"{output_dir}/state/play_totals", week_start)
     songs = _updated_songs(spark, data_dir, f"{output_dir}/state/catalog")
+    with sized_tasks(totals, songs):
+        return write_side_by_side(spark, _report_plans(totals, songs, week_start, seed), output_dir)
 
+
+def _report_plans(
+    totals: DataFrame, songs: DataFrame, week_start: datetime, seed: int
+) -> dict[str, Callable[[], DataFrame]]:
     def added_up(rows: DataFrame, *keys: str, sums: tuple[str, ...] = ("play_count",)) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
 
@@ -53,7 +61,7 @@ def refresh_reports(
     mean = F.try_divide("total_sec", "timed_plays").alias("avg_duration_sec")
     listen_time = added_up(totals, "song_id", sums=_SUMS).select("song_id", mean, "play_count")
     mood_plays = cataloged.withColumnRenamed("play_count", "copies")
-    plans = {
+    return {
         "user_favorite_genres": lambda: reports.favorite_genres(genre_counts),
         "avg_listen_time_per_song": lambda: listen_time,
         "top_songs_this_week": lambda: chart.orderBy(*most_first("play_count", "song_id")).limit(reports.CHART_LENGTH),
@@ -61,7 +69,6 @@ def refresh_reports(
         "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
         "night_owl_users": lambda: added_up(totals.where("night_plays > 0"), "user_id", sums=("night_plays",)),
     }
-    return write_side_by_side(spark, plans, output_dir)
 
 
 def _updated_totals(spark: SparkSession, data_dir: str, path: str, week_start: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from earshot.operators.joins import join_null_safe, join_spread
 from earshot.operators.ordering import with_running_totals
 from earshot.operators.plays import count_song_plays, known, timed
 from earshot.operators.ranking import most_first, top_overall, top_per_group
+from earshot.operators.task_sizes import in_sized_tasks
 from earshot.period import AS_OF, LOGGED_WEEKS, WEEK
 from earshot.plans.core.mood_lift import dominant_moods, mood_plays
 from earshot.plans.core.reports import CHART_LENGTH
@@ -26,6 +27,7 @@ def genre_charts(logs: DataFrame, songs: DataFrame, as_of: datetime, length: int
     return ranked.select("genre", "rank", "song_id", "title", "artist", "play_count")
 
 
+@in_sized_tasks
 def daily_charts(
     logs: DataFrame, songs: DataFrame, first: datetime, last: datetime, length: int = CHART_LENGTH
 ) -> DataFrame:

@@ -1,8 +1,9 @@
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow.dataset
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from earshot.sources import storage
 from tests.awkward_data import awkward_tables
@@ -72,3 +73,18 @@ def stored_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
     monkeypatch.setattr(storage, "scratch_path", recorded)
     monkeypatch.setattr(storage, "remove_folder", lambda *_: None)
     return lambda: sum(pyarrow.dataset.dataset(path).count_rows() for path in paths)
+
+
+@pytest.fixture
+def shuffled_columns(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[set[str]]:
+    """Gets the column names of every shuffle in the plans of the tables that the test stores."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain("formatted")
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return shuffles

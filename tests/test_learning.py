@@ -225,6 +225,18 @@ def test_shards_and_blocks_only_divide_the_work_of_learning_vectors(spark, monke
     assert len(whole) == 40 and divided == [(song_id, pytest.approx(vector, abs=1e-4)) for song_id, vector in whole]
 
 
+def test_iterations_shuffle_no_vectors_and_solve_each_block_in_its_own_task(cluster, monkeypatch, shuffled_columns):
+    rows = [(f"U{user}", f"S{(user * user + step) % 50}", step) for user in range(100) for step in range(1, 7)]
+    history = frame(cluster, rows, "user_id string, song_id string, plays long")
+    monkeypatch.setattr(factors, "ITERATIONS", 2)
+    monkeypatch.setattr(factors, "BLOCK_PAIRS", 200)
+
+    vectors = factors.learn_song_vectors(history, rank=4, seed=0)
+    assert vectors.count() == 50
+    assert shuffled_columns and not any("vector" in columns for columns in shuffled_columns)
+    assert sum("/block=0/" in path for path in vectors.inputFiles()) == 3
+
+
 def test_offers_equal_scoring_every_song_for_every_listener(spark, monkeypatch):
     weights = {"catalog": 0.2, "genre": 0.5, "artist": 0.3}
     monkeypatch.setattr(personal, "learn_way_weights", lambda *_: weights)

@@ -11,6 +11,7 @@ from earshot.operators import graph, overlap, partners
 from earshot.plans.graphs import twins
 from earshot.plans.graphs.artists import frequent_sets
 from earshot.plans.graphs.twins import similar_accounts
+from earshot.sources.storage import materialize
 from tests.support import frame, rows_of
 
 ITEMS = [f"I{number:02d}" for number in range(60)]
@@ -90,6 +91,15 @@ def test_pairs_that_cannot_be_among_the_nearest_are_never_stored(spark, monkeypa
     assert stored_rows() < 150 * 40
 
 
+def test_members_are_shuffled_twice_and_ranking_needs_no_shuffle(cluster, shuffled_columns):
+    draw = Random(16)
+    heard = {f"U{number}": set(draw.sample(ITEMS, 20)) for number in range(80)}
+    nearest = materialize(overlap.nearest_items(pairs_of(cluster, heard, "item"), count=3, min_shared=3))
+    assert nearest.count() == 3 * len(ITEMS)
+    assert sum({"user_id", "item"} <= columns for columns in shuffled_columns) == 2
+    assert not any("similarity" in columns for columns in shuffled_columns)
+
+
 def test_a_farm_of_equal_fans_goes_through_the_levels_as_one(spark, stored_rows):
     fandom = {f"U{number}": {*ITEMS[:8], f"own{number}"} for number in range(300)}
     result = rows_of(frequent_sets(pairs_of(spark, fandom, "artist")))

@@ -1,5 +1,6 @@
 """Predicting how a play will go: whether the song is skipped, and how long it is listened to."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
 from earshot.operators.hot_keys import is_hot
-from earshot.operators.joins import join_spread
+from earshot.operators.joins import broadcast_if_fitting, join_spread
 from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
 from earshot.operators.task_sizes import in_sized_tasks
 from earshot.period import AS_OF, WEEK
@@ -29,26 +30,32 @@ def track_records(plays: DataFrame, songs: DataFrame, outcome: Column, cutoff: d
     A feature says how far its group's outcomes lie from the overall mean, shrunk toward 0 for small
     groups. A past play is left out of its own records, so that it looks as a future play would.
     It serves only as an example, so its other columns are null and cost nothing in shuffles and storage.
+
+    Plays are shuffled once by song and once by listener, and tallied where they arrive. Only hits and busy accounts
+    are tallied beforehand, so that their plays need not meet in one task.
     """
     outcomes = plays.withColumn("label", F.when(F.col("played_at") < instant(cutoff), outcome.cast("long")))
-    per_song = outcomes.groupBy("song_id").agg(*_tally("song")).join(smallest_labels(songs, "genre"), "song_id", "left")
-    per_song = materialize(per_song.fillna({"genre": ""}))
-    (mean,) = per_song.agg(F.try_divide(F.sum("song_total"), F.sum("song_plays"))).first()
+    genres = materialize(smallest_labels(songs, "genre"))
+    is_hit, is_busy = is_hot("song_id", like=plays), is_hot("user_id", like=plays)
+    hot_ids = {"user_id": F.when(is_busy, F.col("user_id")), "song_id": F.when(is_hit | is_busy, F.col("song_id"))}
+    coarse = materialize(outcomes.withColumns(hot_ids).groupBy(*hot_ids).agg(*_tally("part")))
+    (mean,) = coarse.agg(F.try_divide(F.sum("part_total"), F.sum("part_plays"))).first()
+    coarse = materialize(join_spread(coarse, genres, "song_id", "left").fillna({"genre": ""}))
     play = F.when(F.isnull("label"), F.struct(*plays.columns)).alias("play")
     slim = outcomes.select("user_id", "song_id", "label", play)
 
-    def with_songs(chosen: Column) -> DataFrame:
-        return join_spread(slim.where(chosen), per_song, "song_id", like=plays)
+    of_hits = slim.where(is_hit).join(_added_up(coarse.where(is_hit), "song", ["song_id", "genre"]), "song_id")
+    by_song = slim.where(~is_hit).join(genres, "song_id", "left").fillna({"genre": ""})
+    with_songs = by_song.select("*", *_tally("song", Window.partitionBy("song_id"))).unionByName(of_hits)
 
-    # One shuffle serves both tallies of an ordinary listener. Those of a busy account are added up apart.
-    is_busy = is_hot("user_id", like=plays)
-    ordinary, busy = with_songs(~is_busy).repartition("user_id"), materialize(with_songs(is_busy))
-    tallied = busy
+    tallied = with_songs.withColumn("lane", F.spark_partition_id() * is_busy.cast("int")).repartition("user_id", "lane")
     for group, keys in (("listener_genre", ["user_id", "genre"]), ("listener", ["user_id"])):
-        ordinary = ordinary.select("*", *_tally(group, Window.partitionBy(keys)))
-        tallied = join_spread(tallied, materialize(busy.groupBy(keys).agg(*_tally(group))), keys, like=busy)
+        in_lanes = tallied.select("*", *_tally(group, Window.partitionBy("lane", *keys)))
+        both = in_lanes.join(_added_up(coarse.where(is_busy), "busy", keys), keys, "left")
+        whole = {f"{group}_{part}": F.coalesce(f"busy_{part}", f"{group}_{part}") for part in ("plays", "total")}
+        tallied = both.withColumns(whole).drop("busy_plays", "busy_total")
     records = (_record(group, mean or 0.0) for group in TRACK_RECORDS)
-    return materialize(ordinary.unionByName(tallied).select("play.*", "label", *records))
+    return materialize(tallied.select("play.*", "label", *records))
 
 
 def _tally(group: str, window: WindowSpec | None = None) -> list[Column]:
@@ -56,6 +63,12 @@ def _tally(group: str, window: WindowSpec | None = None) -> list[Column]:
     return [(value.over(window) if window else value).alias(f"{group}_{part}") for part, value in parts.items()]
 
 
+def _added_up(parts: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
+    """The tallies of a few hot ``keys`` from those of their parts, as the side of a join."""
+    sums = (F.sum(f"part_{name}").alias(f"{group}_{name}") for name in ("plays", "total"))
+    return broadcast_if_fitting(materialize(parts.groupBy(*keys).agg(*sums)))
+
+
 def _record(group: str, mean: float) -> Column:
     others = F.col(f"{group}_plays") - F.col("label").isNotNull().cast("long")
     their_total = F.col(f"{group}_total") - F.coalesce("label", F.lit(0))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import HOUR_SEC, time_slot
-from earshot.operators.hot_keys import aggregate_together
+from earshot.operators.hot_keys import aggregate_together, split_busy
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed
+from earshot.operators.plays import LONGEST_PLAY_SEC, SKIP_SEC, known, smallest_labels, timed, with_play_time
 from earshot.operators.task_sizes import in_sized_tasks
 from earshot.period import AS_OF, WEEK
 from earshot.plans.core.reports import top_songs
@@ -34,6 +34,7 @@ SUSPICIOUS_SCORE = 0.5
 # Accounts with this many plays define what is usual, and their signals count half.
 ENOUGH_PLAYS = 20
 
+_TALLIED_BY = ("song_id", "duration_sec", "hour")
 _SLEEP_HOURS = 6
 _FENCE_RANGE = (0.1, 0.9)
 _REASON_STRENGTH = 0.25
@@ -43,16 +44,32 @@ _REASON_STRENGTH = 0.25
 def account_signals(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Each account's ``play_count`` and signals. Rows that a device sent again count once.
 
-    An account's rows are kept together throughout, so that its sums and hashes are shuffled once, not once per task.
+    An ordinary account's plays are shuffled once and become one stored row, which lists its songs. Only the tallies of
+    busy accounts, which may be too many for a row, are stored one by one.
     """
-    details = [name for name in logs.columns if name != "user_id"]
-    different = aggregate_together(known(logs, "user_id"), "user_id", details, like=logs)
-    plays = materialize(different.sortWithinPartitions("user_id", "song_id"))
-    per_song = materialize(aggregate_together(plays, "user_id", ["song_id"], F.count("*").alias("count"), like=plays))
-    parts = [_song_signals(per_song, songs), _twin_signals(per_song), _duration_signals(plays), _clock_signals(plays)]
+    ordinary, busy = map(_tallies, split_busy(known(logs, "user_id"), like=logs))
+    busy, habits = materialize(busy), [*_duration_signals(), *_clock_signals()]
+    is_of_song = F.col("by") == _TALLIED_BY.index("song_id")
+    listed = F.collect_list(F.when(is_of_song, F.struct("song_id", "count"))).alias("songs")
+    accounts = materialize(ordinary.groupBy("user_id").agg(*habits, listed))
+
+    per_song = accounts.select("user_id", F.inline("songs"))
+    per_song = per_song.unionByName(busy.where(is_of_song).select(per_song.columns))
+    with_habits = accounts.drop("songs").unionByName(busy.groupBy("user_id").agg(*habits))
+    parts = [_song_signals(per_song, songs), _twin_signals(per_song), with_habits]
     return reduce(lambda left, right: left.join(right, "user_id", "left"), parts).fillna(0.0, list(SIGNAL_WEIGHTS))
 
 
+def _tallies(logs: DataFrame) -> DataFrame:
+    """An account's different plays, added up ``by`` each of ``_TALLIED_BY`` in turn while the other two are null."""
+    seconds = F.when(F.col("duration_sec").between(1, LONGEST_PLAY_SEC), F.col("duration_sec"))
+    plays = with_play_time(logs.distinct()).withColumns({"hour": time_slot("played_at", HOUR_SEC), "seconds": seconds})
+    in_turn = plays.withColumn("by", F.explode(F.lit(list(range(len(_TALLIED_BY))))))
+    keys = (F.when(F.col("by") == turn, F.col(name)).alias(name) for turn, name in enumerate(_TALLIED_BY))
+    lengths = F.sum("seconds").alias("seconds"), F.max("seconds").alias("longest")
+    return in_turn.groupBy("user_id", "by", *keys).agg(F.count("*").alias("count"), *lengths)
+
+
 def _song_signals(per_song: DataFrame, songs: DataFrame) -> DataFrame:
     credited = join_spread(per_song, smallest_labels(songs, "artist"), "song_id", "left")
     sums = F.sum("count").alias("plays"), F.count("*").alias("songs")
@@ -70,31 +87,26 @@ def _twin_signals(per_song: DataFrame) -> DataFrame:
     return crowds.select("user_id", (F.col("others") / (F.col("others") + 1)).alias("has_twins"))
 
 
-def _duration_signals(plays: DataFrame) -> DataFrame:
+def _duration_signals() -> list[Column]:
     """A play counts once it is no longer a skip, so a machine gains nothing by listening on."""
+    measured = F.when(F.isnotnull("duration_sec"), F.col("count"))
     just_counted = F.when(F.col("duration_sec").between(SKIP_SEC, SKIP_SEC + 10), F.col("count"))
-    measured = known(plays, "duration_sec")
-    per_duration = aggregate_together(measured, "user_id", ["duration_sec"], F.count("*").alias("count"), like=plays)
-    return per_duration.groupBy("user_id").agg(
-        (F.max("count") / F.sum("count")).alias("same_duration"),
-        (F.sum(just_counted) / F.sum("count")).alias("stops_once_counted"),
-    )
+    return [
+        (F.max(measured) / F.sum(measured)).alias("same_duration"),
+        (F.sum(just_counted) / F.sum(measured)).alias("stops_once_counted"),
+    ]
 
 
-def _clock_signals(plays: DataFrame) -> DataFrame:
+def _clock_signals() -> list[Column]:
     """How busy an account is in its quietest part of the day, and how much more it plays than time allows."""
-    seconds = F.when(F.col("duration_sec").between(1, LONGEST_PLAY_SEC), F.col("duration_sec"))
-    slotted = timed(plays).select("user_id", time_slot("played_at", HOUR_SEC).alias("hour"), "duration_sec")
-    lengths = F.sum(seconds).alias("seconds"), F.max(seconds).alias("longest")
-    hours = aggregate_together(slotted, "user_id", ["hour"], *lengths, like=plays)
-
+    seconds = F.when(F.isnotnull("hour"), F.col("seconds"))
     awake = (F.count_if(F.pmod(F.col("hour") - bedtime, 24) < _SLEEP_HOURS) for bedtime in range(0, 24, 2))
     # One play may run on past the end of its hour; time beyond that was played in parallel.
-    surplus = F.greatest(F.col("seconds") - F.col("longest") - HOUR_SEC, F.lit(0))
-    return hours.groupBy("user_id").agg(
-        (F.least(*awake) / F.count("*") * (24 / _SLEEP_HOURS)).alias("never_sleeps"),
-        (F.sum(surplus) / F.sum("seconds")).alias("plays_in_parallel"),
-    )
+    surplus = F.greatest(seconds - F.col("longest") - HOUR_SEC, F.lit(0))
+    return [
+        (F.try_divide(F.least(*awake), F.count("hour")) * (24 / _SLEEP_HOURS)).alias("never_sleeps"),
+        (F.sum(surplus) / F.sum(seconds)).alias("plays_in_parallel"),
+    ]
 
 
 def score_accounts(signals: DataFrame) -> DataFrame:

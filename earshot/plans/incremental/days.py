@@ -19,15 +19,23 @@ class ReceiptDay(NamedTuple):
 
 
 def received_on(feed: DataFrame, day: date) -> DataFrame:
-    """The messages of one UTC day, as a range that lets Parquet skip the other days."""
+    """The messages of one UTC day."""
     midnight = datetime.combine(day, time())
     return feed.where((F.col("received_at") >= instant(midnight)) & (F.col("received_at") < instant(midnight + DAY)))
 
 
 def receipt_days(feed: DataFrame) -> list[ReceiptDay]:
-    """Each day on which messages were received, in order."""
-    days = feed.groupBy(utc_date("received_at")).agg(F.max("message_id")).collect()
-    return [ReceiptDay(day, last_message_id, received_on(feed, day)) for day, last_message_id in sorted(days)]
+    """Each day on which messages were received, in order.
+
+    Spark cannot skip row groups by a time that is stored without a zone. So a day's messages are also bounded by
+    their own lowest and highest id, which excludes none of them and lets Parquet skip those of other days.
+    """
+    message_id = F.col("message_id")
+    days = feed.groupBy(utc_date("received_at")).agg(F.min(message_id), F.max(message_id)).collect()
+    return [
+        ReceiptDay(day, last, received_on(feed, day).where(message_id.between(first, last) | message_id.isNull()))
+        for day, first, last in sorted(days)
+    ]
 
 
 def unmerged_days(table: MergedTable, feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:

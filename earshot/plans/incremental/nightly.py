@@ -8,12 +8,12 @@ chart can still need keep their time. Older ones lose it and are added up.
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import in_hours, instant
 from earshot.operators.joins import join_spread
-from earshot.operators.plays import with_play_time
+from earshot.operators.plays import known, with_play_time
 from earshot.operators.ranking import most_first
 from earshot.operators.task_sizes import sized_tasks
 from earshot.period import AS_OF, WEEK, in_utc
@@ -23,13 +23,14 @@ from earshot.plans.core.batch import write_side_by_side
 from earshot.plans.core.mood_lift import mood_offers
 from earshot.plans.incremental.days import unmerged_days
 from earshot.sources.merged_table import REWRITE_EVERY, MergedTable
-from earshot.sources.storage import materialize, new_folder
+from earshot.sources.storage import materialize_by, new_folder
 from earshot.sources.tables import read_changes, read_feed, read_logs, read_songs
 
 _KEYS = ("user_id", "song_id")
 _SUMS = ("play_count", "timed_plays", "total_sec", "night_plays")
 _TOTALS = f"user_id STRING, song_id STRING, played_at TIMESTAMP, {', '.join(f'{name} LONG' for name in _SUMS)}"
 _SUMMARY = "report STRING, user_id STRING, song_id STRING, genre STRING, play_count LONG, value DOUBLE"
+_OFFERED_MOOD = "Happy"
 
 
 def refresh_reports(
@@ -51,26 +52,58 @@ def refresh_reports(
 def _report_plans(
     totals: DataFrame, songs: DataFrame, week_start: datetime, seed: int
 ) -> dict[str, Callable[[], DataFrame]]:
-    def added_up(rows: DataFrame, *keys: str, sums: tuple[str, ...] = ("play_count",)) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
-
-    cataloged = join_spread(totals.select(*_KEYS, "play_count"), songs, "song_id")
-    genre_counts = materialize(added_up(cataloged, "user_id", "genre"))
-    this_week = added_up(totals.where(F.col("played_at") >= instant(week_start)), "song_id")
+    """The state is added up once without the catalog and once with it. The reports read only those sums."""
+    per_song, night_owls = _play_sums(totals, week_start)
+    genre_counts, mood_plays = _label_sums(totals, songs, per_song)
+    this_week = known(per_song, "week_plays").select("song_id", F.col("week_plays").alias("play_count"))
     chart = songs.select("song_id", "title", "artist").join(this_week, "song_id")
-    mean = F.try_divide("total_sec", "timed_plays").alias("avg_duration_sec")
-    listen_time = added_up(totals, "song_id", sums=_SUMS).select("song_id", mean, "play_count")
-    mood_plays = cataloged.withColumnRenamed("play_count", "copies")
     return {
         "user_favorite_genres": lambda: reports.favorite_genres(genre_counts),
-        "avg_listen_time_per_song": lambda: listen_time,
+        "avg_listen_time_per_song": lambda: per_song.select("song_id", "avg_duration_sec", "play_count"),
         "top_songs_this_week": lambda: chart.orderBy(*most_first("play_count", "song_id")).limit(reports.CHART_LENGTH),
-        "happy_recommendations": lambda: mood_offers(mood_plays, songs, seed=seed),
+        "happy_recommendations": lambda: mood_offers(mood_plays, songs, to_mood=_OFFERED_MOOD, seed=seed, summed=True),
         "genre_loyalty_scores": lambda: reports.loyal_listeners(genre_counts),
-        "night_owl_users": lambda: added_up(totals.where("night_plays > 0"), "user_id", sums=("night_plays",)),
+        "night_owl_users": lambda: night_owls,
     }
 
 
+def _play_sums(totals: DataFrame, week_start: datetime) -> tuple[DataFrame, DataFrame]:
+    """Each song's sums with its ``count`` of rows in the state, and each listener's night plays if there are any."""
+    plays = totals.withColumn("user_id", F.when(F.col("night_plays") > 0, F.col("user_id")))
+    sums = plays.groupingSets([["song_id"], ["user_id"]], *_KEYS).agg(
+        F.when(F.grouping("user_id") == 1, "song").otherwise("listener").alias("grain"),
+        F.count("*").alias("count"),
+        F.sum("play_count").alias("play_count"),
+        F.try_divide(F.sum("total_sec"), F.sum("timed_plays")).alias("avg_duration_sec"),
+        F.sum(F.when(F.col("played_at") >= instant(week_start), F.col("play_count"))).alias("week_plays"),
+        F.sum("night_plays").alias("night_plays"),
+    )
+    stored = materialize_by(sums, "grain")
+    night_owls = stored.where("grain = 'listener' AND night_plays > 0").select("user_id", "night_plays")
+    return stored.where("grain = 'song'"), night_owls
+
+
+def _label_sums(totals: DataFrame, songs: DataFrame, per_song: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each listener's plays per genre and per mood, in the offered mood also per song.
+
+    Both are stored by one write, which lets Spark shuffle the state to the catalog once for the two of them.
+    """
+    labels = songs.select("song_id", "genre", "mood")
+    cataloged = join_spread(totals.select(*_KEYS, "play_count"), labels, "song_id", counted=per_song, hashed=True)
+
+    def added_up(label: str, *details: Column) -> DataFrame:
+        sums = cataloged.groupBy("user_id", label, *details).agg(F.sum("play_count").alias("play_count"))
+        return sums.withColumn("grain", F.lit(label))
+
+    offered_song = F.when(F.col("mood") == _OFFERED_MOOD, F.col("song_id")).alias("song_id")
+    both = added_up("genre").unionByName(added_up("mood", offered_song), allowMissingColumns=True)
+    stored = materialize_by(both, "grain")
+    return (
+        stored.where("grain = 'genre'").select("user_id", "genre", "play_count"),
+        stored.where("grain = 'mood'").select("user_id", "mood", "song_id", F.col("play_count").alias("copies")),
+    )
+
+
 def _updated_totals(spark: SparkSession, data_dir: str, path: str, week_start: datetime) -> DataFrame:
     def add_up(rows: DataFrame) -> DataFrame:
         recent_time = F.when(F.col("played_at") >= instant(week_start), F.col("played_at")).alias("played_at")

@@ -1,4 +1,5 @@
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow.dataset
@@ -75,6 +76,28 @@ def stored_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
     return lambda: sum(pyarrow.dataset.dataset(path).count_rows() for path in paths)
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[Callable[[], object]], list[int]]:
+    """Runs an action and tells how many rows were read from files by each stage that read any."""
+    context = spark.sparkContext
+
+    def measured(action: Callable[[], object]) -> list[int]:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        # In a long session, Spark soon forgets the stages that it skipped.
+        kept = filter(tracker.getStageInfo, sorted(stages))
+        return [rows for stage in kept if (rows := store.lastStageAttempt(stage).inputRecords())]
+
+    return measured
+
+
 @pytest.fixture
 def shuffled_columns(monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture) -> list[set[str]]:
     """Gets the column names of every shuffle in the plans of the tables that the test stores."""

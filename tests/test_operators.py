@@ -57,6 +57,22 @@ def test_spread_join_splits_copies_even_within_one_file(cluster, tmp_path):
     assert not any(map(is_file_scan, (rows.distinct(), rows.repartition(2), joined)))
 
 
+def test_spread_join_takes_its_hot_keys_from_given_counts(cluster):
+    rows, table = lopsided(cluster), cluster.range(500).toDF("key")
+    joined = join_spread(rows, table, "key", "left", counted=rows.groupBy("key").count(), hashed=True)
+    assert largest_task_share(joined) < 0.16 and rows_of(joined) == rows_of(rows)
+
+
+@pytest.mark.parametrize(
+    ("row_count", "table_size", "join"),
+    [(10**6, 10**3, "ShuffledHashJoin"), (10**3, 10**3, "SortMergeJoin"), (10**12, 10**9, "SortMergeJoin")],
+)
+def test_spread_join_hashes_only_a_much_smaller_table_that_fits(cluster, capsys, row_count, table_size, join):
+    no_hot_keys = cluster.range(0).groupBy("id").count()
+    join_spread(cluster.range(row_count), cluster.range(table_size), "id", counted=no_hot_keys, hashed=True).explain()
+    assert join in capsys.readouterr().out
+
+
 def test_spread_join_refuses_what_it_would_get_wrong(spark):
     rows = lopsided(spark)
     with pytest.raises(ValueError, match="full"):

@@ -4,6 +4,7 @@ import shutil
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from earshot.plans.catalog.upsert import (
     merge_changes,
     usable_changes,
 )
+from earshot.plans.incremental.days import receipt_days
 from earshot.plans.incremental.listen_time import song_listen_time_upsert
 from earshot.plans.incremental.nightly import nightly_reports_refresh
 from earshot.plans.incremental.play_log import (
@@ -29,9 +31,9 @@ from earshot.plans.incremental.play_log import (
 )
 from earshot.sources.merged_table import MergedTable
 from earshot.sources.storage import materialize, release, shared_folder
-from earshot.sources.tables import read_changes, read_songs
+from earshot.sources.tables import read_changes, read_feed, read_songs
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same, at, frame, json_lines, logs_of, play, rows_of, run_sql, write_tables
+from tests.support import assert_same, at, frame, json_lines, logs_of, play, rows_of, run_sql, song, write_tables
 
 TOTALS = "key STRING, total LONG"
 
@@ -139,6 +141,43 @@ def test_a_nightly_refresh_goes_on_from_its_state_without_the_log(spark, awkward
         nightly_reports_refresh(spark, later, str(output), at("2025-04-08"))
 
 
+def test_a_nightly_refresh_reads_its_state_only_twice_for_all_six_reports(cluster, tmp_path, rows_read):
+    plays = [play(f"U{user}", f"S{number}") for user in range(30) for number in range(40)]
+    songs = [song(f"S{number}", mood="Sad" if number < 38 else "Happy") for number in range(45)]
+    tables = {"listening_logs": plays, "songs_metadata": songs, "play_feed": [], "song_changes": []}
+    data_dir, output = write_tables(tmp_path, tables), str(tmp_path / "out")
+    nightly_reports_refresh(cluster, data_dir, output)
+    reads = rows_read(lambda: nightly_reports_refresh(cluster, data_dir, output))
+    assert [rows for rows in reads if rows >= len(plays)] == [len(plays)] * 2
+
+
+def test_a_nightly_refresh_tells_songs_without_labels_from_songs_that_the_catalog_lacks(cluster, tmp_path):
+    night = "2025-04-08 01:00:00"
+    plays = [
+        *[play("U1", "unknown", night), play("U1", None, night)] * 3,
+        *(play("U1", "sad"), play("U2", "bare"), play("U2", "bare", None, None), play("U2", "sad")),
+        *(play(None, "sad", night), play(None, None, None, None), play("U3", "unknown")),
+    ]
+    songs = [*[song("sad", mood="Sad")] * 2, song("bare", None, None), song("new", mood="Happy"), song(None)]
+    tables = {"listening_logs": plays, "songs_metadata": songs, "play_feed": [], "song_changes": []}
+    data_dir = write_tables(tmp_path, tables)
+    assert_same(nightly_reports_refresh(cluster, data_dir), run_sql(data_dir, definition("nightly_reports_refresh")))
+
+
+def test_a_day_of_the_feed_is_read_without_the_row_groups_of_other_days(spark, tmp_path, rows_read):
+    feed = [(number, at(f"2025-04-0{7 + number // 10}"), *play("U1", "S1")) for number in range(30)]
+    data_dir, path = write_tables(tmp_path, {"play_feed": feed}), tmp_path / "play_feed.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=10)
+    assert [rows_read(day.messages.count) for day in receipt_days(read_feed(spark, data_dir))] == [[10]] * 3
+
+
+def test_a_day_keeps_its_messages_if_ids_are_out_of_order_repeated_or_missing(spark, tmp_path):
+    ids = {"2025-04-07": [1, 9, None], "2025-04-08": [-3, 5, 5, 9], "2025-04-09": [None]}
+    feed = [(number, at(day), *play("U1", "S1")) for day, numbers in ids.items() for number in numbers]
+    days = receipt_days(read_feed(spark, write_tables(tmp_path, {"play_feed": feed})))
+    assert {str(day.day): [row[0] for row in rows_of(day.messages)] for day in days} == ids
+
+
 def test_late_plays_are_filed_under_their_own_date_and_none_is_stored_twice(spark, tmp_path):
     logged = [play("U1", "S1"), play(None, None, None, None)]
     monday = [*logged, play("U2", "S1"), play("U2", "S1"), play("U2", "S1", "2025-04-07 09:00:00")]

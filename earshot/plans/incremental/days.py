@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from datetime import date, datetime, time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant, utc_date
@@ -16,6 +16,7 @@ class ReceiptDay(NamedTuple):
     day: date
     last_message_id: int
     messages: DataFrame
+    aggregates: list
 
 
 def received_on(feed: DataFrame, day: date) -> DataFrame:
@@ -24,18 +25,19 @@ def received_on(feed: DataFrame, day: date) -> DataFrame:
     return feed.where((F.col("received_at") >= instant(midnight)) & (F.col("received_at") < instant(midnight + DAY)))
 
 
-def receipt_days(feed: DataFrame) -> list[ReceiptDay]:
-    """Each day on which messages were received, in order.
+def receipt_days(feed: DataFrame, *aggregates: Column) -> list[ReceiptDay]:
+    """Each day on which messages were received, in order, with the values of any ``aggregates`` of its messages.
 
     Spark cannot skip row groups by a time that is stored without a zone. So a day's messages are also bounded by
     their own lowest and highest id, which excludes none of them and lets Parquet skip those of other days.
     """
     message_id = F.col("message_id")
-    days = feed.groupBy(utc_date("received_at")).agg(F.min(message_id), F.max(message_id)).collect()
-    return [
-        ReceiptDay(day, last, received_on(feed, day).where(message_id.between(first, last) | message_id.isNull()))
-        for day, first, last in sorted(days)
-    ]
+
+    def messages(day: date, first: int, last: int) -> DataFrame:
+        return received_on(feed, day).where(message_id.between(first, last) | message_id.isNull())
+
+    days = feed.groupBy(utc_date("received_at")).agg(F.min(message_id), F.max(message_id), *aggregates).collect()
+    return [ReceiptDay(day, last, messages(day, first, last), values) for day, first, last, *values in sorted(days)]
 
 
 def unmerged_days(table: MergedTable, feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -48,7 +50,7 @@ def unmerged_days(table: MergedTable, feed: DataFrame) -> Iterator[tuple[str, Da
     last_day, last_id = max(((date.fromisoformat(day), int(last)) for day, last in merged), default=(None, None))
     if last_day:
         feed = feed.where(F.col("received_at") >= instant(datetime.combine(last_day, time())))
-    for day, last_message_id, messages in receipt_days(feed):
+    for day, last_message_id, messages, _ in receipt_days(feed):
         if day != last_day:
             yield f"{day}.through.{last_message_id}", messages
         elif last_message_id > last_id:

@@ -1,9 +1,10 @@
 """A stored play log, divided by the date of the play, that holds no play twice."""
 
 import secrets
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant, parse_time, utc_date
@@ -28,14 +29,15 @@ def read_play_log(spark: SparkSession, path: str, *date_folders: str) -> DataFra
     return spark.read.schema(_STORED).option("basePath", path).parquet(*date_folders or [path])
 
 
-def add_plays(plays: DataFrame, path: str, source: str) -> None:
+def add_plays(plays: DataFrame, path: str, source: str, dates: Collection[str] | None = None) -> None:
     """Append the plays that the store lacks, each under its own date however late it came.
 
     What is missing is decided against the stored rows themselves, and only the dates that the plays
     touch are opened. Nothing stored is ever rewritten, so running again after a stop adds just the rest.
+    A caller that already has the plays' :func:`folder_dates` passes them as ``dates``, which saves a scan.
     """
     rows = plays.select(*PLAY_COLUMNS, F.lit(True).alias("is_new"))
-    if folders := _touched_folders(plays, path):
+    if folders := _touched_folders(plays, path, dates):
         stored = read_play_log(plays.sparkSession, path, *folders)
         rows = rows.unionByName(stored.select(*PLAY_COLUMNS, F.lit(False).alias("is_new")))
     missing = rows.groupBy(*PLAY_COLUMNS).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
@@ -51,13 +53,17 @@ def _with_play_date(plays: DataFrame) -> DataFrame:
     return plays.withColumn("play_date", utc_date(parse_time("timestamp")))
 
 
-def _touched_folders(plays: DataFrame, path: str) -> list[str]:
+def folder_dates() -> Column:
+    """An aggregate of plays: their different values of ``play_date``, spelled as in the store's subfolders."""
+    return F.collect_set(F.coalesce(F.col("play_date").cast("string"), F.lit(_NO_DATE)))
+
+
+def _touched_folders(plays: DataFrame, path: str, dates: Collection[str] | None) -> list[str]:
     """The store's subfolders for the dates of the plays."""
     folders = matching_paths(plays.sparkSession, f"{path}/play_date=*")
     if not folders:
         return []
-    dates = _with_play_date(plays).select(F.col("play_date").cast("string")).distinct()
-    touched = {row.play_date or _NO_DATE for row in dates.collect()}
+    touched = set(_with_play_date(plays).agg(folder_dates()).first()[0] if dates is None else dates)
     return [folder for folder in folders if folder.rpartition("=")[2] in touched]
 
 
@@ -81,6 +87,7 @@ def play_log_daily_merge(
         feed = feed.where(F.col("received_at") >= instant(since))
     else:
         raise FileNotFoundError(f"There is no play log at {path} to go on from.")
-    for received in receipt_days(feed):
-        add_plays(received.messages, path, FROM_FEED)
+    for received in receipt_days(_with_play_date(feed), folder_dates()):
+        [dates] = received.aggregates
+        add_plays(received.messages, path, FROM_FEED, dates)
     return plays_per_date(read_play_log(spark, path))

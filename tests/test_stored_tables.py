@@ -201,6 +201,24 @@ def test_a_daily_run_reads_only_new_messages_and_needs_a_store_to_add_them_to(sp
     assert rows_of(counts) == [(date(2025, 4, 1), 3, 2)]
 
 
+def test_a_daily_run_reads_the_feed_once_to_find_its_days_and_once_for_each(spark, tmp_path, rows_read):
+    days = ["2025-04-07", "2025-04-08", "2025-04-09"] * 10
+    feed = [(number, at(day), *play(f"U{number}", "S1", f"{day} 00:00:00")) for number, day in enumerate(days)]
+    data_dir = write_tables(tmp_path, {"listening_logs": [play("U1", "S1")], "play_feed": feed})
+    assert rows_read(lambda: play_log_daily_merge(spark, data_dir)) == [1, *[len(feed)] * 4]
+
+
+def test_a_daily_run_recognizes_repeated_plays_with_odd_times_or_without_values(cluster, tmp_path):
+    # Made-up times, some of them deliberately corrupted.
+    times = [None, "", "2025-02-30 10:00:00", "1970-01-01 00:00:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]
+    logged, new = ([play(user_id, None, time, None) for time in times] for user_id in (None, "U1"))
+    sent = [(at(day), *row) for day in ("2025-04-07", "2025-04-08") for row in [*logged, *new, *new]]
+    feed = [(number, *message) for number, message in enumerate(sent)]
+    data_dir = write_tables(tmp_path, {"listening_logs": logged * 2, "play_feed": feed})
+    expected = [(date.min, 2, 1), (date(1970, 1, 1), 2, 1), (date.max, 2, 1), (None, 6, 3)]
+    assert rows_of(play_log_daily_merge(cluster, data_dir)) == expected
+
+
 def test_an_append_that_stopped_while_committing_loses_and_doubles_no_play(spark, tmp_path):
     plays = logs_of(spark, [play("U1", "S1", "2025-04-01 09:00:00"), play("U1", "S1", "2025-04-02 09:00:00")])
     add_plays(plays, str(tmp_path), FROM_FEED)

mood_by_hour: cut the cost of joining a large catalog

Symptom: Once the catalog was too large to broadcast, ten times the plays cost fifteen times the CPU.
Evidence: On 6.1 million plays, the search for hit songs parsed every time a second time (7 CPU seconds), and the join sorted every play (a stage of 8 seconds and 85 MB a task).
Fix: Look for hit songs in the unparsed log, send one hour of the week per play through the shuffle, and look moods up in a hash table per partition while the catalog's share of a partition is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 413 -> 330 s, shuffle 0.69 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.54 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 474 -> 42 MB; at 6 GB of input CPU 1600 -> 1053 s, shuffle 4.24 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 680 -> 134 MB; with hot keys, at 1 GB of input CPU 406 -> 287 s, shuffle 0.72 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.51 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 474 -> 42 MB.

@@ -59,9 +59,12 @@ def timed_in_hours(logs: DataFrame, hours: Collection[int]) -> DataFrame:
     return timed(logs.where(F.substring("timestamp", 12, 2).isin([f"{hour:02d}" for hour in hours])))
 
 
-def enrich(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per pair of a play and a catalog row of its song. Unknown songs give no row."""
-    return join_spread(known(logs, "song_id"), known(songs, "song_id"), "song_id")
+def enrich(logs: DataFrame, songs: DataFrame, **join_options) -> DataFrame:
+    """One row per pair of a play and a catalog row of its song. Unknown songs give no row.
+
+    ``join_options`` are those of :func:`join_spread`, and change only how the rows meet.
+    """
+    return join_spread(known(logs, "song_id"), known(songs, "song_id"), "song_id", **join_options)
 
 
 def song_labels(songs: DataFrame, *labels: str) -> DataFrame:
@@ -69,14 +72,14 @@ def song_labels(songs: DataFrame, *labels: str) -> DataFrame:
     return known(songs, "song_id").groupBy("song_id", *labels).agg(F.count("*").alias("copies"))
 
 
-def labeled(logs: DataFrame, songs: DataFrame, *labels: str) -> DataFrame:
+def labeled(logs: DataFrame, songs: DataFrame, *labels: str, **join_options) -> DataFrame:
     """Like :func:`enrich`, but repeated catalog rows weigh a play by ``copies`` instead of repeating it."""
-    return enrich(logs, song_labels(songs, *labels))
+    return enrich(logs, song_labels(songs, *labels), **join_options)
 
 
-def count_plays(logs: DataFrame, songs: DataFrame, keys: Sequence[str], *labels: str) -> DataFrame:
+def count_plays(logs: DataFrame, songs: DataFrame, keys: Sequence[str], *labels: str, **join_options) -> DataFrame:
     """The ``play_count`` of enriched plays per combination of log ``keys`` and catalog ``labels``."""
-    plays = labeled(logs.select(*keys, "song_id"), songs, *labels)
+    plays = labeled(logs.select(*keys, "song_id"), songs, *labels, **join_options)
     return plays.groupBy(*keys, *labels).agg(F.sum("copies").alias("play_count"))
 
 

@@ -51,10 +51,20 @@ def label_totals(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def hourly_moods(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays per weekday (1 is Monday), UTC hour and mood, with each mood's share of that hour."""
-    hours = {"weekday": F.weekday(utc_date("played_at")) + 1, "hour_of_day": utc_hour("played_at")}
-    counts = count_plays(timed(logs).withColumns(hours), songs, list(hours), "mood")
-    return with_share(counts, list(hours)).drop("total_plays")
+    """Plays per weekday (1 is Monday), UTC hour and mood, with each mood's share of that hour.
+
+    A catalog that is too large to broadcast makes every play pass a shuffle, so a play takes only its hour of the
+    week along and is not sorted. Hit songs are looked for in the log as stored, which needs no time to be parsed.
+    """
+    plays = timed(logs).withColumn("hour_of_week", F.weekday(utc_date("played_at")) * 24 + utc_hour("played_at"))
+    counts = count_plays(plays, songs, ["hour_of_week"], "mood", like=known(logs, "song_id"), hashed=True)
+    return with_share(counts, ["hour_of_week"]).select(
+        (F.floor(F.col("hour_of_week") / 24) + 1).cast("int").alias("weekday"),
+        (F.col("hour_of_week") % 24).alias("hour_of_day"),
+        "mood",
+        "play_count",
+        "share",
+    )
 
 
 def engagement(logs: DataFrame) -> DataFrame:

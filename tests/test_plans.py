@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from earshot.operators import joins
 from earshot.operators.sequences import sessions
 from earshot.period import AS_OF
 from earshot.plans.core import reports
+from earshot.plans.songs.audience import mood_by_hour
 from earshot.sources.tables import read_logs, read_songs
-from tests.support import play, song, write_tables
+from tests.support import play, rows_of, song, write_tables
 
 
 @pytest.fixture
@@ -60,6 +62,32 @@ def test_night_plays_are_parsed_once_and_shuffled_once(spark, small_dir, plan_of
     assert (plan.count("try_cast"), count_of("Exchange", plan)) == (1, 1)
 
 
+def test_hourly_moods_spread_a_hit_without_parsing_twice_or_sorting_plays(cluster, tmp_path, plan_of, monkeypatch):
+    sampled, find_hot_keys = [], joins.hot_key_loads
+
+    def recorded(rows, keys):
+        sampled.append(plan_of(rows))
+        return find_hot_keys(rows, keys)
+
+    monkeypatch.setattr(joins, "hot_key_loads", recorded)
+    plays = [play(f"U{number}", "hit") for number in range(5000)]
+    data_dir = write_tables(tmp_path, {"listening_logs": plays, "songs_metadata": [song("hit")]})
+    plan = plan_of(mood_by_hour(cluster, data_dir))
+    assert [text.count("try_cast") for text in (*sampled, plan)] == [0, 1]
+    assert "_lane" in plan and count_of("ShuffledHashJoin", plan) == 1
+
+
+def test_hourly_moods_span_the_week_and_keep_repeats_and_missing_values(cluster, tmp_path):
+    first, last = "2025-03-31 00:00:00", "2025-04-06 23:59:59"
+    plays = [play(None, "S1", first), *[play("U1", "S2", last)] * 2, play("U1", "S2", "1969-12-31 23:59:59")]
+    # Made-up plays that don't count, some with deliberately corrupted times.
+    plays += [play("U1", None), play("U1", "S404"), *(play("U1", "S1", t) for t in (None, "", "2025-02-30 10:00:00"))]
+    songs = [*[song("S1", mood="Sad")] * 3, song("S1", mood=None), song("S2", mood=""), song(None)]
+    data_dir = write_tables(tmp_path, {"listening_logs": plays, "songs_metadata": songs})
+    expected = [(1, 0, "Sad", 3, 0.75), (1, 0, None, 1, 0.25), (3, 23, "", 1, 1.0), (7, 23, "", 2, 1.0)]
+    assert rows_of(mood_by_hour(cluster, data_dir)) == expected
+
+
 def test_sessions_read_the_log_once_for_a_busy_account_and_once_for_the_others(cluster, tmp_path, plan_of, stored_rows):
     plays = [play("guest", "S1")] * 3000 + [play(f"U{number}", "S1") for number in range(3000)]
     plan = plan_of(sessions(read_logs(cluster, write_tables(tmp_path, {"listening_logs": plays}))))
